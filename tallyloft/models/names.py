@@ -29,9 +29,13 @@ def is_held_out(name: str) -> Column:
 
 
 def predict_genders(examples: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``predicted_gender`` to ``names``, learned from ``examples`` of name and gender."""
+    """Add ``predicted_gender`` to ``names``, learned from ``examples`` of name and gender.
+
+    A repeated example counts once: a popular name says no more about its ending than a rare one.
+    """
     counts = materialize(
         with_known(examples, "name")
+        .dropDuplicates(["name", "gender"])
         .groupBy(_ending())
         .agg(*(F.count_if(F.col("gender") == label).alias(label) for label in LABELS)),
         "endings",

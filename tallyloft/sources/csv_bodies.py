@@ -37,7 +37,8 @@ class Dialect:
     ``header`` says whether the first line is data (``none``), is dropped (``always``), or is
     dropped if it lists the column names in any case (``detect``).
 
-    With ``quoting``, a field may stand in double quotes, and an empty field is null. Without, a
+    With ``quoting``, a field may stand in double quotes, and an empty field is null; only in a text
+    column does ``""`` mean the empty string, as in this library's exports. Without ``quoting``, a
     line is split at every comma, quotes are ordinary characters and empty text stays empty.
     """
 

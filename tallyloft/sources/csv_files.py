@@ -17,6 +17,9 @@ from tallyloft.sources.batch import Batch, Source
 # A file whose values may hold line breaks has to be read by one task, so files are kept small.
 ROWS_PER_FILE = 2_000_000
 
+# Without the second option the parser takes NUL for an escape character and drops it.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -39,7 +42,7 @@ def write_csv(rows: DataFrame, folder: str, layout: CsvFormat = CsvFormat()) ->
     rows.write.options(
         sep=layout.delimiter,
         header=layout.header,
-        escape='"',
+        **_DOUBLED_QUOTES,
         lineSep="\r\n" if layout.crlf else "\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -59,7 +62,7 @@ def read_csv(
     reader = spark.read.schema(columns).options(
         sep=layout.delimiter,
         header=layout.header,
-        escape='"',
+        **_DOUBLED_QUOTES,
         mode="FAILFAST",
         multiLine=any(isinstance(column.dataType, StringType) for column in columns),
         # Spark reads "" as null if the null marker is empty. An unquoted empty field is null under

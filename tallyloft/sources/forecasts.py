@@ -110,18 +110,20 @@ def _parse_sealed(*fields: str) -> Column:
     Spark stops reading after one JSON value and would accept anything behind it. The hash is only
     found in second place if the body is exactly one value.
     """
-    sealed = F.concat(
-        F.lit('{"objects":['), "body", F.lit(',{"seal":'), F.xxhash64("body"), F.lit("}]}")
-    )
-    element = ", ".join([*fields, "seal: BIGINT"])
+    sealed = F.concat(F.lit('{"objects":['), "body", F.lit(',{"seal":"'), _seal(), F.lit('"}]}'))
+    element = ", ".join([*fields, "seal: STRING"])
     return F.from_json(sealed, f"objects ARRAY<STRUCT<{element}>>, damage STRING", _STRICT_JSON)
 
 
+def _seal() -> Column:
+    return F.xxhash64("body").cast("string")
+
+
 def _is_intact(sealed: Column) -> Column:
     return (
         sealed["damage"].isNull()
         & F.get(sealed["objects"], 0).isNotNull()
-        & F.get(sealed["objects"], 1)["seal"].eqNullSafe(F.xxhash64("body"))
+        & F.get(sealed["objects"], 1)["seal"].eqNullSafe(_seal())
     )
 
 
