@@ -6,16 +6,52 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloft.functions.text import named
 
 
+def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
+    """A table with ``columns`` that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def with_known(rows: DataFrame, *names: str) -> DataFrame:
     """The rows where none of the named columns is null. Unlike ``dropna`` it reaches the scan."""
     return rows.where(reduce(operator.and_, (named(name).isNotNull() for name in names)))
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, for a condition on columns that are costly to compute.
+
+    Spark pushes a filter below the projections that feed it by copying their expressions into it,
+    which would parse each row many times over. A generator of zero or one rows stays in place.
+    """
+    keep = F.explode(F.when(condition, F.array(F.lit(True))))
+    return rows.withColumn("_keep", keep).drop("_keep")
+
+
+def without(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that match no row of ``known`` in their columns. Null matches nothing.
+
+    An anti join would be pushed below the distinct, where a hot value still has all its rows.
+    """
+    marked = known.select(*map(named, rows.columns), F.lit(True).alias("_known"))
+    unmatched = rows.distinct().join(marked, rows.columns, "left").where(F.isnull("_known"))
+    return unmatched.drop("_known")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """A scan dealt out to all cores if it has too few partitions, ahead of costly work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``tables``, repeats included, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyloft.sources.csv_bodies import Dialect, Header, bad_lines, csv_bodies
+from tallyloft.operators.rows import with_known
+from tallyloft.sources.csv_bodies import Dialect, Header, bad_lines, csv_bodies, parse_lines
 from tallyloft.sources.downloads import successful_body
 from tallyloft.warehouse.loader import LoadReport, bulk_load
 from tallyloft.warehouse.tables import Table
@@ -26,8 +27,8 @@ def refresh_names(downloads: DataFrame, target: Table, header: Header = "always"
 
 def unloadable_lines(downloads: DataFrame, header: Header = "detect") -> DataFrame:
     """Every line for which :func:`refresh_names` would refuse its file, with the reason."""
-    columns = StructType.fromDDL(NAME_COLUMNS)
-    return bad_lines(_bodies(downloads), columns, Dialect(header, quoting=False))
+    files, columns = with_known(_bodies(downloads), "body"), StructType.fromDDL(NAME_COLUMNS)
+    return bad_lines(parse_lines(files, columns, Dialect(header, quoting=False)))
 
 
 def _bodies(downloads: DataFrame) -> DataFrame:

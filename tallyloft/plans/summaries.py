@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tallyloft.analytics import attribution, engagement, nps, revenue, sessions
 from tallyloft.functions.dates import date_range, on_dates
 from tallyloft.quality.gates import Gate, not_empty, unique_key
+from tallyloft.session import shuffle_width
 from tallyloft.warehouse.partitions import replace_partitions
 from tallyloft.warehouse.tables import Schema, Table
 
@@ -23,10 +26,18 @@ def publish_summary(rows: DataFrame, target: Table, *gates: Gate) -> None:
 
 
 def copy_tables(tables: Mapping[str, DataFrame], schema: Schema) -> list[DataFrame]:
-    """Copy ``tables`` into a working ``schema``, replacing earlier copies, and read the copies."""
-    for name, rows in tables.items():
-        schema.table(name).publish(rows)
-    return [schema.table(name).read() for name in tables]
+    """Copy ``tables`` into a working ``schema``, replacing earlier copies, and read the copies.
+
+    The copies run side by side, so that a small table does not leave the cluster idle.
+    """
+
+    def copy(name: str) -> DataFrame:
+        schema.table(name).publish(tables[name])
+        return schema.table(name).read()
+
+    with ThreadPoolExecutor() as pool:
+        copies = [pool.submit(inheritable_thread_target(schema.spark)(copy), name) for name in tables]
+    return [copied.result() for copied in copies]
 
 
 def publish_channel_summary(channels: DataFrame, times: DataFrame, target: Table) -> None:
@@ -61,7 +72,9 @@ def publish_nps_summary(answers: DataFrame, target: Table, run_date: date) -> No
 
 def store_nps_history(answers: DataFrame, target: Table) -> list[date]:
     """Store the score of each date in ``answers`` as a partition, and return those dates."""
-    written = replace_partitions(target, nps.daily_nps(answers), "ymd")
+    # The rows are few, but each is a file of its own, so they are written by many tasks.
+    scores = nps.daily_nps(answers).repartition(shuffle_width(target.spark), "ymd")
+    written = replace_partitions(target, scores, "ymd")
     return [date.fromisoformat(day) for day in written]
 
 

@@ -1,7 +1,7 @@
 """CSV files that have been landed in a table, one row per file: ``file_id`` and ``body``.
 
-A file is loaded whole or refused whole. Its lines are judged with array functions inside its own
-row, so this needs no shuffle and works the same on a stream.
+A file is loaded whole or refused whole. Bodies are cut into pieces that are spread over the
+cluster before their lines are parsed, so one huge file does not hold up the load.
 """
 
 from __future__ import annotations
@@ -15,10 +15,15 @@ from pyspark.sql import types as T
 
 from tallyloft.functions.text import equals_ignoring_case, matches_whole, split_lines
 from tallyloft.operators.conform import max_length
+from tallyloft.operators.rows import where_computed
+from tallyloft.session import shuffle_width
 from tallyloft.sources.batch import Batch, Source
+from tallyloft.storage import materialize
 
 Header = Literal["none", "always", "detect"]
 
+LINES_PER_PIECE = 5000
+
 # The text that a field of each type must be. A cast alone would also take padding, a cut-off
 # timestamp or a time zone. Other types only have to be unpadded.
 _FIELD_PATTERNS = (
@@ -47,102 +52,90 @@ class Dialect:
 
 
 def csv_bodies(files: DataFrame, dialect: Dialect = Dialect()) -> Source:
-    """A source for the loader that reads ``files`` and refuses those with a bad line."""
+    """A source for the loader that checks all ``files`` first, and reads the flawless ones."""
 
     def read(columns: T.StructType) -> Batch:
-        rows = accepted_lines(files, columns, dialect).select("row.*")
-        return Batch(rows, judge_files(files, columns, dialect))
+        refused = materialize(refused_files(parse_lines(files, columns, dialect)), "refused-files")
+        lines = parse_lines(files.join(refused, "file_id", "anti"), columns, dialect)
+        return Batch(lines.select("row.*"), files.select("file_id").join(refused, "file_id", "left"))
 
     return read
 
 
-def accepted_lines(files: DataFrame, columns: T.StructType, dialect: Dialect) -> DataFrame:
-    """(``file_id``, ``line_no``, the struct ``row``) for each line of each flawless file."""
-    flawless = F.forall("lines", lambda line: line["problem"].isNull())
-    return (
-        _parse(files, columns, dialect)
-        .select("file_id", F.inline(F.when(flawless, F.col("lines"))))
-        .select("file_id", "line_no", "row")
-    )
+def parse_lines(files: DataFrame, columns: T.StructType, dialect: Dialect) -> DataFrame:
+    """Per data line: ``file_id``, ``line_no``, ``line``, the struct ``row`` and its ``problem``.
 
-
-def judge_files(files: DataFrame, columns: T.StructType, dialect: Dialect) -> DataFrame:
-    """(``file_id``, ``problem``, ``line_no``) per file: its first problem, or nulls."""
-    first = F.get("bad_lines", 0)
+    The problem is null, ``field_count``, or ``<column>_too_long`` or ``<column>_invalid`` for the
+    first column at fault. Lines are numbered from 1, with the header and empty lines counted. A
+    file without a body gives one row, with the problem ``no_body``.
+    """
+    texts = [(F.col(f"text{index}"), column) for index, column in enumerate(columns)]
+    row = F.struct(*(text.try_cast(_type(column)).alias(column.name) for text, column in texts))
+    problem = F.coalesce(
+        F.when(F.isnull("line"), "no_body").when(F.size("fields") != len(columns), "field_count"),
+        *(_field_problem(text, column) for text, column in texts),
+    )
+    is_skipped = (F.col("line") == "") | _is_header(columns, dialect.header)
     return (
-        _parse(files, columns, dialect)
-        .select("file_id", _bad_lines().alias("bad_lines"))
-        .select(
-            "file_id",
-            F.when(F.isnull("bad_lines"), "no_body").otherwise(first["problem"]).alias("problem"),
-            first["line_no"].alias("line_no"),
-        )
+        _numbered_lines(files)
+        .where(F.isnull("line") | ~is_skipped)
+        .withColumn("fields", _fields(F.col("line"), dialect))
+        .withColumns({f"text{i}": _text(F.get("fields", i), dialect) for i in range(len(columns))})
+        .select("file_id", "line_no", "line", row.alias("row"), problem.alias("problem"))
     )
 
 
-def bad_lines(files: DataFrame, columns: T.StructType, dialect: Dialect) -> DataFrame:
-    """(``file_id``, ``line_no``, ``line``, ``problem``) for every line that cannot be loaded.
-
-    The problem is ``field_count``, or ``<column>_too_long`` or ``<column>_invalid`` for the first
-    column at fault. Lines are numbered from 1, with the header and empty lines counted.
-    """
-    return _parse(files, columns, dialect).select("file_id", F.inline(_bad_lines())).drop("row")
-
-
-def _bad_lines() -> Column:
-    return F.filter("lines", lambda line: line["problem"].isNotNull())
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """Those of :func:`parse_lines` that cannot be loaded."""
+    return where_computed(lines.drop("row"), F.isnotnull("problem"))
 
 
-def _parse(files: DataFrame, columns: T.StructType, dialect: Dialect) -> DataFrame:
-    """Per file, ``lines``: an array of (``line_no``, ``line``, ``row``, ``problem``)."""
-
-    def numbered(line: Column, index: Column) -> Column:
-        return F.struct(
-            (index + 1).alias("line_no"), line.alias("line"), _fields(line, dialect).alias("fields")
-        )
-
-    def is_data(line: Column) -> Column:
-        return (line["line"] != "") & ~_is_header(line, columns, dialect.header)
+def refused_files(lines: DataFrame, *by: str) -> DataFrame:
+    """Per ``file_id`` with a bad line, and the columns ``by``: the first ``problem``, and where."""
+    return (
+        bad_lines(lines)
+        .groupBy("file_id", *by)
+        .agg(F.min(F.struct("line_no", "problem")).alias("first"))
+        .select("file_id", "first.problem", "first.line_no", *by)
+    )
 
-    def typed(line: Column) -> Column:
-        texts = [(F.get(line["fields"], index), column) for index, column in enumerate(columns)]
-        row = F.struct(*(text.try_cast(_type(column)).alias(column.name) for text, column in texts))
-        problem = F.coalesce(
-            F.when(F.size(line["fields"]) != len(columns), "field_count"),
-            *(_field_problem(text, column) for text, column in texts),
-        )
-        return F.struct(
-            line["line_no"].alias("line_no"),
-            line["line"].alias("line"),
-            row.alias("row"),
-            problem.alias("problem"),
-        )
 
-    lines = F.filter(F.transform(split_lines(F.col("body")), numbered), is_data)
-    return files.select("file_id", F.transform(lines, typed).alias("lines"))
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(LINES_PER_PIECE))
+    pieces = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_PIECE))
+    line_no = F.col("piece_no") * LINES_PER_PIECE + F.col("index") + 1
+    return (
+        files.select("file_id", split_lines(F.col("body")).alias("lines"))
+        .select("file_id", F.posexplode_outer(pieces).alias("piece_no", "piece"))
+        .repartition(shuffle_width(files.sparkSession), "file_id", "piece_no")
+        .select("file_id", "piece_no", F.posexplode_outer("piece").alias("index", "line"))
+        .select("file_id", line_no.alias("line_no"), "line")
+    )
 
 
-def _is_header(line: Column, columns: T.StructType, header: Header) -> Column:
+def _is_header(columns: T.StructType, header: Header) -> Column:
     rules = {
         "none": F.lit(False),
         "always": F.lit(True),
-        "detect": equals_ignoring_case(line["line"], ",".join(columns.fieldNames())),
+        "detect": equals_ignoring_case(F.col("line"), ",".join(columns.fieldNames())),
     }
-    return (line["line_no"] == 1) & rules[header]
+    return (F.col("line_no") == 1) & rules[header]
 
 
 def _fields(line: Column, dialect: Dialect) -> Column:
     plain = F.split(line, ",")
     if not dialect.quoting:
         return plain
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*),"))
+    return F.when(line.contains('"'), quoted).otherwise(plain)
 
-    def content(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        is_quoted = field.startswith('"') & matches_whole(field, _QUOTED)
-        return F.when(is_quoted, inner).when(field != "", field)
 
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*),"))
-    return F.transform(F.when(line.contains('"'), quoted).otherwise(plain), content)
+def _text(field: Column, dialect: Dialect) -> Column:
+    if not dialect.quoting:
+        return field
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & matches_whole(field, _QUOTED)
+    return F.when(is_quoted, inner).when(field != "", field)
 
 
 def _type(column: T.StructField) -> T.DataType:

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloft.functions.dates import epoch_date
+from tallyloft.operators.rows import spread
 from tallyloft.sources.downloads import successful_body
 
-DAY_SCHEMA = "dt BIGINT, temp STRUCT<day: DOUBLE, min: DOUBLE, max: DOUBLE>"
+DAY_SCHEMA = "STRUCT<dt: BIGINT, temp: STRUCT<day: DOUBLE, min: DOUBLE, max: DOUBLE>>"
 LAST_EPOCH_SECOND = 9_999_999_999
-USABLE_VERDICTS = ("ok", "empty")
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -31,10 +31,13 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     (no forecast) and ``ok``. ``days`` holds the forecasts, and is null unless the reply is usable.
     """
     identity = ["response_id", "location_id", "fetched_at"]
-    elements = F.get("sealed.objects", 0)["daily"]
-    forecasts = F.slice(elements, 2, F.greatest(F.size(elements) - 1, F.lit(0)))
-    # A ``daily`` that is no array also counts as damage; a second look without it tells them apart.
-    is_object = _is_intact(F.col("sealed")) | F.exists(F.array(_parse_sealed()), _is_intact)
+    typed, loose = F.col("typed"), F.col("loose")
+    # Nearly all bodies fit the declared schema in one pass. The others are read element by element,
+    # and once more without ``daily``, to tell a value of the wrong type from broken JSON.
+    one_by_one = F.transform(_daily(loose), lambda day: F.from_json(day, DAY_SCHEMA, _STRICT_JSON))
+    is_object = (
+        _is_intact(typed) | _is_intact(loose) | F.exists(F.array(_parse_sealed()), _is_intact)
+    )
     verdict = (
         F.when(F.isnull("body"), "fetch_failed")
         .when(~is_object, "bad_json")
@@ -44,16 +47,22 @@ def parse_replies(responses: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        responses.select(*identity, _without_escaped_quotes(successful_body()).alias("body"))
-        .withColumn("sealed", _parse_sealed("daily: ARRAY<STRING>"))
-        .withColumn(
-            "days", F.transform(forecasts, lambda day: F.from_json(day, DAY_SCHEMA, _STRICT_JSON))
-        )
+        spread(responses)
+        .select(*identity, _without_escaped_quotes(successful_body()).alias("body"))
+        .withColumn("typed", _parse_sealed(f"daily: ARRAY<{DAY_SCHEMA}>"))
+        .withColumn("loose", F.when(~_is_intact(typed), _parse_sealed("daily: ARRAY<STRING>")))
+        .withColumn("daily", F.when(_is_intact(typed), _daily(typed)).otherwise(one_by_one))
+        .withColumn("days", F.slice("daily", 2, F.greatest(F.size("daily") - 1, F.lit(0))))
         .withColumn("verdict", verdict)
-        .select(*identity, "verdict", F.when(_is_usable(), F.col("days")).alias("days"))
+        .select(*identity, "verdict", F.when(is_usable(), F.col("days")).alias("days"))
     )
 
 
+def is_usable() -> Column:
+    """Whether a parsed reply can be loaded, even if it holds no forecast."""
+    return F.col("verdict").isin("ok", "empty")
+
+
 def distinct_replies(replies: DataFrame) -> DataFrame:
     """Parsed replies with each ``response_id`` once. Only the parsed values are shuffled."""
     return replies.dropDuplicates(["response_id"])
@@ -68,7 +77,7 @@ def newest_replies(replies: DataFrame) -> DataFrame:
 
 def reply_problems(replies: DataFrame) -> DataFrame:
     """(``response_id``, ``location_id``, ``problem``): the verdict of unusable replies, or null."""
-    problem = F.when(~_is_usable(), F.col("verdict"))
+    problem = F.when(~is_usable(), F.col("verdict"))
     return replies.select("response_id", "location_id", problem.alias("problem"))
 
 
@@ -119,6 +128,10 @@ def _seal() -> Column:
     return F.xxhash64("body").cast("string")
 
 
+def _daily(sealed: Column) -> Column:
+    return F.get(sealed["objects"], 0)["daily"]
+
+
 def _is_intact(sealed: Column) -> Column:
     return (
         sealed["damage"].isNull()
@@ -132,7 +145,3 @@ def _is_complete(day: Column) -> Column:
     for name in ("day", "min", "max"):
         complete &= day["temp"][name].isNotNull()
     return complete
-
-
-def _is_usable() -> Column:
-    return F.col("verdict").isin(*USABLE_VERDICTS)

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,11 @@ def discard(spark: SparkSession, folder: str) -> bool:
     return True
 
 
+def plain_path(uri: str) -> str:
+    """A location that Spark reported as a URI, in the unescaped form that it takes as a path."""
+    return unquote(uri)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents, unless they exist."""
     file_system, path = _resolve(spark, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloft.functions.dates import EPOCH, hour_start, midnight, utc_instant
 from tallyloft.operators.rows import with_known
 from tallyloft.streaming.flows import Flow, MergeFlow
+from tallyloft.streaming.sightings import first_sightings
 from tallyloft.streaming.summaries import add_up
 from tallyloft.warehouse.partitions import replace_partitions
 from tallyloft.warehouse.tables import Table
@@ -15,7 +16,7 @@ from tallyloft.warehouse.tables import Table
 HOUR_COLUMNS = "hour_start TIMESTAMP_NTZ, session_count BIGINT, late_rows BIGINT, closed BOOLEAN"
 
 
-def closing_hourly_sessions(times: DataFrame, target: Table, lateness_hours: int) -> list[Flow]:
+def closing_hourly_sessions(times: DataFrame, target: Table, lateness_hours: int) -> Flow:
     """Count distinct sessions per clock hour, and close each hour after an allowed lateness.
 
     An hour closes once a micro-batch has brought a time that is ``lateness_hours`` or more past its
@@ -31,12 +32,10 @@ def closing_hourly_sessions(times: DataFrame, target: Table, lateness_hours: int
     arrivals = with_known(times, "sessionid", "ts").select(
         "sessionid", "ts", hour_start("ts").alias("hour_start")
     )
-    sightings = (
-        arrivals.withColumn("event_time", utc_instant("hour_start"))
-        .withWatermark("event_time", f"{lateness_hours + 1} hours")
-        .dropDuplicates(["sessionid", "ts", "event_time"])
-        .select("hour_start", F.lit(True).alias("is_sighting"))
-    )
+    sightings = first_sightings(
+        arrivals.withColumn("event_time", utc_instant("hour_start")),
+        watermark=("event_time", f"{lateness_hours + 1} hours"),
+    ).select("hour_start", F.lit(True).alias("is_sighting"))
     changes = arrivals.withColumn("is_sighting", F.lit(False)).unionByName(
         sightings, allowMissingColumns=True
     )
@@ -53,20 +52,18 @@ def closing_hourly_sessions(times: DataFrame, target: Table, lateness_hours: int
         judged = log.join(F.broadcast(progress), "batch").withColumn(
             "is_late", is_closed(F.greatest("newest_before", newest_stored))
         )
-        counts, is_set_aside = (
-            F.col("is_sighting") & ~F.col("is_late"),
-            F.col("is_late") & ~F.col("is_sighting"),
-        )
+        is_counted = F.col("is_sighting") & ~F.col("is_late")
+        is_set_aside = F.col("is_late") & ~F.col("is_sighting")
         late = judged.where(is_set_aside).select("sessionid", "ts", "batch")
         replace_partitions(target.companion("late"), late, "batch")
 
         added = judged.select(
             "hour_start",
-            counts.cast("long").alias("session_count"),
+            is_counted.cast("long").alias("session_count"),
             is_set_aside.cast("long").alias("late_rows"),
         )
         newest = F.greatest(batches.agg(F.max("newest")).scalar(), newest_stored)
         totals = add_up(stored.drop("closed"), added, ["hour_start"])
         return totals.withColumn("closed", is_closed(newest))
 
-    return [MergeFlow(changes, target, merge)]
+    return MergeFlow(changes, target, merge)

@@ -1,9 +1,11 @@
 """Flows: streams that end in a warehouse table.
 
-Every flow writes through Spark's Parquet sink, which commits each micro-batch exactly once. For an
-append-only table that is all. For a keyed table or a summary the sink is a log of changes, and the
-batches that are new in it are merged into the table. Taking in and publishing thus have their own
-pace: a backlog of many micro-batches costs one rewrite of the table, not one each.
+A flow's stream writes its changes through Spark's Parquet sink, which commits each micro-batch to a
+log exactly once. Publishing applies the batches that are new in the log to the table. Taking in and
+publishing thus have their own pace, and a backlog of many micro-batches costs one update.
+
+The folder of each update is labelled with the log files that the table then covers. The label
+becomes visible in the same step as the rows, so no stop can skip a change or apply it twice.
 """
 
 from __future__ import annotations
@@ -11,16 +13,17 @@ from __future__ import annotations
 import hashlib
 import re
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloft import storage
+from tallyloft.operators.rows import no_rows
 from tallyloft.session import defaults, shuffle_width
+from tallyloft.warehouse.partitions import partition_location, partition_values, replace_partitions
 from tallyloft.warehouse.tables import Table
 
 # Exact state outgrows the heap, so it is kept on disk unless the session chooses otherwise.
@@ -29,129 +32,149 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # Of the versions that a running flow publishes, this many stay for queries that still read them.
 VERSIONS_KEPT = 3
 
-_BATCH_IN_PATH = re.compile(r"/batch=(\d+)/[^/]+$")
 
+class LogFile(NamedTuple):
+    batch: int
+    path: str
 
-@dataclass
-class AppendFlow:
-    """Makes ``target`` hold every row of the stream ``rows``, once."""
 
-    rows: DataFrame
-    target: Table
+class Flow(ABC):
+    """Takes the stream ``changes`` into a log, and keeps ``target`` up to date from it.
 
-    def writer(self) -> DataStreamWriter:
-        return _sink(self.rows, self.target)
+    Logged rows get a ``batch`` column, which grows from one micro-batch to the next. The log and
+    the stream's checkpoint lie next to the table, so a flow on the same table resumes the last one.
+    """
 
-    def publish(self) -> None:
-        log = _log_folder(self.target)
-        if self.target.exists() and self.target.details().get("location") == log:
-            self.target.spark.catalog.refreshTable(self.target.sql_name)
-        else:
-            self.target.attach(log, self.rows.schema)
+    def __init__(self, changes: DataFrame, target: Table) -> None:
+        self.target = target
+        # In a stream the current time is the start of the micro-batch, which a replay of it keeps.
+        self._changes = changes.withColumn("batch", F.unix_millis(F.current_timestamp()))
+        self._log = target.folder("log")
+        self._published: list[LogFile] | None = None
 
+    def catch_up(self, publish_every: float = 300) -> None:
+        """Take in all that has arrived since the flow last ran, publish it, and stop."""
+        self._run({"availableNow": True}, publish_every, threading.Event())
 
-@dataclass
-class MergeFlow:
-    """Keeps the existing ``target`` equal to ``merge(stored rows, new changes)``.
+    def follow(self, every: float, stop: threading.Event | None = None) -> None:
+        """Take in and publish every ``every`` seconds, until ``stop`` is set or something fails."""
+        trigger = {"processingTime": f"{int(every * 1000)} milliseconds"}
+        self._run(trigger, every, stop or threading.Event())
 
-    ``merge`` gets the rows of the stream ``changes`` with a ``batch`` column that grows from one
-    micro-batch to the next. Each version of the table is labelled with the log files that it
-    covers. The label changes in the same step as the rows, so no change is merged twice or skipped.
+    @abstractmethod
+    def _apply(self, files: list[LogFile]) -> None:
+        """Make the table cover the log ``files``."""
 
-    If the label does not fit the log, as on the first run or after another job wrote the table, the
-    whole log is merged: into the stored rows if ``merge`` is ``repeatable``, else into nothing.
+    def _run(self, trigger: dict, publish_every: float, stop: threading.Event) -> None:
+        spark = self.target.spark
+        width = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+        # A stream copies the session's settings when it starts.
+        with defaults(spark, STATE_SETTINGS | width):
+            query = self._changes.writeStream.trigger(**trigger).start(
+                self._log,
+                format="parquet",
+                partitionBy="batch",
+                checkpointLocation=self.target.folder("checkpoint"),
+            )
+        try:
+            while not stop.is_set() and not query.awaitTermination(publish_every):
+                self._publish()
+        finally:
+            query.stop()
+        self._publish()
+
+    def _publish(self) -> None:
+        log = self.target.spark.read.schema(self._changes.schema).parquet(self._log)
+        files = sorted(
+            LogFile(int(re.findall(r"/batch=(\d+)/", path)[-1]), path) for path in log.inputFiles()
+        )
+        if files != self._published:
+            self._apply(files)
+            self._published = files
+
+    def _read(self, files: Sequence[LogFile]) -> DataFrame:
+        """Scan exactly these files, so that Spark knows their size when it plans a join."""
+        spark, columns = self.target.spark, self._changes.schema
+        if not files:
+            return no_rows(spark, columns)
+        paths = [storage.plain_path(file.path) for file in files]
+        return spark.read.schema(columns).option("basePath", self._log).parquet(*paths)
+
+
+class MergeFlow(Flow):
+    """Replaces the rows of the existing ``target`` with ``merge(stored rows, new changes)``.
+
+    If the table's label does not fit the log, as on the first run or after another job wrote it,
+    the whole log is merged: into the stored rows if ``merge`` is ``repeatable``, else into nothing.
     """
 
-    changes: DataFrame
-    target: Table
-    merge: Callable[[DataFrame, DataFrame], DataFrame]
-    repeatable: bool = False
-    _published: list[str] = field(default_factory=list, init=False, repr=False)
-
-    def writer(self) -> DataStreamWriter:
-        return _sink(self._stamped(), self.target).partitionBy("batch")
-
-    def publish(self) -> None:
-        spark = self.target.spark
-        log = spark.read.schema(self._stamped().schema).parquet(_log_folder(self.target))
-        files = sorted((int(_BATCH_IN_PATH.search(path)[1]), path) for path in log.inputFiles())
+    def __init__(
+        self,
+        changes: DataFrame,
+        target: Table,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        repeatable: bool = False,
+    ) -> None:
+        super().__init__(changes, target)
+        self._merge, self._repeatable = merge, repeatable
+        self._versions: list[str] = []
+
+    def _apply(self, files: list[LogFile]) -> None:
         stored = self.target.read()
-        merged = self._merged_files(files)
-        if merged == files:
+        covered = _covered(self.target.details()["location"], files)
+        if covered == len(files):
             return
-        if merged:
-            log = log.where(F.col("batch") > merged[-1][0])
-        elif not self.repeatable:
+        if covered is None and not self._repeatable:
             stored = stored.limit(0)
-        self._published.append(self.target.replace(self.merge(stored, log), label=_label(files)))
-        if len(self._published) > VERSIONS_KEPT:
-            storage.discard(spark, self._published.pop(0))
-
-    def _stamped(self) -> DataFrame:
-        # In a stream this is the start of the micro-batch, which a replay of it keeps.
-        return self.changes.withColumn("batch", F.unix_millis(F.current_timestamp()))
-
-    def _merged_files(self, files: list[tuple[int, str]]) -> list[tuple[int, str]] | None:
-        """The part of the log that the table covers, or ``None`` if its label does not fit."""
-        version = self.target.details()["location"].rpartition("/")[2]
-        label = re.match(r"through_(\d+)_[0-9a-f]+", version)
-        if not label:
-            return None
-        covered = [(batch, path) for batch, path in files if batch <= int(label[1])]
-        return covered if _label(covered) == label[0] else None
-
-
-Flow = AppendFlow | MergeFlow
-
-
-def catch_up(flows: Sequence[Flow]) -> None:
-    """Take in all that has arrived since the flows last ran, publish their tables, and stop."""
-    with _running(flows, availableNow=True) as queries:
-        for flow, query in zip(flows, queries):
-            query.awaitTermination()
-            flow.publish()
-
-
-def follow(flows: Sequence[Flow], every: float, stop: threading.Event | None = None) -> None:
-    """Take in and publish every ``every`` seconds, until ``stop`` is set or a stream fails."""
-    stop = stop or threading.Event()
-    with _running(flows, processingTime=f"{int(every * 1000)} milliseconds") as queries:
-        while not stop.wait(every):
-            for flow, query in zip(flows, queries):
-                if failure := query.exception():
-                    raise failure
-                flow.publish()
-
-
-@contextmanager
-def _running(flows: Sequence[Flow], **trigger: object) -> Iterator[list[StreamingQuery]]:
-    with ExitStack() as stopping:
-        queries = []
-        for flow in flows:
-            spark = flow.target.spark
-            width = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-            # A stream copies the session's settings when it starts.
-            with defaults(spark, STATE_SETTINGS | width):
-                queries.append(flow.writer().trigger(**trigger).start())
-            stopping.callback(queries[-1].stop)
-        yield queries
-
-
-def _sink(rows: DataFrame, target: Table) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").options(
-        path=_log_folder(target), checkpointLocation=target.folder("checkpoint")
-    )
-
-
-def _log_folder(target: Table) -> str:
-    return target.folder("log")
-
-
-def _label(files: Sequence[tuple[int, str]]) -> str:
-    names = "\n".join(path.rpartition("/")[2] for _, path in files)
-    digest = hashlib.sha256(names.encode()).hexdigest()[:16]
-    return f"through_{files[-1][0] if files else 0}_{digest}"
+        merged = self._merge(stored, self._read(files[covered:]))
+        self._versions.append(self.target.replace(merged, label=_label(files)))
+        if len(self._versions) > VERSIONS_KEPT:
+            storage.discard(self.target.spark, self._versions.pop(0))
+
+
+class AppendFlow(Flow):
+    """Adds ``derive(earlier changes, new changes)`` to ``target``, as one partition ``batch``.
+
+    Stored rows are never rewritten. The table belongs to the flow, which declares it anew if no
+    label fits the log. ``then`` is called after each update, for tables built on this one.
+    """
+
+    def __init__(
+        self,
+        changes: DataFrame,
+        target: Table,
+        columns: str,
+        derive: Callable[[DataFrame, DataFrame], DataFrame],
+        then: Callable[[], object] = lambda: None,
+    ) -> None:
+        super().__init__(changes, target)
+        self._columns, self._derive, self._then = columns, derive, then
+
+    def _apply(self, files: list[LogFile]) -> None:
+        updates = partition_values(self.target) if self.target.exists() else []
+        newest = max(updates, key=int, default=None)
+        covered = newest and _covered(partition_location(self.target, "batch", newest), files)
+        if not covered:
+            covered = 0
+            self.target.create(f"{self._columns}, batch BIGINT", partitioned_by="batch")
+        if covered < len(files):
+            added = self._derive(self._read(files[:covered]), self._read(files[covered:]))
+            update = added.withColumn("batch", F.lit(files[-1].batch))
+            replace_partitions(self.target, update, "batch", _label(files))
+        self._then()
+
+
+def _label(files: Sequence[LogFile]) -> str:
+    names = "\n".join(file.path.rpartition("/")[2] for file in files)
+    return f"covers_{len(files)}_{hashlib.sha256(names.encode()).hexdigest()[:16]}"
+
+
+def _covered(location: str, files: Sequence[LogFile]) -> int | None:
+    """How many of ``files`` the update at ``location`` covers; ``None`` if its label does not fit."""
+    label = re.search(r"/(covers_(\d+)_[0-9a-f]+)-", location)
+    return int(label[2]) if label and label[1] == _label(files[: int(label[2])]) else None

@@ -1,10 +1,11 @@
-"""Streaming counterparts of the table loads. Each returns flows to ``catch_up`` or ``follow``."""
+"""Streaming counterparts of the table loads. Each returns a flow to ``catch_up`` or ``follow``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloft.operators.conform import conform, pick_columns
@@ -13,12 +14,13 @@ from tallyloft.operators.rows import with_known
 from tallyloft.plans.forecasts import FORECAST_COLUMNS, FORECAST_KEY, FORECAST_ORDER
 from tallyloft.sources import csv_bodies, forecasts
 from tallyloft.streaming.flows import AppendFlow, Flow, MergeFlow
+from tallyloft.warehouse.partitions import replace_partitions
 from tallyloft.warehouse.tables import Table
 
 
 def upsert_latest(
     rows: DataFrame, target: Table, primary_key: Sequence[str], order_key: Sequence[str]
-) -> list[Flow]:
+) -> Flow:
     """Keep the newest version of each key in the existing ``target``, however late it comes.
 
     A tie is decided by the rows' values and not by which came last, so the order of arrival does
@@ -31,19 +33,21 @@ def upsert_latest(
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return keep_latest(stored.unionByName(changes.select("row.*")), key, order)
 
-    changes = conform(rows, columns).selectExpr("struct(*) AS row")
-    return [MergeFlow(changes, target, merge, repeatable=True)]
+    changes = conform(rows, columns).select(F.struct("*").alias("row"))
+    return MergeFlow(changes, target, merge, repeatable=True)
 
 
-def upsert_forecasts(responses: DataFrame, target: Table, zone: str = "UTC") -> list[Flow]:
-    """Keep the forecast table current. Unusable replies go to ``<target>_refused``."""
+def upsert_forecasts(responses: DataFrame, target: Table, zone: str = "UTC") -> Flow:
+    """Keep the forecast table current. Unusable replies are listed in ``<target>_refused``."""
     target.create_if_missing(FORECAST_COLUMNS)
-    replies = forecasts.parse_replies(responses)
-    refused = with_known(forecasts.reply_problems(replies), "problem")
-    return [
-        *upsert_latest(forecasts.forecast_days(replies, zone), target, FORECAST_KEY, FORECAST_ORDER),
-        AppendFlow(refused, target.companion("refused")),
-    ]
+
+    def merge(stored: DataFrame, replies: DataFrame) -> DataFrame:
+        unusable = replies.where(~forecasts.is_usable()).drop("days")
+        replace_partitions(target.companion("refused"), unusable, "batch")
+        incoming = conform(forecasts.forecast_days(replies, zone), stored.schema)
+        return keep_latest(stored.unionByName(incoming), FORECAST_KEY, FORECAST_ORDER)
+
+    return MergeFlow(forecasts.parse_replies(responses), target, merge, repeatable=True)
 
 
 def append_staged_files(
@@ -51,21 +55,44 @@ def append_staged_files(
     target: Table,
     columns: str,
     dialect: csv_bodies.Dialect = csv_bodies.Dialect(),
-) -> list[Flow]:
+) -> Flow:
     """Load each arriving CSV file once: its lines as ``columns``, with ``file_id`` and ``line_no``.
 
-    A file with a bad line adds nothing, and goes to ``<target>_refused``.
+    A file with a bad line adds nothing, and is listed in ``<target>_refused``.
     """
-    fields = StructType.fromDDL(columns)
-    lines = csv_bodies.accepted_lines(files, fields, dialect).select("file_id", "line_no", "row.*")
-    refused = with_known(csv_bodies.judge_files(files, fields, dialect), "problem")
-    return [AppendFlow(lines, target), AppendFlow(refused, target.companion("refused"))]
 
+    def accepted(earlier: DataFrame, lines: DataFrame) -> DataFrame:
+        refused = target.companion("refused")
+        written = replace_partitions(refused, csv_bodies.refused_files(lines, "batch"), "batch")
+        just_refused = refused.read().where(F.col("batch").isin([int(each) for each in written]))
+        kept = lines.join(just_refused, ["file_id", "batch"], "anti")
+        return kept.select("file_id", "line_no", "row.*")
+
+    lines = csv_bodies.parse_lines(files, StructType.fromDDL(columns), dialect).drop("line")
+    return AppendFlow(lines, target, f"file_id BIGINT, line_no INT, {columns}", accepted)
 
-def match_sessions(channels: DataFrame, times: DataFrame, target: Table) -> list[Flow]:
+
+def match_sessions(channels: DataFrame, times: DataFrame, target: Table) -> Flow:
     """Append every pair of a channel row and a time row of one session, whichever comes first.
 
-    A partner may be any amount late, so there is no watermark and both sides stay in the state.
+    A partner may be any amount late, so all rows have to be kept. Spark's stream-to-stream join
+    would hold them in its state, with each session in one task. Here they wait in the flow's log,
+    and each update joins the new rows of either stream to the other's, where a hot session is split.
     """
-    matched = channels.join(times, "sessionid").select("sessionid", "userid", "channel", "ts")
-    return [AppendFlow(matched, target)]
+
+    def sides(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            log.where("is_channel").select("sessionid", "userid", "channel"),
+            log.where("NOT is_channel").select("sessionid", "ts"),
+        )
+
+    def new_pairs(earlier: DataFrame, new: DataFrame) -> DataFrame:
+        (old_channels, old_times), (new_channels, new_times) = sides(earlier), sides(new)
+        with_new_channel = new_channels.join(old_times.unionByName(new_times), "sessionid")
+        return with_new_channel.unionByName(old_channels.join(new_times, "sessionid"))
+
+    arrivals = channels.withColumn("is_channel", F.lit(True)).unionByName(
+        times.withColumn("is_channel", F.lit(False)), allowMissingColumns=True
+    )
+    columns = "sessionid STRING, userid BIGINT, channel STRING, ts TIMESTAMP_NTZ"
+    return AppendFlow(with_known(arrivals, "sessionid"), target, columns, new_pairs)

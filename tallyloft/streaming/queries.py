@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloft.sources.datasets import COLUMNS, channels, payments, read_table, times
 from tallyloft.streaming import loads, summaries
 from tallyloft.streaming.feeds import replay
-from tallyloft.streaming.flows import catch_up
 from tallyloft.warehouse.sandbox import sandbox_copy
 from tallyloft.warehouse.tables import Schema
 
@@ -19,7 +18,7 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold a stream of answers into the warehouse copy, keeping the newest version per id."""
     target = sandbox_copy(spark, data_dir, "nps_replica")
     answers = replay(read_table(spark, data_dir, "nps"))
-    catch_up(loads.upsert_latest(answers, target, ["id"], ["created_at"]))
+    loads.upsert_latest(answers, target, ["id"], ["created_at"]).catch_up()
     return target.read()
 
 
@@ -27,7 +26,7 @@ def stream_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the forecast table current from a stream of JSON replies."""
     target = sandbox_copy(spark, data_dir, "weather_forecast")
     responses = replay(read_table(spark, data_dir, "forecast_responses"))
-    catch_up(loads.upsert_forecasts(responses, target))
+    loads.upsert_forecasts(responses, target).catch_up()
     return target.read()
 
 
@@ -35,29 +34,29 @@ def stream_staged_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staged CSV files of answers as they arrive, each exactly once."""
     target = Schema.scratch(spark).table("staged_answers")
     files = replay(read_table(spark, data_dir, "nps_staged_files"))
-    catch_up(loads.append_staged_files(files, target, COLUMNS["nps"]))
-    return target.read()
+    loads.append_staged_files(files, target, COLUMNS["nps"]).catch_up()
+    return target.read().drop("batch")
 
 
 def stream_session_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match a stream of session channels with a stream of session times."""
     target = Schema.scratch(spark).table("visits")
     feeds = replay(channels(spark, data_dir)), replay(times(spark, data_dir))
-    catch_up(loads.match_sessions(*feeds, target))
-    return target.read()
+    loads.match_sessions(*feeds, target).catch_up()
+    return target.read().drop("batch")
 
 
 def stream_daily_nps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily net promoter score current from a stream of answers."""
     target = Schema.scratch(spark).table("daily_nps")
-    catch_up(summaries.daily_nps(replay(read_table(spark, data_dir, "nps")), target))
+    summaries.daily_nps(replay(read_table(spark, data_dir, "nps")), target).catch_up()
     return target.read()
 
 
 def stream_hourly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sessions per clock hour from a stream that delivers some rows twice."""
     target = Schema.scratch(spark).table("hourly_sessions")
-    catch_up(summaries.hourly_sessions(replay(times(spark, data_dir)), target))
+    summaries.hourly_sessions(replay(times(spark, data_dir)), target).catch_up()
     return target.read()
 
 
@@ -65,7 +64,7 @@ def stream_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame
     """Keep monthly active users current from a stream of session times."""
     target = Schema.scratch(spark).table("monthly_active_users")
     feed = replay(times(spark, data_dir))
-    catch_up(summaries.monthly_active_users(channels(spark, data_dir), feed, target))
+    summaries.monthly_active_users(channels(spark, data_dir), feed, target).catch_up()
     return target.read()
 
 
@@ -73,7 +72,7 @@ def stream_first_last_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's first and last channel current as sessions stream in out of order."""
     target = Schema.scratch(spark).table("first_last_visits")
     feed = replay(channels(spark, data_dir))
-    catch_up(summaries.first_last_channel(feed, times(spark, data_dir), target))
+    summaries.first_last_channel(feed, times(spark, data_dir), target).catch_up()
     return target.read().drop("first_sessionid", "last_sessionid")
 
 
@@ -81,5 +80,5 @@ def stream_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep gross and net revenue per month and channel current from a stream of payments."""
     target = Schema.scratch(spark).table("channel_revenue")
     at_rest = channels(spark, data_dir), times(spark, data_dir)
-    catch_up(summaries.channel_revenue(*at_rest, replay(payments(spark, data_dir)), target))
+    summaries.channel_revenue(*at_rest, replay(payments(spark, data_dir)), target).catch_up()
     return target.read()

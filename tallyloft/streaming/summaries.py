@@ -1,149 +1,131 @@
 """Summaries that stay exact however late a row comes.
 
-A distinct count is kept as a sum: the stream's state lets through only the first sighting of each
-value, and the sightings are added to the stored counts. Each function creates its table if it is
-missing and returns flows to ``catch_up`` or ``follow``. Tables at rest are reduced once, when the
-flows are built.
+A distinct count is kept as a sum: only the first sighting of each value adds to the stored count.
+Each function creates its table if it is missing, and returns a flow to ``catch_up`` or ``follow``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloft.analytics import nps
-from tallyloft.analytics.attribution import touch
+from tallyloft.analytics.attribution import VISIT_ORDER
 from tallyloft.analytics.sessions import join_sessions, session_months, session_spans
-from tallyloft.functions.dates import day_of, hour_start, month_label, month_of
+from tallyloft.functions.dates import day_of, hour_start, month_label
 from tallyloft.functions.numbers import is_false
-from tallyloft.operators.rows import with_known
+from tallyloft.functions.ordering import sortable
+from tallyloft.operators.rows import with_known, without
 from tallyloft.storage import materialize
-from tallyloft.streaming.flows import Flow, MergeFlow
+from tallyloft.streaming.flows import AppendFlow, Flow, MergeFlow
+from tallyloft.streaming.sightings import first_sightings
 from tallyloft.warehouse.tables import Table, column_list
 
 
-def daily_nps(answers: DataFrame, target: Table) -> list[Flow]:
+def daily_nps(answers: DataFrame, target: Table) -> Flow:
     """Keep the net promoter score of every date current from a stream of answers."""
     target.create_if_missing("ymd DATE, total BIGINT, promoter BIGINT, detractor BIGINT, nps INT")
     counts = {"total": F.lit(True), "promoter": nps.is_promoter(), "detractor": nps.is_detractor()}
     counted_in = F.array_compact(F.array(*(F.when(test, name) for name, test in counts.items())))
-    sightings = (
-        with_known(answers, "created_at")
-        .select(day_of("created_at").alias("ymd"), "id", F.explode(counted_in).alias("count"))
-        .dropDuplicates()
-        .select(
-            "ymd",
-            *(
-                (F.isnotnull("id") & (F.col("count") == name)).cast("long").alias(name)
-                for name in counts
-            ),
-        )
+    marks = with_known(answers, "created_at").select(
+        day_of("created_at").alias("ymd"), "id", F.explode(counted_in).alias("count")
+    )
+    # An answer without an id adds to no count, but its date still gets a row.
+    adds_to = {name: F.isnotnull("id") & (F.col("count") == name) for name in counts}
+    changes = first_sightings(marks).select(
+        "ymd", *(adds.cast("long").alias(name) for name, adds in adds_to.items())
     )
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return nps.with_score(add_up(stored.drop("nps"), changes, ["ymd"]))
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return nps.with_score(add_up(stored.drop("nps"), new, ["ymd"]))
 
-    return [MergeFlow(sightings, target, merge)]
+    return MergeFlow(changes, target, merge)
 
 
-def hourly_sessions(times: DataFrame, target: Table) -> list[Flow]:
+def hourly_sessions(times: DataFrame, target: Table) -> Flow:
     """Keep the distinct sessions of every clock hour current from a stream that repeats rows."""
     target.create_if_missing("hour_start TIMESTAMP_NTZ, session_count BIGINT")
-    sightings = (
-        with_known(times, "sessionid", "ts")
-        .dropDuplicates(["sessionid", "ts"])
-        .select(hour_start("ts").alias("hour_start"), F.lit(1).alias("session_count"))
-    )
-    return [_summing(sightings, target, "hour_start")]
+    starts = first_sightings(with_known(times, "sessionid", "ts").select("sessionid", "ts"))
+    changes = starts.select(hour_start("ts").alias("hour_start"), F.lit(1).alias("session_count"))
+    return MergeFlow(changes, target, partial(add_up, key=["hour_start"]))
 
 
-def monthly_active_users(channels: DataFrame, times: DataFrame, target: Table) -> list[Flow]:
-    """Keep monthly active users current from a stream of ``times``; ``channels`` is at rest."""
+def monthly_active_users(channels: DataFrame, times: DataFrame, target: Table) -> Flow:
+    """Keep monthly active users current from a stream of ``times``; ``channels`` is at rest.
+
+    The users seen in each month are appended to ``<target>_members`` and counted from there. They
+    are looked up once per update instead of once per micro-batch, with repeats reduced first.
+    """
     target.create_if_missing("month STRING, active_users BIGINT")
-    owners = with_known(channels, "sessionid", "userid").select("sessionid", "userid").distinct()
-    sightings = (
-        with_known(times, "sessionid", "ts")
-        .select("sessionid", month_of("ts").alias("month"))
-        # Each session is looked up once a month, so that its repeats cannot multiply its users.
-        .dropDuplicates()
-        .join(materialize(owners, "session-users"), "sessionid")
-        .dropDuplicates(["month", "userid"])
-        .select(month_label("month").alias("month"), F.lit(1).alias("active_users"))
-    )
-    return [_summing(sightings, target, "month")]
+    members = target.companion("members")
+
+    def new_members(earlier: DataFrame, new: DataFrame) -> DataFrame:
+        active = join_sessions(with_known(channels, "userid"), session_months(new))
+        return without(active.select("month", "userid"), members.read())
+
+    def count() -> None:
+        months = members.read().groupBy("month").agg(F.count("*").alias("active_users"))
+        target.replace(months.withColumn("month", month_label("month")))
+
+    starts = with_known(times, "sessionid", "ts")
+    return AppendFlow(starts, members, "month DATE, userid BIGINT", new_members, then=count)
 
 
 def channel_revenue(
     channels: DataFrame, times: DataFrame, payments: DataFrame, target: Table
-) -> list[Flow]:
-    """Keep revenue per month and channel current from a stream of ``payments``."""
-    target.create_if_missing(
-        "year_month STRING, channel STRING, transactions BIGINT, gross_revenue BIGINT, "
-        "net_revenue BIGINT"
-    )
+) -> Flow:
+    """Keep revenue per month and channel current from a stream of ``payments``.
+
+    The two tables at rest are joined and reduced once, when the flow is built.
+    """
     placed = (
         join_sessions(channels, session_months(times))
         .groupBy("sessionid", "month", "channel")
         .agg(F.sum("copies").alias("copies"))
     )
     revenue = F.col("amount") * F.col("copies")
-    credits = join_sessions(payments, materialize(placed, "session-channels")).select(
+    changes = join_sessions(payments, materialize(placed, "session-channels")).select(
         month_label("month").alias("year_month"),
         "channel",
         F.col("copies").alias("transactions"),
         revenue.alias("gross_revenue"),
         F.when(is_false("refunded"), revenue).alias("net_revenue"),
     )
-    return [_summing(credits, target, "year_month", "channel")]
+    target.create_if_missing(column_list(changes.schema))
+    return MergeFlow(changes, target, partial(add_up, key=["year_month", "channel"]))
 
 
-def first_last_channel(channels: DataFrame, times: DataFrame, target: Table) -> list[Flow]:
+def first_last_channel(channels: DataFrame, times: DataFrame, target: Table) -> Flow:
     """Keep each user's first and last visit current from a stream of ``channels``.
 
     The table has ``first_ts``, ``first_sessionid`` and ``first_channel``, and the same for the last
-    visit. The session is stored because it breaks ties with rows that come later.
+    visit; the session is stored because it breaks ties with rows that come later. ``times`` is at
+    rest and is reduced once, when the flow is built.
     """
     spans = materialize(session_spans(with_known(times, "ts")), "session-spans")
-    visits = join_sessions(with_known(channels, "userid"), spans)
-
-    def ends(candidates: DataFrame) -> DataFrame:
-        picks = {"first": F.min(touch("first_ts")), "last": F.max(touch("last_ts"))}
-        return candidates.groupBy("userid").agg(
-            *(
-                column
-                for end, pick in picks.items()
-                for column in (
-                    pick[f"{end}_ts"].alias(f"{end}_ts"),
-                    pick["sessionid"].alias(f"{end}_sessionid"),
-                    pick["channel"].alias(f"{end}_channel"),
-                )
-            )
-        )
+    first, last = ([f"{end}_{part}" for part in VISIT_ORDER] for end in ("first", "last"))
+    changes = (
+        join_sessions(with_known(channels, "userid"), spans)
+        .select("userid", "first_ts", "sessionid", "channel", "last_ts", "sessionid", "channel")
+        .toDF("userid", *first, *last)
+    )
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        known = [
-            F.struct(
-                F.col(f"{end}_sessionid").alias("sessionid"),
-                F.col(f"{end}_channel").alias("channel"),
-                F.col(f"{end}_ts").alias("first_ts"),
-                F.col(f"{end}_ts").alias("last_ts"),
-            )
-            for end in ("first", "last")
-        ]
-        earlier = stored.select("userid", F.inline(F.array(*known)))
-        return ends(earlier.unionByName(changes.select(earlier.columns)))
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(new.select(stored.columns))
+            .groupBy("userid")
+            .agg(F.min(sortable(*first)).alias("first"), F.max(sortable(*last)).alias("last"))
+            .select("userid", "first.*", "last.*")
+        )
 
-    target.create_if_missing(column_list(ends(visits).schema))
-    return [MergeFlow(visits, target, merge, repeatable=True)]
+    target.create_if_missing(column_list(changes.schema))
+    return MergeFlow(changes, target, merge, repeatable=True)
 
 
 def add_up(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored`` with ``changes`` added to each of its columns other than ``key``."""
     sums = [F.sum(name).alias(name) for name in stored.columns if name not in key]
     return stored.unionByName(changes.select(stored.columns)).groupBy(*key).agg(*sums)
-
-
-def _summing(changes: DataFrame, target: Table, *key: str) -> MergeFlow:
-    return MergeFlow(changes, target, lambda stored, new: add_up(stored, new, key))

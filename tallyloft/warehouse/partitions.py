@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, IntegralType
 
 from tallyloft import storage
 from tallyloft.errors import LoadError
-from tallyloft.functions.text import named, quote_name
+from tallyloft.functions.text import quote_name
 from tallyloft.operators.conform import conform
 from tallyloft.warehouse.tables import Table, column_list
 
@@ -17,12 +17,12 @@ from tallyloft.warehouse.tables import Table, column_list
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def replace_partitions(table: Table, rows: DataFrame, column: str) -> list[str]:
+def replace_partitions(table: Table, rows: DataFrame, column: str, label: str = "v") -> list[str]:
     """Replace the partitions that ``rows`` have a value for, and return those values as text.
 
     The table is partitioned by ``column``, a date or a whole number, and is created if missing.
     Other partitions are neither read nor rewritten. Nothing is swapped in until all new partitions
-    are written, and then each changes in one step.
+    are written, to a folder whose name starts with ``label``. Then each changes in one step.
     """
     if not isinstance(rows.schema[column].dataType, (DateType, IntegralType)):
         raise ValueError(f"the partition column {column} must be a date or a whole number")
@@ -31,10 +31,8 @@ def replace_partitions(table: Table, rows: DataFrame, column: str) -> list[str]:
         raise LoadError(f"{table} is not partitioned by {column}")
 
     spark = table.spark
-    with table.new_version() as folder:
-        # Rebalancing gives a small partition one file and still splits a large one over tasks.
-        balanced = conform(rows, table.columns()).hint("rebalance", named(column))
-        balanced.write.partitionBy(column).parquet(folder)
+    with table.new_version(label) as folder:
+        conform(rows, table.columns()).write.partitionBy(column).parquet(folder)
         written = {
             name.partition("=")[2]: f"{folder}/{name}"
             for name in storage.entries(spark, folder)
@@ -43,7 +41,7 @@ def replace_partitions(table: Table, rows: DataFrame, column: str) -> list[str]:
         if _NULL_PARTITION in written:
             raise LoadError(f"{table} was not refreshed: some rows have no {column}")
 
-    existing = set(_partition_values(table))
+    existing = set(partition_values(table))
     # The markers are named because Spark 4.1 binds positional ones out of order in this statement.
     added = {f"folder{index}": value for index, value in enumerate(written.keys() - existing)}
     if added:
@@ -60,6 +58,18 @@ def replace_partitions(table: Table, rows: DataFrame, column: str) -> list[str]:
     return list(written)
 
 
+def partition_values(table: Table) -> list[str]:
+    """The values, as text, of a table that is partitioned by one column."""
+    listed = table.spark.sql(f"SHOW PARTITIONS {table.sql_name}").collect()
+    return [row[0].partition("=")[2] for row in listed]
+
+
+def partition_location(table: Table, column: str, value: str) -> str:
+    """The folder of one of :func:`partition_values`."""
+    statement = f"DESCRIBE EXTENDED {table.sql_name} {_partition(column, value)} AS JSON"
+    return json.loads(table.spark.sql(statement).collect()[0][0])["location"]
+
+
 def retired_versions(table: Table) -> list[str]:
     """The folders of ``table`` that neither it nor any of its partitions points to.
 
@@ -69,9 +79,7 @@ def retired_versions(table: Table) -> list[str]:
     details = table.details()
     locations = [details["location"]]
     for column in details.get("partition_columns", []):
-        for value in _partition_values(table):
-            statement = f"DESCRIBE EXTENDED {table.sql_name} {_partition(column, value)} AS JSON"
-            locations.append(json.loads(table.spark.sql(statement).collect()[0][0])["location"])
+        locations += [partition_location(table, column, value) for value in partition_values(table)]
     in_use = {step for location in locations for step in location.split("/")}
     home = table.folder()
     return [f"{home}/{name}" for name in storage.entries(table.spark, home) if name not in in_use]
@@ -79,8 +87,3 @@ def retired_versions(table: Table) -> list[str]:
 
 def _partition(column: str, value: str) -> str:
     return f"PARTITION ({quote_name(column)} = '{value}')"
-
-
-def _partition_values(table: Table) -> list[str]:
-    listed = table.spark.sql(f"SHOW PARTITIONS {table.sql_name}").collect()
-    return [row[0].partition("=")[2] for row in listed]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloft.functions.text import named
 from tallyloft.operators.conform import fitting_rows
-from tallyloft.operators.rows import with_known
+from tallyloft.operators.rows import with_known, without
 from tallyloft.sources.csv_bodies import csv_bodies
 from tallyloft.sources.datasets import channels, read_table
 from tallyloft.warehouse.access import expose
@@ -54,11 +54,8 @@ def column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Schema.scratch(spark).table("channel")
     table.create(CHANNEL_COLUMNS)
     table.append(fitting_rows(read_table(spark, data_dir, "channel_catalog"), table.columns()))
-    in_use = with_known(channels(spark, data_dir), "channel").select("channel").distinct()
-    known = table.read().select("channel", F.lit(True).alias("is_known")).distinct()
-    # An anti join would be pushed below the distinct, where a hot channel still has all its rows.
-    unknown = in_use.join(known, "channel", "left").where(F.isnull("is_known")).select("channel")
-    table.append(fitting_rows(unknown, table.columns()))
+    in_use = with_known(channels(spark, data_dir), "channel").select("channel")
+    table.append(fitting_rows(without(in_use, table.read()), table.columns()))
     return table.read()
 
 

@@ -14,7 +14,6 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -52,7 +51,7 @@ class Schema:
 
     def location(self) -> str:
         """The folder that holds the schema's tables."""
-        return unquote(self.spark.catalog.getDatabase(quote_name(self.name)).locationUri)
+        return storage.plain_path(self.spark.catalog.getDatabase(quote_name(self.name)).locationUri)
 
     def table(self, name: str) -> Table:
         """A handle on the table ``name``, which need not exist yet."""
@@ -118,16 +117,13 @@ class Table:
         if not self.exists():
             self.create(columns, partitioned_by)
 
-    def attach(self, folder: str, columns: StructType) -> None:
-        """Declare the table over the Parquet files in ``folder``, in place of any earlier one."""
-        self._declare(f"({column_list(columns)}) USING parquet", folder)
-
     def publish(self, rows: DataFrame, gates: Sequence[Gate] = ()) -> None:
         """Make the table hold exactly ``rows``, with their columns, whether or not it exists."""
         if self.exists() and self.read().dtypes == rows.dtypes:
             self.replace(rows, gates)
         else:
-            self.attach(self._write_version(rows, gates), rows.schema)
+            definition = f"({column_list(rows.schema)}) USING parquet"
+            self._declare(definition, self._write_version(rows, gates))
 
     def replace(self, rows: DataFrame, gates: Sequence[Gate] = (), label: str = "v") -> str:
         """Replace the rows and keep the declared columns. Returns the new version's folder.

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyloft import storage
 from tallyloft.errors import ExportExistsError
-from tallyloft.sources.csv_bodies import Dialect, accepted_lines, bad_lines, judge_files
+from tallyloft.sources.csv_bodies import Dialect, bad_lines, csv_bodies, parse_lines
 from tallyloft.sources.csv_files import CsvFormat
 from tallyloft.sources.exports import export_csv, read_export
 from tests.awkward import BAD_ANSWER_LINES, TEXTS
@@ -28,7 +28,7 @@ def files(frame):
 
 
 def loaded(files, columns, dialect=Dialect()):
-    return accepted_lines(files, StructType.fromDDL(columns), dialect).select("line_no", "row.*")
+    return parse_lines(files, StructType.fromDDL(columns), dialect).select("line_no", "row.*")
 
 
 @pytest.mark.parametrize(
@@ -59,21 +59,25 @@ def test_quoted_fields_may_hold_commas_and_quotes(files):
 
 def test_any_bad_line_refuses_its_whole_file(files):
     staged = files(*(f"1,2024-01-15 00:00:00,9\n\n{line}\n" for line in BAD_ANSWER_LINES))
-    assert_rows(loaded(staged, ANSWERS), [])
-    verdicts = tuples(judge_files(staged, StructType.fromDDL(ANSWERS), Dialect()))
-    assert [line_no for _, _, line_no in verdicts] == [3] * len(BAD_ANSWER_LINES)
+    batch = csv_bodies(staged)(StructType.fromDDL(ANSWERS))
+    assert_rows(batch.rows, [])
+    assert [line_no for _, _, line_no in tuples(batch.intake)] == [3] * len(BAD_ANSWER_LINES)
 
 
 def test_a_line_is_reported_with_its_first_problem(files):
     lines = ["a,b,c", "n" * 33 + "," + "g" * 9, "Ada," + "g" * 9, "🎁" * 32 + ",F"]
-    found = bad_lines(files("\n".join(lines)), StructType.fromDDL(NAMES), Dialect(quoting=False))
+    parsed = parse_lines(files("\n".join(lines)), StructType.fromDDL(NAMES), Dialect(quoting=False))
+    found = bad_lines(parsed)
     problems = ["field_count", "name_too_long", "gender_too_long"]
     assert_rows(found, [(0, n + 1, lines[n], problem) for n, problem in enumerate(problems)])
 
 
 def test_a_bad_line_at_the_end_of_a_long_file_is_found(files):
     body = '"1","2024-01-15 00:00:00","9"\n' * 50_000
-    assert loaded(files(body, body + "x"), ANSWERS).count() == 50_000
+    batch = csv_bodies(files(body, body + "x"))(StructType.fromDDL(ANSWERS))
+    assert batch.rows.count() == 50_000
+    assert_rows(batch.intake, [(0, None, None), (1, "field_count", 50_001)])
+    assert batch.rows.select(F.spark_partition_id()).distinct().count() > 1
 
 
 @pytest.mark.parametrize("layout", [CsvFormat(), CsvFormat("|", header=True)])

@@ -15,10 +15,17 @@ from tallyloft.sources.datasets import COLUMNS, read_table
 from tallyloft.streaming import expected, flows, loads, summaries
 from tallyloft.streaming.cutoff import closing_hourly_sessions
 from tallyloft.streaming.feeds import file_feed
-from tallyloft.streaming.flows import catch_up, follow
 from tallyloft.warehouse.tables import Table
-from tests.awkward import awkward_tables
-from tests.support import ANSWERS, TIMES, assert_matches_sql, assert_rows, tuples
+from tests.awkward import awkward_tables, day, reply
+from tests.support import (
+    ANSWERS,
+    CHANNELS,
+    RESPONSES,
+    TIMES,
+    assert_matches_sql,
+    assert_rows,
+    tuples,
+)
 
 
 class Inbox:
@@ -46,6 +53,10 @@ def at(hour, minute=0):
     return datetime(2024, 3, 10, hour, minute)
 
 
+def lose_the_cluster(*args, **kwargs):
+    raise OSError("lost the cluster")
+
+
 def local(folder):
     return Path(urlsplit(folder).path)
 
@@ -129,8 +140,9 @@ def test_shuffled_arrival_and_a_restart_change_nothing(spark, schema, inbox, awk
     for half in (0, 1):
         for name in streamed:
             inboxes[name].deliver(rows[name][half::2])
-        catch_up(build(raw, target))
-    assert_matches_sql(target.read().drop("first_sessionid", "last_sessionid"), awkward_dir, sql)
+        build(raw, target).catch_up()
+    stored = target.read().drop("batch", "first_sessionid", "last_sessionid")
+    assert_matches_sql(stored, awkward_dir, sql)
 
 
 @pytest.fixture
@@ -141,7 +153,7 @@ def hourly(schema, inbox):
     def run(*sessions):
         if sessions:
             times.deliver([(session, at(9)) for session in sessions])
-        catch_up(summaries.hourly_sessions(times.feed(), target))
+        summaries.hourly_sessions(times.feed(), target).catch_up()
 
     run("a")
     return target, run
@@ -149,12 +161,8 @@ def hourly(schema, inbox):
 
 def test_a_stop_between_taking_in_and_publishing_loses_nothing(hourly, monkeypatch):
     target, run = hourly
-
-    def stop(*args, **kwargs):
-        raise OSError("lost the cluster")
-
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "replace", stop)
+        patch.setattr(Table, "replace", lose_the_cluster)
         run("b")
     assert_rows(target.read(), [(at(9), 1)])
     run()
@@ -188,20 +196,50 @@ def test_a_clock_that_steps_back_loses_nothing(hourly, monkeypatch):
     assert_rows(target.read(), [(at(9), 2)])
 
 
+def test_unmatched_rows_survive_stops_and_match_once(schema, inbox, monkeypatch):
+    channels, times, target = inbox(CHANNELS), inbox(TIMES), schema.table("visits")
+
+    def run():
+        loads.match_sessions(channels.feed(), times.feed(), target).catch_up()
+        return target.read().select("userid", "ts")
+
+    channels.deliver([(1, "s", "ads")])
+    assert_rows(run(), [])
+    times.deliver([("s", at(1))])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(flows, "replace_partitions", lose_the_cluster)
+        run()
+    for _ in range(2):
+        assert_rows(run(), [(1, at(1))])
+    channels.deliver([(2, "s", "ads")])
+    times.deliver([("s", at(2))])
+    assert_rows(run(), [(user, at(hour)) for user in (1, 2) for hour in (1, 2)])
+
+
+def test_unusable_replies_are_reported_and_the_stream_goes_on(schema, inbox):
+    responses, target = inbox(RESPONSES), schema.table("forecast")
+    responses.deliver([(1, 5, at(1), 200, "<html>")])
+    responses.deliver([(2, 5, at(2), 200, reply(day(0), day(1)))])
+    loads.upsert_forecasts(responses.feed(), target).catch_up()
+    assert_rows(target.read().select("location_id", "created_date"), [(5, at(2))])
+    assert_rows(target.companion("refused").read().drop("batch"), [(1, 5, at(1), "bad_json")])
+
+
 def test_refused_files_are_reported_and_the_stream_goes_on(schema, inbox):
     files, target = inbox("file_id BIGINT, body STRING"), schema.table("answers")
     for file in [(1, "not,an,answer"), (2, None), (3, "\n7,,9")]:
         files.deliver([file])
-    catch_up(loads.append_staged_files(files.feed(), target, ANSWERS))
-    assert_rows(target.read(), [(3, 2, 7, None, 9)])
-    assert_rows(target.companion("refused").read(), [(1, "id_invalid", 1), (2, "no_body", None)])
+    loads.append_staged_files(files.feed(), target, ANSWERS).catch_up()
+    assert_rows(target.read().drop("batch"), [(3, 2, 7, None, 9)])
+    refused = target.companion("refused").read().drop("batch")
+    assert_rows(refused, [(1, "id_invalid", 1), (2, "no_body", None)])
 
 
 def test_a_followed_table_stays_current_and_keeps_few_versions(spark, schema, inbox):
     answers, target, stop = inbox(ANSWERS), schema.table("answers"), threading.Event()
     target.create(ANSWERS)
     running = loads.upsert_latest(answers.feed(), target, ["id"], ["created_at"])
-    follower = threading.Thread(target=follow, args=(running, 0.2, stop))
+    follower = threading.Thread(target=running.follow, args=(0.2, stop))
     follower.start()
     try:
         for hour in range(flows.VERSIONS_KEPT + 1):
@@ -228,7 +266,7 @@ def test_a_closed_hour_is_final_and_late_rows_are_set_aside(spark, schema, inbox
     for rows in deliveries:
         times.deliver(rows)
         if restarting or rows is deliveries[-1]:
-            catch_up(closing_hourly_sessions(times.feed(), target, lateness_hours=1))
+            closing_hourly_sessions(times.feed(), target, lateness_hours=1).catch_up()
 
     closed = [(unset, 0, 1), (at(0), 0, 1), (at(1), 2, 1), (at(2), 2, 0), (at(3), 1, 0)]
     assert_rows(target.read(), [*((*hour, True) for hour in closed), (at(9), 1, 0, False)])
