@@ -16,6 +16,7 @@ from typing import NamedTuple, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloft import storage
 from tallyloft.errors import LoadError
 from tallyloft.plans import daily, downloads, forecasts, name_lists, summaries
 from tallyloft.plans.replication import Replication
@@ -25,10 +26,11 @@ from tallyloft.sources.csv_bodies import Header
 from tallyloft.sources.csv_files import CsvFormat, csv_folder
 from tallyloft.sources.databases import DatabaseTable
 from tallyloft.sources.downloads import Fetcher
+from tallyloft.sources.text_files import read_text_files
 from tallyloft.warehouse.loader import Mode, bulk_load
 from tallyloft.warehouse.partitions import retired_versions
 from tallyloft.warehouse.statements import run_sql
-from tallyloft.warehouse.tables import Schema, Table, column_list
+from tallyloft.warehouse.tables import Buckets, Schema, Table, column_list
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +40,10 @@ OPTIONS = {
     "last-date": dict(required=True, type=date.fromisoformat, help="the last date to process"),
     "header": dict(choices=get_args(Header), default="always", help="when line 1 is dropped"),
     "zone": dict(default="UTC", help="time zone in which forecasts are dated"),
+    "url-list": dict(required=True, help="text file, or folder of them, with one URL per line"),
+    "allow-scheme": dict(nargs="+", default=Fetcher.schemes, help="URL schemes to follow"),
     "url": dict(required=True, help="address with {location_id}, ending where the key goes"),
+    "locations": dict(default="weather_forecast", help="source table with a location_id column"),
     "key-file": dict(type=Path, help="file that holds the access key"),
     "source-table": dict(default="nps", help="name of the table to replicate"),
     "jdbc-options": dict(type=Path, help="JSON file of JDBC options, if the source is a database"),
@@ -50,7 +55,8 @@ OPTIONS = {
     "no-clear-staging": dict(action="store_true", help="fail if the staging folder holds files"),
     "retry-pause": dict(type=float, default=daily.RETRY_PAUSE_SECONDS, help="in seconds"),
     "declare": dict(required=True, help="columns in SQL, such as 'id BIGINT, note VARCHAR(8)'"),
-    "files": dict(required=True, help="folder of delimited files"),
+    "buckets": dict(type=int, help="bucket by the primary key, so that upserts shuffle less"),
+    "files": dict(required=True, help="folder of input files"),
     "mode": dict(required=True, choices=get_args(Mode)),
     "columns": dict(nargs="+", default=[], help="the columns in the files; by default all"),
     "delimiter": dict(default=","),
@@ -60,6 +66,7 @@ OPTIONS = {
     "parameter": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE")),
 }
 KEYS = ("primary-key", "order-key", "personal-data")
+FETCHING = ("key-file", "allow-scheme")
 STAGING = ("staging", "no-clear-staging")
 REPLICATION = ("source", "source-table", "jdbc-options", "time-column", *KEYS, *STAGING)
 
@@ -72,7 +79,8 @@ class Job(NamedTuple):
 
 def create_table(target: Table, args: Namespace) -> None:
     """Declare an empty table, unless it exists."""
-    target.create_if_missing(args.declare)
+    buckets = Buckets(args.primary_key, args.buckets) if args.buckets else None
+    target.create_if_missing(args.declare, buckets=buckets)
 
 
 def load_files(target: Table, args: Namespace) -> None:
@@ -101,15 +109,26 @@ def list_retired(target: Table, args: Namespace) -> None:
         print(folder)
 
 
+def download(target: Table, args: Namespace) -> None:
+    """Download a list of URLs into a table, with the status or error of each."""
+    requests = downloads.listed_urls(target.spark, args.url_list)
+    downloads.land_downloads(requests, target, _fetcher(args))
+
+
+def land_files(target: Table, args: Namespace) -> None:
+    """Land a folder of text files in a table, as if they had been downloaded."""
+    target.publish(read_text_files(target.spark, args.files))
+
+
 def refresh_names(target: Table, args: Namespace) -> None:
     """Replace the name table with the downloaded CSV lists."""
     name_lists.refresh_names(_raw(target, args, "name_gender_files"), target, args.header)
 
 
 def poll_forecasts(target: Table, args: Namespace) -> None:
-    """Call the weather service for every location of the forecast table, and land the replies."""
-    fetcher = Fetcher(args.key_file.read_text().strip() if args.key_file else "")
-    downloads.poll_forecasts(_raw(target, args, "weather_forecast"), target, args.url, fetcher)
+    """Call the weather service for every location, and land the replies."""
+    locations = _raw(target, args, args.locations)
+    downloads.poll_forecasts(locations, target, args.url, _fetcher(args))
 
 
 def refresh_forecasts(target: Table, args: Namespace) -> None:
@@ -179,14 +198,18 @@ def monthly_kpis(target: Table, args: Namespace) -> None:
 
 
 JOBS = {
-    "create-table": Job(create_table, None, ["declare"]),
+    "create-table": Job(create_table, None, ["declare", "primary-key", "buckets"]),
     "load-files": Job(
         load_files, None, ["files", "mode", "columns", "delimiter", "skip-header", "crlf", *KEYS]
     ),
     "publish-sql": Job(publish_sql, None, ["sql-file", "parameter"]),
     "list-retired": Job(list_retired, None, []),
+    "download": Job(download, "name_gender_files", ["url-list", *FETCHING]),
+    "land-files": Job(land_files, "name_gender_files", ["files"]),
     "refresh-names": Job(refresh_names, "name_gender", ["source", "header"]),
-    "poll-forecasts": Job(poll_forecasts, "forecast_responses", ["source", "url", "key-file"]),
+    "poll-forecasts": Job(
+        poll_forecasts, "forecast_responses", ["source", "locations", "url", *FETCHING]
+    ),
     "refresh-forecasts": Job(refresh_forecasts, "weather_forecast", ["source", "zone"]),
     "upsert-forecasts": Job(upsert_forecasts, "weather_forecast", ["source", "zone"]),
     "replicate-snapshot": Job(replicate_snapshot, "nps_replica", REPLICATION),
@@ -209,12 +232,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyloft").setLevel(logging.INFO)
-    schema = Schema.open(spark or job_session(args.job), args.schema, args.schema_location)
+    session = spark or job_session(args.job)
+    schema = Schema.open(session, args.schema, args.schema_location)
     try:
         JOBS[args.job].run(schema.table(args.table), args)
     except LoadError as refusal:
         log.error("%s", refusal)
         return 1
+    finally:
+        if spark is None:
+            storage.discard_work_folders(session)
     return 0
 
 
@@ -237,6 +264,11 @@ def _raw(target: Table, args: Namespace, name: str) -> DataFrame:
     return Schema(target.spark, args.source).table(name).read()
 
 
+def _fetcher(args: Namespace) -> Fetcher:
+    key = args.key_file.read_text().strip() if args.key_file else ""
+    return Fetcher(key, schemes=tuple(args.allow_scheme))
+
+
 def _replication(target: Table, args: Namespace) -> Replication:
     if args.jdbc_options:
         source = DatabaseTable(

@@ -27,10 +27,17 @@ def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 
 
 def merge_latest(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    incoming_wins_ties: bool = True,
 ) -> DataFrame:
-    """:func:`keep_latest` over both inputs, where an incoming row wins a tie on ``order``."""
-    both = stored.withColumn("_incoming", F.lit(False)).unionByName(
-        incoming.withColumn("_incoming", F.lit(True))
+    """:func:`keep_latest` over both inputs. By default an incoming row wins a tie on ``order``."""
+    # A union of equally partitioned inputs needs no shuffle, but Spark fails to see that they are
+    # equal if a catalog table comes first.
+    both = incoming.withColumn("_favoured", F.lit(incoming_wins_ties)).unionByName(
+        stored.withColumn("_favoured", F.lit(False))
     )
-    return keep_latest(both, key, [*order, "_incoming"]).drop("_incoming")
+    ordered = both.select(*map(named, stored.columns), "_favoured")
+    return keep_latest(ordered, key, [*order, "_favoured"]).drop("_favoured")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloft.operators.rows import with_known
@@ -13,6 +13,12 @@ RESPONSE_COLUMNS = f"response_id BIGINT, location_id BIGINT, {OUTCOME_COLUMNS}"
 LOCATION_MARK = "{location_id}"
 
 
+def listed_urls(spark: SparkSession, path: str) -> DataFrame:
+    """(``file_id``, ``url``) for each distinct URL in text files that hold one per line."""
+    urls = spark.read.text(path).select(F.trim("value").alias("url")).where(F.col("url") != "")
+    return urls.distinct().select(F.xxhash64("url").alias("file_id"), "url")
+
+
 def land_downloads(requests: DataFrame, target: Table, fetcher: Fetcher = Fetcher()) -> None:
     """Fetch each row's ``url`` and replace ``target`` with the rows and their outcomes."""
     target.publish(fetch_urls(requests, fetcher))
@@ -34,6 +40,6 @@ def poll_forecasts(
 
     target.create_if_missing(RESPONSE_COLUMNS)
     (last_id,) = target.read().agg(F.max("response_id")).first()
-    # Numbered after the last shuffle: a task that runs again numbers its own rows the same way.
+    # Each task numbers from a range of its own, so ids stay unique when a task runs again.
     response_id = (last_id or 0) + 1 + F.monotonically_increasing_id()
     target.append(replies.withColumn("response_id", response_id))

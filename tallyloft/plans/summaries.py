@@ -73,7 +73,7 @@ def publish_nps_summary(answers: DataFrame, target: Table, run_date: date) -> No
 def store_nps_history(answers: DataFrame, target: Table) -> list[date]:
     """Store the score of each date in ``answers`` as a partition, and return those dates."""
     # The rows are few, but each is a file of its own, so they are written by many tasks.
-    scores = nps.daily_nps(answers).repartition(shuffle_width(target.spark), "ymd")
+    scores = nps.daily_nps(answers).repartition(shuffle_width(target.spark))
     written = replace_partitions(target, scores, "ymd")
     return [date.fromisoformat(day) for day in written]
 

@@ -7,18 +7,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# No result depends on these settings; they only save time.
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Join by hashing instead of sorting when every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python line behind every column takes several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def job_session(name: str) -> SparkSession:
     """A session for a scheduled job, with a catalog that outlives it.
 
     The master, memory and metastore are left to the cluster's own configuration.
     """
-    return (
-        SparkSession.builder.appName(f"tallyloft {name}")
-        .config("spark.ui.enabled", "false")
-        .enableHiveSupport()
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(f"tallyloft {name}").config(map=JOB_SETTINGS)
+    return builder.enableHiveSupport().getOrCreate()
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -40,7 +40,14 @@ def new_folder(parent: str, label: str) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the cluster's folder for intermediate data."""
-    return new_folder(shared_root(spark), f"tallyloft-{label}")
+    return new_folder(_work_root(spark), label)
+
+
+def discard_work_folders(spark: SparkSession) -> None:
+    """Delete this process's intermediate data. Call it once no result still reads from there."""
+    root = _work_root(spark)
+    for folder in [folder for folder in _own_folders if folder.rpartition("/")[0] == root]:
+        discard(spark, folder)
 
 
 def discard(spark: SparkSession, folder: str) -> bool:
@@ -93,6 +100,10 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         discard(rows.sparkSession, folder)
 
 
+def _work_root(spark: SparkSession) -> str:
+    return f"{shared_root(spark).rstrip('/')}/tallyloft"
+
+
 def _resolve(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

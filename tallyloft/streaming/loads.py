@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloft.operators.conform import conform, pick_columns
-from tallyloft.operators.latest import keep_latest
+from tallyloft.operators.conform import conform
 from tallyloft.operators.rows import with_known
 from tallyloft.plans.forecasts import FORECAST_COLUMNS, FORECAST_KEY, FORECAST_ORDER
 from tallyloft.sources import csv_bodies, forecasts
@@ -26,14 +25,12 @@ def upsert_latest(
     A tie is decided by the rows' values and not by which came last, so the order of arrival does
     not matter. The table is the only state.
     """
-    columns = target.columns()
-    key = pick_columns(columns, primary_key).fieldNames()
-    order = pick_columns(columns, order_key).fieldNames()
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return keep_latest(stored.unionByName(changes.select("row.*")), key, order)
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        incoming = new.select("row.*")
+        return target.merged_with(incoming, primary_key, order_key, incoming_wins_ties=False)
 
-    changes = conform(rows, columns).select(F.struct("*").alias("row"))
+    changes = conform(rows, target.columns()).select(F.struct("*").alias("row"))
     return MergeFlow(changes, target, merge, repeatable=True)
 
 
@@ -44,8 +41,8 @@ def upsert_forecasts(responses: DataFrame, target: Table, zone: str = "UTC") ->
     def merge(stored: DataFrame, replies: DataFrame) -> DataFrame:
         unusable = replies.where(~forecasts.is_usable()).drop("days")
         replace_partitions(target.companion("refused"), unusable, "batch")
-        incoming = conform(forecasts.forecast_days(replies, zone), stored.schema)
-        return keep_latest(stored.unionByName(incoming), FORECAST_KEY, FORECAST_ORDER)
+        incoming = forecasts.forecast_days(replies, zone)
+        return target.merged_with(incoming, FORECAST_KEY, FORECAST_ORDER, incoming_wins_ties=False)
 
     return MergeFlow(forecasts.parse_replies(responses), target, merge, repeatable=True)
 

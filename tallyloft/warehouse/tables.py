@@ -14,18 +14,33 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tallyloft import storage
 from tallyloft.errors import CheckFailedError, LoadError, MissingTableError
-from tallyloft.functions.text import quote_name
+from tallyloft.functions.text import named, quote_name
 from tallyloft.operators.conform import conform, pick_columns
-from tallyloft.operators.latest import merge_latest
+from tallyloft.operators.latest import keep_latest, merge_latest
 from tallyloft.quality.gates import Gate
 
 
+class Buckets(NamedTuple):
+    """A table's rows spread over ``count`` files by a hash of ``key``.
+
+    Bucket a large table by its primary key: an upsert then shuffles only the incoming rows.
+    """
+
+    key: Sequence[str]
+    count: int
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """One partition per bucket. Spark skips the shuffle for rows that already lie so."""
+        return rows.repartition(self.count, *map(named, self.key))
+
+
 @dataclass(frozen=True)
 class Schema:
     """A catalog database."""
@@ -98,24 +113,38 @@ class Table:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} AS JSON")
         return json.loads(described.collect()[0][0])
 
+    def buckets(self) -> Buckets | None:
+        """How the table is bucketed, if it is."""
+        details = self.details()
+        if "num_buckets" not in details:
+            return None
+        return Buckets(details["bucket_columns"], int(details["num_buckets"]))
+
     def folder(self, purpose: str = "versions") -> str:
         """Where the table's versions, or other files that belong to it, are kept."""
         return f"{self.schema.location()}/{self.name.lower()}.{purpose}"
 
-    def create(self, columns: str, partitioned_by: str | None = None) -> None:
+    def create(
+        self, columns: str, partitioned_by: str | None = None, buckets: Buckets | None = None
+    ) -> None:
         """Declare an empty table, in place of any earlier one.
 
         ``columns`` is SQL such as ``channel VARCHAR(32), note STRING DEFAULT 'none'``.
         """
         layout = f" PARTITIONED BY ({quote_name(partitioned_by)})" if partitioned_by else ""
+        if buckets:
+            key = ", ".join(map(quote_name, buckets.key))
+            layout += f" CLUSTERED BY ({key}) INTO {buckets.count:d} BUCKETS"
         with self.new_version() as folder:
             storage.make_folder(self.spark, folder)
         self._declare(f"({columns}) USING parquet{layout}", folder)
 
-    def create_if_missing(self, columns: str, partitioned_by: str | None = None) -> None:
+    def create_if_missing(
+        self, columns: str, partitioned_by: str | None = None, buckets: Buckets | None = None
+    ) -> None:
         """Like :meth:`create`, but an existing table stays as it is."""
         if not self.exists():
-            self.create(columns, partitioned_by)
+            self.create(columns, partitioned_by, buckets)
 
     def publish(self, rows: DataFrame, gates: Sequence[Gate] = ()) -> None:
         """Make the table hold exactly ``rows``, with their columns, whether or not it exists."""
@@ -133,7 +162,7 @@ class Table:
         details = self.details()
         if details.get("provider", "").lower() != "parquet" or details.get("partition_columns"):
             raise LoadError(f"{self} is not an unpartitioned Parquet table")
-        folder = self._write_version(conform(rows, self.columns()), gates, label)
+        folder = self._write_version(conform(rows, self.columns()), gates, label, self.buckets())
         self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION :folder", args={"folder": folder})
         return folder
 
@@ -148,16 +177,31 @@ class Table:
         order_key: Sequence[str],
         gates: Sequence[Gate] = (),
     ) -> None:
-        """Add ``rows`` and keep the greatest by ``order_key`` for each ``primary_key``.
+        """Replace the rows with the result of :meth:`merged_with`."""
+        self.replace(self.merged_with(rows, primary_key, order_key), gates)
 
-        Stored duplicates collapse too. An older incoming row loses, and an equally old one wins.
+    def merged_with(
+        self,
+        rows: DataFrame,
+        primary_key: Sequence[str],
+        order_key: Sequence[str],
+        incoming_wins_ties: bool = True,
+    ) -> DataFrame:
+        """Of the stored rows and ``rows``, the greatest by ``order_key`` for each ``primary_key``.
+
+        Stored duplicates collapse too, and an older incoming row loses. Ties that remain are decided
+        by the other columns.
         """
         if not primary_key or not order_key:
             raise ValueError(f"an upsert into {self} needs a primary key and an order key")
         stored = self.read()
         key = pick_columns(stored.schema, primary_key).fieldNames()
         order = pick_columns(stored.schema, order_key).fieldNames()
-        self.replace(merge_latest(stored, conform(rows, stored.schema), key, order), gates)
+        incoming = conform(rows, stored.schema)
+        buckets = self.buckets()
+        if buckets and set(buckets.key) <= set(key):
+            incoming = buckets.distribute(keep_latest(incoming, key, order))
+        return merge_latest(stored, incoming, key, order, incoming_wins_ties)
 
     def delete_all(self) -> None:
         """Remove every row and keep the declared columns."""
@@ -167,7 +211,8 @@ class Table:
         """Copy the columns, lengths, defaults and rows to ``clone``, replacing an earlier one."""
         if self.details().get("partition_columns"):
             raise LoadError(f"{self} is partitioned; publish its rows instead of cloning it")
-        clone._declare(f"LIKE {self.sql_name} USING parquet", clone._write_version(self.read()))
+        folder = clone._write_version(self.read(), buckets=self.buckets())
+        clone._declare(f"LIKE {self.sql_name} USING parquet", folder)
 
     @contextmanager
     def new_version(self, label: str = "v") -> Iterator[str]:
@@ -183,14 +228,33 @@ class Table:
         if not self.exists():
             raise MissingTableError(f"the table {self} does not exist")
 
-    def _write_version(self, rows: DataFrame, gates: Sequence[Gate] = (), label: str = "v") -> str:
+    def _write_version(
+        self,
+        rows: DataFrame,
+        gates: Sequence[Gate] = (),
+        label: str = "v",
+        buckets: Buckets | None = None,
+    ) -> str:
         with self.new_version(label) as folder:
-            written = storage.write_and_reread(rows, folder)
+            if buckets:
+                self._write_buckets(rows, buckets, folder)
+            else:
+                rows.write.parquet(folder)
             for gate in gates:
-                if problem := gate(written):
+                if problem := gate(self.spark.read.schema(rows.schema).parquet(folder)):
                     raise CheckFailedError(f"{self} was not published: {problem}")
         return folder
 
+    def _write_buckets(self, rows: DataFrame, buckets: Buckets, folder: str) -> None:
+        # Spark writes buckets only for a table. Dropping an external one leaves its files.
+        carrier = self._temporary("new")
+        writer = buckets.distribute(rows).write.bucketBy(buckets.count, *buckets.key)
+        writer.saveAsTable(carrier.sql_name, format="parquet", path=folder)
+        self.spark.sql(f"DROP TABLE {carrier.sql_name}")
+
+    def _temporary(self, role: str) -> Table:
+        return self.companion(f"{role}_{uuid.uuid4().hex[:8]}")
+
     def _declare(self, definition: str, folder: str) -> None:
         """Put a new declaration under the table's name.
 
@@ -200,13 +264,13 @@ class Table:
         replacing = self.exists()
         if replacing and self.details()["type"] != "EXTERNAL":
             raise LoadError(f"{self} is a view or a managed table, and dropping it would lose it")
-        declared = self.companion(f"new_{uuid.uuid4().hex[:8]}") if replacing else self
+        declared = self._temporary("new") if replacing else self
         self.spark.sql(
             f"CREATE TABLE {declared.sql_name} {definition} LOCATION :folder",
             args={"folder": folder},
         )
         if replacing:
-            retired = self.companion(f"old_{uuid.uuid4().hex[:8]}")
+            retired = self._temporary("old")
             self._rename(retired)
             try:
                 declared._rename(self)

@@ -44,7 +44,8 @@ def test_declare_load_and_summarise_a_table(run, schema, tmp_path, capsys):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "part.txt").write_text("note|id\na|1\nb|1\n")
     (tmp_path / "query.sql").write_text("SELECT * FROM IDENTIFIER(:notes) WHERE note = :note")
-    assert run("create-table", "--table=notes", "--declare=id INT, note VARCHAR(4)") == 0
+    declaration = "--declare=id INT, note VARCHAR(4)", "--buckets=2"
+    assert run("create-table", "--table=notes", *declaration) == 0
     layout = "--delimiter=|", "--skip-header", "--columns", "note", "id"
     load = "--files", tmp_path / "files", "--mode=upsert", "--order-key=note"
     assert run("load-files", "--table=notes", *load, *layout) == 0
@@ -58,6 +59,22 @@ def test_declare_load_and_summarise_a_table(run, schema, tmp_path, capsys):
     assert capsys.readouterr().out.count("notes.versions/") == 1
 
 
+@pytest.mark.parametrize("job", ["download", "land-files"])
+def test_names_get_from_files_to_their_table(run, schema, tmp_path, job):
+    (tmp_path / "site").mkdir()
+    (tmp_path / "site" / "a.csv").write_text("Name,Gender\nO'Neil,M\n")
+    (tmp_path / "site" / "b.csv").write_text("Ada,F\n")
+    urls = [(tmp_path / "site" / name).as_uri() for name in ("a.csv", "b.csv", "gone.csv")]
+    (tmp_path / "urls.txt").write_text("\n\n".join(urls))
+    options = {
+        "download": ["--url-list", tmp_path / "urls.txt", "--allow-scheme=file"],
+        "land-files": ["--files", tmp_path / "site"],
+    }
+    assert run(job, *options[job]) == 0
+    assert run("refresh-names", "--source", schema.name, "--header=detect") == 0
+    assert_rows(schema.table("name_gender").read(), [("O'Neil", "M"), ("Ada", "F")])
+
+
 def test_the_source_may_be_a_schema(run, schema, awkward_dir):
     schema.table("nps").publish(read_table(schema.spark, awkward_dir, "nps"))
     assert run("nps-history", "--source", schema.name, *RUN_DATE, "--last-date=2024-01-15") == 0

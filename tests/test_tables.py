@@ -10,8 +10,8 @@ from tallyloft.quality.gates import not_empty
 from tallyloft.warehouse.access import expose
 from tallyloft.warehouse.partitions import replace_partitions, retired_versions
 from tallyloft.warehouse.statements import run_sql
-from tallyloft.warehouse.tables import Schema, Table
-from tests.support import assert_rows, tuples
+from tallyloft.warehouse.tables import Buckets, Schema, Table
+from tests.support import assert_rows, final_plan, tuples
 
 PEOPLE = "name STRING, gender STRING"
 OLD_ROWS = [("Ada", "F"), ("Ada", "F"), (None, None)]
@@ -141,6 +141,32 @@ def test_a_schema_may_lie_in_a_folder_with_an_awkward_name(spark, frame, tmp_pat
     assert [path.name for path in tmp_path.iterdir()] == ["it's here"]
 
 
+@pytest.mark.parametrize("count", [3, 8])
+def test_an_upsert_leaves_a_bucketed_table_unshuffled(spark, schema, count):
+    def batch(first, last, version):
+        return spark.range(first, last).selectExpr("nullif(id % 40, 0) AS id", f"{version} AS v")
+
+    plain, bucketed = schema.table("plain"), schema.table("bucketed")
+    plain.create("id BIGINT, v INT")
+    bucketed.create("id BIGINT, v INT", buckets=Buckets(["id"], count))
+    for table in (plain, bucketed):
+        table.replace(batch(0, 25, 1))
+        table.append(batch(10, 30, 3))
+        table.upsert(batch(20, 45, 2), ["id"], ["v"])
+        table.upsert(batch(0, 0, 2), ["id"], ["v"])
+        table.clone_to(table.companion("clone"))
+        table.companion("clone").upsert(batch(0, 100, 2), ["ID"], ["v"])
+    assert_rows(bucketed.read(), tuples(plain.read()))
+    assert_rows(bucketed.companion("clone").read(), tuples(plain.companion("clone").read()))
+
+    for incoming in (batch(0, 5, 9), plain.read()):
+        written = bucketed.buckets().distribute(bucketed.merged_with(incoming, ["id"], ["v"]))
+        above_the_union, _, inputs = final_plan(written).partition("Union")
+        stored_side = [line for line in inputs.splitlines() if not line.lstrip().startswith(":")]
+        assert "Exchange" not in above_the_union + "".join(stored_side)
+        assert "Bucketed: true" in "".join(stored_side)
+
+
 def test_only_refreshed_partitions_are_rewritten(schema, frame):
     history = schema.table("history")
     replace_partitions(history, frame(SCORES, [(1, MONDAY), (2, TUESDAY)]), "ymd")
