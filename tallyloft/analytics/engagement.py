@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloft.analytics.attribution import touch
 from tallyloft.analytics.sessions import join_sessions, session_counts, session_months
 from tallyloft.functions.dates import day_of, month_label, month_of
+from tallyloft.functions.numbers import sum_or_zero
 from tallyloft.operators.rows import with_known
 
 
@@ -23,6 +24,42 @@ def monthly_active_users(channels: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
+def monthly_user_growth(channels: DataFrame, times: DataFrame) -> DataFrame:
+    """What moved each month's active users: those who are new, retained, returned or lost.
+
+    A user is retained if they were also active the month before, and has returned after a longer
+    break. Lost users were active the month before but not in this one. A month without any visit
+    has no row. The window holds one row per calendar month of a user.
+    """
+    month_before = F.lag("month").over(Window.partitionBy("userid").orderBy("month"))
+    gap = F.col("gap")
+    months = (
+        join_sessions(with_known(channels, "userid"), session_months(with_known(times, "ts")))
+        .select("userid", "month")
+        .distinct()
+        .select("month", F.months_between("month", month_before).alias("gap"))
+        .groupBy("month", "gap")
+        .agg(F.count("*").alias("users"))
+    )
+
+    def users(condition: Column, months_ago: int = 0) -> Column:
+        return sum_or_zero(F.when(condition & (F.col("ago") == months_ago), F.col("users")))
+
+    return (
+        months.withColumn("ago", F.explode(F.lit([0, 1])))
+        .groupBy(F.add_months("month", "ago").alias("month"))
+        .agg(
+            users(F.lit(True)).alias("active_users"),
+            users(gap.isNull()).alias("new_users"),
+            users(gap == 1).alias("retained_users"),
+            users(gap > 1).alias("returned_users"),
+            (users(F.lit(True), months_ago=1) - users(gap == 1)).alias("lost_users"),
+        )
+        .where(F.col("active_users") > 0)
+        .withColumn("month", month_label("month"))
+    )
+
+
 def rolling_active_users(
     channels: DataFrame, times: DataFrame, windows: Sequence[int] = (1, 7, 30)
 ) -> DataFrame:

@@ -93,6 +93,22 @@ GROUP BY ALL
 HAVING first_candidates > 1 OR last_candidates > 1
 """
 
+CHANNEL_TRANSITIONS = f"""
+SELECT origin, channel, count(*) AS steps, count(*) FILTER (paid) AS paid_steps
+FROM (
+    SELECT *, lag(if(paid, NULL, channel)) OVER (
+        PARTITION BY userid ORDER BY ts, sessionid, channel
+    ) AS origin
+    FROM (
+        SELECT userid, ts, sessionid, channel, coalesce(bool_or(amount > 0), false) AS paid
+        FROM {VISITS} LEFT JOIN session_transaction USING (sessionid)
+        WHERE userid IS NOT NULL AND channel IS NOT NULL AND ts IS NOT NULL
+        GROUP BY ALL
+    )
+)
+GROUP BY ALL
+"""
+
 TOP_USERS_BY_REVENUE = """
 SELECT userid, CAST(sum(amount) AS BIGINT) AS revenue
 FROM user_session_channel JOIN session_transaction USING (sessionid)
@@ -153,6 +169,22 @@ FROM (SELECT DISTINCT seen AS ymd FROM active) JOIN active ON seen BETWEEN ymd -
 GROUP BY ALL
 """
 
+MONTHLY_USER_GROWTH = f"""
+WITH active AS (
+    SELECT DISTINCT userid, date_trunc('month', ts) AS start FROM {VISITS}
+    WHERE userid IS NOT NULL AND ts IS NOT NULL
+),
+present AS (SELECT *, start = min(start) OVER (PARTITION BY userid) AS is_new FROM active),
+awaited AS (SELECT userid, start + INTERVAL 1 MONTH AS start, true AS was_active FROM active)
+SELECT strftime(start, '%Y-%m') AS month, count(is_new) AS active_users,
+       count(*) FILTER (is_new) AS new_users,
+       count(*) FILTER (NOT is_new AND was_active) AS retained_users,
+       count(*) FILTER (NOT is_new AND was_active IS NULL) AS returned_users,
+       count(*) FILTER (is_new IS NULL) AS lost_users
+FROM present FULL JOIN awaited USING (userid, start)
+GROUP BY ALL HAVING active_users > 0
+"""
+
 COHORT_RETENTION = f"""
 SELECT *, active_users / first_value(active_users) OVER (
     PARTITION BY cohort_month, first_channel ORDER BY months_since
@@ -229,6 +261,22 @@ FROM range(11) AS scale(score) LEFT JOIN nps USING (score)
 GROUP BY ALL
 """
 
+CATEGORY_CHANGES = """
+SELECT from_category, to_category, count(*) AS changes
+FROM (
+    SELECT *, lag(to_category) OVER (PARTITION BY id ORDER BY created_at) AS from_category
+    FROM (
+        SELECT id, created_at,
+               CASE WHEN max(score) < 7 THEN 'detractor' WHEN max(score) < 9 THEN 'passive'
+                    ELSE 'promoter' END AS to_category
+        FROM nps WHERE id IS NOT NULL AND created_at IS NOT NULL AND score IS NOT NULL
+        GROUP BY ALL
+    )
+)
+WHERE from_category IS NOT NULL
+GROUP BY ALL
+"""
+
 FORECAST_REVISION_BY_LEAD = f"""
 WITH {SUPERSEDED_FORECAST_CTES}
 SELECT days_ahead, count(*) AS revisions,

@@ -12,6 +12,7 @@ from tallyloft.functions.dates import day_of, month_of
 from tallyloft.functions.numbers import percent
 from tallyloft.operators.latest import keep_latest
 from tallyloft.operators.rows import with_known
+from tallyloft.operators.sequence import with_previous
 
 # The standard bands of the 0 to 10 scale.
 HIGHEST_DETRACTOR_SCORE = 6
@@ -27,6 +28,12 @@ def is_detractor() -> Column:
     return F.col("score") <= HIGHEST_DETRACTOR_SCORE
 
 
+def category() -> Column:
+    """``promoter``, ``passive`` or ``detractor``; null without a score."""
+    known = F.when(is_promoter(), "promoter").when(is_detractor(), "detractor")
+    return known.when(F.isnotnull("score"), "passive")
+
+
 def net_promoter_score(promoters: Column, detractors: Column, total: Column) -> Column:
     """Promoters less detractors, as a whole percentage of the total; null if that is 0."""
     return percent(promoters - detractors, total).cast("int")
@@ -72,11 +79,10 @@ def monthly_nps(answers: DataFrame) -> DataFrame:
 
 def score_distribution(answers: DataFrame) -> DataFrame:
     """The distinct ids under each score of the scale, with its category. Unused scores show 0."""
-    category = F.when(is_promoter(), "promoter").when(is_detractor(), "detractor")
     scale = (
         answers.sparkSession.range(0, HIGHEST_SCORE + 1, numPartitions=1)
         .select(F.col("id").cast("int").alias("score"))
-        .withColumn("category", category.otherwise("passive"))
+        .withColumn("category", category())
     )
     given = (
         answers.where(F.col("score").between(0, HIGHEST_SCORE))
@@ -84,3 +90,19 @@ def score_distribution(answers: DataFrame) -> DataFrame:
         .agg(F.count_distinct("id").alias("answers"))
     )
     return scale.join(given, "score", "left").fillna(0, ["answers"])
+
+
+def category_changes(answers: DataFrame) -> DataFrame:
+    """How often a new version of an answer moved it from one category to another, or kept it.
+
+    This is the history that keeping only the latest version throws away. Of versions given at the
+    same instant the greatest score counts, and rows with an unknown value are ignored.
+    """
+    complete = with_known(answers, "id", "created_at", "score")
+    versions = keep_latest(complete, ["id", "created_at"], ["score"])
+    return (
+        with_previous(versions, "id", ["created_at"], category(), "from_category")
+        .where(F.isnotnull("from_category"))
+        .groupBy("from_category", category().alias("to_category"))
+        .agg(F.count("*").alias("changes"))
+    )

@@ -52,6 +52,11 @@ def channel_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame
     return journeys.removal_effects(journeys.channel_steps(*session_tables(spark, data_dir)))
 
 
+def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users go from one channel to the next, and how often that visit pays."""
+    return journeys.channel_steps(*session_tables(spark, data_dir))
+
+
 def top_users_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users with the most gross revenue."""
     return revenue.top_users_by_revenue(channels(spark, data_dir), payments(spark, data_dir))
@@ -77,6 +82,11 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.rolling_active_users(channels(spark, data_dir), times(spark, data_dir))
 
 
+def monthly_user_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's active users as new, retained and returned, and the users it lost."""
+    return engagement.monthly_user_growth(channels(spark, data_dir), times(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention by the month and channel that first brought a user."""
     return engagement.cohort_retention(channels(spark, data_dir), times(spark, data_dir))
@@ -128,6 +138,11 @@ def nps_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return nps.score_distribution(read_table(spark, data_dir, "nps"))
 
 
+def nps_category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How answers that are given again move between promoter, passive and detractor."""
+    return nps.category_changes(read_table(spark, data_dir, "nps"))
+
+
 def forecast_revision_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far earlier forecasts lie from the final one, by days ahead."""
     responses = read_table(spark, data_dir, "forecast_responses")

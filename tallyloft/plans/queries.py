@@ -17,10 +17,18 @@ from tallyloft.errors import CheckFailedError
 from tallyloft.operators.conform import fitting_rows
 from tallyloft.plans import daily, forecasts, name_lists, summaries, transforms
 from tallyloft.plans.replication import Replication
+from tallyloft.session import shuffle_width
 from tallyloft.sources.csv_bodies import Header
-from tallyloft.sources.datasets import SESSION_TABLES, channels, read_table, session_tables, times
+from tallyloft.sources.datasets import (
+    COLUMNS,
+    SESSION_TABLES,
+    channels,
+    read_table,
+    session_tables,
+    times,
+)
 from tallyloft.warehouse.sandbox import sandbox_copy
-from tallyloft.warehouse.tables import Schema
+from tallyloft.warehouse.tables import Buckets, Schema
 
 log = logging.getLogger(__name__)
 
@@ -148,6 +156,17 @@ def job_incremental_replicate(
     return replication.target.read()
 
 
+def job_bucketed_replicate(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Bucket the warehouse copy by id, then upsert ``run_date`` without shuffling the copy."""
+    target = Schema.scratch(spark).table("nps_replica")
+    target.create(COLUMNS["nps_replica"], buckets=Buckets(["id"], shuffle_width(spark)))
+    target.upsert(read_table(spark, data_dir, "nps_replica"), ["id"], ["created_at"])
+    Replication(read_table(spark, data_dir, "nps"), target).days(run_date)
+    return target.read()
+
+
 def job_replicate_backfill(
     spark: SparkSession,
     data_dir: str,

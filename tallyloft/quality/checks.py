@@ -88,6 +88,28 @@ def daily_presence(rows: DataFrame, time_column: str) -> DataFrame:
     )
 
 
+def daily_volume(
+    rows: DataFrame, time_column: str, days: int = 14, factor: float = 1.5
+) -> DataFrame:
+    """:func:`daily_presence`, where a date passes if it is within ``factor`` of the usual count.
+
+    ``usual_rows`` is the median of the preceding ``days`` dates, so one odd day does not spoil the
+    next ones. This finds days that were loaded twice or only in part, without reading the source.
+    """
+    ago, count, usual = F.col("ago"), F.col("row_count"), F.col("usual_rows")
+    return (
+        daily_presence(rows, time_column)
+        .withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        .groupBy(F.date_add("run_date", ago).alias("run_date"))
+        .agg(
+            F.max(F.when(ago == 0, count)).alias("row_count"),
+            F.median(F.when(ago > 0, count)).alias("usual_rows"),
+        )
+        .where(count.isNotNull())
+        .withColumn("passed", usual.isNull() | count.between(usual / factor, usual * factor))
+    )
+
+
 def text_lengths(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     """Per column in ``limits``: its longest value in code points, and how many exceed the limit."""
 

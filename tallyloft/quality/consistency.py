@@ -51,6 +51,22 @@ def replica_drift(source: DataFrame, replica: DataFrame, time_column: str) -> Da
     )
 
 
+def uncatalogued_channels(channels: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The channels in use that ``catalog`` lacks, and their number of ``sessions``.
+
+    ``probably_meant`` is a catalogued channel that differs only in case or surrounding spaces.
+    """
+    spelling = F.lower(F.trim("channel")).alias("spelling")
+    spellings = catalog.groupBy(spelling).agg(F.min("channel").alias("probably_meant"))
+    return (
+        with_known(_count_per_table(["channel"], sessions=channels, listed=catalog), "channel")
+        .where(F.col("listed") == 0)
+        .select("channel", "sessions", spelling)
+        .join(spellings, "spelling", "left")
+        .drop("spelling")
+    )
+
+
 def _count_per_table(key: list[str], **tables: DataFrame) -> DataFrame:
     """Per value of ``key``, one column per table with the number of rows that it has there."""
     stacked = union_all(

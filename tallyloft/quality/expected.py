@@ -93,6 +93,24 @@ FROM (
 GROUP BY run_date
 """
 
+DAILY_VOLUME = f"""
+WITH nps AS (FROM nps_replica)
+SELECT run_date, row_count,
+       median(row_count) OVER (ORDER BY run_date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+           AS usual_rows,
+       coalesce(3 * row_count >= 2 * usual_rows AND 2 * row_count <= 3 * usual_rows, true) AS passed
+FROM ({DAILY_PRESENCE})
+"""
+
+UNCATALOGUED_CHANNELS = """
+SELECT channel, count(*) AS sessions,
+       (SELECT min(listed.channel) FROM channel_catalog listed
+        WHERE lower(trim(listed.channel, ' ')) = lower(trim(used.channel, ' '))) AS probably_meant
+FROM user_session_channel used ANTI JOIN channel_catalog USING (channel)
+WHERE channel IS NOT NULL
+GROUP BY channel
+"""
+
 SESSION_LINKS = """
 SELECT channels IS NOT NULL AS has_channel, times IS NOT NULL AS has_timestamp,
        payments IS NOT NULL AS has_transaction, count(*) AS sessions,

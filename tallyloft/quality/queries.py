@@ -74,6 +74,17 @@ def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.daily_presence(read_table(spark, data_dir, "nps"), "created_at")
 
 
+def check_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the warehouse copy that hold far more or fewer answers than the days before."""
+    return checks.daily_volume(read_table(spark, data_dir, "nps_replica"), "created_at")
+
+
+def check_channel_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channels in use that the catalog lacks, and which reports by catalog thus leave out."""
+    catalog = read_table(spark, data_dir, "channel_catalog")
+    return consistency.uncatalogued_channels(channels(spark, data_dir), catalog)
+
+
 def channel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten distinct channels, for a quick look at the column."""
     return checks.preview_values(channels(spark, data_dir), "channel")

@@ -37,6 +37,7 @@ EXPECTED = {
     plans.job_forecast_upsert: plans_sql.UPSERTED_FORECASTS,
     plans.job_snapshot_replicate: plans_sql.REPLICA_AFTER_SNAPSHOT,
     plans.job_incremental_replicate: plans_sql.REPLICA_AFTER_RUN_DATE,
+    plans.job_bucketed_replicate: plans_sql.REPLICA_AFTER_RUN_DATE,
     plans.job_replicate_backfill: plans_sql.REPLICA_AFTER_BACKFILL,
     plans.job_nps_daily_run: plans_sql.REPLICATED_RUN_DATE_NPS,
     warehouse.bulk_append: warehouse_sql.APPENDED_ANSWERS,
@@ -51,11 +52,13 @@ EXPECTED = {
     analytics.user_session_touches: analytics_sql.USER_SESSION_TOUCHES,
     analytics.touch_revenue_attribution: analytics_sql.TOUCH_REVENUE_ATTRIBUTION,
     analytics.attribution_tie_audit: analytics_sql.ATTRIBUTION_TIES,
+    analytics.channel_transitions: analytics_sql.CHANNEL_TRANSITIONS,
     analytics.top_users_by_revenue: analytics_sql.TOP_USERS_BY_REVENUE,
     analytics.top_users_per_channel_month: analytics_sql.TOP_USERS_PER_CHANNEL_MONTH,
     analytics.channel_refund_summary: analytics_sql.CHANNEL_REFUND_SUMMARY,
     analytics.first_purchase_lag: analytics_sql.FIRST_PURCHASE_LAG,
     analytics.rolling_active_users: analytics_sql.ROLLING_ACTIVE_USERS,
+    analytics.monthly_user_growth: analytics_sql.MONTHLY_USER_GROWTH,
     analytics.cohort_retention: analytics_sql.COHORT_RETENTION,
     analytics.monthly_volume_band: analytics_sql.MONTHLY_VOLUME_BAND,
     analytics.peak_hour: analytics_sql.PEAK_HOUR,
@@ -65,12 +68,15 @@ EXPECTED = {
     analytics.shared_session_pairs: analytics_sql.SHARED_SESSION_PAIRS,
     analytics.daily_nps: analytics_sql.DAILY_NPS,
     analytics.nps_score_distribution: analytics_sql.SCORE_DISTRIBUTION,
+    analytics.nps_category_changes: analytics_sql.CATEGORY_CHANGES,
     analytics.forecast_revision_by_lead: analytics_sql.FORECAST_REVISION_BY_LEAD,
     quality.check_duplicate_rows: quality_sql.DUPLICATE_ROWS,
     quality.check_key_unique: quality_sql.KEY_UNIQUENESS,
     quality.check_freshness: quality_sql.FRESHNESS,
     quality.check_max_length: quality_sql.TEXT_LENGTHS,
     quality.check_non_empty: quality_sql.DAILY_PRESENCE,
+    quality.check_daily_volume: quality_sql.DAILY_VOLUME,
+    quality.check_channel_catalog: quality_sql.UNCATALOGUED_CHANNELS,
     quality.check_session_links: quality_sql.SESSION_LINKS,
     quality.check_replica_drift: quality_sql.REPLICA_DRIFT,
     quality.check_csv_lines: quality_sql.UNLOADABLE_LINES,
