@@ -1,3 +1 @@
 """Product analytics and repeatable warehouse loads on PySpark."""
-
-__version__ = "0.1.0"

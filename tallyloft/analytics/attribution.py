@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloft.analytics.revenue import revenue_per_user
-from tallyloft.analytics.sessions import join_sessions, session_counts, session_spans
+from tallyloft.analytics.sessions import join_sessions, session_spans
 from tallyloft.functions.numbers import sum_or_zero
 from tallyloft.functions.ordering import sortable
 from tallyloft.operators.joins import lookup_join
@@ -36,31 +36,24 @@ def first_last_channel(
     Sessions without a time row are left out, unless ``keep_untimed`` is set. Then every user
     appears, and such a session counts as the last.
     """
-    return (
-        join_sessions(channels, session_spans(times), "left" if keep_untimed else "inner")
-        .groupBy("userid")
-        .agg(
-            F.min(touch("first_ts"))["channel"].alias("first_channel"),
-            F.max(touch("last_ts"))["channel"].alias("last_channel"),
-        )
-    )
+    sessions = join_sessions(channels, session_spans(times), "left" if keep_untimed else "inner")
+    return _end_channels(sessions, "first_ts", "last_ts")
 
 
 def user_session_touches(
     channels: DataFrame, times: DataFrame, userids: Sequence[int] | None = None
 ) -> DataFrame:
     """Every visit with its user's first and last channel, for all users or the listed ones."""
-    channels = _of_users(channels, userids)
-    visits = channels.join(times, "sessionid").select("userid", "ts", "channel")
-    return lookup_join(visits, first_last_channel(channels, times), "userid")
+    visits = _visits(channels, times, userids)
+    ends = _end_channels(visits, "ts", "ts")
+    return lookup_join(visits.select("userid", "ts", "channel"), ends, "userid")
 
 
 def user_session_sequence(
     channels: DataFrame, times: DataFrame, userids: Sequence[int] | None = None
 ) -> DataFrame:
     """Every visit with its number from the user's first (``seq``) and last (``reverse_seq``)."""
-    visits = join_sessions(_of_users(channels, userids), session_counts(times, "ts"))
-    numbered = number_rows(visits, "userid", VISIT_ORDER, copies=F.col("copies"))
+    numbered = number_rows(_visits(channels, times, userids), "userid", VISIT_ORDER)
     return numbered.select("userid", "sessionid", "ts", "channel", "seq", "reverse_seq")
 
 
@@ -108,5 +101,14 @@ def attribution_tie_audit(channels: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
-def _of_users(channels: DataFrame, userids: Sequence[int] | None) -> DataFrame:
-    return channels if userids is None else channels.where(F.col("userid").isin(list(userids)))
+def _visits(channels: DataFrame, times: DataFrame, userids: Sequence[int] | None) -> DataFrame:
+    if userids is not None:
+        channels = channels.where(F.col("userid").isin(list(userids)))
+    return channels.join(times, "sessionid")
+
+
+def _end_channels(visits: DataFrame, earliest: str, latest: str) -> DataFrame:
+    return visits.groupBy("userid").agg(
+        F.min(touch(earliest))["channel"].alias("first_channel"),
+        F.max(touch(latest))["channel"].alias("last_channel"),
+    )

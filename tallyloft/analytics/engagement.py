@@ -81,13 +81,13 @@ def rolling_active_users(
         .groupBy("day", "stands")
         .agg(F.count("*").alias("users"))
     )
-    age = F.col("age")
+    age, users = F.col("age"), F.col("users")
     return (
         standing.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands") - 1)))
         .groupBy(F.date_add("day", age).alias("ymd"))
         .agg(
             F.bool_or(age == 0).alias("has_visit"),
-            *(F.sum(F.when(age < days, F.col("users"))).alias(f"users_{days}d") for days in windows),
+            *(F.sum(F.when(age < days, users)).alias(f"users_{days}d") for days in windows),
         )
         .where("has_visit")
         .drop("has_visit")

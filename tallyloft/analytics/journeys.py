@@ -92,7 +92,7 @@ def _solve_with_joins(states: DataFrame, moves: DataFrame) -> DataFrame:
     Every path ends, so the powers of the move matrix Q vanish; each pass doubles the path length
     that is covered.
     """
-    expected = states.select(F.col("channel").alias("origin"), "channel", F.lit(1.0).alias("chance"))
+    expected = states.select("channel", "channel", F.lit(1.0)).toDF("origin", "channel", "chance")
     power = materialize(moves, "chain")
     while power.agg(sum_or_zero("chance")).first()[0] > _NEGLIGIBLE_CHANCE:
         expected = _summed(expected.unionByName(_followed_by(expected, power)))

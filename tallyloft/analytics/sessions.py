@@ -72,7 +72,7 @@ def flag_paid(sessions: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def complete_visits(channels: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each distinct (``sessionid``, ``userid``, ``channel``, ``ts``) without nulls, and ``paid``."""
+    """Each distinct (``sessionid``, ``userid``, ``channel``, ``ts``) with no null, and ``paid``."""
     timed = flag_paid(session_counts(with_known(times, "ts"), "ts").drop("copies"), payments)
     owners = with_known(channels, "userid", "channel").select("sessionid", "userid", "channel")
     return join_sessions(owners.distinct(), timed)

@@ -56,7 +56,8 @@ def _histories(activity: DataFrame, month: date) -> DataFrame:
     age = F.datediff(start.cast("date"), "day")
     idle_seconds = (start - F.max(F.when(age > 0, F.col("ts")))).cast("long")
     recent = (
-        F.log1p(F.count_if(age.between(1, days))).alias(f"days_in_{days}") for days in RECENT_WINDOWS
+        F.log1p(F.count_if(age.between(1, days))).alias(f"days_in_{days}")
+        for days in RECENT_WINDOWS
     )
     return (
         activity.groupBy("userid")

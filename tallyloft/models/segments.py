@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloft.analytics.revenue import revenue_per_user
+from tallyloft.operators.kmeans import with_clusters
 from tallyloft.operators.rows import with_known
-from tallyloft.storage import materialize, materialized
-
-MEASURES = ("sessions", "channels", "revenue")
+from tallyloft.storage import materialize
 
 
 def user_measures(channels: DataFrame, payments: DataFrame) -> DataFrame:
@@ -28,27 +25,12 @@ def user_measures(channels: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def segment_users(users: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Add a ``segment`` to :func:`user_measures`, by k-means on the logarithms of the measures.
+def segment_users(users: DataFrame, segments: int = 5) -> DataFrame:
+    """Add a ``segment`` to :func:`user_measures`, numbered from the lowest revenue up.
 
-    Segments are numbered from the lowest revenue up. Users with equal measures are clustered as one
-    weighted point, so the iterations run over far fewer rows than there are users.
+    Users are clustered by the logarithms of their measures, so that a few huge accounts do not
+    decide the segments.
     """
     users = materialize(users, "user-measures")
-    coordinates = [F.log1p(measure) for measure in MEASURES]
-    points = users.groupBy(*MEASURES).agg(F.count("*").alias("weight"))
-    with materialized(points, "points") as points:
-        if points.isEmpty():
-            return users.withColumn("segment", F.lit(0))
-        clustering = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=1e-3)
-        model = clustering.fit(points.withColumn("features", array_to_vector(F.array(coordinates))))
-
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
-    options = [
-        F.struct(
-            sum((own - mean) ** 2 for own, mean in zip(coordinates, centre)).alias("distance"),
-            F.lit(segment).alias("segment"),
-        )
-        for segment, centre in enumerate(centres)
-    ]
-    return users.withColumn("segment", F.array_min(F.array(*options))["segment"])
+    coordinates = [F.log1p(measure) for measure in ("revenue", "sessions", "channels")]
+    return with_clusters(users, coordinates, segments, "segment")

@@ -20,19 +20,14 @@ COPIES_PER_RUN = 100_000
 
 
 def number_rows(
-    rows: DataFrame,
-    group: str,
-    order: Sequence[str],
-    copies: Column | None = None,
-    copies_per_run: int = COPIES_PER_RUN,
+    rows: DataFrame, group: str, order: Sequence[str], copies_per_run: int = COPIES_PER_RUN
 ) -> DataFrame:
     """Number each group's rows from 1: ``seq`` ascending, nulls last, and ``reverse_seq`` back.
 
-    Returns ``group``, ``order`` and the two numbers. An input row stands for ``copies`` equal rows
-    (one by default). Equal rows are ranked as one weighted row and only expanded at the end.
+    Returns ``group``, ``order`` and the two numbers. No range can part equal rows, so they are
+    ranked as one weighted row, and expanded at the end in runs of ``copies_per_run``.
     """
-    weight = F.lit(1) if copies is None else copies
-    sliced = _slice(rows.groupBy(group, *order).agg(F.sum(weight).alias("_copies")), group, order)
+    sliced = _slice(rows.groupBy(group, *order).agg(F.count("*").alias("_copies")), group, order)
 
     whole_group = Window.partitionBy(group)
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -91,13 +91,13 @@ GROUP BY ymd
 
 NAMES_AFTER_FIRST_LINE = f"""
 WITH {NAME_LINE_CTES}
-SELECT name, gender FROM judged_lines WHERE line_no > 1
+SELECT name, gender FROM checked_lines WHERE line_no > 1
 QUALIFY count(problem) OVER (PARTITION BY file_id) = 0
 """
 
 NAMES_AFTER_DETECTED_HEADER = f"""
 WITH {NAME_LINE_CTES}
-SELECT name, gender FROM judged_lines WHERE NOT is_header
+SELECT name, gender FROM checked_lines WHERE NOT is_header
 QUALIFY count(problem) OVER (PARTITION BY file_id) = 0
 """
 

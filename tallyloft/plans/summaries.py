@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tallyloft.analytics import attribution, engagement, nps, revenue, sessions
 from tallyloft.functions.dates import date_range, on_dates
 from tallyloft.quality.gates import Gate, not_empty, unique_key
-from tallyloft.session import shuffle_width
+from tallyloft.session import shuffle_width, side_by_side
 from tallyloft.warehouse.partitions import replace_partitions
 from tallyloft.warehouse.tables import Schema, Table
 
@@ -30,14 +29,9 @@ def copy_tables(tables: Mapping[str, DataFrame], schema: Schema) -> list[DataFra
 
     The copies run side by side, so that a small table does not leave the cluster idle.
     """
-
-    def copy(name: str) -> DataFrame:
-        schema.table(name).publish(tables[name])
-        return schema.table(name).read()
-
-    with ThreadPoolExecutor() as pool:
-        copies = [pool.submit(inheritable_thread_target(schema.spark)(copy), name) for name in tables]
-    return [copied.result() for copied in copies]
+    copies = [partial(schema.table(name).publish, rows) for name, rows in tables.items()]
+    side_by_side(schema.spark, copies)
+    return [schema.table(name).read() for name in tables]
 
 
 def publish_channel_summary(channels: DataFrame, times: DataFrame, target: Table) -> None:

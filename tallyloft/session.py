@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # No result depends on these settings; they only save time.
 JOB_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,6 +37,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps at once, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session has not set itself."""

@@ -57,7 +57,8 @@ def csv_bodies(files: DataFrame, dialect: Dialect = Dialect()) -> Source:
     def read(columns: T.StructType) -> Batch:
         refused = materialize(refused_files(parse_lines(files, columns, dialect)), "refused-files")
         lines = parse_lines(files.join(refused, "file_id", "anti"), columns, dialect)
-        return Batch(lines.select("row.*"), files.select("file_id").join(refused, "file_id", "left"))
+        intake = files.select("file_id").join(refused, "file_id", "left")
+        return Batch(lines.select("row.*"), intake)
 
     return read
 

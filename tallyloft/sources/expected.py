@@ -86,7 +86,7 @@ name_lines AS (
         FROM name_gender_files WHERE http_status = 200
     )
 ),
-judged_lines AS (
+checked_lines AS (
     SELECT file_id, line_no, line,
            split_part(line, ',', 1) AS name, split_part(line, ',', 2) AS gender,
            line_no = 1 AND lower(line) = 'name,gender' AS is_header,

@@ -12,7 +12,7 @@ from tallyloft.sources.downloads import OK
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """(``file_id``, ``url``, ``fetched_at``, ``http_status``, ``body``) per file under ``folder``.
 
-    This feeds CSV lists or JSON documents on disk to the jobs that judge each file on its own. The
+    This feeds CSV lists or JSON documents on disk to the jobs that check each file on its own. The
     time is the file's last change in UTC, and the body is null unless it is valid UTF-8. Each file
     must fit in one row; larger CSV files go through ``csv_files``, which streams them.
     """

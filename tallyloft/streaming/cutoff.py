@@ -49,15 +49,15 @@ def closing_hourly_sessions(times: DataFrame, target: Table, lateness_hours: int
         batches = log.groupBy("batch").agg(F.max("hour_start").alias("newest"))
         earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
         progress = batches.select("batch", F.max("newest").over(earlier).alias("newest_before"))
-        judged = log.join(F.broadcast(progress), "batch").withColumn(
+        timed = log.join(F.broadcast(progress), "batch").withColumn(
             "is_late", is_closed(F.greatest("newest_before", newest_stored))
         )
         is_counted = F.col("is_sighting") & ~F.col("is_late")
         is_set_aside = F.col("is_late") & ~F.col("is_sighting")
-        late = judged.where(is_set_aside).select("sessionid", "ts", "batch")
+        late = timed.where(is_set_aside).select("sessionid", "ts", "batch")
         replace_partitions(target.companion("late"), late, "batch")
 
-        added = judged.select(
+        added = timed.select(
             "hour_start",
             is_counted.cast("long").alias("session_count"),
             is_set_aside.cast("long").alias("late_rows"),

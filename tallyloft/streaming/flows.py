@@ -175,6 +175,6 @@ def _label(files: Sequence[LogFile]) -> str:
 
 
 def _covered(location: str, files: Sequence[LogFile]) -> int | None:
-    """How many of ``files`` the update at ``location`` covers; ``None`` if its label does not fit."""
+    """How many of ``files`` the update at ``location`` covers, if its label fits them."""
     label = re.search(r"/(covers_(\d+)_[0-9a-f]+)-", location)
     return int(label[2]) if label and label[1] == _label(files[: int(label[2])]) else None

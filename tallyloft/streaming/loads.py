@@ -74,7 +74,7 @@ def match_sessions(channels: DataFrame, times: DataFrame, target: Table) -> Flow
 
     A partner may be any amount late, so all rows have to be kept. Spark's stream-to-stream join
     would hold them in its state, with each session in one task. Here they wait in the flow's log,
-    and each update joins the new rows of either stream to the other's, where a hot session is split.
+    and each update joins the new rows of either stream to the other's, which splits a hot session.
     """
 
     def sides(log: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -40,6 +40,9 @@ def replace_partitions(table: Table, rows: DataFrame, column: str, label: str =
         }
         if _NULL_PARTITION in written:
             raise LoadError(f"{table} was not refreshed: some rows have no {column}")
+    if not written:
+        storage.discard(spark, folder)
+        return []
 
     existing = set(partition_values(table))
     # The markers are named because Spark 4.1 binds positional ones out of order in this statement.

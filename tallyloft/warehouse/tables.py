@@ -189,8 +189,8 @@ class Table:
     ) -> DataFrame:
         """Of the stored rows and ``rows``, the greatest by ``order_key`` for each ``primary_key``.
 
-        Stored duplicates collapse too, and an older incoming row loses. Ties that remain are decided
-        by the other columns.
+        Stored duplicates collapse too, and an older incoming row loses. The other columns decide
+        the ties that remain.
         """
         if not primary_key or not order_key:
             raise ValueError(f"an upsert into {self} needs a primary key and an order key")

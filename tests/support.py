@@ -48,7 +48,8 @@ def write_tables(folder, tables):
 
 def duck(data_dir, sql):
     """Run ``sql`` in DuckDB over the raw tables, and return the cursor."""
-    connection = duckdb.connect()
+    # A plain join on a key that is hot in several tables should fail, not fill the disk.
+    connection = duckdb.connect(config={"memory_limit": "4GB", "max_temp_directory_size": "100MB"})
     for name in COLUMNS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection.execute(sql)

@@ -78,8 +78,9 @@ def test_names_get_from_files_to_their_table(run, schema, tmp_path, job):
 def test_the_source_may_be_a_schema(run, schema, awkward_dir):
     schema.table("nps").publish(read_table(schema.spark, awkward_dir, "nps"))
     assert run("nps-history", "--source", schema.name, *RUN_DATE, "--last-date=2024-01-15") == 0
-    stored = schema.table("nps_history").read()
-    assert_matches_sql(stored.select("ymd", *stored.columns[:-1]), awkward_dir, expected.RUN_DATE_NPS)
+    history = schema.table("nps_history").read()
+    stored = history.select("ymd", "total", "promoter", "detractor", "nps")
+    assert_matches_sql(stored, awkward_dir, expected.RUN_DATE_NPS)
 
 
 def test_a_missing_run_date_is_a_usage_error(run):

@@ -41,7 +41,9 @@ def source(spark):
     return DatabaseTable(spark, {"url": url, "password": PASSWORD}, "answers", ANSWERS, "id")
 
 
-@pytest.mark.parametrize(("slice_by", "slices"), [("id", 1), ("id", 5), ("score", 3), ("score", 99)])
+@pytest.mark.parametrize(
+    ("slice_by", "slices"), [("id", 1), ("id", 5), ("score", 3), ("score", 99)]
+)
 def test_no_slicing_loses_or_repeats_a_row(source, slice_by, slices):
     assert_rows(replace(source, slice_by=slice_by, slices=slices).snapshot(), ON_THE_DAY + OTHERS)
 

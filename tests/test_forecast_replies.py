@@ -1,4 +1,4 @@
-"""Judging and flattening JSON replies. The broken bodies are made up for the tests."""
+"""Checking and flattening JSON replies. The broken bodies are made up for the tests."""
 
 import json
 from datetime import date, datetime

@@ -11,6 +11,7 @@ from tallyloft.errors import LoadError
 from tallyloft.operators.components import connected_components
 from tallyloft.operators.conform import conform, fitting_rows
 from tallyloft.operators.joins import lookup_join
+from tallyloft.operators.kmeans import with_clusters
 from tallyloft.operators.latest import keep_latest, merge_latest
 from tallyloft.operators.pairs import co_occurrences
 from tallyloft.operators.quantiles import weighted_quantiles
@@ -33,7 +34,8 @@ def test_lookup_join_treats_null_as_a_key(frame):
 
 
 def test_union_distinct_matches_columns_by_position(frame):
-    first, second = frame("a INT, b INT", [(1, None)] * 2), frame("b INT, a INT", [(1, None), (2, 3)])
+    first = frame("a INT, b INT", [(1, None)] * 2)
+    second = frame("b INT, a INT", [(1, None), (2, 3)])
     united = union_distinct([first, second])
     assert united.columns == ["a", "b"]
     assert_rows(united, [(1, None), (2, 3)])
@@ -66,21 +68,21 @@ def test_number_rows_equals_sorting_each_group(frame, settings):
     draw = random.Random(3)
     groups = [7] * 6 + [None, None, 1, 2, 9]
     rows = [
-        (draw.choice(groups), draw.choice([None, *range(40)]), draw.choice([None, "a", "b"]), 1)
+        (draw.choice(groups), draw.choice([None, *range(40)]), draw.choice([None, "a", "b"]))
         for _ in range(600)
     ]
-    rows += [(7, 5, "a", 300), (None, None, None, 12)]
+    rows += [(7, 5, "a")] * 300 + [(None, None, None)] * 12
     members = defaultdict(list)
-    for group, *place, copies in rows:
-        members[group] += [tuple(place)] * copies
+    for group, *place in rows:
+        members[group].append(place)
     expected = [
         (group, *place, number, len(places) + 1 - number)
         for group, places in members.items()
         for number, place in enumerate(sorted(places, key=nulls_last), 1)
     ]
-    table = frame("team INT, time INT, tag STRING, copies INT", rows)
+    table = frame("team INT, time INT, tag STRING", rows)
     for copies_per_run in (7, 1000):
-        numbered = number_rows(table, "team", ["time", "tag"], F.col("copies"), copies_per_run)
+        numbered = number_rows(table, "team", ["time", "tag"], copies_per_run)
         assert_rows(numbered, expected)
 
 
@@ -151,6 +153,20 @@ def test_weighted_quantiles_are_close_in_rank_under_huge_weights(frame):
             assert rank_error(groups[name], estimate, share) <= 0.0015 * total + 1
 
 
+@pytest.mark.parametrize(
+    "expected",
+    [
+        [(100 * group + offset, group) for group in range(3) for offset in range(5)],
+        [(7, 0)] * 50 + [(8, 1)],
+        [(1, 0), (2, 0), (50, 1), (51, 1), (10**9, 2)],
+    ],
+    ids=["well apart", "too few points", "two clusters in one grid cell"],
+)
+def test_clusters_are_the_evident_ones(frame, expected):
+    rows = frame("x BIGINT", [(x,) for x, _ in expected])
+    assert_rows(with_clusters(rows, [F.col("x"), F.lit(1)], 3, "cluster"), expected)
+
+
 def test_conform_matches_names_in_any_case_and_order(frame):
     batch = frame("Extra INT, FLAG STRING, Amount STRING", [(0, "true", "12"), (0, None, None)])
     fitted = conform(batch, StructType.fromDDL("amount BIGINT, flag BOOLEAN, note STRING"))

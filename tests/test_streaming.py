@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloft import storage
-from tallyloft.sources.datasets import COLUMNS, read_table
+from tallyloft.sources.datasets import COLUMNS, SESSION_TABLES, read_table
 from tallyloft.streaming import expected, flows, loads, summaries
 from tallyloft.streaming.cutoff import closing_hourly_sessions
 from tallyloft.streaming.feeds import file_feed
@@ -112,7 +112,7 @@ JOBS = {
         expected.FIRST_LAST_VISITS,
     ),
     "revenue": (
-        lambda raw, to: summaries.channel_revenue(*visit_tables(raw), raw("session_transaction"), to),
+        lambda raw, to: summaries.channel_revenue(*map(raw, SESSION_TABLES), to),
         ["session_transaction"],
         None,
         expected.CHANNEL_REVENUE,

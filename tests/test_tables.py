@@ -88,7 +88,8 @@ def test_publishing_other_columns_redeclares_the_table(people, frame):
     people.publish(frame("`group` INT, `mailing address` STRING", [(1, "here")]))
     assert people.read().columns == ["group", "mailing address"]
     assert_rows(people.read(), [(1, "here")])
-    assert [table.name for table in people.spark.catalog.listTables(people.schema.name)] == ["people"]
+    tables = people.spark.catalog.listTables(people.schema.name)
+    assert [table.name for table in tables] == ["people"]
 
 
 def test_the_old_table_is_put_back_if_redeclaring_fails(people, frame, monkeypatch):
