@@ -17,6 +17,7 @@ from typing import NamedTuple, get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloft import storage
+from tallyloft.analytics.revenue import monthly_channel_revenue
 from tallyloft.errors import LoadError
 from tallyloft.plans import daily, downloads, forecasts, name_lists, summaries
 from tallyloft.plans.replication import Replication
@@ -27,6 +28,8 @@ from tallyloft.sources.csv_files import CsvFormat, csv_folder
 from tallyloft.sources.databases import DatabaseTable
 from tallyloft.sources.downloads import Fetcher
 from tallyloft.sources.text_files import read_text_files
+from tallyloft.streaming.feeds import file_feed
+from tallyloft.streaming.loads import upsert_latest
 from tallyloft.warehouse.loader import Mode, bulk_load
 from tallyloft.warehouse.partitions import retired_versions
 from tallyloft.warehouse.statements import run_sql
@@ -57,6 +60,7 @@ OPTIONS = {
     "declare": dict(required=True, help="columns in SQL, such as 'id BIGINT, note VARCHAR(8)'"),
     "buckets": dict(type=int, help="bucket by the primary key, so that upserts shuffle less"),
     "files": dict(required=True, help="folder of input files"),
+    "follow": dict(type=float, metavar="SECONDS", help="keep running, and publish this often"),
     "mode": dict(required=True, choices=get_args(Mode)),
     "columns": dict(nargs="+", default=[], help="the columns in the files; by default all"),
     "delimiter": dict(default=","),
@@ -97,6 +101,16 @@ def load_files(target: Table, args: Namespace) -> None:
     )
 
 
+def stream_upsert(target: Table, args: Namespace) -> None:
+    """Upsert the Parquet files that have arrived in a folder since the last call."""
+    feed = file_feed(target.spark, args.files, column_list(target.columns()))
+    flow = upsert_latest(feed, target, args.primary_key, args.order_key)
+    if args.follow:
+        flow.follow(args.follow)
+    else:
+        flow.catch_up()
+
+
 def publish_sql(target: Table, args: Namespace) -> None:
     """Publish the result of any query, unless it is empty."""
     text = args.sql_file.read_text(encoding="utf-8")
@@ -191,6 +205,12 @@ def session_facts(target: Table, args: Namespace) -> None:
     summaries.publish_session_facts(*sessions, target)
 
 
+def monthly_revenue(target: Table, args: Namespace) -> None:
+    """Publish users, conversion and revenue by month and channel."""
+    sessions = [_raw(target, args, name) for name in datasets.SESSION_TABLES]
+    summaries.publish_summary(monthly_channel_revenue(*sessions), target)
+
+
 def monthly_kpis(target: Table, args: Namespace) -> None:
     """Publish active users, net revenue and net promoter score by month."""
     sessions = [_raw(target, args, name) for name in datasets.SESSION_TABLES]
@@ -202,6 +222,7 @@ JOBS = {
     "load-files": Job(
         load_files, None, ["files", "mode", "columns", "delimiter", "skip-header", "crlf", *KEYS]
     ),
+    "stream-upsert": Job(stream_upsert, None, ["files", "primary-key", "order-key", "follow"]),
     "publish-sql": Job(publish_sql, None, ["sql-file", "parameter"]),
     "list-retired": Job(list_retired, None, []),
     "download": Job(download, "name_gender_files", ["url-list", *FETCHING]),
@@ -223,6 +244,7 @@ JOBS = {
     "channel-summary": Job(channel_summary, "channel_summary", ["source"]),
     "monthly-active-users": Job(monthly_active_users, "monthly_active_user_summary", ["source"]),
     "session-facts": Job(session_facts, "session_fact", ["source"]),
+    "monthly-revenue": Job(monthly_revenue, "monthly_channel_revenue", ["source"]),
     "monthly-kpis": Job(monthly_kpis, "monthly_kpi_summary", ["source"]),
 }
 

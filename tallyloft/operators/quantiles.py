@@ -17,7 +17,8 @@ def weighted_quantiles(
     """Per group, its ``total_weight`` and one column per named quantile of ``value``.
 
     ``weight`` is a positive whole number. Every quantile is a value of the group whose rank is off
-    by about 0.1% of the total weight at most.
+    by about 0.1% of the total weight at most. Values pass through doubles, so those beyond 2^53 may
+    come back rounded.
 
     Spark's quantile sketch takes no weights, and repeating each row could multiply the data without
     bound. So a weight is split into powers of two, and each power gets a sketch of its own. Evenly

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +60,25 @@ def discard(spark: SparkSession, folder: str) -> bool:
     return True
 
 
+def hand_over(spark: SparkSession, folder: str, destination: str) -> None:
+    """Move the data files of one of this process's folders into ``destination``, and discard it.
+
+    If a move fails, the files that were already moved are taken back.
+    """
+    if folder not in _own_folders:
+        raise ValueError(f"{folder} was not made by this process")
+    make_folder(spark, destination)
+    try:
+        with ExitStack() as undo:
+            for name in entries(spark, folder):
+                if not name.startswith(("_", ".")):
+                    _move(spark, f"{folder}/{name}", f"{destination}/{name}")
+                    undo.callback(_move, spark, f"{destination}/{name}", f"{folder}/{name}")
+            undo.pop_all()
+    finally:
+        discard(spark, folder)
+
+
 def plain_path(uri: str) -> str:
     """A location that Spark reported as a URI, in the unescaped form that it takes as a path."""
     return unquote(uri)
@@ -104,6 +123,12 @@ def _work_root(spark: SparkSession) -> str:
     return f"{shared_root(spark).rstrip('/')}/tallyloft"
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def _resolve(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

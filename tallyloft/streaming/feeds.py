@@ -16,11 +16,13 @@ def file_feed(
 ) -> DataFrame:
     """A stream of the Parquet files that arrive anywhere under ``folder``.
 
-    ``files_per_batch`` bounds a micro-batch, and with it what a hot key can send to one task.
+    No file is too old to be read. By default Spark would pass over one that is moved in with a
+    modification time more than a week behind the newest.
     """
-    reader = spark.readStream.schema(columns)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(
-        folder
+    return (
+        spark.readStream.schema(columns)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True)
+        .parquet(folder)
     )
 
 

@@ -25,10 +25,10 @@ def upsert_latest(
     A tie is decided by the rows' values and not by which came last, so the order of arrival does
     not matter. The table is the only state.
     """
+    key, order = target.upsert_keys(primary_key, order_key)
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        incoming = new.select("row.*")
-        return target.merged_with(incoming, primary_key, order_key, incoming_wins_ties=False)
+        return target.merged_with(new.select("row.*"), key, order, incoming_wins_ties=False)
 
     changes = conform(rows, target.columns()).select(F.struct("*").alias("row"))
     return MergeFlow(changes, target, merge, repeatable=True)

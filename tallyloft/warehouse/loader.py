@@ -23,7 +23,7 @@ Mode = Literal["append", "replace", "upsert"]
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. Inputs are files or replies, counted if the source judges each one."""
+    """What a load did. Inputs are files or replies, counted if the source checks each one."""
 
     table_rows: int
     inputs: int = 0
@@ -54,6 +54,8 @@ def bulk_load(
     if mode not in get_args(Mode):
         raise ValueError(f"the mode must be one of {get_args(Mode)}, not {mode!r}")
     declared = target.columns()
+    if mode == "upsert":
+        target.upsert_keys(primary_key, order_key)
     if personal_data:
         visible_columns(target, personal_data)
 

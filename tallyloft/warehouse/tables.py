@@ -159,16 +159,18 @@ class Table:
 
         The folder's name starts with ``label``, which thus changes together with the rows.
         """
-        details = self.details()
-        if details.get("provider", "").lower() != "parquet" or details.get("partition_columns"):
-            raise LoadError(f"{self} is not an unpartitioned Parquet table")
-        folder = self._write_version(conform(rows, self.columns()), gates, label, self.buckets())
+        folder = self._write_as_declared(rows, gates, label)
         self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION :folder", args={"folder": folder})
         return folder
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. Their files are moved in only after every task has succeeded."""
-        conform(rows, self.columns()).write.insertInto(self.sql_name)
+    def append(self, rows: DataFrame, gates: Sequence[Gate] = ()) -> None:
+        """Add ``rows``. They are written aside and checked, and then their files are moved in.
+
+        Spark's own append would also take in what the tasks of a killed earlier job had finished.
+        """
+        batch = self._write_as_declared(rows, gates, "batch")
+        storage.hand_over(self.spark, batch, self.details()["location"])
+        self.spark.catalog.refreshTable(self.sql_name)
 
     def upsert(
         self,
@@ -192,17 +194,23 @@ class Table:
         Stored duplicates collapse too, and an older incoming row loses. The other columns decide
         the ties that remain.
         """
-        if not primary_key or not order_key:
-            raise ValueError(f"an upsert into {self} needs a primary key and an order key")
+        key, order = self.upsert_keys(primary_key, order_key)
         stored = self.read()
-        key = pick_columns(stored.schema, primary_key).fieldNames()
-        order = pick_columns(stored.schema, order_key).fieldNames()
         incoming = conform(rows, stored.schema)
         buckets = self.buckets()
         if buckets and set(buckets.key) <= set(key):
             incoming = buckets.distribute(keep_latest(incoming, key, order))
         return merge_latest(stored, incoming, key, order, incoming_wins_ties)
 
+    def upsert_keys(
+        self, primary_key: Sequence[str], order_key: Sequence[str]
+    ) -> tuple[list[str], list[str]]:
+        """Both keys as the table spells them. An empty key or an unknown column raises."""
+        if not primary_key or not order_key:
+            raise ValueError(f"an upsert into {self} needs a primary key and an order key")
+        columns = self.columns()
+        return pick_columns(columns, primary_key).names, pick_columns(columns, order_key).names
+
     def delete_all(self) -> None:
         """Remove every row and keep the declared columns."""
         self.replace(self.read().limit(0))
@@ -228,6 +236,12 @@ class Table:
         if not self.exists():
             raise MissingTableError(f"the table {self} does not exist")
 
+    def _write_as_declared(self, rows: DataFrame, gates: Sequence[Gate], label: str) -> str:
+        details = self.details()
+        if details.get("provider", "").lower() != "parquet" or details.get("partition_columns"):
+            raise LoadError(f"{self} is not an unpartitioned Parquet table")
+        return self._write_version(conform(rows, self.columns()), gates, label, self.buckets())
+
     def _write_version(
         self,
         rows: DataFrame,

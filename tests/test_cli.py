@@ -1,3 +1,7 @@
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyloft.cli import main
@@ -28,6 +32,7 @@ def run(spark, schema):
         (["channel-summary"], "channel_summary", expected.CHANNEL_SUMMARY),
         (["monthly-active-users"], "monthly_active_user_summary", expected.MONTHLY_ACTIVE_USERS),
         (["session-facts"], "session_fact", expected.SESSION_FACTS),
+        (["monthly-revenue"], "monthly_channel_revenue", expected.MONTHLY_CHANNEL_REVENUE),
         (["monthly-kpis"], "monthly_kpi_summary", expected.MONTHLY_KPIS),
     ],
     ids=lambda value: value[0] if isinstance(value, list) else "",
@@ -75,6 +80,16 @@ def test_names_get_from_files_to_their_table(run, schema, tmp_path, job):
     assert_rows(schema.table("name_gender").read(), [("O'Neil", "M"), ("Ada", "F")])
 
 
+def test_a_streamed_upsert_takes_each_new_file_however_old(run, schema, tmp_path):
+    run("create-table", "--table=notes", "--declare=id BIGINT, v BIGINT", "--buckets=2")
+    for name, rows in {"new": {"id": [1], "v": [2]}, "old": {"id": [1, 2], "v": [1, 1]}}.items():
+        pq.write_table(pa.table(rows), tmp_path / name)
+        if name == "old":
+            os.utime(tmp_path / name, (86_400, 86_400))
+        assert run("stream-upsert", "--table=notes", "--files", tmp_path, "--order-key=v") == 0
+    assert_rows(schema.table("notes").read(), [(1, 2), (2, 1)])
+
+
 def test_the_source_may_be_a_schema(run, schema, awkward_dir):
     schema.table("nps").publish(read_table(schema.spark, awkward_dir, "nps"))
     assert run("nps-history", "--source", schema.name, *RUN_DATE, "--last-date=2024-01-15") == 0

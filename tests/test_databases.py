@@ -1,10 +1,12 @@
 """Extracts from an embedded Derby database, which needs no server and lives in Spark's own JVM."""
 
+import json
 from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
+from tallyloft.cli import main
 from tallyloft.plans.replication import Replication
 from tallyloft.sources.databases import DatabaseTable
 from tests.support import ANSWERS, assert_rows
@@ -70,3 +72,11 @@ def test_replication_reads_straight_from_the_database(source, schema):
     assert_rows(target.read(), set(ON_THE_DAY))
     Replication(source, target).snapshot()
     assert_rows(target.read(), ON_THE_DAY + OTHERS)
+
+
+def test_the_command_line_takes_the_connection_from_a_file(spark, source, schema, tmp_path):
+    (tmp_path / "source.json").write_text(json.dumps(source.connection))
+    schema.table("nps_replica").create(ANSWERS)
+    origin = ["--source=app", "--source-table=answers", f"--jdbc-options={tmp_path}/source.json"]
+    assert main(["replicate-snapshot", f"--schema={schema.name}", *origin], spark) == 0
+    assert_rows(schema.table("nps_replica").read(), ON_THE_DAY + OTHERS)

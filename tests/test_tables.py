@@ -71,6 +71,30 @@ def test_files_of_a_stopped_run_are_never_read(people, frame):
     assert people.details()["location"] not in retired_versions(people)
 
 
+def test_finished_tasks_of_a_killed_job_do_not_slip_into_the_next_append(people, frame):
+    left_over = f"{people.details()['location']}/_temporary/0/task_202401150000_0001_m_000000"
+    frame(PEOPLE, [("Left", "over")]).write.parquet(left_over)
+    people.append(frame(PEOPLE, [("Bo", "M")]))
+    assert_rows(people.read(), [*OLD_ROWS, ("Bo", "M")])
+
+
+def test_an_append_whose_files_cannot_all_be_moved_adds_nothing(people, frame, monkeypatch):
+    move, calls = storage._move, []
+
+    def failing_move(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("the file system is down")
+        move(*args)
+
+    monkeypatch.setattr(storage, "_move", failing_move)
+    with pytest.raises(OSError):
+        people.append(frame(PEOPLE, [("Bo", "M")] * 40).repartition(4))
+    people.spark.catalog.refreshTable(people.sql_name)
+    assert_rows(people.read(), OLD_ROWS)
+    assert len(versions(people)) == 1
+
+
 def test_defaults_outlive_a_replace_and_a_given_null_stays(people, frame):
     people.replace(frame("name STRING", [("Bo",)]))
     people.append(frame(PEOPLE, [("Cy", None)]))
