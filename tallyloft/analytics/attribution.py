@@ -16,7 +16,7 @@ from tallyloft.analytics.revenue import revenue_per_user
 from tallyloft.analytics.sessions import join_sessions, session_spans
 from tallyloft.functions.numbers import sum_or_zero
 from tallyloft.functions.ordering import sortable
-from tallyloft.operators.joins import lookup_join
+from tallyloft.operators.joins import lookup_join, salted_lookup_join
 from tallyloft.operators.rows import with_known
 from tallyloft.operators.sequence import number_rows
 
@@ -44,16 +44,18 @@ def user_session_touches(
     channels: DataFrame, times: DataFrame, userids: Sequence[int] | None = None
 ) -> DataFrame:
     """Every visit with its user's first and last channel, for all users or the listed ones."""
-    visits = _visits(channels, times, userids)
+    channels = _of_users(channels, userids)
+    visits = channels.join(times, "sessionid")
     ends = _end_channels(visits, "ts", "ts")
-    return lookup_join(visits.select("userid", "ts", "channel"), ends, "userid")
+    return salted_lookup_join(visits.select("userid", "ts", "channel"), ends, "userid", channels)
 
 
 def user_session_sequence(
     channels: DataFrame, times: DataFrame, userids: Sequence[int] | None = None
 ) -> DataFrame:
     """Every visit with its number from the user's first (``seq``) and last (``reverse_seq``)."""
-    numbered = number_rows(_visits(channels, times, userids), "userid", VISIT_ORDER)
+    visits = _of_users(channels, userids).join(times, "sessionid")
+    numbered = number_rows(visits, "userid", VISIT_ORDER)
     return numbered.select("userid", "sessionid", "ts", "channel", "seq", "reverse_seq")
 
 
@@ -101,10 +103,8 @@ def attribution_tie_audit(channels: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
-def _visits(channels: DataFrame, times: DataFrame, userids: Sequence[int] | None) -> DataFrame:
-    if userids is not None:
-        channels = channels.where(F.col("userid").isin(list(userids)))
-    return channels.join(times, "sessionid")
+def _of_users(channels: DataFrame, userids: Sequence[int] | None) -> DataFrame:
+    return channels if userids is None else channels.where(F.col("userid").isin(list(userids)))
 
 
 def _end_channels(visits: DataFrame, earliest: str, latest: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyloft.analytics.sessions import (
 from tallyloft.functions.dates import day_of, month_label
 from tallyloft.functions.numbers import is_false, is_not_true, percent
 from tallyloft.functions.ordering import nulls_last
-from tallyloft.operators.joins import lookup_join
+from tallyloft.operators.joins import salted_lookup_join
 from tallyloft.operators.rows import with_known
 
 
@@ -148,12 +148,12 @@ def first_purchase_lag(channels: DataFrame, times: DataFrame, payments: DataFram
     )
     owners = with_known(channels, "userid").select("userid", "sessionid").distinct()
     # Both readers of ``visits`` need the same columns, so Spark scans and shuffles the tables once.
-    visits = join_sessions(owners, starts)
+    visits = join_sessions(owners, starts).drop("sessionid")
     firsts = visits.groupBy("userid").agg(
         F.min("first_ts").alias("arrival"), F.min("paid_ts").alias("purchase")
     )
     return (
-        lookup_join(visits, firsts, "userid")
+        salted_lookup_join(visits, firsts, "userid", channels)
         .groupBy("userid")
         .agg(
             F.min("arrival").alias("first_ts"),

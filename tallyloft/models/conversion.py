@@ -69,12 +69,9 @@ def score_later_sessions(
     channels: DataFrame, times: DataFrame, payments: DataFrame, cutoff: date
 ) -> DataFrame:
     """Train on the visits before ``cutoff``, and give each later one its ``probability``."""
-    is_past = F.col("ts") < midnight(cutoff)
-    past, later = (
-        complete_visits(channels, times.where(period), payments).withColumn("hour", F.hour("ts"))
-        for period in (is_past, ~is_past)
-    )
-    scored = fit_conversion_model(past).score(later)
+    visits = materialize(complete_visits(channels, times, payments), "visits")
+    visits, is_past = visits.withColumn("hour", F.hour("ts")), F.col("ts") < midnight(cutoff)
+    scored = fit_conversion_model(visits.where(is_past)).score(visits.where(~is_past))
     return scored.select("sessionid", "userid", "channel", "ts", "paid", "probability")
 
 

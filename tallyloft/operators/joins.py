@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloft.session import shuffle_width
+
+SALTED_KEYS = 100
+
 
 def lookup_join(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``summary`` with few rows per ``key``. Null is a key like any other.
@@ -17,3 +21,28 @@ def lookup_join(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner
     """
     found = summary.withColumnRenamed(key, "_found_key")
     return rows.join(found, F.col(key).eqNullSafe(F.col("_found_key")), how).drop("_found_key")
+
+
+def salted_lookup_join(
+    rows: DataFrame, summary: DataFrame, key: str, counted_in: DataFrame
+) -> DataFrame:
+    """An inner :func:`lookup_join` for a key that is known to be skewed.
+
+    Adaptive execution goes by compressed bytes, in which a hot key looks smaller than it is. Here
+    the keys most frequent in ``counted_in``, a cheap source of the rows, are spread whatever their
+    size: each of their rows picks a salt by its hash, and their summary is repeated for every salt.
+    """
+    salts = 4 * shuffle_width(rows.sparkSession)
+    frequent = counted_in.groupBy(key).count().orderBy(F.desc("count"), key).limit(SALTED_KEYS)
+    spread = F.broadcast(frequent.select(key, F.lit(salts).alias("_salts")))
+    own_salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = lookup_join(side, spread, key, "left").withColumn("_salt", salt)
+        return marked.withColumn("_salted_key", F.struct(key, "_salt")).drop("_salts", "_salt")
+
+    return lookup_join(
+        salted(rows, F.pmod(F.hash(*rows.columns), own_salts)),
+        salted(summary, F.explode(F.sequence(F.lit(0), own_salts - 1))).drop(key),
+        "_salted_key",
+    ).drop("_salted_key")

@@ -17,6 +17,8 @@ JOB_SETTINGS = {
     "spark.ui.enabled": "false",
     # Join by hashing instead of sorting when every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The rows of a hot key compress well, so a modest excess in bytes is a large one in rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Recording the Python line behind every column takes several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

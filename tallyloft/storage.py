@@ -19,13 +19,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _own_folders: set[str] = set()
 
 
+def is_local_mode(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's folder for intermediate data. Only local mode may go without naming one."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local_mode(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloft-"))
     return context.getCheckpointDir()

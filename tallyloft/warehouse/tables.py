@@ -101,11 +101,14 @@ class Table:
     def read(self) -> DataFrame:
         """The current version. The DataFrame keeps reading it after the table is replaced."""
         self._require()
+        # The session may have cached the files of a version that another process has replaced.
+        self.spark.catalog.refreshTable(self.sql_name)
         return self.spark.table(self.sql_name)
 
     def columns(self) -> StructType:
         """The declared columns, with their lengths and defaults as metadata."""
-        return self.read().schema
+        self._require()
+        return self.spark.table(self.sql_name).schema
 
     def details(self) -> dict:
         """What the catalog knows about the table, such as its ``location`` and ``type``."""
@@ -148,7 +151,7 @@ class Table:
 
     def publish(self, rows: DataFrame, gates: Sequence[Gate] = ()) -> None:
         """Make the table hold exactly ``rows``, with their columns, whether or not it exists."""
-        if self.exists() and self.read().dtypes == rows.dtypes:
+        if self.exists() and self.columns().simpleString() == rows.schema.simpleString():
             self.replace(rows, gates)
         else:
             definition = f"({column_list(rows.schema)}) USING parquet"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloft.analytics import attribution, engagement, queries, revenue, sessions, sketches
 from tallyloft.functions.dates import midnight
+from tallyloft.operators.joins import salted_lookup_join
 from tallyloft.operators.latest import keep_latest
 from tallyloft.operators.sequence import number_rows
 from tallyloft.quality import consistency
@@ -75,6 +76,15 @@ def test_the_join_splits_a_hot_session_over_tasks(hot_session, report):
     assert "skew=true" in final_plan(report(*hot_session))
 
 
+@pytest.mark.parametrize("hot_user", ["77", "NULL"])
+def test_a_hot_user_is_spread_without_adaptive_execution(spark, settings, hot_user):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    visits = spark.range(30_000).selectExpr(f"if(id % 3 = 0, {hot_user}, id) AS userid", "id")
+    joined = salted_lookup_join(visits, visits.groupBy("userid").count(), "userid", visits)
+    assert largest_task_share(joined) < 0.2
+    assert_rows(joined.agg(F.count("count"), F.count_distinct("id")), [(30_000, 30_000)])
+
+
 @pytest.mark.parametrize("time", ["id", "0"])
 def test_numbering_spreads_one_huge_group_even_of_equal_rows(spark, settings, time):
     settings(AS_IF_LARGE)

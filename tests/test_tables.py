@@ -63,6 +63,14 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(people):
     assert_rows(people.read(), set(OLD_ROWS))
 
 
+def test_an_upsert_builds_on_what_another_session_loaded_meanwhile(people, frame):
+    assert_rows(people.read(), OLD_ROWS)
+    elsewhere = Schema(people.spark.newSession(), people.schema.name).table(people.name)
+    elsewhere.replace(elsewhere.spark.sql("SELECT 'Bo' AS name, 'M' AS gender"))
+    people.upsert(frame(PEOPLE, [("Cy", "F")]), ["name"], ["gender"])
+    assert_rows(people.read(), [("Bo", "M"), ("Cy", "F")])
+
+
 def test_files_of_a_stopped_run_are_never_read(people, frame):
     frame(PEOPLE, [("Left", "over")]).write.parquet(f"{people.folder()}/v-stopped")
     people.replace(people.read())
