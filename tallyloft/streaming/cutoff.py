@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloft.functions.dates import EPOCH, hour_start, midnight, utc_instant
@@ -44,26 +47,39 @@ def closing_hourly_sessions(times: DataFrame, target: Table, lateness_hours: int
         return F.col("hour_start") <= F.greatest(newest_hour - open_for, midnight(EPOCH))
 
     def merge(stored: DataFrame, log: DataFrame) -> DataFrame:
-        newest_stored = stored.agg(F.max("hour_start")).scalar()
-        # One row per micro-batch since the last merge, so it can be windowed whole and broadcast.
-        batches = log.groupBy("batch").agg(F.max("hour_start").alias("newest"))
-        earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-        progress = batches.select("batch", F.max("newest").over(earlier).alias("newest_before"))
-        timed = log.join(F.broadcast(progress), "batch").withColumn(
-            "is_late", is_closed(F.greatest("newest_before", newest_stored))
-        )
-        is_counted = F.col("is_sighting") & ~F.col("is_late")
-        is_set_aside = F.col("is_late") & ~F.col("is_sighting")
-        late = timed.where(is_set_aside).select("sessionid", "ts", "batch")
+        progress = _progress(stored, log)
+        is_late = is_closed(F.col("newest_before"))
+        is_counted, is_set_aside = F.col("is_sighting") & ~is_late, ~F.col("is_sighting") & is_late
+        rows = log.join(F.broadcast(progress), "batch")
+        late = rows.where(is_set_aside).select("sessionid", "ts", "batch")
         replace_partitions(target.companion("late"), late, "batch")
 
-        added = timed.select(
+        added = rows.select(
             "hour_start",
             is_counted.cast("long").alias("session_count"),
             is_set_aside.cast("long").alias("late_rows"),
         )
-        newest = F.greatest(batches.agg(F.max("newest")).scalar(), newest_stored)
         totals = add_up(stored.drop("closed"), added, ["hour_start"])
-        return totals.withColumn("closed", is_closed(newest))
+        return totals.withColumn("closed", is_closed(progress.agg(F.max("newest")).scalar()))
 
     return MergeFlow(changes, target, merge)
+
+
+def _progress(stored: DataFrame, log: DataFrame) -> DataFrame:
+    """Per ``batch``: its ``newest`` hour, and the ``newest_before`` it.
+
+    There is one row for each micro-batch since the last merge, and one for the stored table.
+    """
+    batches = (
+        stored.select(F.lit(-1).alias("batch"), "hour_start")
+        .unionByName(log.select("batch", "hour_start"))
+        .groupBy("batch")
+        .agg(F.max("hour_start").alias("newest"))
+        .toArrow()
+        .sort_by("batch")
+    )
+    before = [None, *accumulate(batches["newest"].to_pylist(), max)][:-1]
+    return log.sparkSession.createDataFrame(
+        batches.append_column("newest_before", pa.array(before, pa.timestamp("us"))),
+        "batch BIGINT, newest TIMESTAMP_NTZ, newest_before TIMESTAMP_NTZ",
+    )
