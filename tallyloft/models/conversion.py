@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyloft.analytics.sessions import complete_visits
 from tallyloft.functions.dates import midnight
 from tallyloft.functions.numbers import sum_or_zero
-from tallyloft.operators.joins import lookup_join
+from tallyloft.operators.joins import lookup_join, salted_lookup_join
 from tallyloft.storage import materialize
 
 LIFT_FACTORS = ("hour", "userid")
@@ -38,7 +38,10 @@ class ConversionModel:
         scored = visits.withColumn("probability", F.lit(self.overall_rate))
         for factor, lifts in self.lifts:
             lifted = F.col("probability") * F.coalesce("lift", F.lit(1.0))
-            scored = lookup_join(scored, lifts, factor, "left")
+            if factor == "userid":
+                scored = salted_lookup_join(scored, lifts, factor, visits, "left")
+            else:
+                scored = lookup_join(scored, lifts, factor, "left")
             scored = scored.withColumn("probability", lifted).drop("lift")
         bounded = F.least("probability", F.lit(HIGHEST_PROBABILITY))
         return scored.withColumn("probability", F.greatest(bounded, F.lit(LOWEST_PROBABILITY)))

@@ -24,9 +24,9 @@ def lookup_join(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner
 
 
 def salted_lookup_join(
-    rows: DataFrame, summary: DataFrame, key: str, counted_in: DataFrame
+    rows: DataFrame, summary: DataFrame, key: str, counted_in: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """An inner :func:`lookup_join` for a key that is known to be skewed.
+    """A :func:`lookup_join` for a key that is known to be skewed.
 
     Adaptive execution goes by compressed bytes, in which a hot key looks smaller than it is. Here
     the keys most frequent in ``counted_in``, a cheap source of the rows, are spread whatever their
@@ -45,4 +45,5 @@ def salted_lookup_join(
         salted(rows, F.pmod(F.hash(*rows.columns), own_salts)),
         salted(summary, F.explode(F.sequence(F.lit(0), own_salts - 1))).drop(key),
         "_salted_key",
+        how,
     ).drop("_salted_key")
