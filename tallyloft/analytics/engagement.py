@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloft.analytics.attribution import touch
-from tallyloft.analytics.sessions import join_sessions, session_counts, session_months
-from tallyloft.functions.dates import day_of, month_label, month_of
+from tallyloft.analytics.sessions import active_days, join_sessions, session_months, user_calendars
+from tallyloft.functions.dates import month_label, month_of
 from tallyloft.functions.numbers import sum_or_zero
 from tallyloft.operators.rows import with_known
 
@@ -70,13 +70,10 @@ def rolling_active_users(
     are spread over the following dates, so the work does not grow with the length of a window.
     """
     longest = max(windows)
-    session_days = session_counts(with_known(times, "ts"), day_of("ts").alias("day"))
     # A user has one row per calendar day here, which bounds the window however busy they are.
     next_day = F.lead("day").over(Window.partitionBy("userid").orderBy("day"))
     standing = (
-        join_sessions(with_known(channels, "userid"), session_days)
-        .select("userid", "day")
-        .distinct()
+        active_days(user_calendars(channels, times))
         .select("day", F.least(F.datediff(next_day, "day"), F.lit(longest)).alias("stands"))
         .groupBy("day", "stands")
         .agg(F.count("*").alias("users"))

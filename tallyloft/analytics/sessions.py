@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloft.functions.dates import month_of
+from tallyloft.functions.dates import day_of, month_of
 from tallyloft.functions.numbers import is_false
 from tallyloft.functions.ordering import sortable
 from tallyloft.operators.joins import lookup_join
@@ -78,6 +78,33 @@ def complete_visits(channels: DataFrame, times: DataFrame, payments: DataFrame)
     return join_sessions(owners.distinct(), timed)
 
 
+def user_calendars(channels: DataFrame, times: DataFrame, *by: str) -> DataFrame:
+    """Per known user, ``month`` and ``by``: the ``last_ts``, and the active ``days`` as bits.
+
+    With bits, a session that lasts all year joins each of its rows twelve times, not 365 times.
+    """
+    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth(day_of("ts")) - 1)
+    sessions = (
+        with_known(times, "sessionid", "ts")
+        .groupBy("sessionid", month_of("ts").alias("month"))
+        .agg(F.bit_or(day_bit).alias("days"), F.max("ts").alias("last_ts"))
+    )
+    return (
+        join_sessions(with_known(channels, "userid"), sessions)
+        .groupBy("userid", "month", *by)
+        .agg(F.bit_or("days").alias("days"), F.max("last_ts").alias("last_ts"))
+    )
+
+
+def active_days(calendars: DataFrame) -> DataFrame:
+    """:func:`user_calendars` with one row for each active ``day``."""
+    return (
+        calendars.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.getbit("days", "bit") == 1)
+        .withColumn("day", F.date_add("month", "bit"))
+    )
+
+
 def weighted_sum(measure: str) -> Column:
     """The sum of ``measure`` over rows that each stand for ``copies`` rows."""
     return F.sum(F.col(measure) * F.col("copies")).alias(measure)

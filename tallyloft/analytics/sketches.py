@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloft.analytics.sessions import join_sessions, session_counts
-from tallyloft.functions.dates import day_of, month_label
+from tallyloft.analytics.sessions import active_days, join_sessions, session_counts, user_calendars
+from tallyloft.functions.dates import month_label
 from tallyloft.operators.quantiles import weighted_quantiles
 from tallyloft.operators.rows import with_known
 
@@ -18,9 +18,9 @@ USER_SKETCH_BITS = 14
 
 def daily_user_sketches(channels: DataFrame, times: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the ``users`` of each ``day`` and ``channel``, fit for storing."""
-    session_days = session_counts(with_known(times, "ts"), day_of("ts").alias("day"))
+    calendars = user_calendars(with_known(channels, "channel"), times, "channel")
     return (
-        join_sessions(with_known(channels, "userid", "channel"), session_days)
+        active_days(calendars)
         .groupBy("day", "channel")
         .agg(F.hll_sketch_agg("userid", USER_SKETCH_BITS).alias("users"))
     )

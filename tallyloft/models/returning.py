@@ -9,9 +9,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloft.analytics.sessions import join_sessions
-from tallyloft.functions.dates import day_of, midnight
-from tallyloft.operators.rows import with_known
+from tallyloft.analytics.sessions import active_days, user_calendars
+from tallyloft.functions.dates import midnight
 from tallyloft.storage import materialize, materialized
 
 RECENT_WINDOWS = (7, 30, 90)
@@ -29,7 +28,7 @@ def predict_returns(channels: DataFrame, times: DataFrame, month: date) -> DataF
     """
     month = month.replace(day=1)
     month_before = (month - timedelta(days=1)).replace(day=1)
-    activity = materialize(_active_days(channels, times), "active-days")
+    activity = active_days(materialize(user_calendars(channels, times), "calendars"))
     with materialized(_histories(activity, month_before), "histories") as examples:
         probability = _fit(examples)
     return _histories(activity, month).select(
@@ -37,24 +36,11 @@ def predict_returns(channels: DataFrame, times: DataFrame, month: date) -> DataF
     )
 
 
-def _active_days(channels: DataFrame, times: DataFrame) -> DataFrame:
-    session_days = (
-        with_known(times, "sessionid", "ts")
-        .groupBy("sessionid", day_of("ts").alias("day"))
-        .agg(F.max("ts").alias("ts"))
-    )
-    return (
-        join_sessions(with_known(channels, "userid"), session_days)
-        .groupBy("userid", "day")
-        .agg(F.max("ts").alias("ts"))
-    )
-
-
 def _histories(activity: DataFrame, month: date) -> DataFrame:
     """Each user's features as ``month`` began, on a log scale, and whether they came in it."""
     start = midnight(month)
     age = F.datediff(start.cast("date"), "day")
-    idle_seconds = (start - F.max(F.when(age > 0, F.col("ts")))).cast("long")
+    idle_seconds = (start - F.max(F.when(age > 0, F.col("last_ts")))).cast("long")
     recent = (
         F.log1p(F.count_if(age.between(1, days))).alias(f"days_in_{days}")
         for days in RECENT_WINDOWS

@@ -28,7 +28,8 @@ def weighted_quantiles(
     midpoints = [(index + 0.5) / POINTS_PER_SKETCH for index in range(POINTS_PER_SKETCH)]
     ranks = F.expr(f"array({', '.join(f'{rank}D' for rank in midpoints)})")
     points = (
-        rows.select(group, value, weight.cast("long").alias("_weight"))
+        rows.groupBy(group, value)
+        .agg(F.sum(weight).alias("_weight"))
         .withColumn("_bit", F.explode(F.sequence(F.lit(0), highest_bit)))
         .where(F.getbit("_weight", "_bit") == 1)
         .groupBy(group, "_bit")

@@ -142,7 +142,8 @@ GROUP BY ymd
 
 UNLOADABLE_LINES = f"""
 WITH {NAME_LINE_CTES}
-SELECT file_id, line_no, line, problem FROM checked_lines WHERE problem IS NOT NULL AND NOT is_header
+SELECT file_id, line_no, line, problem FROM checked_lines
+WHERE problem IS NOT NULL AND NOT is_header
 """
 
 REPLY_VERDICTS = f"""
