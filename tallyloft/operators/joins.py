@@ -31,6 +31,7 @@ def salted_lookup_join(
     Adaptive execution goes by compressed bytes, in which a hot key looks smaller than it is. Here
     the keys most frequent in ``counted_in``, a cheap source of the rows, are spread whatever their
     size: each of their rows picks a salt by its hash, and their summary is repeated for every salt.
+    Identical rows pick the same salt, and are left to adaptive execution.
     """
     salts = 4 * shuffle_width(rows.sparkSession)
     frequent = counted_in.groupBy(key).count().orderBy(F.desc("count"), key).limit(SALTED_KEYS)

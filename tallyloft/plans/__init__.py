@@ -1,4 +1,4 @@
 """Load plans: the end-to-end jobs that take data from a source to a published table.
 
-Every job is all-or-nothing and gives the same table when it is run again.
+Every job is all-or-nothing. Apart from the downloads, each gives the same table when run again.
 """

@@ -75,15 +75,21 @@ def hand_over(spark: SparkSession, folder: str, destination: str) -> None:
     make_folder(spark, destination)
     try:
         with ExitStack() as undo:
-            for name in entries(spark, folder):
-                if not name.startswith(("_", ".")):
-                    _move(spark, f"{folder}/{name}", f"{destination}/{name}")
-                    undo.callback(_move, spark, f"{destination}/{name}", f"{folder}/{name}")
+            for name in data_entries(spark, folder):
+                move(spark, f"{folder}/{name}", f"{destination}/{name}")
+                undo.callback(move, spark, f"{destination}/{name}", f"{folder}/{name}")
             undo.pop_all()
     finally:
         discard(spark, folder)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to the unused path ``target``."""
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def plain_path(uri: str) -> str:
     """A location that Spark reported as a URI, in the unescaped form that it takes as a path."""
     return unquote(uri)
@@ -103,6 +109,11 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def data_entries(spark: SparkSession, folder: str) -> list[str]:
+    """:func:`entries` without the markers and hidden files that Spark does not read."""
+    return [name for name in entries(spark, folder) if not name.startswith(("_", "."))]
+
+
 def write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
     """Store ``rows`` as Parquet in the new ``folder`` and return a scan of it."""
     rows.write.parquet(folder)
@@ -128,12 +139,6 @@ def _work_root(spark: SparkSession) -> str:
     return f"{shared_root(spark).rstrip('/')}/tallyloft"
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, path = _resolve(spark, source)
-    if not file_system.rename(path, _resolve(spark, target)[1]):
-        raise OSError(f"{source} could not be moved to {target}")
-
-
 def _resolve(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloft import storage
+from tallyloft.streaming.flows import Flow
+
+REPLAY_BATCHES = 3
 
 
 def file_feed(
@@ -26,14 +30,28 @@ def file_feed(
     )
 
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """All of a stored table as a stream of about ``batches`` micro-batches, in no special order.
+def replay(job: Callable[..., Flow], **tables: DataFrame) -> None:
+    """Run stored ``tables`` through a streaming ``job``, which gets each as a stream of its name.
 
-    This runs history through a streaming job, to start it off or to rebuild its tables.
+    The rows arrive in several micro-batches and in no special order. After the first, the flow
+    publishes and stops; it then resumes from its checkpoint for the rest. This shows on real
+    history what a job would have made of it.
     """
-    spark = rows.sparkSession
-    folder = storage.work_folder(spark, "replay")
-    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % batches)
-    dealt.write.partitionBy("delivery").parquet(folder)
-    files = spark.read.schema(dealt.schema).parquet(folder).inputFiles()
-    return file_feed(spark, folder, rows.schema, max(math.ceil(len(files) / batches), 1))
+    feeds, held_back = {}, []
+    for name, rows in tables.items():
+        spark = rows.sparkSession
+        waiting, inbox = storage.work_folder(spark, "replay"), storage.work_folder(spark, "inbox")
+        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % REPLAY_BATCHES)
+        dealt.write.partitionBy("delivery").parquet(waiting)
+        first_files = storage.data_entries(spark, f"{waiting}/delivery=0")
+        storage.make_folder(spark, inbox)
+        if first_files:
+            storage.move(spark, f"{waiting}/delivery=0", f"{inbox}/delivery=0")
+        feeds[name] = file_feed(spark, inbox, rows.schema, max(len(first_files), 1))
+        held_back.append(partial(storage.hand_over, spark, waiting, inbox))
+
+    flow = job(**feeds)
+    flow.catch_up()
+    for deliver in held_back:
+        deliver()
+    flow.catch_up()

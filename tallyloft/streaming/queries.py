@@ -5,6 +5,8 @@ Each works in a scratch schema of its own and returns its table once the replay
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloft.sources.datasets import COLUMNS, channels, payments, read_table, times
@@ -17,62 +19,62 @@ from tallyloft.warehouse.tables import Schema
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold a stream of answers into the warehouse copy, keeping the newest version per id."""
     target = sandbox_copy(spark, data_dir, "nps_replica")
-    answers = replay(read_table(spark, data_dir, "nps"))
-    loads.upsert_latest(answers, target, ["id"], ["created_at"]).catch_up()
+    job = partial(loads.upsert_latest, target=target, primary_key=["id"], order_key=["created_at"])
+    replay(job, rows=read_table(spark, data_dir, "nps"))
     return target.read()
 
 
 def stream_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the forecast table current from a stream of JSON replies."""
     target = sandbox_copy(spark, data_dir, "weather_forecast")
-    responses = replay(read_table(spark, data_dir, "forecast_responses"))
-    loads.upsert_forecasts(responses, target).catch_up()
+    job = partial(loads.upsert_forecasts, target=target)
+    replay(job, responses=read_table(spark, data_dir, "forecast_responses"))
     return target.read()
 
 
 def stream_staged_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staged CSV files of answers as they arrive, each exactly once."""
     target = Schema.scratch(spark).table("staged_answers")
-    files = replay(read_table(spark, data_dir, "nps_staged_files"))
-    loads.append_staged_files(files, target, COLUMNS["nps"]).catch_up()
+    job = partial(loads.append_staged_files, target=target, columns=COLUMNS["nps"])
+    replay(job, files=read_table(spark, data_dir, "nps_staged_files"))
     return target.read().drop("batch")
 
 
 def stream_session_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match a stream of session channels with a stream of session times."""
     target = Schema.scratch(spark).table("visits")
-    feeds = replay(channels(spark, data_dir)), replay(times(spark, data_dir))
-    loads.match_sessions(*feeds, target).catch_up()
+    job = partial(loads.match_sessions, target=target)
+    replay(job, channels=channels(spark, data_dir), times=times(spark, data_dir))
     return target.read().drop("batch")
 
 
 def stream_daily_nps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily net promoter score current from a stream of answers."""
     target = Schema.scratch(spark).table("daily_nps")
-    summaries.daily_nps(replay(read_table(spark, data_dir, "nps")), target).catch_up()
+    replay(partial(summaries.daily_nps, target=target), answers=read_table(spark, data_dir, "nps"))
     return target.read()
 
 
 def stream_hourly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count sessions per clock hour from a stream that delivers some rows twice."""
     target = Schema.scratch(spark).table("hourly_sessions")
-    summaries.hourly_sessions(replay(times(spark, data_dir)), target).catch_up()
+    replay(partial(summaries.hourly_sessions, target=target), times=times(spark, data_dir))
     return target.read()
 
 
 def stream_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly active users current from a stream of session times."""
     target = Schema.scratch(spark).table("monthly_active_users")
-    feed = replay(times(spark, data_dir))
-    summaries.monthly_active_users(channels(spark, data_dir), feed, target).catch_up()
+    job = partial(summaries.monthly_active_users, channels(spark, data_dir), target=target)
+    replay(job, times=times(spark, data_dir))
     return target.read()
 
 
 def stream_first_last_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's first and last channel current as sessions stream in out of order."""
     target = Schema.scratch(spark).table("first_last_visits")
-    feed = replay(channels(spark, data_dir))
-    summaries.first_last_channel(feed, times(spark, data_dir), target).catch_up()
+    job = partial(summaries.first_last_channel, times=times(spark, data_dir), target=target)
+    replay(job, channels=channels(spark, data_dir))
     return target.read().drop("first_sessionid", "last_sessionid")
 
 
@@ -80,5 +82,6 @@ def stream_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep gross and net revenue per month and channel current from a stream of payments."""
     target = Schema.scratch(spark).table("channel_revenue")
     at_rest = channels(spark, data_dir), times(spark, data_dir)
-    summaries.channel_revenue(*at_rest, replay(payments(spark, data_dir)), target).catch_up()
+    job = partial(summaries.channel_revenue, *at_rest, target=target)
+    replay(job, payments=payments(spark, data_dir))
     return target.read()

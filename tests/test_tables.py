@@ -87,7 +87,7 @@ def test_finished_tasks_of_a_killed_job_do_not_slip_into_the_next_append(people,
 
 
 def test_an_append_whose_files_cannot_all_be_moved_adds_nothing(people, frame, monkeypatch):
-    move, calls = storage._move, []
+    move, calls = storage.move, []
 
     def failing_move(*args):
         calls.append(args)
@@ -95,7 +95,7 @@ def test_an_append_whose_files_cannot_all_be_moved_adds_nothing(people, frame, m
             raise OSError("the file system is down")
         move(*args)
 
-    monkeypatch.setattr(storage, "_move", failing_move)
+    monkeypatch.setattr(storage, "move", failing_move)
     with pytest.raises(OSError):
         people.append(frame(PEOPLE, [("Bo", "M")] * 40).repartition(4))
     people.spark.catalog.refreshTable(people.sql_name)
