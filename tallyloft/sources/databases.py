@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tallyloft.operators.conform import conform
@@ -20,9 +20,9 @@ class DatabaseTable:
     passed to Spark and nowhere else. ``name`` is the table as the database's SQL spells it, and
     ``columns`` declares what to read, in Spark's types.
 
-    Executors read ``slices`` ranges of the whole-number column ``slice_by``, which should be
-    indexed. The outer ranges are open-ended and the first also takes nulls, so no row is lost
-    whatever the bounds are.
+    Executors read ranges of the whole-number column ``slice_by``, which should be indexed: either
+    ``slices`` of equal width, or those between ``bounds`` where the values are spread unevenly. The
+    outer ranges are open-ended and nulls are read apart, so no row is lost whatever the bounds are.
     """
 
     spark: SparkSession
@@ -31,6 +31,7 @@ class DatabaseTable:
     columns: str
     slice_by: str
     slices: int = 8
+    bounds: Sequence[int] = ()
 
     def snapshot(self) -> DataFrame:
         """Every row of the table."""
@@ -43,20 +44,23 @@ class DatabaseTable:
 
     def _read(self, condition: str) -> DataFrame:
         columns = StructType.fromDDL(self.columns)
-        rows = f"FROM {self.name} WHERE {condition}"
+        rows, key = f"FROM {self.name} WHERE {condition}", self._quote(self.slice_by)
+        cuts = sorted(set(self.bounds or self._even_bounds(rows)))
+        starts = [f"{key} IS NOT NULL", *(f"{key} >= {cut:d}" for cut in cuts)]
+        ends = [*(f"{key} < {cut:d}" for cut in cuts), "1 = 1"]
+        slices = [f"{key} IS NULL", *map(" AND ".join, zip(starts, ends))]
+        return conform(self._query(", ".join(map(self._selected, columns)), rows, slices), columns)
+
+    def _even_bounds(self, rows: str) -> list[int]:
         key = self._quote(self.slice_by)
-        low, high = self._query(f"MIN({key}) AS low, MAX({key}) AS high", rows).load().first()
-        sliced = self._query(", ".join(map(self._selected, columns)), rows).options(
-            partitionColumn=self.slice_by,
-            lowerBound=int(low or 0),
-            upperBound=int(high or 0),
-            numPartitions=self.slices,
-        )
-        return conform(sliced.load(), columns)
-
-    def _query(self, selected: str, rows: str) -> DataFrameReader:
-        reader = self.spark.read.format("jdbc").option("fetchsize", 10_000)
-        return reader.options(**self.connection, dbtable=f"(SELECT {selected} {rows}) extracted")
+        span = self._query(f"MIN({key}) AS low, MAX({key}) AS high", rows).first()
+        low, high = (int(end or 0) for end in span)
+        return [low + (high - low + 1) * step // self.slices for step in range(1, self.slices)]
+
+    def _query(self, selected: str, rows: str, slices: list[str] | None = None) -> DataFrame:
+        options = {"fetchsize": "10000", **{k: str(v) for k, v in self.connection.items()}}
+        subquery = f"(SELECT {selected} {rows}) extracted"
+        return self.spark.read.jdbc(options["url"], subquery, predicates=slices, properties=options)
 
     def _selected(self, column: StructField) -> str:
         name = self._quote(column.name)

@@ -50,8 +50,15 @@ def test_no_slicing_loses_or_repeats_a_row(source, slice_by, slices):
     assert_rows(replace(source, slice_by=slice_by, slices=slices).snapshot(), ON_THE_DAY + OTHERS)
 
 
-def test_slices_are_read_by_separate_tasks(source):
-    assert source.snapshot().rdd.getNumPartitions() == source.slices
+def test_slices_and_nulls_are_read_by_separate_tasks(source):
+    assert source.snapshot().rdd.getNumPartitions() == source.slices + 1
+
+
+def test_given_bounds_decide_the_slices(source):
+    rows = replace(source, bounds=[900, 2, 2]).snapshot()
+    by_slice = [(0, None), (1, -(2**62)), (1, 1), (2, 5), (3, 900), (3, 2**62)]
+    assert_rows(rows.selectExpr("spark_partition_id()", "id").distinct(), by_slice)
+    assert_rows(rows, ON_THE_DAY + OTHERS)
 
 
 def test_a_day_is_selected_inside_the_database(source):
