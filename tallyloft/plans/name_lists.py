@@ -22,7 +22,7 @@ def refresh_names(downloads: DataFrame, target: Table, header: Header = "always"
     """
     target.create_if_missing(NAME_COLUMNS)
     source = csv_bodies(_bodies(downloads), Dialect(header, quoting=False))
-    return bulk_load(source, target, "replace", personal_data=None)
+    return bulk_load(source, target, "replace", for_analysts=False)
 
 
 def unloadable_lines(downloads: DataFrame, header: Header = "detect") -> DataFrame:

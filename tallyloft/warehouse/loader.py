@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloft.errors import LoadError
 from tallyloft.operators.conform import pick_columns
 from tallyloft.sources.batch import Source
-from tallyloft.warehouse.access import expose, visible_columns
+from tallyloft.warehouse.access import analyst_view, expose, visible_columns
 from tallyloft.warehouse.tables import Table
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,8 @@ def bulk_load(
     primary_key: Sequence[str] = (),
     order_key: Sequence[str] = (),
     columns: Sequence[str] = (),
-    personal_data: Sequence[str] | None = (),
+    personal_data: Sequence[str] = (),
+    for_analysts: bool = True,
     needs_input: bool = False,
 ) -> LoadReport:
     """Load ``source`` into the existing ``target``, all-or-nothing, and expose it to analysts.
@@ -49,7 +50,8 @@ def bulk_load(
     replace are refused it raises, rather than empty the table because of a broken feed. With
     ``needs_input``, so does a replace that has no inputs at all.
 
-    The analysts' view leaves out the columns in ``personal_data``; ``None`` makes no view.
+    With ``for_analysts``, their view leaves out the columns in ``personal_data``. Without such a
+    list an existing view stays as it is, so a load never reveals what an earlier one hid.
     """
     if mode not in get_args(Mode):
         raise ValueError(f"the mode must be one of {get_args(Mode)}, not {mode!r}")
@@ -69,7 +71,7 @@ def bulk_load(
         raise LoadError(f"{target} was not replaced: none of {inputs} inputs was accepted")
     else:
         target.replace(batch.rows)
-    if personal_data is not None:
+    if for_analysts and (personal_data or not analyst_view(target).exists()):
         expose(target, personal_data)
 
     report = LoadReport(target.read().count(), inputs, refused)

@@ -82,6 +82,12 @@ def test_wrong_arguments_raise_before_anything_is_loaded(target, staged, mode, o
     assert_rows(target.read(), STORED)
 
 
+def test_a_later_load_does_not_reveal_hidden_columns(target, staged):
+    bulk_load(staged(GOOD_FILE), target, "replace", personal_data=["id"])
+    bulk_load(staged(GOOD_FILE), target, "append")
+    assert_rows(analyst_view(target).read(), [row[1:] for row in INCOMING * 2])
+
+
 def test_a_missing_target_raises(schema, staged):
     with pytest.raises(MissingTableError):
         bulk_load(staged(GOOD_FILE), schema.table("absent"), "append")
