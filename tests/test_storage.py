@@ -32,6 +32,16 @@ def test_only_folders_named_by_this_process_are_deleted(spark, tmp_path):
     assert storage.entries(spark, str(tmp_path)) == ["precious"]
 
 
+def test_clearing_work_folders_spares_tables_and_other_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_root", lambda session: str(tmp_path))
+    version = storage.new_folder(str(tmp_path / "table"), "v")
+    for folder in (storage.work_folder(spark, "rows"), version, f"{tmp_path}/tallyloft/theirs"):
+        storage.make_folder(spark, folder)
+    storage.discard_work_folders(spark)
+    assert storage.entries(spark, f"{tmp_path}/tallyloft") == ["theirs"]
+    assert len(storage.entries(spark, f"{tmp_path}/table")) == 1
+
+
 def test_materialized_rows_are_removed_after_the_block(spark, frame):
     with storage.materialized(frame("id INT", [(1,)]), "rows") as rows:
         assert_rows(rows, [(1,)])
