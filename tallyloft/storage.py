@@ -9,13 +9,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloft.session import defaults
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_folders: set[str] = set()
 
 
@@ -101,6 +105,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> str:
+    """Store ``content`` at the unused ``location``, and return the file's full URI."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+    return file_system.resolvePath(path).toUri().toString()
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -115,8 +127,12 @@ def data_entries(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
-    """Store ``rows`` as Parquet in the new ``folder`` and return a scan of it."""
-    rows.write.parquet(folder)
+    """Store ``rows`` as Parquet in the new ``folder`` and return a scan of it.
+
+    Nothing can need the shuffles behind stored rows again, so Spark may free their disk at once.
+    """
+    with defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
