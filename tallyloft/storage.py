@@ -99,6 +99,12 @@ def plain_path(uri: str) -> str:
     return unquote(uri)
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """The existing ``location`` with its file system spelt out, and any mount point resolved."""
+    file_system, path = _resolve(spark, location)
+    return file_system.resolvePath(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents, unless they exist."""
     file_system, path = _resolve(spark, folder)
