@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloft.functions.text import named
 from tallyloft.llm import arrays, count_min
 from tallyloft.llm.blocks import BLOCK_BYTES, Block, Blocks
 from tallyloft.llm.parity import Segments, ShingleSets
@@ -84,6 +85,20 @@ def near_duplicate_groups(
         return materialize(_labelled(sketched, sets, connected_components(links)), "groups")
 
 
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that name their group in :func:`near_duplicate_groups`, one for each id."""
+    firsts = near_duplicate_groups(docs, **options).where(F.col("doc_id") == F.col("component_id"))
+    whole_row = F.struct(*map(named, docs.columns)).alias("row")
+    return (
+        docs.select(F.col("doc_id").cast("long"), whole_row)
+        .repartition("doc_id")
+        .join(firsts, "doc_id", "semi")
+        .groupBy("doc_id")
+        .agg(F.max_by("row", F.struct("row.text")).alias("row"))
+        .select("row.*")
+    )
+
+
 def _sketch(block: Block, sets: ShingleSets, counts: pa.Table, percent: int) -> pa.Table:
     """A row per document. Only those with a segment to join on keep their text and a digest."""
     segments = Segments.of(sets, percent)

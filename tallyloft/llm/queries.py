@@ -2,27 +2,118 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloft.llm import jaccard, repeated_windows, suffix_array
+from tallyloft import storage
+from tallyloft.llm.decontamination import contamination_report, find_leaks
+from tallyloft.llm.embedding_dedup import near_duplicate_vectors
+from tallyloft.llm.jaccard import near_duplicate_groups
+from tallyloft.llm.language import LanguageModel
+from tallyloft.llm.mixing import Mix
+from tallyloft.llm.repeated_windows import remove_repeated_windows
+from tallyloft.llm.secret_scan import BASE_RULES, with_secrets
+from tallyloft.llm.suffix_array import remove_repeated_passages
+from tallyloft.llm.token_records import read_token_records, write_token_records
+from tallyloft.llm.warc import read_archives, write_archives
 from tallyloft.llm.words import single_spaced
 from tallyloft.sources.datasets import read_table
 
+SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_NAME = "byte_bpe_50k.json"
+
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates: five-word shingles, 75% in common."""
-    return jaccard.near_duplicate_groups(_documents(spark, data_dir))
+    return near_duplicate_groups(_documents(spark, data_dir))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows of earlier documents."""
-    return _kept_digests(repeated_windows.remove_repeated_windows(_documents(spark, data_dir)))
+    return _kept_digests(remove_repeated_windows(_documents(spark, data_dir)))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 or more words from earlier ones."""
-    return _kept_digests(suffix_array.remove_repeated_passages(_documents(spark, data_dir)))
+    return _kept_digests(remove_repeated_passages(_documents(spark, data_dir)))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks a benchmark item, word for word or with other parameters."""
+    docs = _documents(spark, data_dir)
+    return contamination_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as read back through the index of newly written archives."""
+    folder = storage.work_folder(spark, "warc")
+    index = write_archives(read_table(spark, data_dir, "pages"), folder)
+    return read_archives(index, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place, length and checksum of each document's ids, as read back from their files."""
+    return written_tokens(_documents(spark, data_dir), storage.work_folder(spark, "tokens"))
+
+
+def written_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the ids of ``docs`` to ``folder`` and sum up what is read back, a row per record.
+
+    The tokenizer lies in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    index = write_token_records(docs, folder, tokenizer)
+    return read_token_records(index, folder, packed=True).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of the basic kinds each document has, and where all its secrets stand."""
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return with_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix takes of each document when sources weigh 5, 2 and 1 in turn."""
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    decisions = Mix.plan(_documents(spark, data_dir), SOURCE_WEIGHTS).decisions()
+    return decisions.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the held-out quarter."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    guess = LanguageModel.fit(docs.where(~held_out)).guess(spark, F.col("text"))
+    return docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select(
+        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.ambiguous"
+    )
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,8 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tallyloft
@@ -48,28 +47,32 @@ def map_texts(
 
     def each_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch["text"]):
+            for piece in text_pieces(batch["text"]):
                 yield work(batch[piece])
 
     return map_partitions(rows, each_piece, columns)
 
 
-def with_text_result(
-    rows: DataFrame, name: str, work: Callable[[pa.Array], pa.Array], kind: str
-) -> DataFrame:
-    """``rows`` with the column ``name``, of type ``kind``, set to ``work`` of their ``text``."""
+def text_function(
+    spark: SparkSession, work: Callable[[pa.Array], pa.Array], kind: str
+) -> Callable[[Column], Column]:
+    """A column function that gives ``work`` bounded pieces of texts, and has the type ``kind``."""
 
     def each_piece(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[piece]) for piece in pieces(texts)])
+        return pa.concat_arrays([work(texts[piece]) for piece in text_pieces(texts)])
+
+    supply_library(spark)
+    return F.arrow_udf(each_piece, kind)
 
-    supply_library(rows.sparkSession)
-    return rows.withColumn(name, F.arrow_udf(each_piece, kind)(F.col("text").cast("string")))
 
+def text_pieces(texts: pa.Array, size: int = PIECE_BYTES) -> list[slice]:
+    """:func:`pieces` of whole texts, by their bytes."""
+    return pieces(pc.binary_length(texts).fill_null(0).to_numpy(), size)
 
-def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> list[slice]:
-    """Slices of whole texts. Each holds less than ``size`` bytes besides its last text."""
-    lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    return equal_runs((np.cumsum(lengths) - lengths) // size)
+
+def pieces(lengths: np.ndarray, size: int) -> list[slice]:
+    """Slices whose ``lengths``, leaving out the last, add up to less than ``size``."""
+    return equal_runs((np.cumsum(lengths, dtype=np.int64) - lengths) // size)
 
 
 def equal_runs(keys: np.ndarray) -> list[slice]:
@@ -88,16 +91,6 @@ def unpacked(values: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_pylist()), kind)
 
 
-def file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location spelt as Spark takes it, without escapes."""
-    scheme, colon, rest = location.partition(":")
-    if not colon or "/" in scheme:
-        return fs.LocalFileSystem(), location
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(location.replace("%", "%25").replace(" ", "%20"))
-
-
 def supply_library(spark: SparkSession) -> None:
     """Send the library's source to the Python workers, once, unless it came as an archive."""
     context, package = spark.sparkContext, Path(tallyloft.__file__).parent
