@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "20")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -59,14 +60,28 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+def data_set(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_set("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """The sample tables with more nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(data_set("odd")):
+        pytest.skip("TEST_DATA_DIR holds no data set called odd")
+    return data_set("odd")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_set("sf0.1")
 
 
 @pytest.fixture(scope="session")
