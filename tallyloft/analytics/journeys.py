@@ -11,8 +11,6 @@ gives too. Removing c costs the product of the two.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +21,7 @@ from tallyloft.operators.joins import lookup_join
 from tallyloft.operators.sequence import with_previous
 from tallyloft.storage import materialize
 
-# Up to this many channels, N takes at most 32 MB and is found by inverting a matrix in memory.
-MAX_DENSE_CHANNELS = 2000
+# Paths that are still under way with less than this chance no longer show in a double.
 _NEGLIGIBLE_CHANCE = 1e-13
 
 
@@ -43,11 +40,10 @@ def channel_steps(channels: DataFrame, times: DataFrame, payments: DataFrame) ->
     )
 
 
-def removal_effects(steps: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNELS) -> DataFrame:
+def removal_effects(steps: DataFrame) -> DataFrame:
     """Per channel of ``steps``: the chance that a path pays, with and without that channel."""
     steps = materialize(steps, "channel-steps")
-    channel_count, paths, paid_paths = steps.agg(
-        F.count_distinct("channel"),
+    paths, paid_paths = steps.agg(
         sum_or_zero(F.when(F.isnull("origin"), F.col("steps"))),
         sum_or_zero("paid_steps"),
     ).first()
@@ -58,9 +54,8 @@ def removal_effects(steps: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNE
     moves = lookup_join(steps, leaving, "origin").select(
         "origin", "channel", (F.col("steps") / F.col("visits")).alias("chance")
     )
-    solve = _solve_in_memory if channel_count <= max_dense_channels else _solve_with_joins
     paid_through = F.col("visits") / F.col("returns") * F.col("pays_in_the_end")
-    return solve(states, moves).select(
+    return _solve(states, moves).select(
         "channel",
         F.lit(paid_paths / max(paths, 1)).alias("paid_chance"),
         (F.greatest(paid_paths - F.greatest(paid_through, F.lit(0.0)), F.lit(0.0)) / paths).alias(
@@ -69,51 +64,33 @@ def removal_effects(steps: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNE
     )
 
 
-def _solve_in_memory(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """``states`` with N's diagonal as ``returns``, and the chance ``pays_in_the_end``."""
-    known, edges = states.toArrow().sort_by("channel"), moves.toArrow()
-    position = {channel: index for index, channel in enumerate(known["channel"].to_pylist())}
-    origins, targets = (
-        [position[channel] for channel in edges[end].to_pylist()] for end in ("origin", "channel")
-    )
-    system = np.eye(len(position))
-    system[origins, targets] -= edges["chance"].to_numpy()
-    expected_visits = np.linalg.inv(system)
-    return states.sparkSession.createDataFrame(
-        known.append_column("returns", pa.array(expected_visits.diagonal())).append_column(
-            "pays_in_the_end", pa.array(expected_visits @ known["pays"].to_numpy())
-        )
-    )
-
+def _solve(states: DataFrame, moves: DataFrame) -> DataFrame:
+    """``states`` with N's diagonal as ``returns``, and the chance ``pays_in_the_end``.
 
-def _solve_with_joins(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """The same for any number of channels, from N = (I + Q)(I + Q^2)(I + Q^4)... as tables.
-
-    Every path ends, so the powers of the move matrix Q vanish; each pass doubles the path length
-    that is covered.
+    With the move matrix Q, N = (I + Q)(I + Q^2)(I + Q^4)... Every path ends, so the powers of Q
+    vanish. One table holds the product so far and the next power, for the pairs of channels that a
+    path connects, and each pass doubles the length of the paths that it covers.
     """
-    expected = states.select("channel", "channel", F.lit(1.0)).toDF("origin", "channel", "chance")
-    power = materialize(moves, "chain")
-    while power.agg(sum_or_zero("chance")).first()[0] > _NEGLIGIBLE_CHANCE:
-        expected = _summed(expected.unionByName(_followed_by(expected, power)))
-        power = _summed(_followed_by(power, power))
+    columns = ["origin", "channel", "expected", "chance"]
+    staying = states.select("channel", "channel", F.lit(1.0), F.lit(0.0)).toDF(*columns)
+    chain = _summed(staying.unionByName(moves.withColumn("expected", F.lit(0.0))))
+    while not chain.where(F.col("chance") > _NEGLIGIBLE_CHANCE).isEmpty():
+        onward = chain.where(F.col("chance") > 0).drop("expected").toDF("via", "channel", "onward")
+        legs = chain.withColumnRenamed("channel", "via").join(onward, "via")
+        longer = legs.selectExpr("origin", "channel", "expected * onward", "chance * onward")
+        chain = _summed(chain.withColumn("chance", F.lit(0.0)).union(longer))
     is_return = F.col("origin") == F.col("channel")
     solved = (
-        lookup_join(expected, states, "channel")
+        lookup_join(chain, states, "channel")
         .groupBy("origin")
         .agg(
-            F.sum(F.when(is_return, F.col("chance"))).alias("returns"),
-            F.sum(F.col("chance") * F.col("pays")).alias("pays_in_the_end"),
+            F.sum(F.when(is_return, F.col("expected"))).alias("returns"),
+            F.sum(F.col("expected") * F.col("pays")).alias("pays_in_the_end"),
         )
     )
     return states.join(solved.withColumnRenamed("origin", "channel"), "channel")
 
 
-def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-    legs = first.toDF("origin", "via", "there").join(second.toDF("via", "channel", "onward"), "via")
-    return legs.select("origin", "channel", (F.col("there") * F.col("onward")).alias("chance"))
-
-
 def _summed(terms: DataFrame) -> DataFrame:
-    matrix = terms.groupBy("origin", "channel").agg(F.sum("chance").alias("chance"))
-    return materialize(matrix, "chain")
+    sums = (F.sum(name).alias(name) for name in ("expected", "chance"))
+    return materialize(terms.groupBy("origin", "channel").agg(*sums), "chain")

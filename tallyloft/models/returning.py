@@ -15,8 +15,8 @@ from tallyloft.storage import materialize, materialized
 
 RECENT_WINDOWS = (7, 30, 90)
 FEATURES = ("idle", "tenure", "days", *(f"days_in_{days}" for days in RECENT_WINDOWS))
-# With fewer users of either outcome a fit is mostly noise, and users are ranked by recency instead.
-FEWEST_EXAMPLES = 50
+# The penalty on the weights counts as much as this many examples, so it matters when they are few.
+PRIOR_EXAMPLES = 2
 SECONDS_PER_DAY = 86_400
 
 
@@ -59,12 +59,15 @@ def _histories(activity: DataFrame, month: date) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The probability of a return, as an expression over the features."""
+    """The probability of a return, as an expression over the features.
+
+    If everyone or no one came back there is nothing to fit, and users are ranked by recency.
+    """
     outcomes = examples.agg(F.count_if("returned"), F.count_if(~F.col("returned"))).first()
-    if min(outcomes) < FEWEST_EXAMPLES:
+    if not all(outcomes):
         return 1 / (1 + F.col("idle"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(
+    model = LogisticRegression(regParam=PRIOR_EXAMPLES / sum(outcomes), maxIter=50, tol=1e-4).fit(
         vectors.withColumn("label", F.col("returned").cast("double"))
     )
     # Rounding hides the order in which partial sums arrived, so that reruns agree.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 MOST_CELLS = 32_768
 STARTS = 20
-MOST_ITERATIONS = 100
+MOST_ITERATIONS = 1_000
 # Refining ends once no more than this share of the rows lie nearer to another cluster's mean.
 SETTLED_SHARE = 0.002
 
@@ -29,6 +29,7 @@ def with_clusters(
 
     Clusters are numbered from 0 along the first coordinate. There are fewer than ``clusters`` only
     if there are fewer distinct points. ``rows`` is scanned several times, so it should be stored.
+    A grouping that has not settled after ``MOST_ITERATIONS`` scans raises.
     """
     axes = {f"_x{index}": value.cast("double") for index, value in enumerate(coordinates)}
     placed = rows.withColumns(axes)
@@ -49,6 +50,8 @@ def with_clusters(
             break
         previous = centres
         centres = sorted([group.mean for group in groups] + ([farthest] if can_grow else []))
+    else:
+        raise ArithmeticError(f"the clusters did not settle in {MOST_ITERATIONS} passes")
     return placed.withColumn(name, _nearest(points.columns, previous)["cluster"]).drop(*axes)
 
 
