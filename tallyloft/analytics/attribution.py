@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloft.analytics.revenue import revenue_per_user
-from tallyloft.analytics.sessions import join_sessions, session_spans
+from tallyloft.analytics.sessions import join_sessions, session_counts, session_spans
 from tallyloft.functions.numbers import sum_or_zero
 from tallyloft.functions.ordering import sortable
 from tallyloft.operators.joins import lookup_join, salted_lookup_join
@@ -54,8 +54,10 @@ def user_session_sequence(
     channels: DataFrame, times: DataFrame, userids: Sequence[int] | None = None
 ) -> DataFrame:
     """Every visit with its number from the user's first (``seq``) and last (``reverse_seq``)."""
-    visits = _of_users(channels, userids).join(times, "sessionid")
-    numbered = number_rows(visits, "userid", VISIT_ORDER)
+    owners = session_counts(_of_users(channels, userids), "userid", "channel")
+    starts = session_counts(times, "ts")
+    visits = owners.withColumnRenamed("copies", "owned").join(starts, "sessionid")
+    numbered = number_rows(visits, "userid", VISIT_ORDER, copies=F.col("owned") * F.col("copies"))
     return numbered.select("userid", "sessionid", "ts", "channel", "seq", "reverse_seq")
 
 

@@ -65,19 +65,27 @@ def session_payments(payments: DataFrame) -> DataFrame:
 
 
 def flag_paid(sessions: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add ``paid``, never null, to a summary with few rows per session."""
-    paid = with_known(payments, "sessionid").where(F.col("amount") > 0).select("sessionid")
-    flagged = sessions.join(paid.distinct().withColumn("paid", F.lit(True)), "sessionid", "left")
+    """Add ``paid``, never null, to a summary with one row per session."""
+    flagged = sessions.join(_paid_sessions(payments), "sessionid", "left")
     return flagged.withColumn("paid", F.isnotnull("paid"))
 
 
 def complete_visits(channels: DataFrame, times: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each distinct (``sessionid``, ``userid``, ``channel``, ``ts``) with no null, and ``paid``."""
-    timed = flag_paid(session_counts(with_known(times, "ts"), "ts").drop("copies"), payments)
+    """Each distinct (``sessionid``, ``userid``, ``channel``, ``ts``) with no null, and ``paid``.
+
+    A session may have any number of times, so both joins are such that Spark can split it.
+    """
+    flagged = join_sessions(with_known(times, "sessionid", "ts"), _paid_sessions(payments), "left")
+    timed = flagged.select("sessionid", "ts", F.isnotnull("paid").alias("paid")).distinct()
     owners = with_known(channels, "userid", "channel").select("sessionid", "userid", "channel")
     return join_sessions(owners.distinct(), timed)
 
 
+def _paid_sessions(payments: DataFrame) -> DataFrame:
+    paid = with_known(payments, "sessionid").where(F.col("amount") > 0).select("sessionid")
+    return paid.distinct().withColumn("paid", F.lit(True))
+
+
 def user_calendars(channels: DataFrame, times: DataFrame, *by: str) -> DataFrame:
     """Per known user, ``month`` and ``by``: the ``last_ts``, and the active ``days`` as bits.
 

@@ -20,14 +20,21 @@ COPIES_PER_RUN = 100_000
 
 
 def number_rows(
-    rows: DataFrame, group: str, order: Sequence[str], copies_per_run: int = COPIES_PER_RUN
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str],
+    copies_per_run: int = COPIES_PER_RUN,
+    copies: Column | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1: ``seq`` ascending, nulls last, and ``reverse_seq`` back.
 
     Returns ``group``, ``order`` and the two numbers. No range can part equal rows, so they are
-    ranked as one weighted row, and expanded at the end in runs of ``copies_per_run``.
+    ranked as one weighted row, and expanded at the end in runs of ``copies_per_run``. Rows that
+    are already reduced like that say how many ``copies`` each stands for.
     """
-    sliced = _slice(rows.groupBy(group, *order).agg(F.count("*").alias("_copies")), group, order)
+    if copies is None:
+        rows, copies = rows.groupBy(group, *order).count(), F.col("count")
+    sliced = _slice(rows.select(group, *order, copies.alias("_copies")), group, order)
 
     whole_group = Window.partitionBy(group)
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

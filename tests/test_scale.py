@@ -1,13 +1,24 @@
 """The shapes of the physical plans that the library's behaviour on large, skewed data rests on."""
 
 import re
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloft.analytics import attribution, engagement, queries, revenue, sessions, sketches
+from tallyloft.analytics import (
+    attribution,
+    engagement,
+    journeys,
+    queries,
+    revenue,
+    sessions,
+    sketches,
+)
 from tallyloft.functions.dates import midnight
+from tallyloft.models import conversion
+from tallyloft.operators import sequence
 from tallyloft.operators.joins import salted_lookup_join
 from tallyloft.operators.latest import keep_latest
 from tallyloft.operators.sequence import number_rows
@@ -76,6 +87,42 @@ def test_the_join_splits_a_hot_session_over_tasks(hot_session, report):
     assert "skew=true" in final_plan(report(*hot_session))
 
 
+@pytest.mark.parametrize("hot_table", ["channels", "times"])
+@pytest.mark.parametrize(
+    ("module", "report"),
+    [
+        (sequence, lambda channels, times, _: attribution.user_session_sequence(channels, times)),
+        (sequence, journeys.channel_steps),
+        (conversion, lambda *tables: conversion.score_later_sessions(*tables, date(2024, 1, 2))),
+    ],
+)
+def test_no_join_keeps_the_distinct_visits_of_a_hot_session_in_one_task(
+    spark, settings, monkeypatch, hot_table, module, report
+):
+    settings(AS_IF_LARGE)
+    every = spark.range(ROWS, numPartitions=8)
+    hot = every.selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS sessionid")
+    even = every.selectExpr("id", "string(id) AS sessionid")
+    channels, times = (hot if name == hot_table else even for name in ("channels", "times"))
+
+    def stop_at_the_joined_rows(rows, *_):
+        raise StopIteration(rows)
+
+    step = "_slice" if module is sequence else "materialize"
+    monkeypatch.setattr(module, step, stop_at_the_joined_rows)
+    with pytest.raises(StopIteration) as stopped:
+        report(
+            channels.selectExpr("id AS userid", "sessionid", "'ads' AS channel"),
+            times.selectExpr("sessionid", "CAST(timestamp_seconds(id) AS TIMESTAMP_NTZ) AS ts"),
+            even.selectExpr("sessionid", "id % 2 AS amount"),
+        )
+    visits = stopped.value.value
+    joins = re.findall(r"\w+Join\S*", final_plan(visits))
+    assert all("skew=true" in join for join in (joins if hot_table == "times" else joins[:1]))
+    tasks = visits.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    assert max(Counter(tasks).values()) < 0.2 * len(tasks)
+
+
 @pytest.mark.parametrize("hot_user", ["77", "NULL"])
 def test_a_hot_user_is_spread_without_adaptive_execution(spark, settings, hot_user):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
