@@ -28,8 +28,8 @@ def monthly_user_growth(channels: DataFrame, times: DataFrame) -> DataFrame:
     """What moved each month's active users: those who are new, retained, returned or lost.
 
     A user is retained if they were also active the month before, and has returned after a longer
-    break. Lost users were active the month before but not in this one. A month without any visit
-    has no row. The window holds one row per calendar month of a user.
+    break. Lost users were active the month before but not in this one. A month has a row if it has
+    any of these, up to the last one with a visit. The windows hold one row per calendar month.
     """
     month_before = F.lag("month").over(Window.partitionBy("userid").orderBy("month"))
     gap = F.col("gap")
@@ -55,7 +55,9 @@ def monthly_user_growth(channels: DataFrame, times: DataFrame) -> DataFrame:
             users(gap > 1).alias("returned_users"),
             (users(F.lit(True), months_ago=1) - users(gap == 1)).alias("lost_users"),
         )
-        .where(F.col("active_users") > 0)
+        .withColumn("next_month", F.lead("month").over(Window.orderBy("month")))
+        .where(F.isnotnull("next_month"))
+        .drop("next_month")
         .withColumn("month", month_label("month"))
     )
 

@@ -182,7 +182,8 @@ SELECT strftime(start, '%Y-%m') AS month, count(is_new) AS active_users,
        count(*) FILTER (NOT is_new AND was_active IS NULL) AS returned_users,
        count(*) FILTER (is_new IS NULL) AS lost_users
 FROM present FULL JOIN awaited USING (userid, start)
-GROUP BY ALL HAVING active_users > 0
+WHERE start <= (SELECT max(start) FROM active)
+GROUP BY ALL
 """
 
 COHORT_RETENTION = f"""

@@ -1,4 +1,4 @@
-"""Checks that work on any table. Each returns a small report and scans the table once."""
+"""Checks that work on any table. Each returns a small report."""
 
 from __future__ import annotations
 
@@ -89,24 +89,36 @@ def daily_presence(rows: DataFrame, time_column: str) -> DataFrame:
 
 
 def daily_volume(
-    rows: DataFrame, time_column: str, days: int = 14, factor: float = 1.5
+    rows: DataFrame,
+    time_column: str,
+    weeks: int = 6,
+    least_share: float = 0.5,
+    most_copies: float = 1.25,
 ) -> DataFrame:
-    """:func:`daily_presence`, where a date passes if it is within ``factor`` of the usual count.
+    """:func:`daily_presence`, where a date also fails if it was loaded twice or only in part.
 
-    ``usual_rows`` is the median of the preceding ``days`` dates, so one odd day does not spoil the
-    next ones. This finds days that were loaded twice or only in part, without reading the source.
+    Twice means more than ``most_copies`` rows per distinct row; a day that is merely busy passes.
+    In part means fewer ``distinct_rows`` than ``least_share`` of ``usual_rows``, the lower median
+    of the same weekday over the preceding ``weeks``. Empty dates never pass and never count as
+    usual, so an outage neither hides itself nor spoils the days after it.
     """
-    ago, count, usual = F.col("ago"), F.col("row_count"), F.col("usual_rows")
+    day = named(time_column).cast("date").alias("run_date")
+    distinct = rows.distinct().groupBy(day).agg(F.count("*").alias("distinct_rows"))
+    ago, count, unique = F.col("ago"), F.col("row_count"), F.col("distinct_rows")
+    earlier = F.sort_array(F.collect_list(F.when(ago > 0, unique)))
+    is_whole = F.coalesce(unique >= least_share * F.col("usual_rows"), F.lit(True))
     return (
         daily_presence(rows, time_column)
-        .withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        .join(distinct, "run_date", "left")
+        .withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(7 * weeks), F.lit(7))))
         .groupBy(F.date_add("run_date", ago).alias("run_date"))
         .agg(
             F.max(F.when(ago == 0, count)).alias("row_count"),
-            F.median(F.when(ago > 0, count)).alias("usual_rows"),
+            sum_or_zero(F.when(ago == 0, unique)).alias("distinct_rows"),
+            F.get(earlier, ((F.size(earlier) - 1) / 2).cast("int")).alias("usual_rows"),
         )
         .where(count.isNotNull())
-        .withColumn("passed", usual.isNull() | count.between(usual / factor, usual * factor))
+        .withColumn("passed", (count > 0) & (count <= most_copies * unique) & is_whole)
     )
 
 

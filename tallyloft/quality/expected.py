@@ -94,12 +94,19 @@ GROUP BY run_date
 """
 
 DAILY_VOLUME = f"""
-WITH nps AS (FROM nps_replica)
-SELECT run_date, row_count,
-       median(row_count) OVER (ORDER BY run_date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
-           AS usual_rows,
-       coalesce(3 * row_count >= 2 * usual_rows AND 2 * row_count <= 3 * usual_rows, true) AS passed
-FROM ({DAILY_PRESENCE})
+WITH nps AS (FROM nps_replica),
+days AS (
+    SELECT CAST(created_at AS DATE) AS run_date, count(*) AS found
+    FROM (SELECT DISTINCT * FROM nps) GROUP BY ALL
+)
+SELECT run_date, row_count, coalesce(found, 0) AS distinct_rows,
+       quantile_disc(found, 0.5) OVER (
+           PARTITION BY dayofweek(run_date) ORDER BY run_date
+           ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING
+       ) AS usual_rows,
+       row_count > 0 AND 4 * row_count <= 5 * distinct_rows
+           AND coalesce(2 * distinct_rows >= usual_rows, true) AS passed
+FROM ({DAILY_PRESENCE}) LEFT JOIN days USING (run_date)
 """
 
 UNCATALOGUED_CHANNELS = """

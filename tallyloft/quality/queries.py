@@ -75,7 +75,7 @@ def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days of the warehouse copy that hold far more or fewer answers than the days before."""
+    """The days of the warehouse copy that are empty, or were loaded twice or only in part."""
     return checks.daily_volume(read_table(spark, data_dir, "nps_replica"), "created_at")
 
 

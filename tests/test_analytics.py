@@ -4,7 +4,6 @@ from datetime import date, datetime
 import pytest
 
 from tallyloft.analytics import attribution, engagement, journeys, nps, queries, revenue, traffic
-from tallyloft.sources.datasets import session_tables
 from tests.brute_force import components_by_search, rank_error, removal_chances
 from tests.support import ANSWERS, CHANNELS, PAYMENTS, TIMES, assert_rows, duck, tuples
 
@@ -102,15 +101,40 @@ def test_daily_score(frame, scores, expected):
     assert_rows(nps.daily_nps(answers), [(date(2024, 1, 15), *expected)])
 
 
+def test_changes_of_category_follow_each_answer_in_time(frame):
+    versions = [(1, 1, 10), (1, 2, 3), (1, 2, 8), (1, 3, 7), (2, 1, 9), (2, 2, 7), (3, 1, 0)]
+    answers = frame(ANSWERS, [(who, datetime(2024, 1, day), score) for who, day, score in versions])
+    changes = [("promoter", "passive", 2), ("passive", "passive", 1)]
+    assert_rows(nps.category_changes(answers), changes)
+
+
 def test_removal_effects_equal_solving_the_chain_once_per_channel(spark, data_dir):
     expected = removal_chances(duck(data_dir, SORTED_VISITS).fetchall())
     assert_rows(queries.channel_removal_attribution(spark, data_dir), expected)
 
 
-def test_removal_effects_are_the_same_for_too_many_channels_to_hold(spark, awkward_dir):
-    steps = journeys.channel_steps(*session_tables(spark, awkward_dir))
-    expected = removal_chances(duck(awkward_dir, SORTED_VISITS).fetchall())
-    assert_rows(journeys.removal_effects(steps, max_dense_channels=1), expected)
+def test_removal_effects_and_steps_of_a_chain_worked_out_by_hand(frame):
+    visits = [(1, "a", "ads"), (1, "b", "mail"), (2, "c", "ads"), (3, "d", "mail")]
+    times = frame(TIMES, [(session, datetime(2024, 1, 1)) for _, session, _ in visits])
+    payments = frame(PAYMENTS, [("b", 5, None)])
+    steps = journeys.channel_steps(frame(CHANNELS, visits), times, payments)
+    assert_rows(steps, [(None, "ads", 2, 0), (None, "mail", 1, 0), ("ads", "mail", 1, 1)])
+    assert_rows(journeys.removal_effects(steps), [("ads", 1 / 3, 1 / 6), ("mail", 1 / 3, 0.0)])
+
+
+def test_a_month_in_which_everyone_was_lost_has_its_row(frame):
+    visits = [(1, 1), (2, 1), (1, 3), (3, 3), (3, 4)]
+    channels = frame(CHANNELS, [(user, f"{user}-{month}", "ads") for user, month in visits])
+    times = frame(TIMES, [(f"{user}-{month}", datetime(2024, month, 9)) for user, month in visits])
+    assert_rows(
+        engagement.monthly_user_growth(channels, times),
+        [
+            ("2024-01", 2, 2, 0, 0, 0),
+            ("2024-02", 0, 0, 0, 0, 2),
+            ("2024-03", 2, 1, 0, 1, 0),
+            ("2024-04", 1, 0, 1, 0, 1),
+        ],
+    )
 
 
 def test_identity_groups_equal_a_graph_search(spark, data_dir):

@@ -1,9 +1,9 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tallyloft.errors import CheckFailedError
-from tallyloft.quality import checks, gates, queries
+from tallyloft.quality import checks, consistency, gates, queries
 from tests.support import assert_rows, duck, tuples
 
 EVENTS = "id INT, note STRING, at TIMESTAMP_NTZ"
@@ -30,6 +30,25 @@ def test_a_key_may_have_several_columns(frame):
     assert_rows(checks.key_uniqueness(rows, ["a", "b"]), [("{1, 2}", 2, 1, False)])
 
 
+def test_an_outage_fails_throughout_and_spoils_no_later_day(frame):
+    outage, doubled, partial, busy = range(21, 33), 36, 38, 40
+    rows = []
+    for day in range(50):
+        count = {partial: 9, busy: 200}.get(day, 8 if day % 7 == 5 else 20)
+        copies = 0 if day in outage else 2 if day == doubled else 1
+        rows += [(n, None, TODAY + timedelta(day)) for n in range(count)] * copies
+    report = checks.daily_volume(frame(EVENTS, rows), "at")
+    failed = [((TODAY + timedelta(day)).date(),) for day in [*outage, doubled, partial]]
+    assert_rows(report.where("NOT passed").select("run_date"), failed)
+
+
+def test_an_uncatalogued_channel_gets_the_spelling_that_was_probably_meant(frame):
+    used = frame("channel STRING", zip(["Mail", " mail", " mail", "radio", None]))
+    catalog = frame("channel STRING", zip(["Mail", "Mail", "unused", None]))
+    found = consistency.uncatalogued_channels(used, catalog)
+    assert_rows(found, [(" mail", 2, "Mail"), ("radio", 1, None)])
+
+
 def test_the_preview_has_ten_distinct_values_of_the_column(spark, data_dir):
     shown = tuples(queries.channel_preview(spark, data_dir))
     assert len(set(shown)) == len(shown) == 10
