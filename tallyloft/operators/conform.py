@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructField, StructType
 
 from tallyloft.errors import LoadError
@@ -47,12 +48,26 @@ def conform(rows: DataFrame, columns: StructType) -> DataFrame:
     """``rows`` in the order and with the types of ``columns``.
 
     Names match whatever their case. Surplus columns are dropped, and missing ones take their
-    default, or null. A value that cannot be converted or is too long fails the Spark job that
-    reads it; nothing is cut or turned into null.
+    default, or null; but if all are missing, it raises. A value that is too long or cannot be
+    converted without loss fails the Spark job that reads it; nothing is cut or turned into null.
     """
+    if {name.lower() for name in rows.columns}.isdisjoint(name.lower() for name in columns.names):
+        raise LoadError(f"the batch has {rows.columns}, and none of {columns.names}")
     return rows.select(*(_fit(rows, column).alias(column.name) for column in columns))
 
 
+def by_position(rows: DataFrame, columns: StructType) -> DataFrame:
+    """``rows`` under the names of the first of ``columns``. Too many columns raise."""
+    if len(rows.columns) > len(columns):
+        raise LoadError(f"the batch has {len(rows.columns)} columns, and the table {len(columns)}")
+    return rows.toDF(*columns.names[: len(rows.columns)])
+
+
+def column_list(columns: StructType) -> str:
+    """The names and types of ``columns`` as SQL, without constraints or defaults."""
+    return StructType([StructField(column.name, column.dataType) for column in columns]).toDDL()
+
+
 def _fit(rows: DataFrame, column: StructField) -> Column:
     given = [field for field in rows.schema if field.name.lower() == column.name.lower()]
     if not given:
@@ -63,11 +78,28 @@ def _fit(rows: DataFrame, column: StructField) -> Column:
     value = named(given[0].name)
     if given[0].dataType.simpleString() != column.dataType.simpleString():
         problem = f"a value of {column.name} is no valid {column.dataType.simpleString()}"
-        converted = F.coalesce(value.try_cast(column.dataType), F.raise_error(problem))
-        value = F.when(value.isNotNull(), converted)
+        converted = _without_loss(value, given[0].dataType, column.dataType)
+        value = F.when(value.isNotNull(), F.coalesce(converted, F.raise_error(problem)))
     limit = max_length(column)
     if limit is not None:
         # Spark's own VARCHAR check would silently trim spaces beyond the limit.
         problem = f"a value of {column.name} is longer than {limit} characters"
         value = F.when(F.length(value) > limit, F.raise_error(problem)).otherwise(value)
     return value
+
+
+def _without_loss(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    """``value`` as ``target``, or null if that would drop digits or a time of day.
+
+    Only a fraction that is stored as floating point may go to the nearest such number.
+    """
+    converted = value.try_cast(target)
+    if isinstance(source, (T.StringType, T.NullType)):
+        finer = {T.DecimalType: "double", T.DateType: "timestamp_ntz"}.get(type(target))
+    elif isinstance(target, (T.FloatType, T.DoubleType)):
+        finer = source if isinstance(source, T.IntegralType) else None
+    else:
+        finer = source if isinstance(target, (T.NumericType, T.BooleanType, T.DateType)) else None
+    if finer is None:
+        return converted
+    return F.when(converted.try_cast(finer) == value.try_cast(finer), converted)

@@ -7,6 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloft.operators.joins import lookup_join
+from tallyloft.storage import materialize
+
 POINTS_PER_SKETCH = 500
 SKETCH_ACCURACY = 10_000
 
@@ -17,8 +20,7 @@ def weighted_quantiles(
     """Per group, its ``total_weight`` and one column per named quantile of ``value``.
 
     ``weight`` is a positive whole number. Every quantile is a value of the group whose rank is off
-    by about 0.1% of the total weight at most. Values pass through doubles, so those beyond 2^53 may
-    come back rounded.
+    by about 0.1% of the total weight at most.
 
     Spark's quantile sketch takes no weights, and repeating each row could multiply the data without
     bound. So a weight is split into powers of two, and each power gets a sketch of its own. Evenly
@@ -27,10 +29,9 @@ def weighted_quantiles(
     highest_bit = F.length(F.bin("_weight")) - 1
     midpoints = [(index + 0.5) / POINTS_PER_SKETCH for index in range(POINTS_PER_SKETCH)]
     ranks = F.expr(f"array({', '.join(f'{rank}D' for rank in midpoints)})")
+    values = materialize(rows.groupBy(group, value).agg(F.sum(weight).alias("_weight")), "values")
     points = (
-        rows.groupBy(group, value)
-        .agg(F.sum(weight).alias("_weight"))
-        .withColumn("_bit", F.explode(F.sequence(F.lit(0), highest_bit)))
+        values.withColumn("_bit", F.explode(F.sequence(F.lit(0), highest_bit)))
         .where(F.getbit("_weight", "_bit") == 1)
         .groupBy(group, "_bit")
         .agg(
@@ -42,7 +43,7 @@ def weighted_quantiles(
     whole_group = Window.partitionBy(group)
     point_mass = F.col("_mass") / POINTS_PER_SKETCH
     share = F.sum(point_mass).over(whole_group.orderBy(value)) / F.sum(point_mass).over(whole_group)
-    return (
+    estimates = (
         points.withColumn("_share", share)
         .groupBy(group)
         .agg(
@@ -55,3 +56,14 @@ def weighted_quantiles(
             ),
         )
     )
+
+    # The sketch holds doubles, which round whole numbers beyond 2^53. So look up the real value.
+    def real_value(name: str) -> Column:
+        is_meant = F.col("_real").cast("double") == F.col(name).cast("double")
+        return F.min(F.when(is_meant, F.col("_real"))).alias(name)
+
+    return (
+        lookup_join(values.select(group, F.col(value).alias("_real")), estimates, group)
+        .groupBy(group, "total_weight")
+        .agg(*map(real_value, quantiles))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloft.errors import LoadError
+from tallyloft.operators import kmeans
 from tallyloft.operators.components import connected_components
 from tallyloft.operators.conform import conform, fitting_rows
 from tallyloft.operators.joins import lookup_join
@@ -189,3 +190,40 @@ def test_conform_refuses_an_ambiguous_column(frame):
 def test_lengths_count_code_points_and_trailing_spaces(frame):
     rows = frame("word STRING", [("🎁🎁",), ("ab ",), (None,)])
     assert_rows(fitting_rows(rows, StructType.fromDDL("WORD VARCHAR(2)")), [("🎁🎁",), (None,)])
+
+
+@pytest.mark.parametrize("amount", [2**53 + 1, 2**63 - 2])
+def test_a_quantile_is_a_real_value_even_beyond_the_precision_of_doubles(frame, amount):
+    table = frame("team INT, value BIGINT", [(None, amount)])
+    found = weighted_quantiles(table, "team", "value", F.lit(1), {"p50": 0.5})
+    assert_rows(found, [(None, 1, amount)])
+
+
+def test_clusters_that_have_not_settled_raise(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MOST_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError):
+        with_clusters(spark.range(100), [F.col("id")], 3, "cluster")
+
+
+@pytest.mark.parametrize(
+    ("value", "kind", "fits"),
+    [
+        ("12.9D", "BIGINT", False),
+        ("12.0D", "BIGINT", True),
+        ("1.005BD", "DECIMAL(5,2)", False),
+        ("'1.005'", "DECIMAL(5,2)", False),
+        ("0.1D", "DECIMAL(5,2)", True),
+        ("0.1D", "FLOAT", True),
+        ("9007199254740993L", "DOUBLE", False),
+        ("TIMESTAMP_NTZ '2024-01-15 09:00:00'", "DATE", False),
+        ("'2024-01-15 09:00:00'", "DATE", False),
+        ("'2024-01-15'", "DATE", True),
+    ],
+)
+def test_a_conversion_that_would_change_the_value_raises(spark, value, kind, fits):
+    converted = conform(spark.sql(f"SELECT {value} AS value"), StructType.fromDDL(f"value {kind}"))
+    if fits:
+        assert converted.first().value is not None
+    else:
+        with pytest.raises(PySparkException, match="no valid"):
+            converted.collect()
