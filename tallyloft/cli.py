@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloft import storage
 from tallyloft.analytics.revenue import monthly_channel_revenue
 from tallyloft.errors import LoadError
+from tallyloft.operators.conform import column_list
 from tallyloft.plans import daily, downloads, forecasts, name_lists, summaries
-from tallyloft.plans.replication import Replication
+from tallyloft.plans.replication import Replication, source_columns
 from tallyloft.session import job_session
 from tallyloft.sources import datasets
 from tallyloft.sources.csv_bodies import Header
-from tallyloft.sources.csv_files import CsvFormat, csv_folder
+from tallyloft.sources.csv_files import LONE_NULL, CsvFormat, csv_folder
 from tallyloft.sources.databases import DatabaseTable
 from tallyloft.sources.downloads import Fetcher
 from tallyloft.sources.text_files import read_text_files
@@ -33,7 +34,7 @@ from tallyloft.streaming.loads import upsert_latest
 from tallyloft.warehouse.loader import Mode, bulk_load
 from tallyloft.warehouse.partitions import retired_versions
 from tallyloft.warehouse.statements import run_sql
-from tallyloft.warehouse.tables import Buckets, Schema, Table, column_list
+from tallyloft.warehouse.tables import Buckets, Schema, Table
 
 log = logging.getLogger(__name__)
 
@@ -55,24 +56,32 @@ OPTIONS = {
     "time-column": dict(default="created_at", help="column that dates a row"),
     "personal-data": dict(nargs="+", default=[], help="columns to hide from analysts"),
     "staging": dict(help="folder for the staged CSV files; by default next to the table"),
-    "no-clear-staging": dict(action="store_true", help="fail if the staging folder holds files"),
+    "refuse-leftovers": dict(action="store_true", help="fail if the staging folder holds files"),
+    "slice-by": dict(help="number or text column to cut by; by default the first key column"),
+    "slices": dict(type=int, default=DatabaseTable.slices, help="how many ranges to read at once"),
     "retry-pause": dict(type=float, default=daily.RETRY_PAUSE_SECONDS, help="in seconds"),
     "declare": dict(required=True, help="columns in SQL, such as 'id BIGINT, note VARCHAR(8)'"),
     "buckets": dict(type=int, help="bucket by the primary key, so that upserts shuffle less"),
+    "partition-by": dict(help="a date column, so that loads can rewrite single days"),
     "files": dict(required=True, help="folder of input files"),
     "follow": dict(type=float, metavar="SECONDS", help="keep running, and publish this often"),
     "mode": dict(required=True, choices=get_args(Mode)),
     "columns": dict(nargs="+", default=[], help="the columns in the files; by default all"),
     "delimiter": dict(default=","),
     "skip-header": dict(action="store_true", help="each file begins with a header line"),
-    "crlf": dict(action="store_true", help="lines end in CRLF"),
+    "csv-option": dict(
+        nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="as Spark takes it"
+    ),
+    "row": dict(nargs="+", action="append", required=True, metavar="VALUE", help=r"\N is null"),
     "sql-file": dict(required=True, type=Path, help="Spark SQL query with :name markers"),
     "parameter": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE")),
 }
 KEYS = ("primary-key", "order-key", "personal-data")
 FETCHING = ("key-file", "allow-scheme")
-STAGING = ("staging", "no-clear-staging")
-REPLICATION = ("source", "source-table", "jdbc-options", "time-column", *KEYS, *STAGING)
+FORMAT = ("delimiter", "skip-header", "csv-option")
+STAGING = ("staging", "refuse-leftovers", *FORMAT)
+DATABASE = ("jdbc-options", "slice-by", "slices")
+REPLICATION = ("source", "source-table", "time-column", *DATABASE, *KEYS, *STAGING)
 
 
 class Job(NamedTuple):
@@ -84,14 +93,13 @@ class Job(NamedTuple):
 def create_table(target: Table, args: Namespace) -> None:
     """Declare an empty table, unless it exists."""
     buckets = Buckets(args.primary_key, args.buckets) if args.buckets else None
-    target.create_if_missing(args.declare, buckets=buckets)
+    target.create_if_missing(args.declare, args.partition_by, buckets)
 
 
 def load_files(target: Table, args: Namespace) -> None:
     """Append, replace or upsert a table from delimited files."""
-    layout = CsvFormat(args.delimiter, args.skip_header, args.crlf)
     bulk_load(
-        csv_folder(target.spark, args.files, layout),
+        csv_folder(target.spark, args.files, _layout(args)),
         target,
         args.mode,
         primary_key=args.primary_key,
@@ -101,6 +109,16 @@ def load_files(target: Table, args: Namespace) -> None:
     )
 
 
+def append_rows(target: Table, args: Namespace) -> None:
+    """Append literal rows by position."""
+    target.insert([[None if value == LONE_NULL else value for value in row] for row in args.row])
+
+
+def append_sql(target: Table, args: Namespace) -> None:
+    """Append the result of any query by position."""
+    target.insert(_query(target, args))
+
+
 def stream_upsert(target: Table, args: Namespace) -> None:
     """Upsert the Parquet files that have arrived in a folder since the last call."""
     feed = file_feed(target.spark, args.files, column_list(target.columns()))
@@ -113,8 +131,7 @@ def stream_upsert(target: Table, args: Namespace) -> None:
 
 def publish_sql(target: Table, args: Namespace) -> None:
     """Publish the result of any query, unless it is empty."""
-    text = args.sql_file.read_text(encoding="utf-8")
-    summaries.publish_summary(run_sql(target.spark, text, dict(args.parameter)), target)
+    summaries.publish_summary(_query(target, args), target)
 
 
 def list_retired(target: Table, args: Namespace) -> None:
@@ -160,6 +177,17 @@ def replicate_snapshot(target: Table, args: Namespace) -> None:
     _replication(target, args).snapshot()
 
 
+def replicate_table(target: Table, args: Namespace) -> None:
+    """Append, replace or upsert any table from the whole of its source table."""
+    _replication(target, args).snapshot(args.mode)
+
+
+def replicate_repair(target: Table, args: Namespace) -> None:
+    """Reload the days before the run date on which the copy differs, and print them."""
+    for day in _replication(target, args).repair(args.run_date):
+        print(day or "undated")
+
+
 def replicate_day(target: Table, args: Namespace) -> None:
     """Upsert the source rows of the run date into the warehouse copy."""
     _replication(target, args).days(args.run_date)
@@ -218,10 +246,10 @@ def monthly_kpis(target: Table, args: Namespace) -> None:
 
 
 JOBS = {
-    "create-table": Job(create_table, None, ["declare", "primary-key", "buckets"]),
-    "load-files": Job(
-        load_files, None, ["files", "mode", "columns", "delimiter", "skip-header", "crlf", *KEYS]
-    ),
+    "create-table": Job(create_table, None, ["declare", "primary-key", "buckets", "partition-by"]),
+    "load-files": Job(load_files, None, ["files", "mode", "columns", *FORMAT, *KEYS]),
+    "append-rows": Job(append_rows, None, ["row"]),
+    "append-sql": Job(append_sql, None, ["sql-file", "parameter"]),
     "stream-upsert": Job(stream_upsert, None, ["files", "primary-key", "order-key", "follow"]),
     "publish-sql": Job(publish_sql, None, ["sql-file", "parameter"]),
     "list-retired": Job(list_retired, None, []),
@@ -234,6 +262,8 @@ JOBS = {
     "refresh-forecasts": Job(refresh_forecasts, "weather_forecast", ["source", "zone"]),
     "upsert-forecasts": Job(upsert_forecasts, "weather_forecast", ["source", "zone"]),
     "replicate-snapshot": Job(replicate_snapshot, "nps_replica", REPLICATION),
+    "replicate-table": Job(replicate_table, None, [*REPLICATION, "mode"]),
+    "replicate-repair": Job(replicate_repair, "nps_replica", [*REPLICATION, "run-date"]),
     "replicate-day": Job(replicate_day, "nps_replica", [*REPLICATION, "run-date"]),
     "replicate-backfill": Job(
         replicate_backfill, "nps_replica", [*REPLICATION, "run-date", "last-date"]
@@ -286,6 +316,14 @@ def _raw(target: Table, args: Namespace, name: str) -> DataFrame:
     return Schema(target.spark, args.source).table(name).read()
 
 
+def _query(target: Table, args: Namespace) -> DataFrame:
+    return run_sql(target.spark, args.sql_file.read_text(encoding="utf-8"), dict(args.parameter))
+
+
+def _layout(args: Namespace) -> CsvFormat:
+    return CsvFormat(args.delimiter, args.skip_header, options=dict(args.csv_option))
+
+
 def _fetcher(args: Namespace) -> Fetcher:
     key = args.key_file.read_text().strip() if args.key_file else ""
     return Fetcher(key, schemes=tuple(args.allow_scheme))
@@ -297,8 +335,9 @@ def _replication(target: Table, args: Namespace) -> Replication:
             target.spark,
             json.loads(args.jdbc_options.read_text()),
             f"{args.source}.{args.source_table}",
-            column_list(target.columns()),
-            slice_by=args.primary_key[0],
+            column_list(source_columns(target)),
+            slice_by=args.slice_by or args.primary_key[0],
+            slices=args.slices,
         )
     else:
         source = _raw(target, args, args.source_table)
@@ -310,5 +349,6 @@ def _replication(target: Table, args: Namespace) -> Replication:
         time_column=args.time_column,
         personal_data=args.personal_data,
         staging=args.staging,
-        clear_staging=not args.no_clear_staging,
+        allow_leftovers=not args.refuse_leftovers,
+        layout=_layout(args),
     )

@@ -146,3 +146,18 @@ WITH incoming AS (
 REPLICATED_RUN_DATE_NPS = f"""
 SELECT {DAILY_NPS_COLUMNS} FROM ({REPLICA_AFTER_RUN_DATE}) WHERE {ON_RUN_DATE} GROUP BY ymd
 """
+
+REPLICA_AFTER_REPAIR = """
+WITH differing AS (
+    SELECT DISTINCT CAST(created_at AS DATE) AS day
+    FROM (
+        (FROM nps EXCEPT ALL FROM nps_replica) UNION ALL (FROM nps_replica EXCEPT ALL FROM nps)
+    )
+    WHERE created_at IS NULL OR created_at < TIMESTAMP '2024-01-15'
+)
+SELECT *, true AS reloaded
+FROM nps SEMI JOIN differing ON CAST(created_at AS DATE) IS NOT DISTINCT FROM day
+UNION ALL
+SELECT *, false
+FROM nps_replica ANTI JOIN differing ON CAST(created_at AS DATE) IS NOT DISTINCT FROM day
+"""

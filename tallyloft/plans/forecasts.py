@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyloft.sources import forecasts
 from tallyloft.sources.batch import Batch
@@ -29,11 +30,18 @@ def refresh_forecasts(responses: DataFrame, target: Table, zone: str = "UTC") ->
 def upsert_forecasts(responses: DataFrame, target: Table, zone: str = "UTC") -> LoadReport:
     """Merge all usable replies into ``target``: past dates stay and the newest forecast wins.
 
-    A forecast is as new as its reply's fetch time, never the clock, so a rerun changes nothing.
+    A forecast is as new as its reply's fetch time, never the clock, so a rerun changes nothing. A
+    missing table is created by date, so that each later run rewrites only the dates that it brings.
     """
+    target.create_if_missing(FORECAST_COLUMNS, partitioned_by="forecast_date")
     return _load(responses, target, zone, "upsert", lambda replies: replies)
 
 
+def forecast_rows(table: Table) -> DataFrame:
+    """The forecast table in its usual order of columns; Spark lists a partition column last."""
+    return table.read().select(StructType.fromDDL(FORECAST_COLUMNS).names)
+
+
 def _load(
     responses: DataFrame,
     target: Table,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloft.analytics import revenue, traffic
 from tallyloft.errors import CheckFailedError
+from tallyloft.functions.dates import day_of
 from tallyloft.operators.conform import fitting_rows
 from tallyloft.plans import daily, forecasts, name_lists, summaries, transforms
 from tallyloft.plans.replication import Replication
@@ -27,6 +28,7 @@ from tallyloft.sources.datasets import (
     session_tables,
     times,
 )
+from tallyloft.warehouse.partitions import is_among
 from tallyloft.warehouse.sandbox import sandbox_copy
 from tallyloft.warehouse.tables import Buckets, Schema
 
@@ -135,9 +137,9 @@ def job_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all usable replies into the forecast table."""
-    target = sandbox_copy(spark, data_dir, "weather_forecast")
+    target = sandbox_copy(spark, data_dir, "weather_forecast", partitioned_by="forecast_date")
     forecasts.upsert_forecasts(read_table(spark, data_dir, "forecast_responses"), target)
-    return target.read()
+    return forecasts.forecast_rows(target)
 
 
 def job_snapshot_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +182,17 @@ def job_replicate_backfill(
     return replication.target.read()
 
 
+def job_replica_repair(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Store the warehouse copy by day, and reload the days before ``run_date`` that differ."""
+    target = Schema.scratch(spark).table("nps_replica")
+    target.create(f"{COLUMNS['nps_replica']}, day DATE", partitioned_by="day")
+    stored = read_table(spark, data_dir, "nps_replica")
+    target.replace(stored.withColumn("day", day_of("created_at")))
+    replaced = Replication(read_table(spark, data_dir, "nps"), target).repair(run_date)
+    reloaded = F.coalesce(is_among(F.col("day"), replaced), F.lit(False))
+    return target.read().withColumn("reloaded", reloaded).drop("day")
+
+
 def job_nps_daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Replicate the answers of ``run_date``, then publish its score from the warehouse copy."""
     replication = _answer_replication(spark, data_dir)

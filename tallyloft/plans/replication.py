@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import groupby, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloft import storage
+from tallyloft.errors import ExportExistsError, LoadError
 from tallyloft.functions.dates import date_range, on_dates
+from tallyloft.functions.text import named
 from tallyloft.operators.conform import conform
-from tallyloft.sources.csv_files import csv_folder
+from tallyloft.quality.consistency import replica_drift
+from tallyloft.sources.csv_files import CsvFormat, csv_folder, write_csv
 from tallyloft.sources.databases import DatabaseTable
-from tallyloft.sources.exports import export_csv
 from tallyloft.warehouse.loader import LoadReport, Mode, bulk_load
+from tallyloft.warehouse.partitions import is_among
 from tallyloft.warehouse.tables import Table
 
 log = logging.getLogger(__name__)
@@ -27,9 +31,12 @@ log = logging.getLogger(__name__)
 class Replication:
     """Keeps the existing table ``target`` a copy of ``source``.
 
-    Rows are exported to a folder of their own in ``staging``, by default next to the target, and
-    that folder is deleted after the load. Files that a killed run left there are passed over, or
-    are an error if ``clear_staging`` is off. ``time_column`` dates a row for the daily runs.
+    Rows are written in ``layout`` to a folder of their own in ``staging``, by default next to the
+    target, and that folder is deleted after the load. What a killed run left there is never loaded
+    and never deleted: it is listed in the report, or is an error unless ``allow_leftovers`` is set.
+
+    ``time_column`` dates a row for the daily runs. If the target is partitioned, that is by a
+    further column which holds this date.
     """
 
     source: DataFrame | DatabaseTable
@@ -39,12 +46,12 @@ class Replication:
     time_column: str = "created_at"
     personal_data: Sequence[str] = ()
     staging: str | None = None
-    clear_staging: bool = True
+    allow_leftovers: bool = True
+    layout: CsvFormat = CsvFormat()
 
-    def snapshot(self) -> LoadReport:
-        """Replace the copy with the whole source. Only this picks up deletions."""
-        is_database = isinstance(self.source, DatabaseTable)
-        return self._load(self.source.snapshot() if is_database else self.source, "replace")
+    def snapshot(self, mode: Mode = "replace") -> LoadReport:
+        """Load the whole source. By default it replaces the copy, which picks up deletions."""
+        return self._load(self._all_rows(), mode)
 
     def days(self, first: date, last: date | None = None) -> LoadReport:
         """Upsert the rows created on ``first``, or from ``first`` to ``last``."""
@@ -54,6 +61,29 @@ class Replication:
             rows = self.source.where(on_dates(self.time_column, first, last))
         return self._load(rows, "upsert")
 
+    def repair(self, run_date: date) -> list[date | None]:
+        """Reload the days before ``run_date`` on which the copy differs, and return those days.
+
+        This brings in the late rows, edits and deletions that daily loads miss. Undated rows count
+        as the day None. The target must be partitioned, so that no other day is rewritten.
+        """
+        if not self.target.partition_column():
+            raise LoadError(f"{self.target} must be partitioned by day to be repaired")
+        columns, day = source_columns(self.target), named(self.time_column).cast("date")
+        is_checked = day.isNull() | (day < run_date)
+        source = conform(self._all_rows(), columns).where(is_checked)
+        if isinstance(self.source, DatabaseTable):
+            # The comparison and the reload must see the same rows, and the database is read once.
+            source = storage.materialize(source, "extract")
+        stored = conform(self.target.read(), columns).where(is_checked)
+        drift = replica_drift(source, stored, self.time_column).where("NOT in_sync")
+        days = [row.ymd for row in drift.orderBy("ymd").collect()]
+        if days:
+            emptied = [one and one.isoformat() for one in days]
+            self.target.replace_partitions(self._dated(source.where(is_among(day, days))), emptied)
+        log.info("%s: reloaded %d days %s", self.target, len(days), ", ".join(map(str, days)))
+        return days
+
     def backfill(
         self, first: date, last: date, days_per_load: int = 92, max_loads: int | None = None
     ) -> list[date]:
@@ -76,16 +106,26 @@ class Replication:
             log.info("%s is loaded from %s to %s", self.target, start, end)
         return [day for day in pending if day not in finished]
 
+    def _all_rows(self) -> DataFrame:
+        return self.source.snapshot() if isinstance(self.source, DatabaseTable) else self.source
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        column = self.target.partition_column()
+        return rows.withColumn(column, named(self.time_column).cast("date")) if column else rows
+
     def _load(self, rows: DataFrame, mode: Mode) -> LoadReport:
-        spark = self.target.spark
-        staged = export_csv(
-            conform(rows, self.target.columns()),
-            self.staging or self.target.folder("staging"),
-            replace=self.clear_staging,
-        )
+        spark, staging = self.target.spark, self.staging or self.target.folder("staging")
+        rows = conform(self._dated(rows), self.target.columns())
+        leftovers = tuple(f"{staging}/{name}" for name in storage.entries(spark, staging))
+        if leftovers and not self.allow_leftovers:
+            raise ExportExistsError(f"{staging} still holds staged files")
+        if leftovers:
+            log.warning("passing over what earlier runs left: %s", ", ".join(leftovers))
+        staged = storage.new_folder(staging, "staged")
         try:
-            return bulk_load(
-                csv_folder(spark, staged),
+            write_csv(rows, staged, self.layout)
+            report = bulk_load(
+                csv_folder(spark, staged, self.layout, own=True),
                 self.target,
                 mode,
                 primary_key=self.primary_key,
@@ -94,6 +134,13 @@ class Replication:
             )
         finally:
             storage.discard(spark, staged)
+        return replace(report, leftovers=leftovers)
+
+
+def source_columns(target: Table) -> StructType:
+    """The columns that ``target`` takes from its source: all but the day it is partitioned by."""
+    day = target.partition_column()
+    return StructType([column for column in target.columns() if column.name != day])
 
 
 def _stretches(days: Sequence[date], longest: int) -> Iterator[tuple[date, date]]:

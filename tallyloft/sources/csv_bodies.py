@@ -52,13 +52,13 @@ class Dialect:
 
 
 def csv_bodies(files: DataFrame, dialect: Dialect = Dialect()) -> Source:
-    """A source for the loader that checks all ``files`` first, and reads the flawless ones."""
+    """A source for the loader that parses all ``files`` once, and keeps the flawless ones."""
 
     def read(columns: T.StructType) -> Batch:
-        refused = materialize(refused_files(parse_lines(files, columns, dialect)), "refused-files")
-        lines = parse_lines(files.join(refused, "file_id", "anti"), columns, dialect)
+        lines = materialize(parse_lines(files, columns, dialect).drop("line"), "lines")
+        refused = materialize(refused_files(lines.where(F.isnotnull("problem"))), "refused-files")
         intake = files.select("file_id").join(refused, "file_id", "left")
-        return Batch(lines.select("row.*"), intake)
+        return Batch(lines.join(refused, "file_id", "anti").select("row.*"), intake)
 
     return read
 

@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tallyloft.functions.text import named
 from tallyloft.sources.batch import Batch, Source
 
 # A file whose values may hold line breaks has to be read by one task, so files are kept small.
@@ -20,13 +22,15 @@ ROWS_PER_FILE = 2_000_000
 # Without the second option the parser takes NUL for an escape character and drops it.
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# A null that is alone on its line is spelt out, because Spark skips empty lines.
+LONE_NULL = r"\N"
+
 
 @dataclass(frozen=True)
 class CsvFormat:
     """The layout of delimited files. ``options`` are further options of Spark's CSV source.
 
-    Set ``crlf`` for files whose lines end in CRLF. Spark then reads any line break inside a value
-    as LF, which is why it is not the default.
+    Lines are written with LF, or with CRLF if ``crlf`` is set. Either is read.
     """
 
     delimiter: str = ","
@@ -36,9 +40,16 @@ class CsvFormat:
 
 
 def write_csv(rows: DataFrame, folder: str, layout: CsvFormat = CsvFormat()) -> None:
-    """Write ``rows`` in parallel to ``folder``, which must not exist."""
+    """Write ``rows`` in parallel to ``folder``, which must not exist.
+
+    With a single column, a text that equals :data:`LONE_NULL` fails the job; set the option
+    ``nullValue`` to something else then.
+    """
     if len(rows.columns) == 1 and "nullValue" not in layout.options:
-        raise ValueError("a lone null would be an empty line and get lost: set a nullValue option")
+        name, problem = rows.columns[0], f"a lone {LONE_NULL} would be read as null"
+        refusal = F.when(named(name).cast("string") == LONE_NULL, F.raise_error(problem))
+        rows = rows.select(refusal.otherwise(named(name)).alias(name))
+        layout = replace(layout, options={**layout.options, "nullValue": LONE_NULL})
     rows.write.options(
         sep=layout.delimiter,
         header=layout.header,
@@ -53,11 +64,17 @@ def write_csv(rows: DataFrame, folder: str, layout: CsvFormat = CsvFormat()) ->
 
 
 def read_csv(
-    spark: SparkSession, folder: str, columns: StructType, layout: CsvFormat = CsvFormat()
+    spark: SparkSession,
+    folder: str,
+    columns: StructType,
+    layout: CsvFormat = CsvFormat(),
+    own: bool = False,
 ) -> DataFrame:
     """Read the files in ``folder``, binding fields to ``columns`` by position.
 
-    A line with the wrong number of fields or a value of the wrong type fails the job.
+    A line with the wrong number of fields or a value of the wrong type fails the job. Each
+    file's line end is detected, and where it stands inside a value it is read as LF. That is
+    spared for the library's ``own`` files with LF, whose values thus come back exactly.
     """
     reader = spark.read.schema(columns).options(
         sep=layout.delimiter,
@@ -67,11 +84,15 @@ def read_csv(
         multiLine=any(isinstance(column.dataType, StringType) for column in columns),
         # Spark reads "" as null if the null marker is empty. An unquoted empty field is null under
         # any marker, so one that occurs nowhere keeps the two apart.
-        nullValue=uuid.uuid4().hex,
+        nullValue=LONE_NULL if own and len(columns) == 1 else uuid.uuid4().hex,
     )
-    return reader.options(**layout.options).csv(folder, lineSep=None if layout.crlf else "\n")
+    if own and not layout.crlf:
+        reader = reader.option("lineSep", "\n")
+    return reader.options(**layout.options).csv(folder)
 
 
-def csv_folder(spark: SparkSession, folder: str, layout: CsvFormat = CsvFormat()) -> Source:
+def csv_folder(
+    spark: SparkSession, folder: str, layout: CsvFormat = CsvFormat(), own: bool = False
+) -> Source:
     """A source for the loader that reads the delimited files in ``folder``."""
-    return lambda columns: Batch(read_csv(spark, folder, columns, layout))
+    return lambda columns: Batch(read_csv(spark, folder, columns, layout, own))

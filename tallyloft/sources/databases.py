@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import os.path
+import re
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType, TimestampNTZType
 
-from tallyloft.operators.conform import conform
+from tallyloft.operators.conform import conform, pick_columns
+
+# Text is cut by this many characters beyond those that all its values share.
+PREFIX_LENGTH = 3
+# A bound becomes part of a statement, so it may hold only characters that need no escaping.
+_PLAIN = r"[0-9A-Za-z_.:/@ -]+"
 
 
 @dataclass(frozen=True)
@@ -20,9 +29,10 @@ class DatabaseTable:
     passed to Spark and nowhere else. ``name`` is the table as the database's SQL spells it, and
     ``columns`` declares what to read, in Spark's types.
 
-    Executors read ranges of the whole-number column ``slice_by``, which should be indexed: either
-    ``slices`` of equal width, or those between ``bounds`` where the values are spread unevenly. The
-    outer ranges are open-ended and nulls are read apart, so no row is lost whatever the bounds are.
+    Executors read ranges of the column ``slice_by``, which should be indexed. Numbers are cut into
+    ``slices`` of equal width and text into slices with about as many rows, unless ``bounds`` are
+    given. The outer ranges are open-ended and nulls are read apart, so every row is read once
+    whatever the bounds are.
     """
 
     spark: SparkSession
@@ -31,7 +41,7 @@ class DatabaseTable:
     columns: str
     slice_by: str
     slices: int = 8
-    bounds: Sequence[int] = ()
+    bounds: Sequence[int] | Sequence[str] = ()
 
     def snapshot(self) -> DataFrame:
         """Every row of the table."""
@@ -45,12 +55,32 @@ class DatabaseTable:
     def _read(self, condition: str) -> DataFrame:
         columns = StructType.fromDDL(self.columns)
         rows, key = f"FROM {self.name} WHERE {condition}", self._quote(self.slice_by)
-        cuts = sorted(set(self.bounds or self._even_bounds(rows)))
-        starts = [f"{key} IS NOT NULL", *(f"{key} >= {cut:d}" for cut in cuts)]
-        ends = [*(f"{key} < {cut:d}" for cut in cuts), "1 = 1"]
-        slices = [f"{key} IS NULL", *map(" AND ".join, zip(starts, ends))]
+        kind = pick_columns(columns, [self.slice_by])[0].dataType
+        if isinstance(kind, StringType):
+            cuts = [_text(cut) for cut in sorted(set(self.bounds or self._text_bounds(rows)))]
+            # The database may order text differently, so a slice excludes all those before it.
+            starts = accumulate((f"{key} >= {cut}" for cut in cuts), "{} AND {}".format)
+        elif isinstance(kind, NumericType):
+            cuts = [f"{cut:d}" for cut in sorted(set(self.bounds or self._even_bounds(rows)))]
+            starts = (f"{key} >= {cut}" for cut in cuts)
+        else:
+            raise ValueError(f"{self.slice_by} must be a number or text to be sliced")
+        ends = [*(f"{key} < {cut}" for cut in cuts), "1 = 1"]
+        slices = [f"{key} IS NULL", *map(" AND ".join, zip([f"{key} IS NOT NULL", *starts], ends))]
         return conform(self._query(", ".join(map(self._selected, columns)), rows, slices), columns)
 
+    def _text_bounds(self, rows: str) -> list[str]:
+        """Cuts at even shares of a histogram of prefixes, which the database counts."""
+        key = self._quote(self.slice_by)
+        span = self._query(f"MIN({key}) AS low, MAX({key}) AS high", rows).first()
+        length = len(os.path.commonprefix([end or "" for end in span])) + PREFIX_LENGTH
+        heads = f"FROM (SELECT CAST({key} AS CHAR({length})) AS head {rows}) heads GROUP BY head"
+        counted = self._query("head, COUNT(*) AS held", heads).toDF("head", "held")
+        histogram = sorted(counted.where(counted["head"].rlike(rf"\A{_PLAIN}\z")).collect())
+        totals = list(accumulate(held for _, held in histogram))
+        steps = range(1, self.slices) if histogram else ()
+        return [histogram[bisect_right(totals, totals[-1] * n // self.slices)][0] for n in steps]
+
     def _even_bounds(self, rows: str) -> list[int]:
         key = self._quote(self.slice_by)
         span = self._query(f"MIN({key}) AS low, MAX({key}) AS high", rows).first()
@@ -74,5 +104,11 @@ class DatabaseTable:
         return dialects.get(self.connection["url"]).quoteIdentifier(column)
 
 
+def _text(bound: str) -> str:
+    if not re.fullmatch(_PLAIN, bound):
+        raise ValueError(f"the bound {bound!r} must match {_PLAIN}")
+    return f"'{bound.rstrip()}'"
+
+
 def _midnight(day: date) -> str:
     return f"'{day.year:04d}-{day.month:02d}-{day.day:02d} 00:00:00'"

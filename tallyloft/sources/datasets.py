@@ -10,6 +10,9 @@ COLUMNS = {
     "user_session_channel": "userid BIGINT, sessionid STRING, channel STRING",
     "session_timestamp": "sessionid STRING, ts TIMESTAMP_NTZ",
     "session_transaction": "sessionid STRING, amount BIGINT, refunded BOOLEAN",
+    "session_arrivals": (
+        "delivery_id BIGINT, arrived_at TIMESTAMP_NTZ, sessionid STRING, ts TIMESTAMP_NTZ"
+    ),
     "channel_catalog": "channel STRING, description STRING",
     "nps": _ANSWER,
     "nps_replica": _ANSWER,

@@ -1,14 +1,12 @@
 """CSV exports that cannot be overwritten by accident.
 
-Each export is a numbered folder inside its destination, and the complete one with the highest
-number is the current one. So a replacement that fails midway leaves the earlier export readable,
-and a mistyped destination never costs the files that are there.
+The files of the current export lie directly in its destination, so any CSV reader gets just them.
+They are written to a hidden folder first, and a replacement that fails leaves the earlier export.
 """
 
 from __future__ import annotations
 
-import logging
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,54 +15,44 @@ from tallyloft import storage
 from tallyloft.errors import ExportExistsError
 from tallyloft.sources.csv_files import CsvFormat, read_csv, write_csv
 
-log = logging.getLogger(__name__)
-
-_EXPORT_NAME = re.compile(r"export-(\d+)-[0-9a-f]+")
+_PREFIX = "export-"
 
 
 def export_csv(
     rows: DataFrame, destination: str, *, replace: bool = False, layout: CsvFormat = CsvFormat()
-) -> str:
-    """Export ``rows`` to ``destination`` and return the folder that holds the files.
+) -> list[str]:
+    """Export ``rows`` to ``destination``, and return the hidden folders that other runs left there.
 
-    A destination with anything in it raises and stays untouched, unless ``replace`` is set. Then
-    the new export takes over. Earlier exports of this process are deleted; those of other runs are
-    no longer read, and are logged so that they can be expired.
+    A destination with anything in it raises and stays untouched, unless ``replace`` is set and it
+    holds only an export. One from this process is then deleted. One from another run is kept, in a
+    folder ``_superseded-*`` that readers pass over; what becomes of it is up to the caller.
     """
-    spark = rows.sparkSession
+    spark, destination = rows.sparkSession, destination.rstrip("/")
     if not replace and storage.entries(spark, destination):
         raise ExportExistsError(f"{destination} is not empty, and replacing is switched off")
-    earlier = _exports(spark, destination)
-    number = earlier[0][0] + 1 if earlier else 1
-    folder = storage.new_folder(destination, f"export-{number:06d}")
-    try:
-        write_csv(rows, folder, layout)
-    except BaseException:
-        storage.discard(spark, folder)
-        raise
-    for _, replaced in earlier:
-        if not storage.discard(spark, replaced):
-            log.warning("%s was left by another run and is no longer read", replaced)
-    return folder
-
+    earlier = storage.data_entries(spark, destination)
+    if not all(name.startswith(_PREFIX) for name in earlier):
+        raise ExportExistsError(f"{destination} holds files that are not an export")
+    own = [name for name in earlier if storage.is_own(f"{destination}/{name}")]
+    others = sorted(set(earlier) - set(own))
 
-def current_export(spark: SparkSession, destination: str) -> str:
-    """The folder of the newest complete export in ``destination``."""
-    for _, folder in _exports(spark, destination):
-        if "_SUCCESS" in storage.entries(spark, folder):
-            return folder
-    raise FileNotFoundError(f"{destination} holds no complete export")
+    written, replaced = (storage.new_folder(destination, role) for role in ("_new", "_replaced"))
+    try:
+        write_csv(rows, written, layout)
+        with (
+            storage.moved(spark, others, destination, f"{destination}/_superseded-{uuid.uuid4()}"),
+            storage.moved(spark, own, destination, replaced),
+        ):
+            storage.hand_over(spark, written, destination, _PREFIX)
+    finally:
+        storage.discard(spark, written)
+    storage.discard(spark, replaced)
+    hidden = (name for name in storage.entries(spark, destination) if name.startswith("_"))
+    return [f"{destination}/{name}" for name in hidden]
 
 
 def read_export(
     spark: SparkSession, destination: str, columns: StructType, layout: CsvFormat = CsvFormat()
 ) -> DataFrame:
-    """The rows of the current export in ``destination``."""
-    return read_csv(spark, current_export(spark, destination), columns, layout)
-
-
-def _exports(spark: SparkSession, destination: str) -> list[tuple[int, str]]:
-    """The number and folder of each export, newest first."""
-    matches = filter(None, map(_EXPORT_NAME.fullmatch, storage.entries(spark, destination)))
-    found = [(int(match[1]), f"{destination.rstrip('/')}/{match[0]}") for match in matches]
-    return sorted(found, reverse=True)
+    """The rows of the export in ``destination``, exactly as they were written."""
+    return read_csv(spark, destination, columns, layout, own=True)

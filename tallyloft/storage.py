@@ -1,14 +1,14 @@
 """Folders on the file system that all executors share.
 
-This is the only module that deletes anything, and it deletes only folders whose names it made up
-itself in the current process. Whatever an earlier run or another program wrote stays in place.
+This is the only module that deletes anything, and it deletes only what it made itself in the
+current process. Whatever an earlier run or another program wrote is kept.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from urllib.parse import unquote
 
@@ -19,6 +19,7 @@ from tallyloft.session import defaults
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_RENAMING_SCHEMES = ("file", "hdfs", "abfs", "abfss", "ofs")
 
 _own_folders: set[str] = set()
 
@@ -69,24 +70,46 @@ def discard(spark: SparkSession, folder: str) -> bool:
     return True
 
 
-def hand_over(spark: SparkSession, folder: str, destination: str) -> None:
-    """Move the data files of one of this process's folders into ``destination``, and discard it.
+def is_own(path: str) -> bool:
+    """Whether this process made ``path``, and so may :func:`discard` it."""
+    return path in _own_folders
 
-    If a move fails, the files that were already moved are taken back.
+
+def hand_over(spark: SparkSession, folder: str, destination: str, prefix: str = "") -> None:
+    """Move the data of one of this process's folders into ``destination``, and discard it.
+
+    Each name gets ``prefix`` in front. If a move fails, what was already moved is taken back.
     """
-    if folder not in _own_folders:
+    if not is_own(folder):
         raise ValueError(f"{folder} was not made by this process")
-    make_folder(spark, destination)
     try:
-        with ExitStack() as undo:
-            for name in data_entries(spark, folder):
-                move(spark, f"{folder}/{name}", f"{destination}/{name}")
-                undo.callback(move, spark, f"{destination}/{name}", f"{folder}/{name}")
-            undo.pop_all()
+        names = data_entries(spark, folder)
+        with moved(spark, names, folder, destination, prefix):
+            _own_folders.update(f"{destination}/{prefix}{name}" for name in names)
     finally:
         discard(spark, folder)
 
 
+@contextmanager
+def moved(
+    spark: SparkSession, names: Sequence[str], source: str, target: str, prefix: str = ""
+) -> Iterator[None]:
+    """Move ``names`` from one folder to another, and back again if that or the block fails."""
+    if names:
+        make_folder(spark, target)
+    with ExitStack() as undo:
+        for name in names:
+            move(spark, f"{source}/{name}", f"{target}/{prefix}{name}")
+            undo.callback(move, spark, f"{target}/{prefix}{name}", f"{source}/{name}")
+        yield
+        undo.pop_all()
+
+
+def moves_folders_at_once(spark: SparkSession, folder: str) -> bool:
+    """Whether the file system of ``folder`` renames a folder in one step. Object stores do not."""
+    return full_path(spark, folder).partition(":")[0] in _RENAMING_SCHEMES
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to the unused path ``target``."""
     file_system, path = _resolve(spark, source)
@@ -119,6 +142,19 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> str:
     return file_system.resolvePath(path).toUri().toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def read_lines(spark: SparkSession, location: str) -> list[str]:
+    """The lines of a small text file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode().splitlines()
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

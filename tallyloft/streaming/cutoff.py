@@ -19,7 +19,9 @@ from tallyloft.warehouse.tables import Table
 HOUR_COLUMNS = "hour_start TIMESTAMP_NTZ, session_count BIGINT, late_rows BIGINT, closed BOOLEAN"
 
 
-def closing_hourly_sessions(times: DataFrame, target: Table, lateness_hours: int) -> Flow:
+def closing_hourly_sessions(
+    times: DataFrame, target: Table, lateness_hours: int, lead_minutes: int = 10
+) -> Flow:
     """Count distinct sessions per clock hour, and close each hour after an allowed lateness.
 
     An hour closes once a micro-batch has brought a time that is ``lateness_hours`` or more past its
@@ -27,18 +29,25 @@ def closing_hourly_sessions(times: DataFrame, target: Table, lateness_hours: int
     hour's ``late_rows`` and is set aside in ``<target>_late``. Unset clocks, which show the first
     hour of 1970 or less, are always late.
 
+    A sender's clock can also be ahead, and one such row would close hours that have not begun. So a
+    row whose ``ts`` is more than ``lead_minutes`` past its ``arrived_at``, or which has none,
+    counts for nothing and is set aside in ``<target>_ahead``.
+
     Spark's watermark only frees the state of closed hours. It would drop late rows without a trace,
     so every arrival is logged too, and the merge decides which were late.
     """
     target.create_if_missing(HOUR_COLUMNS)
     open_for = F.make_dt_interval(hours=F.lit(lateness_hours + 1))
+    latest_credible = F.col("arrived_at") + F.make_dt_interval(mins=F.lit(lead_minutes))
+    is_ahead = F.coalesce(F.col("ts") > latest_credible, F.lit(True))
     arrivals = with_known(times, "sessionid", "ts").select(
-        "sessionid", "ts", hour_start("ts").alias("hour_start")
+        "sessionid", "ts", hour_start("ts").alias("hour_start"), is_ahead.alias("is_ahead")
     )
+    credible = arrivals.where(~F.col("is_ahead")).drop("is_ahead")
     sightings = first_sightings(
-        arrivals.withColumn("event_time", utc_instant("hour_start")),
+        credible.withColumn("event_time", utc_instant("hour_start")),
         watermark=("event_time", f"{lateness_hours + 1} hours"),
-    ).select("hour_start", F.lit(True).alias("is_sighting"))
+    ).select("hour_start", F.lit(True).alias("is_sighting"), F.lit(False).alias("is_ahead"))
     changes = arrivals.withColumn("is_sighting", F.lit(False)).unionByName(
         sightings, allowMissingColumns=True
     )
@@ -47,6 +56,9 @@ def closing_hourly_sessions(times: DataFrame, target: Table, lateness_hours: int
         return F.col("hour_start") <= F.greatest(newest_hour - open_for, midnight(EPOCH))
 
     def merge(stored: DataFrame, log: DataFrame) -> DataFrame:
+        ahead = log.where("is_ahead").select("sessionid", "ts", "batch")
+        replace_partitions(target.companion("ahead"), ahead, "batch")
+        log = log.where("NOT is_ahead")
         progress = _progress(stored, log)
         is_late = is_closed(F.col("newest_before"))
         is_counted, is_set_aside = F.col("is_sighting") & ~is_late, ~F.col("is_sighting") & is_late

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloft import storage
+from tallyloft.functions.dates import utc_instant
+from tallyloft.session import shuffle_width
 from tallyloft.streaming.flows import Flow
 
 REPLAY_BATCHES = 3
@@ -30,6 +34,18 @@ def file_feed(
     )
 
 
+def feed_in_order(rows: DataFrame, arrival: str, deliveries: int = REPLAY_BATCHES) -> DataFrame:
+    """Stored ``rows`` as a stream of ``deliveries`` micro-batches, by the time in ``arrival``."""
+    spark, seconds = rows.sparkSession, F.coalesce(F.unix_seconds(utc_instant(arrival)), F.lit(0))
+    shares = [index / deliveries for index in range(1, deliveries)]
+    borders = rows.select(seconds.alias("seconds")).approxQuantile("seconds", shares, 0.001)
+    inbox, files = storage.work_folder(spark, "inbox"), shuffle_width(spark)
+    for start, end in pairwise([-inf, *borders, inf]):
+        delivery = rows.where((seconds >= start) & (seconds < end))
+        delivery.repartition(files).write.mode("append").parquet(inbox)
+    return file_feed(spark, inbox, rows.schema, files_per_batch=files)
+
+
 def replay(job: Callable[..., Flow], **tables: DataFrame) -> None:
     """Run stored ``tables`` through a streaming ``job``, which gets each as a stream of its name.
 

@@ -4,26 +4,27 @@ A flow's stream writes its changes through Spark's Parquet sink, which commits e
 log exactly once. Publishing applies the batches that are new in the log to the table. Taking in and
 publishing thus have their own pace, and a backlog of many micro-batches costs one update.
 
-The folder of each update is labelled with the log files that the table then covers. The label
-becomes visible in the same step as the rows, so no stop can skip a change or apply it twice.
+Each update is labelled with the stream and the number of its batches that the table then covers.
+The label becomes visible in the same step as the rows, so no stop can skip a change or apply it
+twice. A publish looks only at the batches after the label, however old the stream is.
 """
 
 from __future__ import annotations
 
-import hashlib
+import json
 import re
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloft import storage
-from tallyloft.operators.rows import no_rows
+from tallyloft.errors import LoadError
+from tallyloft.operators.rows import no_rows, union_all
 from tallyloft.session import defaults, shuffle_width
-from tallyloft.warehouse.partitions import partition_location, partition_values, replace_partitions
+from tallyloft.warehouse.partitions import partition_location, replace_partitions
 from tallyloft.warehouse.tables import Table
 
 # Exact state outgrows the heap, so it is kept on disk unless the session chooses otherwise.
@@ -34,83 +35,108 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# The sink would otherwise fold its record of each batch's files into a list of all files ever.
+LOG_SETTINGS = {"spark.sql.streaming.fileSink.log.compactInterval": str(2**31 - 1)}
+BATCHES_PER_UPDATE = 200
 # Of the versions that a running flow publishes, this many stay for queries that still read them.
 VERSIONS_KEPT = 3
 
 
-class LogFile(NamedTuple):
-    batch: int
-    path: str
-
-
 class Flow(ABC):
     """Takes the stream ``changes`` into a log, and keeps ``target`` up to date from it.
 
-    Logged rows get a ``batch`` column, which grows from one micro-batch to the next. The log and
-    the stream's checkpoint lie next to the table, so a flow on the same table resumes the last one.
+    Logged rows get a ``batch`` column, the number of their micro-batch. The log and the stream's
+    checkpoint lie next to the table, so a flow on the same table resumes the last one.
+
+    A flow that computes its table from the stream alone raises if the table holds other rows. With
+    ``rebuild`` it replaces them.
     """
 
     def __init__(self, changes: DataFrame, target: Table) -> None:
         self.target = target
-        # In a stream the current time is the start of the micro-batch, which a replay of it keeps.
-        self._changes = changes.withColumn("batch", F.unix_millis(F.current_timestamp()))
-        self._log = target.folder("log")
-        self._published: list[LogFile] | None = None
+        self._changes, self._log = changes, target.folder("log")
+        self._stream, self._rebuild = "", False
 
-    def catch_up(self, publish_every: float = 300) -> None:
+    def catch_up(self, publish_every: float = 300, rebuild: bool = False) -> None:
         """Take in all that has arrived since the flow last ran, publish it, and stop."""
-        self._run({"availableNow": True}, publish_every, threading.Event())
+        self._run({"availableNow": True}, publish_every, threading.Event(), rebuild)
 
-    def follow(self, every: float, stop: threading.Event | None = None) -> None:
+    def follow(
+        self, every: float, stop: threading.Event | None = None, rebuild: bool = False
+    ) -> None:
         """Take in and publish every ``every`` seconds, until ``stop`` is set or something fails."""
         trigger = {"processingTime": f"{int(every * 1000)} milliseconds"}
-        self._run(trigger, every, stop or threading.Event())
+        self._run(trigger, every, stop or threading.Event(), rebuild)
 
     @abstractmethod
-    def _apply(self, files: list[LogFile]) -> None:
-        """Make the table cover the log ``files``."""
+    def _covered(self) -> int:
+        """How many batches of this stream the table covers."""
 
-    def _run(self, trigger: dict, publish_every: float, stop: threading.Event) -> None:
+    @abstractmethod
+    def _apply(self, new: DataFrame, batches: range) -> None:
+        """Make the table cover ``batches`` too, whose rows are ``new``."""
+
+    def _run(self, trigger: dict, every: float, stop: threading.Event, rebuild: bool) -> None:
         spark = self.target.spark
         width = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
         # A stream copies the session's settings when it starts.
-        with defaults(spark, STATE_SETTINGS | width):
+        with defaults(spark, STATE_SETTINGS | LOG_SETTINGS | width):
             query = self._changes.writeStream.trigger(**trigger).start(
-                self._log,
-                format="parquet",
-                partitionBy="batch",
-                checkpointLocation=self.target.folder("checkpoint"),
+                self._log, format="parquet", checkpointLocation=self.target.folder("checkpoint")
             )
+        self._stream, self._rebuild = query.id.replace("-", ""), rebuild
         try:
-            while not stop.is_set() and not query.awaitTermination(publish_every):
+            while not stop.is_set() and not query.awaitTermination(every):
                 self._publish()
         finally:
             query.stop()
         self._publish()
 
     def _publish(self) -> None:
-        log = self.target.spark.read.schema(self._changes.schema).parquet(self._log)
-        files = sorted(
-            LogFile(int(re.findall(r"/batch=(\d+)/", path)[-1]), path) for path in log.inputFiles()
-        )
-        if files != self._published:
-            self._apply(files)
-            self._published = files
-
-    def _read(self, files: Sequence[LogFile]) -> DataFrame:
-        """Scan exactly these files, so that Spark knows their size when it plans a join."""
+        first = self._covered()
+        while True:
+            scans = []
+            while len(scans) < BATCHES_PER_UPDATE and self._is_logged(first + len(scans)):
+                scans.append(self._read(first + len(scans)))
+            if scans:
+                self._apply(union_all(scans), range(first, first + len(scans)))
+            if len(scans) < BATCHES_PER_UPDATE:
+                return
+            first += len(scans)
+
+    def _is_logged(self, batch: int) -> bool:
+        if storage.exists(self.target.spark, f"{self._record(batch)}.compact"):
+            raise LoadError(f"{self._log} was written without the settings {LOG_SETTINGS}")
+        return storage.exists(self.target.spark, self._record(batch))
+
+    def _read(self, batch: int) -> DataFrame:
+        """Scan the files that the sink committed, and none that a failed attempt left."""
         spark, columns = self.target.spark, self._changes.schema
-        if not files:
-            return no_rows(spark, columns)
-        paths = [storage.plain_path(file.path) for file in files]
-        return spark.read.schema(columns).option("basePath", self._log).parquet(*paths)
+        _, *entries = storage.read_lines(spark, self._record(batch))
+        paths = [storage.plain_path(json.loads(entry)["path"]) for entry in entries]
+        rows = spark.read.schema(columns).parquet(*paths) if paths else no_rows(spark, columns)
+        return rows.withColumn("batch", F.lit(batch).cast("long"))
+
+    def _record(self, batch: int) -> str:
+        return f"{self._log}/_spark_metadata/{batch}"
+
+    def _label(self, batches: range) -> str:
+        return f"covers_{self._stream}_{batches.stop}"
+
+    def _labelled(self, text: str) -> int:
+        label = re.search(rf"covers_{self._stream}_(\d+)", text)
+        return int(label[1]) if label else 0
+
+    def _refuse_other_rows(self) -> None:
+        if not self._rebuild and self.target.exists() and not self.target.read().isEmpty():
+            raise LoadError(f"{self.target} holds other rows, which only a rebuild may replace")
 
 
 class MergeFlow(Flow):
     """Replaces the rows of the existing ``target`` with ``merge(stored rows, new changes)``.
 
-    If the table's label does not fit the log, as on the first run or after another job wrote it,
-    the whole log is merged: into the stored rows if ``merge`` is ``repeatable``, else into nothing.
+    If the table does not bear the stream's label, as on the first run or after another job wrote
+    it, the whole log is merged: into the stored rows if ``merge`` is ``repeatable``, else alone.
     """
 
     def __init__(
@@ -122,26 +148,57 @@ class MergeFlow(Flow):
     ) -> None:
         super().__init__(changes, target)
         self._merge, self._repeatable = merge, repeatable
+        self._is_partitioned = target.partition_column() is not None
+        if self._is_partitioned and not repeatable:
+            raise LoadError(f"{target} is partitioned, so its sums cannot change in one step")
         self._versions: list[str] = []
 
-    def _apply(self, files: list[LogFile]) -> None:
-        stored = self.target.read()
-        covered = _covered(self.target.details()["location"], files)
-        if covered == len(files):
-            return
-        if covered is None and not self._repeatable:
-            stored = stored.limit(0)
-        merged = self._merge(stored, self._read(files[covered:]))
-        self._versions.append(self.target.replace(merged, label=_label(files)))
+    def _covered(self) -> int:
+        return self._labelled(self.target.label())
+
+    def _apply(self, new: DataFrame, batches: range) -> None:
+        version = self._write(new, batches)
+        # The older folders of a partitioned table still hold the partitions that were not touched.
+        if not self._is_partitioned:
+            self._versions.append(version)
         if len(self._versions) > VERSIONS_KEPT:
             storage.discard(self.target.spark, self._versions.pop(0))
 
+    def _write(self, new: DataFrame, batches: range) -> str:
+        stored = self.target.read()
+        if batches.start == 0 and not self._repeatable:
+            self._refuse_other_rows()
+            stored = stored.limit(0)
+        return self.target.replace(self._merge(stored, new), label=self._label(batches))
+
+
+class UpsertFlow(MergeFlow):
+    """Upserts ``incoming(new changes)``, and so rewrites only touched partitions where it can.
+
+    A tie is decided by the rows' values and not by which came last, so a repeat changes nothing.
+    """
+
+    def __init__(
+        self,
+        changes: DataFrame,
+        target: Table,
+        incoming: Callable[[DataFrame], DataFrame],
+        primary_key: Sequence[str],
+        order_key: Sequence[str],
+    ) -> None:
+        super().__init__(changes, target, lambda stored, new: incoming(new), repeatable=True)
+        self._keys = target.upsert_keys(primary_key, order_key)
+
+    def _write(self, new: DataFrame, batches: range) -> str:
+        rows, label = self._merge(self.target.read(), new), self._label(batches)
+        return self.target.upsert(rows, *self._keys, incoming_wins_ties=False, label=label)
+
 
 class AppendFlow(Flow):
-    """Adds ``derive(earlier changes, new changes)`` to ``target``, as one partition ``batch``.
+    """Adds ``derive(new changes, their first batch)`` to ``target``, as one partition ``batch``.
 
-    Stored rows are never rewritten. The table belongs to the flow, which declares it anew if no
-    label fits the log. ``then`` is called after each update, for tables built on this one.
+    Stored rows are never rewritten. The flow declares the table when it begins. ``then`` is called
+    after each update and after a restart, for tables built on this one.
     """
 
     def __init__(
@@ -149,32 +206,40 @@ class AppendFlow(Flow):
         changes: DataFrame,
         target: Table,
         columns: str,
-        derive: Callable[[DataFrame, DataFrame], DataFrame],
+        derive: Callable[[DataFrame, int], DataFrame],
         then: Callable[[], object] = lambda: None,
     ) -> None:
         super().__init__(changes, target)
         self._columns, self._derive, self._then = columns, derive, then
+        self._reached: int | None = None
+        self._passed_on: int | None = None
+
+    def _run(self, *how) -> None:
+        self._reached = self._passed_on = None
+        super()._run(*how)
 
-    def _apply(self, files: list[LogFile]) -> None:
-        updates = partition_values(self.target) if self.target.exists() else []
-        newest = max(updates, key=int, default=None)
-        covered = newest and _covered(partition_location(self.target, "batch", newest), files)
-        if not covered:
-            covered = 0
-            self.target.create(f"{self._columns}, batch BIGINT", partitioned_by="batch")
-        if covered < len(files):
-            added = self._derive(self._read(files[:covered]), self._read(files[covered:]))
-            update = added.withColumn("batch", F.lit(files[-1].batch))
-            replace_partitions(self.target, update, "batch", _label(files))
-        self._then()
-
-
-def _label(files: Sequence[LogFile]) -> str:
-    names = "\n".join(file.path.rpartition("/")[2] for file in files)
-    return f"covers_{len(files)}_{hashlib.sha256(names.encode()).hexdigest()[:16]}"
-
-
-def _covered(location: str, files: Sequence[LogFile]) -> int | None:
-    """How many of ``files`` the update at ``location`` covers, if its label fits them."""
-    label = re.search(r"/(covers_(\d+)_[0-9a-f]+)-", location)
-    return int(label[2]) if label and label[1] == _label(files[: int(label[2])]) else None
+    def _publish(self) -> None:
+        super()._publish()
+        if self._passed_on != self._reached:
+            self._then()
+            self._passed_on = self._reached
+
+    def _covered(self) -> int:
+        if self._reached is None:
+            self._reached = self._labelled(self._newest_update())
+            if not self._reached:
+                self._refuse_other_rows()
+                self.target.create(f"{self._columns}, batch BIGINT", partitioned_by="batch")
+        return self._reached
+
+    def _apply(self, new: DataFrame, batches: range) -> None:
+        update = self._derive(new, batches.start).withColumn("batch", F.lit(batches[-1]))
+        replace_partitions(self.target, update, "batch", self._label(batches))
+        self._reached = batches.stop
+
+    def _newest_update(self) -> str:
+        if not self.target.exists() or self.target.partition_column() != "batch":
+            return ""
+        listed = self.target.spark.sql(f"SHOW PARTITIONS {self.target.sql_name}")
+        (newest,) = listed.agg(F.max(F.substring_index("partition", "=", -1).cast("long"))).first()
+        return "" if newest is None else partition_location(self.target, "batch", str(newest))

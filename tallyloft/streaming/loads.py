@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloft.operators.conform import conform
+from tallyloft.operators.joins import lookup_join
 from tallyloft.operators.rows import with_known
 from tallyloft.plans.forecasts import FORECAST_COLUMNS, FORECAST_KEY, FORECAST_ORDER
+from tallyloft.session import shuffle_width
 from tallyloft.sources import csv_bodies, forecasts
-from tallyloft.streaming.flows import AppendFlow, Flow, MergeFlow
+from tallyloft.streaming.flows import AppendFlow, Flow, UpsertFlow
 from tallyloft.warehouse.partitions import replace_partitions
-from tallyloft.warehouse.tables import Table
+from tallyloft.warehouse.tables import Buckets, Table
 
 
 def upsert_latest(
@@ -25,26 +27,24 @@ def upsert_latest(
     A tie is decided by the rows' values and not by which came last, so the order of arrival does
     not matter. The table is the only state.
     """
-    key, order = target.upsert_keys(primary_key, order_key)
-
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return target.merged_with(new.select("row.*"), key, order, incoming_wins_ties=False)
-
     changes = conform(rows, target.columns()).select(F.struct("*").alias("row"))
-    return MergeFlow(changes, target, merge, repeatable=True)
+    return UpsertFlow(changes, target, lambda new: new.select("row.*"), primary_key, order_key)
 
 
 def upsert_forecasts(responses: DataFrame, target: Table, zone: str = "UTC") -> Flow:
-    """Keep the forecast table current. Unusable replies are listed in ``<target>_refused``."""
-    target.create_if_missing(FORECAST_COLUMNS)
+    """Keep the forecast table current. Unusable replies are listed in ``<target>_refused``.
 
-    def merge(stored: DataFrame, replies: DataFrame) -> DataFrame:
+    A missing table is created by date, so that an update rewrites only the dates that it brings.
+    """
+    target.create_if_missing(FORECAST_COLUMNS, partitioned_by="forecast_date")
+
+    def incoming(replies: DataFrame) -> DataFrame:
         unusable = replies.where(~forecasts.is_usable()).drop("days")
         replace_partitions(target.companion("refused"), unusable, "batch")
-        incoming = forecasts.forecast_days(replies, zone)
-        return target.merged_with(incoming, FORECAST_KEY, FORECAST_ORDER, incoming_wins_ties=False)
+        return forecasts.forecast_days(replies, zone)
 
-    return MergeFlow(forecasts.parse_replies(responses), target, merge, repeatable=True)
+    replies = forecasts.parse_replies(responses)
+    return UpsertFlow(replies, target, incoming, FORECAST_KEY, FORECAST_ORDER)
 
 
 def append_staged_files(
@@ -58,7 +58,7 @@ def append_staged_files(
     A file with a bad line adds nothing, and is listed in ``<target>_refused``.
     """
 
-    def accepted(earlier: DataFrame, lines: DataFrame) -> DataFrame:
+    def accepted(lines: DataFrame, first_batch: int) -> DataFrame:
         refused = target.companion("refused")
         written = replace_partitions(refused, csv_bodies.refused_files(lines, "batch"), "batch")
         just_refused = refused.read().where(F.col("batch").isin([int(each) for each in written]))
@@ -69,13 +69,18 @@ def append_staged_files(
     return AppendFlow(lines, target, f"file_id BIGINT, line_no INT, {columns}", accepted)
 
 
-def match_sessions(channels: DataFrame, times: DataFrame, target: Table) -> Flow:
+def match_sessions(
+    channels: DataFrame, times: DataFrame, target: Table, buckets: int | None = None
+) -> Flow:
     """Append every pair of a channel row and a time row of one session, whichever comes first.
 
     A partner may be any amount late, so all rows have to be kept. Spark's stream-to-stream join
-    would hold them in its state, with each session in one task. Here they wait in the flow's log,
-    and each update joins the new rows of either stream to the other's, which splits a hot session.
+    would hold them in its state, with each session in one task. Here they wait in
+    ``<target>_waiting``, which is bucketed by session, so that an update finds the partners of its
+    new rows without shuffling the others. Pairing them is a join that can split a hot session.
     """
+    columns = "sessionid STRING, userid BIGINT, channel STRING, ts TIMESTAMP_NTZ"
+    waiting = target.companion("waiting")
 
     def sides(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         return (
@@ -83,13 +88,27 @@ def match_sessions(channels: DataFrame, times: DataFrame, target: Table) -> Flow
             log.where("NOT is_channel").select("sessionid", "ts"),
         )
 
-    def new_pairs(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    def new_pairs(new: DataFrame, first_batch: int) -> DataFrame:
+        if first_batch == 0:
+            layout = Buckets(["sessionid"], buckets or shuffle_width(target.spark))
+            waiting.create(f"{columns}, is_channel BOOLEAN, batch BIGINT", buckets=layout)
+        stored = waiting.read()
+        # After a stop, some of the new batches may be waiting already.
+        (last_stored,) = stored.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()
+        earlier = partners(stored.where(F.col("batch") < first_batch), new, waiting.buckets())
+        waiting.append(new.where(F.col("batch") > last_stored))
+
         (old_channels, old_times), (new_channels, new_times) = sides(earlier), sides(new)
-        with_new_channel = new_channels.join(old_times.unionByName(new_times), "sessionid")
-        return with_new_channel.unionByName(old_channels.join(new_times, "sessionid"))
+        with_new_channel = lookup_join(new_channels, old_times.unionByName(new_times), "sessionid")
+        return with_new_channel.unionByName(lookup_join(old_channels, new_times, "sessionid"))
 
     arrivals = channels.withColumn("is_channel", F.lit(True)).unionByName(
         times.withColumn("is_channel", F.lit(False)), allowMissingColumns=True
     )
-    columns = "sessionid STRING, userid BIGINT, channel STRING, ts TIMESTAMP_NTZ"
     return AppendFlow(with_known(arrivals, "sessionid"), target, columns, new_pairs)
+
+
+def partners(stored: DataFrame, new: DataFrame, buckets: Buckets) -> DataFrame:
+    """The bucketed ``stored`` rows that share a key with ``new``. Only new keys are shuffled."""
+    keys = buckets.distribute(new.select(*buckets.key).distinct())
+    return stored.join(keys, list(buckets.key), "semi")

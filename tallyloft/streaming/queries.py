@@ -9,9 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloft.plans.forecasts import forecast_rows
 from tallyloft.sources.datasets import COLUMNS, channels, payments, read_table, times
 from tallyloft.streaming import loads, summaries
-from tallyloft.streaming.feeds import replay
+from tallyloft.streaming.cutoff import closing_hourly_sessions
+from tallyloft.streaming.feeds import feed_in_order, replay
 from tallyloft.warehouse.sandbox import sandbox_copy
 from tallyloft.warehouse.tables import Schema
 
@@ -26,10 +28,10 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the forecast table current from a stream of JSON replies."""
-    target = sandbox_copy(spark, data_dir, "weather_forecast")
+    target = sandbox_copy(spark, data_dir, "weather_forecast", partitioned_by="forecast_date")
     job = partial(loads.upsert_forecasts, target=target)
     replay(job, responses=read_table(spark, data_dir, "forecast_responses"))
-    return target.read()
+    return forecast_rows(target)
 
 
 def stream_staged_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +64,19 @@ def stream_hourly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def stream_arrivals_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts that close after a day, from the collector's feed with its wrong clocks."""
+    return closed_hours(read_table(spark, data_dir, "session_arrivals"))
+
+
+def closed_hours(arrivals: DataFrame, lateness_hours: int = 24) -> DataFrame:
+    """The hourly counts once stored ``arrivals`` have streamed in by their ``arrived_at``."""
+    target = Schema.scratch(arrivals.sparkSession).table("hourly_sessions")
+    feed = feed_in_order(arrivals, "arrived_at")
+    closing_hourly_sessions(feed, target, lateness_hours).catch_up()
+    return target.read()
+
+
 def stream_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly active users current from a stream of session times."""
     target = Schema.scratch(spark).table("monthly_active_users")

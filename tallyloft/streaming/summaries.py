@@ -18,11 +18,12 @@ from tallyloft.analytics.sessions import join_sessions, session_months, session_
 from tallyloft.functions.dates import day_of, hour_start, month_label
 from tallyloft.functions.numbers import is_false
 from tallyloft.functions.ordering import sortable
+from tallyloft.operators.conform import column_list
 from tallyloft.operators.rows import with_known, without
 from tallyloft.storage import materialize
 from tallyloft.streaming.flows import AppendFlow, Flow, MergeFlow
 from tallyloft.streaming.sightings import first_sightings
-from tallyloft.warehouse.tables import Table, column_list
+from tallyloft.warehouse.tables import Table
 
 
 def daily_nps(answers: DataFrame, target: Table) -> Flow:
@@ -62,7 +63,7 @@ def monthly_active_users(channels: DataFrame, times: DataFrame, target: Table) -
     target.create_if_missing("month STRING, active_users BIGINT")
     members = target.companion("members")
 
-    def new_members(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    def new_members(new: DataFrame, first_batch: int) -> DataFrame:
         active = join_sessions(with_known(channels, "userid"), session_months(new))
         return without(active.select("month", "userid"), members.read())
 

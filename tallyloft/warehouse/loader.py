@@ -23,11 +23,15 @@ Mode = Literal["append", "replace", "upsert"]
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. Inputs are files or replies, counted if the source checks each one."""
+    """What a load did. Inputs are files or replies, counted if the source checks each one.
+
+    ``leftovers`` are staged files of earlier runs that the load passed over.
+    """
 
     table_rows: int
     inputs: int = 0
     refused_inputs: int = 0
+    leftovers: tuple[str, ...] = ()
 
 
 def bulk_load(

@@ -1,76 +1,89 @@
-"""Replacing single partitions of a table, and finding versions that nothing points to any more."""
+"""Repointing single partitions of a table, and finding versions that nothing points to any more.
+
+A table is partitioned by one date or whole number. Values are given as text, and null as None.
+"""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DateType, IntegralType
 
 from tallyloft import storage
 from tallyloft.errors import LoadError
 from tallyloft.functions.text import quote_name
-from tallyloft.operators.conform import conform
-from tallyloft.warehouse.tables import Table, column_list
+from tallyloft.operators.conform import column_list
+from tallyloft.session import side_by_side
 
-# The name that Spark gives the folder of a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+if TYPE_CHECKING:
+    from tallyloft.warehouse.tables import Table
 
+# How Spark names a null partition value, in folders and in the catalog.
+_NULL_NAMES = ("__HIVE_DEFAULT_PARTITION__", "null")
 
-def replace_partitions(table: Table, rows: DataFrame, column: str, label: str = "v") -> list[str]:
-    """Replace the partitions that ``rows`` have a value for, and return those values as text.
 
-    The table is partitioned by ``column``, a date or a whole number, and is created if missing.
-    Other partitions are neither read nor rewritten. Nothing is swapped in until all new partitions
-    are written, to a folder whose name starts with ``label``. Then each changes in one step.
-    """
-    if not isinstance(rows.schema[column].dataType, (DateType, IntegralType)):
-        raise ValueError(f"the partition column {column} must be a date or a whole number")
+def replace_partitions(
+    table: Table, rows: DataFrame, column: str, label: str = "v"
+) -> list[str | None]:
+    """:meth:`Table.replace_partitions`, for a table by ``column`` that is created if missing."""
     table.create_if_missing(column_list(rows.schema), partitioned_by=column)
-    if table.details().get("partition_columns") != [column]:
+    if table.partition_column() != column:
         raise LoadError(f"{table} is not partitioned by {column}")
+    return table.replace_partitions(rows, label=label)
+
 
-    spark = table.spark
-    with table.new_version(label) as folder:
-        conform(rows, table.columns()).write.partitionBy(column).parquet(folder)
-        written = {
-            name.partition("=")[2]: f"{folder}/{name}"
-            for name in storage.entries(spark, folder)
-            if "=" in name
-        }
-        if _NULL_PARTITION in written:
-            raise LoadError(f"{table} was not refreshed: some rows have no {column}")
+def swap_in(table: Table, folder: str, emptied: Sequence[str | None]) -> list[str | None]:
+    """Point ``table`` at the partitions in ``folder``, return them, and drop the other ``emptied``.
+
+    Each partition changes in one step. If one cannot be changed, all are put back as they were.
+    """
+    column, spark = table.partition_column(), table.spark
+    if not isinstance(table.columns()[column].dataType, (DateType, IntegralType)):
+        raise LoadError(f"the partition column {column} must be a date or a whole number")
+    if table.details()["type"] != "EXTERNAL":
+        raise LoadError(f"{table} is a managed table, and dropping a partition would lose it")
+    names = [name for name in storage.entries(spark, folder) if "=" in name]
+    written = {_value(name): f"{folder}/{name}" for name in names}
     if not written:
         storage.discard(spark, folder)
-        return []
-
-    existing = set(partition_values(table))
-    # The markers are named because Spark 4.1 binds positional ones out of order in this statement.
-    added = {f"folder{index}": value for index, value in enumerate(written.keys() - existing)}
-    if added:
-        clauses = [f"{_partition(column, value)} LOCATION :{mark}" for mark, value in added.items()]
-        spark.sql(
-            f"ALTER TABLE {table.sql_name} ADD {' '.join(clauses)}",
-            args={mark: written[value] for mark, value in added.items()},
-        )
-    for value in sorted(existing & written.keys()):
-        spark.sql(
-            f"ALTER TABLE {table.sql_name} {_partition(column, value)} SET LOCATION :folder",
-            args={"folder": written[value]},
-        )
+    values = list({*written, *emptied})
+    found = side_by_side(spark, [partial(partition_location, table, column, one) for one in values])
+    before = {value: location for value, location in zip(values, found) if location}
+    try:
+        _add(table, column, {value: written[value] for value in written.keys() - before.keys()})
+        _repoint(table, column, {value: written[value] for value in written.keys() & before.keys()})
+        _drop(table, column, before.keys() - written.keys())
+    except Exception:
+        _add(table, column, before)
+        _repoint(table, column, before)
+        _drop(table, column, written.keys() - before.keys())
+        raise
     return list(written)
 
 
-def partition_values(table: Table) -> list[str]:
-    """The values, as text, of a table that is partitioned by one column."""
+def is_among(column: Column, values: Sequence) -> Column:
+    """Whether ``column`` is one of ``values``, which may include null. It prunes partitions."""
+    is_listed = column.isin([value for value in values if value is not None])
+    return is_listed | column.isNull() if None in values else is_listed
+
+
+def partition_values(table: Table) -> list[str | None]:
+    """The values of all partitions."""
     listed = table.spark.sql(f"SHOW PARTITIONS {table.sql_name}").collect()
-    return [row[0].partition("=")[2] for row in listed]
+    return [_value(row[0]) for row in listed]
 
 
-def partition_location(table: Table, column: str, value: str) -> str:
-    """The folder of one of :func:`partition_values`."""
-    statement = f"DESCRIBE EXTENDED {table.sql_name} {_partition(column, value)} AS JSON"
-    return json.loads(table.spark.sql(statement).collect()[0][0])["location"]
+def partition_location(table: Table, column: str, value: str | None) -> str | None:
+    """The folder of a partition, if the table has it."""
+    partition = f"{table.sql_name} {_partition(column, value)}"
+    if not table.spark.sql(f"SHOW PARTITIONS {partition}").collect():
+        return None
+    described = table.spark.sql(f"DESCRIBE EXTENDED {partition} AS JSON")
+    return json.loads(described.collect()[0][0])["location"]
 
 
 def retired_versions(table: Table) -> list[str]:
@@ -79,14 +92,42 @@ def retired_versions(table: Table) -> list[str]:
     Loads never delete earlier versions, since a running query may still read them. Hand this list
     to whatever enforces retention, at a time when no load of the table is under way.
     """
-    details = table.details()
-    locations = [details["location"]]
-    for column in details.get("partition_columns", []):
+    locations = [table.details()["location"]]
+    if column := table.partition_column():
         locations += [partition_location(table, column, value) for value in partition_values(table)]
     in_use = {step for location in locations for step in location.split("/")}
     home = table.folder()
     return [f"{home}/{name}" for name in storage.entries(table.spark, home) if name not in in_use]
 
 
-def _partition(column: str, value: str) -> str:
-    return f"PARTITION ({quote_name(column)} = '{value}')"
+def _add(table: Table, column: str, folders: Mapping[str | None, str]) -> None:
+    # The markers are named because Spark 4.1 binds positional ones out of order in this statement.
+    marked = {f"folder{index}": value for index, value in enumerate(folders)}
+    clauses = [f"{_partition(column, value)} LOCATION :{mark}" for mark, value in marked.items()]
+    if clauses:
+        table.spark.sql(
+            f"ALTER TABLE {table.sql_name} ADD IF NOT EXISTS {' '.join(clauses)}",
+            args={mark: folders[value] for mark, value in marked.items()},
+        )
+
+
+def _repoint(table: Table, column: str, folders: Mapping[str | None, str]) -> None:
+    def repoint(value: str | None) -> None:
+        statement = f"ALTER TABLE {table.sql_name} {_partition(column, value)} SET LOCATION :folder"
+        table.spark.sql(statement, args={"folder": folders[value]})
+
+    side_by_side(table.spark, [partial(repoint, value) for value in folders])
+
+
+def _drop(table: Table, column: str, values: Iterable[str | None]) -> None:
+    if clauses := ", ".join(_partition(column, value) for value in values):
+        table.spark.sql(f"ALTER TABLE {table.sql_name} DROP IF EXISTS {clauses}")
+
+
+def _value(name: str) -> str | None:
+    value = name.partition("=")[2]
+    return None if value in _NULL_NAMES else storage.plain_path(value)
+
+
+def _partition(column: str, value: str | None) -> str:
+    return f"PARTITION ({quote_name(column)} = {'null' if value is None else repr(value)})"

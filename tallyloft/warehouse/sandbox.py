@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tallyloft.operators.conform import column_list
 from tallyloft.sources.datasets import read_table
 from tallyloft.warehouse.tables import Schema, Table
 
 
-def sandbox_copy(spark: SparkSession, data_dir: str, name: str) -> Table:
+def sandbox_copy(
+    spark: SparkSession, data_dir: str, name: str, partitioned_by: str | None = None
+) -> Table:
     """A table in a new scratch schema that starts with the rows of the raw table ``name``."""
-    table = Schema.scratch(spark).table(name)
-    table.publish(read_table(spark, data_dir, name))
+    table, rows = Schema.scratch(spark).table(name), read_table(spark, data_dir, name)
+    table.create(column_list(rows.schema), partitioned_by)
+    table.replace(rows)
     return table

@@ -5,6 +5,8 @@ the table empty. Here every table is an external catalog table, and each load wr
 into a folder of its own. The version is checked, and then one catalog command points the table at
 it. Readers see the old rows or the new ones, a query may read the table that it replaces, and what
 a stopped run left behind is never read. Each table is expected to have one writer at a time.
+
+A partitioned table is repointed partition by partition, so a load can leave most of it untouched.
 """
 
 from __future__ import annotations
@@ -16,15 +18,22 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyloft import storage
 from tallyloft.errors import CheckFailedError, LoadError, MissingTableError
 from tallyloft.functions.text import named, quote_name
-from tallyloft.operators.conform import conform, pick_columns
+from tallyloft.operators.conform import by_position, column_list, conform, pick_columns
 from tallyloft.operators.latest import keep_latest, merge_latest
 from tallyloft.quality.gates import Gate
+from tallyloft.warehouse import partitions
+
+# With this option a table includes its subfolders, so that one rename can add a whole batch.
+_NESTED = "recursiveFileLookup"
+# What the latest load of a partitioned table noted in the catalog.
+_LABEL, _UNIQUE_KEY = "tallyloft.label", "tallyloft.unique_by"
 
 
 class Buckets(NamedTuple):
@@ -118,10 +127,21 @@ class Table:
 
     def buckets(self) -> Buckets | None:
         """How the table is bucketed, if it is."""
+        return _buckets(self.details())
+
+    def partition_column(self) -> str | None:
+        """The column by which the table is partitioned, if it is."""
+        columns = self.details().get("partition_columns", [])
+        if len(columns) > 1:
+            raise LoadError(f"{self} is partitioned by more than one column")
+        return columns[0] if columns else None
+
+    def label(self) -> str:
+        """The label that the latest load gave to the rows."""
         details = self.details()
-        if "num_buckets" not in details:
-            return None
-        return Buckets(details["bucket_columns"], int(details["num_buckets"]))
+        if details.get("partition_columns"):
+            return details.get("table_properties", {}).get(_LABEL, "")
+        return details["location"].rpartition("/")[2].rpartition("-")[0]
 
     def folder(self, purpose: str = "versions") -> str:
         """Where the table's versions, or other files that belong to it, are kept."""
@@ -134,7 +154,9 @@ class Table:
 
         ``columns`` is SQL such as ``channel VARCHAR(32), note STRING DEFAULT 'none'``.
         """
-        layout = f" PARTITIONED BY ({quote_name(partitioned_by)})" if partitioned_by else ""
+        layout = f" OPTIONS ({_NESTED} 'true')"
+        if partitioned_by:
+            layout = f" PARTITIONED BY ({quote_name(partitioned_by)})"
         if buckets:
             key = ", ".join(map(quote_name, buckets.key))
             layout += f" CLUSTERED BY ({key}) INTO {buckets.count:d} BUCKETS"
@@ -154,26 +176,74 @@ class Table:
         if self.exists() and self.columns().simpleString() == rows.schema.simpleString():
             self.replace(rows, gates)
         else:
-            definition = f"({column_list(rows.schema)}) USING parquet"
+            definition = f"({column_list(rows.schema)}) USING parquet OPTIONS ({_NESTED} 'true')"
             self._declare(definition, self._write_version(rows, gates))
 
     def replace(self, rows: DataFrame, gates: Sequence[Gate] = (), label: str = "v") -> str:
         """Replace the rows and keep the declared columns. Returns the new version's folder.
 
-        The folder's name starts with ``label``, which thus changes together with the rows.
+        The table's :meth:`label` changes together with the rows; if it is partitioned, just after.
         """
-        folder = self._write_as_declared(rows, gates, label)
-        self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION :folder", args={"folder": folder})
+        folder = self.stage(rows, gates, label)
+        if self.partition_column():
+            self._swap_partitions(folder, partitions.partition_values(self), label)
+        else:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION :to", args={"to": folder})
         return folder
 
+    def replace_partitions(
+        self, rows: DataFrame, emptied: Sequence[str | None] = (), label: str = "v"
+    ) -> list[str | None]:
+        """Replace the partitions that ``rows`` have a value for, and return those values as text.
+
+        Those listed in ``emptied`` are replaced even if there are no rows for them. The others are
+        neither read nor rewritten.
+        """
+        if not self.partition_column():
+            raise LoadError(f"{self} is not partitioned")
+        return self._swap_partitions(self.stage(rows, label=label), emptied, label)
+
+    def stage(self, rows: DataFrame, gates: Sequence[Gate] = (), label: str = "v") -> str:
+        """The first step of a load: write and check ``rows`` in a folder that no reader sees."""
+        details = self.details()
+        if details.get("provider", "").lower() != "parquet":
+            raise LoadError(f"{self} is not a Parquet table")
+        layout = _buckets(details), details.get("partition_columns")
+        return self._write_version(conform(rows, self.columns()), gates, label, *layout)
+
     def append(self, rows: DataFrame, gates: Sequence[Gate] = ()) -> None:
-        """Add ``rows``. They are written aside and checked, and then their files are moved in.
+        """Add ``rows`` by name in one step, so that the retry of a killed job adds them once.
 
-        Spark's own append would also take in what the tasks of a killed earlier job had finished.
+        The step is to rename the staged folder into the table. Where that cannot be done, in an
+        object store or a table that is partitioned or declared elsewhere, the table is rewritten.
         """
-        batch = self._write_as_declared(rows, gates, "batch")
-        storage.hand_over(self.spark, batch, self.details()["location"])
-        self.spark.catalog.refreshTable(self.sql_name)
+        details, batch = self.details(), self.stage(rows, gates, "batch")
+        options = {key.lower(): on for key, on in details.get("storage_properties", {}).items()}
+        try:
+            is_nested = options.get(_NESTED.lower()) == "true"
+            if is_nested and storage.moves_folders_at_once(self.spark, batch):
+                storage.move(self.spark, batch, f"{details['location']}/{batch.rpartition('/')[2]}")
+                self.spark.catalog.refreshTable(self.sql_name)
+            else:
+                staged = self.spark.read.schema(column_list(self.columns())).parquet(batch)
+                self.replace(self.read().unionByName(staged))
+        finally:
+            storage.discard(self.spark, batch)
+
+    def insert(self, rows: DataFrame | Sequence[Sequence], gates: Sequence[Gate] = ()) -> None:
+        """:meth:`append` a query's result or literal rows by position, whatever their names.
+
+        Literal values are converted from their text. Trailing columns that are left out take their
+        defaults. Too many columns, or a value that cannot be converted, raises and adds nothing.
+        """
+        if not isinstance(rows, DataFrame):
+            if not rows:
+                return self._require()
+            texts = [[None if value is None else str(value) for value in row] for row in rows]
+            columns = [pa.array(column, pa.string()) for column in zip(*texts, strict=True)]
+            names = [f"value{place}" for place in range(len(columns))]
+            rows = self.spark.createDataFrame(pa.table(columns, names))
+        self.append(by_position(rows, self.columns()), gates)
 
     def upsert(
         self,
@@ -181,9 +251,26 @@ class Table:
         primary_key: Sequence[str],
         order_key: Sequence[str],
         gates: Sequence[Gate] = (),
-    ) -> None:
-        """Replace the rows with the result of :meth:`merged_with`."""
-        self.replace(self.merged_with(rows, primary_key, order_key), gates)
+        incoming_wins_ties: bool = True,
+        label: str = "v",
+    ) -> str:
+        """Replace the rows with the result of :meth:`merged_with`, and return the new folder.
+
+        If the table is partitioned by part of the key, only the partitions with incoming rows are
+        read and rewritten. The first upsert after any other load covers all of them, since stored
+        duplicates must collapse too.
+        """
+        key, _ = self.upsert_keys(primary_key, order_key)
+        merged = self.merged_with(rows, primary_key, order_key, incoming_wins_ties)
+        column, unique_by = self.partition_column(), json.dumps(sorted(key))
+        if column not in key:
+            return self.replace(merged, gates, label)
+        if self.details().get("table_properties", {}).get(_UNIQUE_KEY) == unique_by:
+            touched = conform(rows, self.columns()).select(named(column)).distinct().collect()
+            merged = merged.where(partitions.is_among(named(column), [row[0] for row in touched]))
+        folder = self.stage(merged, gates, label)
+        self._swap_partitions(folder, (), label, unique_by)
+        return folder
 
     def merged_with(
         self,
@@ -239,11 +326,19 @@ class Table:
         if not self.exists():
             raise MissingTableError(f"the table {self} does not exist")
 
-    def _write_as_declared(self, rows: DataFrame, gates: Sequence[Gate], label: str) -> str:
-        details = self.details()
-        if details.get("provider", "").lower() != "parquet" or details.get("partition_columns"):
-            raise LoadError(f"{self} is not an unpartitioned Parquet table")
-        return self._write_version(conform(rows, self.columns()), gates, label, self.buckets())
+    def _swap_partitions(
+        self, folder: str, emptied: Sequence[str | None], label: str, unique_by: str = ""
+    ) -> list[str | None]:
+        if not unique_by:
+            self._note(_UNIQUE_KEY, "")
+        written = partitions.swap_in(self, folder, emptied)
+        self._note(_UNIQUE_KEY, unique_by)
+        self._note(_LABEL, label)
+        return written
+
+    def _note(self, name: str, value: str) -> None:
+        statement = f"ALTER TABLE {self.sql_name} SET TBLPROPERTIES ('{name}' = :value)"
+        self.spark.sql(statement, args={"value": value})
 
     def _write_version(
         self,
@@ -251,10 +346,17 @@ class Table:
         gates: Sequence[Gate] = (),
         label: str = "v",
         buckets: Buckets | None = None,
+        partitioned_by: Sequence[str] | None = None,
     ) -> str:
+        if buckets and partitioned_by:
+            raise LoadError(f"{self} cannot be both bucketed and partitioned")
         with self.new_version(label) as folder:
             if buckets:
                 self._write_buckets(rows, buckets, folder)
+            elif partitioned_by:
+                # Each partition gets few files, and a large one is still shared among tasks.
+                gathered = rows.hint("rebalance", *map(named, partitioned_by))
+                gathered.write.partitionBy(*partitioned_by).parquet(folder)
             else:
                 rows.write.parquet(folder)
             for gate in gates:
@@ -300,6 +402,7 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.sql_name} RENAME TO {to.sql_name}")
 
 
-def column_list(columns: StructType) -> str:
-    """The names and types of ``columns`` as SQL, without constraints or defaults."""
-    return StructType([StructField(column.name, column.dataType) for column in columns]).toDDL()
+def _buckets(details: dict) -> Buckets | None:
+    if "num_buckets" not in details:
+        return None
+    return Buckets(details["bucket_columns"], int(details["num_buckets"]))

@@ -39,6 +39,7 @@ EXPECTED = {
     plans.job_incremental_replicate: plans_sql.REPLICA_AFTER_RUN_DATE,
     plans.job_bucketed_replicate: plans_sql.REPLICA_AFTER_RUN_DATE,
     plans.job_replicate_backfill: plans_sql.REPLICA_AFTER_BACKFILL,
+    plans.job_replica_repair: plans_sql.REPLICA_AFTER_REPAIR,
     plans.job_nps_daily_run: plans_sql.REPLICATED_RUN_DATE_NPS,
     warehouse.bulk_append: warehouse_sql.APPENDED_ANSWERS,
     warehouse.bulk_replace: warehouse_sql.REPLACED_ANSWERS,

@@ -102,3 +102,11 @@ def test_a_missing_run_date_is_a_usage_error(run):
     with pytest.raises(SystemExit) as stopped:
         run("nps-daily-run", "--source", "raw")
     assert stopped.value.code == 2
+
+
+def test_rows_and_queries_are_appended_by_position(run, schema, tmp_path):
+    (tmp_path / "query.sql").write_text("SELECT 3 AS note, 'c' AS id")
+    run("create-table", "--table=notes", "--declare=id INT, note STRING")
+    assert run("append-rows", "--table=notes", "--row", 1, "a", "--row", 2, "\\N") == 0
+    assert run("append-sql", "--table=notes", "--sql-file", tmp_path / "query.sql") == 0
+    assert_rows(schema.table("notes").read(), [(1, "a"), (2, None), (3, "c")])

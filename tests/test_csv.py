@@ -1,7 +1,6 @@
 """Reading and writing CSV. The broken lines are made up for the tests."""
 
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallyloft import storage
 from tallyloft.errors import ExportExistsError
 from tallyloft.sources.csv_bodies import Dialect, bad_lines, csv_bodies, parse_lines
-from tallyloft.sources.csv_files import CsvFormat
+from tallyloft.sources.csv_files import CsvFormat, read_csv
 from tallyloft.sources.exports import export_csv, read_export
 from tests.awkward import BAD_ANSWER_LINES, TEXTS
 from tests.support import ANSWERS, assert_rows, tuples
@@ -116,21 +115,41 @@ def test_an_export_is_replaced_only_on_request(spark, frame, tmp_path):
 
 def test_a_failed_replacement_keeps_the_earlier_export(spark, frame, tmp_path):
     rows = frame(PAIRS, [(1, "a")])
-    folder = export_csv(rows, str(tmp_path))
+    export_csv(rows, str(tmp_path))
+    before = set(tmp_path.iterdir())
     with pytest.raises(PySparkException):
         failing = rows.withColumn("word", F.raise_error("stop").cast("string"))
         export_csv(failing, str(tmp_path), replace=True)
-    assert list(tmp_path.iterdir()) == [Path(folder)]
+    assert set(tmp_path.iterdir()) == before
     assert_rows(read_export(spark, str(tmp_path), rows.schema), [(1, "a")])
 
 
-def test_files_of_other_runs_are_passed_over_but_not_deleted(spark, frame, tmp_path):
-    frame(PAIRS, [(1, "a")]).write.csv(str(tmp_path / "export-000007-abc"))
-    (tmp_path / "export-000008-def").mkdir()
+def test_a_plain_reader_gets_only_the_current_export_and_another_runs_is_kept(
+    spark, frame, tmp_path
+):
+    (tmp_path / "export-part-00000.csv").write_text("1,a\n")
+    (kept,) = export_csv(frame(PAIRS, [(2, "b")]), str(tmp_path), replace=True)
+    for nested in (False, True):
+        assert_rows(spark.read.csv(str(tmp_path), PAIRS, recursiveFileLookup=nested), [(2, "b")])
+    assert storage.read_lines(spark, f"{kept}/export-part-00000.csv") == ["1,a"]
+
+
+def test_a_destination_with_other_files_is_never_replaced(frame, tmp_path):
     (tmp_path / "notes.txt").write_text("not an export")
-    theirs, rows = set(tmp_path.rglob("*")), frame(PAIRS, [(2, "b")])
-    assert_rows(read_export(spark, str(tmp_path), rows.schema), [(1, "a")])
+    with pytest.raises(ExportExistsError):
+        export_csv(frame(PAIRS, []), str(tmp_path), replace=True)
+    assert list(tmp_path.iterdir()) == [tmp_path / "notes.txt"]
+
+
+@pytest.mark.parametrize(("kind", "values"), [("STRING", ["a", "", None]), ("INT", [None, 1])])
+def test_a_single_column_survives_an_export(spark, frame, tmp_path, kind, values):
+    table = frame(f"value {kind}", zip(values))
+    export_csv(table, str(tmp_path))
+    assert_rows(read_export(spark, str(tmp_path), table.schema), zip(values))
+
 
-    export_csv(rows, str(tmp_path), replace=True)
-    assert_rows(read_export(spark, str(tmp_path), rows.schema), [(2, "b")])
-    assert theirs < set(tmp_path.rglob("*"))
+def test_outside_files_may_end_their_lines_either_way(spark, tmp_path):
+    (tmp_path / "crlf.csv").write_bytes(b"Ann,F\r\nBo,M\r\n")
+    (tmp_path / "lf.csv").write_bytes(b"Cy,F\n")
+    rows = read_csv(spark, str(tmp_path), StructType.fromDDL("name STRING, gender STRING"))
+    assert_rows(rows, [("Ann", "F"), ("Bo", "M"), ("Cy", "F")])

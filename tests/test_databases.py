@@ -24,6 +24,8 @@ OTHERS = [
     (5, datetime(2024, 3, 10, 4, 30, 0, 120), 2),
     (None, None, None),
 ]
+ODD_WORDS = [None, "", " ", "a", "a ", "A", "O'Neil", 'a|"b"\r\n', "é🎁", "\\"]
+WORDS = [(word, n) for n, word in enumerate([*ODD_WORDS, *(f"{n:03x}0" for n in range(200))])]
 # A made-up password, to check that it shows nowhere.
 PASSWORD = "made-up-password"
 
@@ -39,6 +41,12 @@ def source(spark):
         for position, value in enumerate(row, 1):
             insert.setString(position, None if value is None else str(value))
         insert.execute()
+    statement.execute('CREATE TABLE words ("word" VARCHAR(40), "place" INT)')
+    insert = connection.prepareStatement("INSERT INTO words VALUES (?, ?)")
+    for word, place in WORDS:
+        insert.setString(1, word)
+        insert.setInt(2, place)
+        insert.execute()
     connection.close()
     return DatabaseTable(spark, {"url": url, "password": PASSWORD}, "answers", ANSWERS, "id")
 
@@ -87,3 +95,33 @@ def test_the_command_line_takes_the_connection_from_a_file(spark, source, schema
     origin = ["--source=app", "--source-table=answers", f"--jdbc-options={tmp_path}/source.json"]
     assert main(["replicate-snapshot", f"--schema={schema.name}", *origin], spark) == 0
     assert_rows(schema.table("nps_replica").read(), ON_THE_DAY + OTHERS)
+
+
+@pytest.mark.parametrize("slicing", [{"slices": 4}, {"slices": 1}, {"bounds": ["a", "a ", "B"]}])
+def test_slices_by_text_hold_every_row_once(source, slicing):
+    words = replace(source, name="words", columns="word STRING, place INT", slice_by="word")
+    rows = replace(words, **slicing).snapshot()
+    assert_rows(rows, WORDS)
+    largest = rows.selectExpr("spark_partition_id()").groupBy(1).count().agg({"count": "max"})
+    assert largest.first()[0] <= 1.2 * len(WORDS) / slicing.get("slices", 1)
+
+
+def test_a_bound_cannot_change_the_statement(source):
+    words = replace(source, name="words", columns="word STRING", slice_by="word")
+    with pytest.raises(ValueError, match="bound"):
+        replace(words, bounds=["' OR ''='"]).snapshot()
+
+
+def test_the_command_line_replicates_any_table_in_any_format(spark, source, schema, tmp_path):
+    (tmp_path / "source.json").write_text(json.dumps(source.connection))
+    command = [
+        *["replicate-table", f"--schema={schema.name}", "--table=words", "--source=app"],
+        *["--source-table=words", f"--jdbc-options={tmp_path}/source.json", "--mode=upsert"],
+        *["--primary-key=place", "--order-key=word", "--slice-by=word", "--slices=3"],
+        *["--delimiter=|", "--skip-header", "--csv-option", "compression", "gzip"],
+    ]
+    assert main(command, spark) == 1
+    schema.table("words").create("word STRING, place INT")
+    for _ in range(2):
+        assert main(command, spark) == 0
+        assert_rows(schema.table("words").read(), WORDS)

@@ -111,7 +111,7 @@ def test_a_failing_transformation_keeps_the_old_rows(replication, transform):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(replication_module, "export_csv"), (Table, "replace"), (loader, "expose")]
+    ("owner", "step"), [(replication_module, "write_csv"), (Table, "replace"), (loader, "expose")]
 )
 def test_a_retry_after_a_stop_at_any_step_gives_the_same_table(
     replication, break_calls, tmp_path, owner, step
@@ -125,17 +125,33 @@ def test_a_retry_after_a_stop_at_any_step_gives_the_same_table(
 
 
 def test_leftover_staging_is_passed_over_or_is_an_error(replication, frame, tmp_path):
-    frame(ANSWERS, [(66, noon(2), 6)]).write.csv(str(tmp_path / "export-000001-abc"))
+    frame(ANSWERS, [(66, noon(2), 6)]).write.csv(str(tmp_path / "staged-abc"))
     strict = Replication(
-        replication.source, replication.target, staging=str(tmp_path), clear_staging=False
+        replication.source, replication.target, staging=str(tmp_path), allow_leftovers=False
     )
     with pytest.raises(ExportExistsError):
         strict.snapshot()
     assert_rows(replication.target.read(), STORED)
-    replication.snapshot()
+    assert replication.snapshot().leftovers == (str(tmp_path / "staged-abc"),)
     assert_rows(replication.target.read(), SOURCE)
 
 
+def test_a_repair_rewrites_only_the_days_that_differ(schema, frame):
+    stored = [(1, noon(1), 2), (2, noon(2), None), (9, noon(3), 8), (4, noon(4), 1), (8, None, 1)]
+    target = schema.table("answers")
+    target.create(f"{ANSWERS}, day DATE", partitioned_by="day")
+    Replication(frame(ANSWERS, stored), target).snapshot()
+
+    def files():
+        return set(tuples(target.read().select("day", F.input_file_name())))
+
+    before, replication = files(), Replication(frame(ANSWERS, SOURCE), target)
+    assert replication.repair(january(4)) == [None, january(2), january(3)]
+    assert_rows(target.read().drop("day"), [*SOURCE[:3], (4, noon(4), 1), (None,) * 3])
+    assert {kept for kept, _ in before & files()} == {january(1), january(4)}
+    assert replication.repair(january(4)) == []
+
+
 def test_replication_needs_its_target(replication, schema):
     with pytest.raises(MissingTableError):
         Replication(replication.source, schema.table("absent")).days(january(2))

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloft import storage
+from tallyloft.errors import LoadError
 from tallyloft.sources.datasets import COLUMNS, SESSION_TABLES, read_table
-from tallyloft.streaming import expected, flows, loads, summaries
+from tallyloft.streaming import expected, flows, loads, queries, summaries
 from tallyloft.streaming.cutoff import closing_hourly_sessions
 from tallyloft.streaming.feeds import file_feed
 from tallyloft.warehouse.tables import Table
@@ -24,6 +25,8 @@ from tests.support import (
     TIMES,
     assert_matches_sql,
     assert_rows,
+    duck,
+    final_plan,
     tuples,
 )
 
@@ -150,10 +153,10 @@ def hourly(schema, inbox):
     """A summing job that has taken in one session, and a function that delivers and catches up."""
     times, target = inbox(TIMES), schema.table("hourly")
 
-    def run(*sessions):
+    def run(*sessions, rebuild=False):
         if sessions:
             times.deliver([(session, at(9)) for session in sessions])
-        summaries.hourly_sessions(times.feed(), target).catch_up()
+        summaries.hourly_sessions(times.feed(), target).catch_up(rebuild=rebuild)
 
     run("a")
     return target, run
@@ -182,21 +185,46 @@ def test_a_replayed_batch_counts_once(hourly):
     assert_rows(target.read(), [(at(9), 3)])
 
 
-def test_a_summary_that_another_job_overwrote_is_rebuilt(hourly):
+def test_rows_from_elsewhere_are_replaced_only_on_request(hourly):
     target, run = hourly
     target.replace(target.read().withColumn("session_count", F.lit(99)))
-    run("b")
+    with pytest.raises(LoadError, match="rebuild"):
+        run("b")
+    assert_rows(target.read(), [(at(9), 99)])
+    run(rebuild=True)
     assert_rows(target.read(), [(at(9), 2)])
 
 
-def test_a_clock_that_steps_back_loses_nothing(hourly, monkeypatch):
-    target, run = hourly
-    monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(5)))
-    run("b")
-    assert_rows(target.read(), [(at(9), 2)])
+def test_an_appending_flow_does_not_empty_a_table_that_it_finds(schema, frame, inbox):
+    files, target = inbox("file_id BIGINT, body STRING"), schema.table("answers")
+    target.publish(frame(ANSWERS, [(1, at(1), 9)]))
+    files.deliver([(1, "7,,9")])
+    with pytest.raises(LoadError, match="rebuild"):
+        loads.append_staged_files(files.feed(), target, ANSWERS).catch_up()
+    assert_rows(target.read(), [(1, at(1), 9)])
+
+
+def test_a_publish_looks_only_at_new_batches_however_long_the_log_is(schema, inbox, monkeypatch):
+    answers, target, opened = inbox(ANSWERS), schema.table("answers"), []
+    target.create(ANSWERS)
+    read_lines = storage.read_lines
+
+    def recorded(spark, location):
+        opened.append(int(location.rpartition("/")[2]))
+        return read_lines(spark, location)
+
+    monkeypatch.setattr(storage, "read_lines", recorded)
+    monkeypatch.setattr(flows, "BATCHES_PER_UPDATE", 6)
+    for batches in (range(12), range(12, 13), range(13, 14)):
+        opened.clear()
+        for batch in batches:
+            answers.deliver([(batch, at(1), 9)])
+        loads.upsert_latest(answers.feed(), target, ["id"], ["created_at"]).catch_up()
+        assert opened == list(batches)
+    assert_rows(target.read().select("id"), zip(range(14)))
 
 
-def test_unmatched_rows_survive_stops_and_match_once(schema, inbox, monkeypatch):
+def test_unmatched_rows_survive_stops_and_match_once(schema, frame, inbox, settings, monkeypatch):
     channels, times, target = inbox(CHANNELS), inbox(TIMES), schema.table("visits")
 
     def run():
@@ -215,6 +243,11 @@ def test_unmatched_rows_survive_stops_and_match_once(schema, inbox, monkeypatch)
     times.deliver([("s", at(2))])
     assert_rows(run(), [(user, at(hour)) for user in (1, 2) for hour in (1, 2)])
 
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    waiting, new = target.companion("waiting"), frame(TIMES, [("s", at(3))])
+    plan = final_plan(loads.partners(waiting.read(), new, waiting.buckets()))
+    assert "Bucketed: true" in plan and "Exchange" not in plan.partition("FileScan")[0]
+
 
 def test_unusable_replies_are_reported_and_the_stream_goes_on(schema, inbox):
     responses, target = inbox(RESPONSES), schema.table("forecast")
@@ -257,14 +290,15 @@ def test_a_followed_table_stays_current_and_keeps_few_versions(spark, schema, in
 
 @pytest.mark.parametrize("restarting", [False, True])
 def test_a_closed_hour_is_final_and_late_rows_are_set_aside(spark, schema, inbox, restarting):
-    times, target, unset = inbox(TIMES), schema.table("hourly"), datetime(1970, 1, 1)
+    times, target = inbox(f"{TIMES}, arrived_at TIMESTAMP_NTZ"), schema.table("hourly")
+    unset, far_ahead = datetime(1970, 1, 1), datetime(2099, 1, 1)
     deliveries = [
         [("a", at(1)), ("a", at(1)), ("b", at(2, 59)), ("unset", unset), (None, at(1))],
-        [("still in time", at(1, 30)), ("a", at(1)), ("c", at(3))],
+        [("still in time", at(1, 30)), ("a", at(1)), ("c", at(3)), ("ahead", far_ahead)],
         [("late", at(1, 40)), ("late too", at(0)), ("d", at(2)), ("e", at(9))],
     ]
     for rows in deliveries:
-        times.deliver(rows)
+        times.deliver([(*row, at(9)) for row in rows])
         if restarting or rows is deliveries[-1]:
             closing_hourly_sessions(times.feed(), target, lateness_hours=1).catch_up()
 
@@ -274,5 +308,21 @@ def test_a_closed_hour_is_final_and_late_rows_are_set_aside(spark, schema, inbox
         target.companion("late").read().drop("batch"),
         [("unset", unset), ("late", at(1, 40)), ("late too", at(0))],
     )
+    assert_rows(target.companion("ahead").read().drop("batch"), [("ahead", far_ahead)])
     state = spark.read.format("statestore").load(target.folder("checkpoint"))
     assert tuples(state.select("key.sessionid")) == [("e",)]
+
+
+def test_wrong_clocks_in_the_collectors_feed_close_no_hour_early(spark, sample_dir):
+    found = {row[0]: row[1:3] for row in tuples(queries.stream_arrivals_cutoff(spark, sample_dir))}
+    exact = duck(
+        sample_dir,
+        """
+        SELECT date_trunc('hour', ts), count(DISTINCT (sessionid, ts)), count(*)
+        FROM session_arrivals WHERE sessionid IS NOT NULL AND ts <= arrived_at + INTERVAL 10 MINUTE
+        GROUP BY ALL
+        """,
+    ).fetchall()
+    assert found.keys() == {row[0] for row in exact}
+    assert all(found[hour][0] <= count <= sum(found[hour]) <= rows for hour, count, rows in exact)
+    assert sum(counted for counted, _ in found.values()) > 0.98 * sum(row[1] for row in exact)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallyloft import storage
 from tallyloft.errors import CheckFailedError, LoadError, MissingTableError
 from tallyloft.quality.gates import not_empty
+from tallyloft.warehouse import partitions
 from tallyloft.warehouse.access import expose
 from tallyloft.warehouse.partitions import replace_partitions, retired_versions
 from tallyloft.warehouse.statements import run_sql
@@ -86,21 +87,53 @@ def test_finished_tasks_of_a_killed_job_do_not_slip_into_the_next_append(people,
     assert_rows(people.read(), [*OLD_ROWS, ("Bo", "M")])
 
 
-def test_an_append_whose_files_cannot_all_be_moved_adds_nothing(people, frame, monkeypatch):
-    move, calls = storage.move, []
+@pytest.mark.parametrize("killed", ["before the move", "after the move"])
+def test_a_killed_append_leaves_all_of_its_rows_or_none(people, frame, monkeypatch, killed):
+    move, batch = storage.move, [("Bo", "M")] * 40
 
-    def failing_move(*args):
-        calls.append(args)
-        if len(calls) == 2:
-            raise OSError("the file system is down")
-        move(*args)
+    def fatal_move(*args):
+        if killed == "after the move":
+            move(*args)
+        raise KeyboardInterrupt
 
-    monkeypatch.setattr(storage, "move", failing_move)
-    with pytest.raises(OSError):
-        people.append(frame(PEOPLE, [("Bo", "M")] * 40).repartition(4))
-    people.spark.catalog.refreshTable(people.sql_name)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage, "move", fatal_move)
+        patch.setattr(storage, "discard", lambda *_: False)
+        people.append(frame(PEOPLE, batch).repartition(4))
+    if killed == "before the move":
+        assert_rows(people.read(), OLD_ROWS)
+        people.append(frame(PEOPLE, batch).repartition(4))
+    assert_rows(people.read(), OLD_ROWS + batch)
+
+
+@pytest.mark.parametrize("renames", [True, False])
+def test_an_append_rewrites_the_table_only_where_no_rename_is_one_step(
+    people, frame, monkeypatch, renames
+):
+    monkeypatch.setattr(storage, "moves_folders_at_once", lambda *_: renames)
+    before = set(people.read().inputFiles())
+    people.append(frame(PEOPLE, [("Bo", "M")]))
+    assert_rows(people.read(), [*OLD_ROWS, ("Bo", "M")])
+    assert (before < set(people.read().inputFiles())) == renames
+
+
+def test_an_insert_binds_by_position(schema, frame):
+    table = schema.table("scores")
+    table.create(f"{SCORES}, note STRING DEFAULT 'none'")
+    table.insert([(1, MONDAY, "a"), ("2", "2024-01-02", None)])
+    table.insert(frame("note STRING, score DATE", [("3", WEDNESDAY)]))
+    table.insert([])
+    with pytest.raises(LoadError, match="4 columns"):
+        table.insert([(4, MONDAY, "a", "surplus")])
+    with pytest.raises(PySparkException, match="no valid int"):
+        table.insert([(5,), (12.9,)])
+    assert_rows(table.read(), [(1, MONDAY, "a"), (2, TUESDAY, None), (3, WEDNESDAY, "none")])
+
+
+def test_a_batch_without_any_of_the_columns_is_refused(people, frame):
+    with pytest.raises(LoadError, match="none of"):
+        people.replace(frame("x INT, y INT", [(1, 2)]))
     assert_rows(people.read(), OLD_ROWS)
-    assert len(versions(people)) == 1
 
 
 def test_defaults_outlive_a_replace_and_a_given_null_stays(people, frame):
@@ -225,13 +258,49 @@ def test_a_failed_partition_refresh_keeps_the_old_days(schema, frame):
     with pytest.raises(PySparkException):
         broken = frame("score STRING, ymd DATE", [("7", MONDAY), ("ten", TUESDAY)])
         replace_partitions(history, broken.repartition(2), "ymd")
-    with pytest.raises(LoadError, match="no ymd"):
-        replace_partitions(history, frame(SCORES, [(7, MONDAY), (7, None)]), "ymd")
-    with pytest.raises(LoadError, match="unpartitioned"):
-        history.replace(frame(SCORES, []))
     assert_rows(history.read(), [(1, MONDAY)])
 
 
+def test_partitions_are_put_back_if_one_cannot_be_swapped(schema, frame, monkeypatch):
+    history, stored = schema.table("history"), [(1, MONDAY), (2, TUESDAY), (3, None)]
+    replace_partitions(history, frame(SCORES, stored), "ymd")
+    drop = partitions._drop
+
+    def failing_once(*args):
+        drop(*args)
+        monkeypatch.undo()
+        raise OSError("the catalog is down")
+
+    monkeypatch.setattr(partitions, "_drop", failing_once)
+    new = [(5, MONDAY), (6, WEDNESDAY)]
+    with pytest.raises(OSError):
+        history.replace(frame(SCORES, new))
+    assert_rows(history.read(), stored)
+    history.replace(frame(SCORES, new))
+    history.append(frame(SCORES, [(7, None)]))
+    assert_rows(history.read(), [*new, (7, None)])
+    history.delete_all()
+    assert_rows(history.read(), [])
+
+
+def test_only_the_first_upsert_rewrites_untouched_partitions(schema, frame):
+    table, columns = schema.table("by_day"), "id INT, version INT, ymd DATE"
+
+    def upsert(*rows):
+        table.upsert(frame(columns, rows), ["id", "ymd"], ["version"])
+        return set(tuples(table.read().select("ymd", F.input_file_name())))
+
+    table.create(columns, partitioned_by="ymd")
+    stored = [(1, 1, MONDAY), (1, 2, MONDAY), (1, 5, TUESDAY), (1, 1, None)]
+    for _ in range(2):
+        table.replace(frame(columns, stored))
+        first_files = upsert()
+        assert_rows(table.read(), [(1, 2, MONDAY), (1, 5, TUESDAY), (1, 1, None)])
+    files = upsert((1, 3, TUESDAY), (2, 3, TUESDAY), (1, 3, None))
+    assert [day for day, _ in files & first_files] == [MONDAY]
+    assert_rows(table.read(), [(1, 2, MONDAY), (1, 5, TUESDAY), (2, 3, TUESDAY), (1, 3, None)])
+
+
 def test_the_analysts_view_hides_personal_data_and_follows_loads(people, frame):
     assert expose(people).read().columns == ["name", "gender"]
     view = expose(people, ["NAME"])
