@@ -78,7 +78,7 @@ def find_leaks(
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each row with an id: whether it is ``contaminated``, ``n_leaks``, their best ``coverage``."""
+    """For each row with an id: ``contaminated``, ``n_leaks`` and their best ``coverage``."""
     found = leaks.groupBy("doc_id").agg(
         F.count("*").alias("n_leaks"), F.max("coverage").alias("coverage")
     )

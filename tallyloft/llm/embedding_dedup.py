@@ -211,7 +211,8 @@ def _verify(rows: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
         hosts, guests = members[~visits[members]], members[visits[members]]
         for chunk in row_chunks(len(guests), len(hosts)):
             some = guests[chunk]
-            linked = (vectors[some] @ vectors[hosts].T >= threshold) & (ids[some, None] < ids[hosts])
+            cosines = vectors[some] @ vectors[hosts].T
+            linked = (cosines >= threshold) & (ids[some, None] < ids[hosts])
             if linked.any():
                 links[some] += linked @ copies[hosts]
                 links[hosts] += copies[some] @ linked

@@ -4,7 +4,8 @@ _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
 _WITHOUT_REPEATS = f"""
 WITH words AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+           len(words) AS total
     FROM (SELECT doc_id, {_WORDS} AS words FROM documents)
 ),
 windows AS (

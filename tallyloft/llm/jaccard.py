@@ -86,7 +86,7 @@ def near_duplicate_groups(
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that name their group in :func:`near_duplicate_groups`, one for each id."""
+    """One whole row of ``docs`` for each id that names a group of :func:`near_duplicate_groups`."""
     firsts = near_duplicate_groups(docs, **options).where(F.col("doc_id") == F.col("component_id"))
     whole_row = F.struct(*map(named, docs.columns)).alias("row")
     return (

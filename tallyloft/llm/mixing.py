@@ -66,7 +66,7 @@ class Mix:
                 return cls(sizes, materialize(rules, "mix"), rank)
 
     def decisions(self) -> DataFrame:
-        """Each row's ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``."""
+        """Per row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``."""
         return _ranked(self.sizes, self.rules, self.rank).select(
             "doc_id", "source", "size", "source_size", "target", _copies().alias("copies")
         )

@@ -111,8 +111,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     guess = LanguageModel.fit(docs.where(~held_out)).guess(spark, F.col("text"))
-    return docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select(
-        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.ambiguous"
+    return (
+        docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+        .select("doc_id", "held_out", "guess.lang", "guess.score", "guess.ambiguous")
+        .withColumnRenamed("lang", "lang_pred")
     )
 
 

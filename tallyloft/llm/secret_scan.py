@@ -27,9 +27,9 @@ SPANS_TYPE = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 class Rule:
     """A kind of secret: the leftmost, longest matches of ``pattern`` that do not overlap.
 
-    A match is then dropped if it has fewer than ``least_bytes``, or if ``confirm`` is given and does
-    not match all of it. Patterns work on UTF-8 bytes. They may use classes, groups, alternatives,
-    greedy repeats and ``(?i)``, but no anchors, lookarounds or back references.
+    A match is then dropped if it has fewer than ``least_bytes``, or if ``confirm`` is given and
+    does not match all of it. Patterns work on UTF-8 bytes. They may use classes, groups,
+    alternatives, greedy repeats and ``(?i)``, but no anchors, lookarounds or back references.
     """
 
     kind: str

@@ -1,4 +1,4 @@
-"""Texts as templates: tokens in lower case, among which numbers, units and names are typed slots."""
+"""Texts as templates: lower-case tokens, among which numbers, units and names are typed slots."""
 
 from __future__ import annotations
 

@@ -46,8 +46,8 @@ def write_token_records(
 ) -> DataFrame:
     """Write each document's ids and ``end_id`` to a new folder, by ``doc_id``; return the index.
 
-    The index has ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, ``file``,
-    ``offset`` and ``length``. ``tokenizer_file`` needs to exist only where this is called.
+    The index has ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``,
+    ``file``, ``offset`` and ``length``. ``tokenizer_file`` has to exist only where this is called.
 
     A null or empty text gives just the end id, and a text of any length is encoded whole. Rows that
     share an id each get a record, in the order of their texts, so a mix's repeats are kept. Rows

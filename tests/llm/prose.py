@@ -13,7 +13,7 @@ def text(count, seed, vocabulary=100_000):
 
 
 def edited(original, edits, seed):
-    """The words ``original`` as a text, after some random replacements, insertions and deletions."""
+    """The words ``original`` as a text, after random replacements, insertions and deletions."""
     draw, changed = random.Random(seed), list(original)
     for edit in range(edits):
         at = draw.randrange(len(changed))

@@ -21,7 +21,7 @@ either = pytest.mark.parametrize("remove", [remove_repeated_windows, remove_repe
 
 def summary(shortened):
     rows = sorted(tuples(shortened))
-    return [(one, count, gone, " ".join(brute_force.words(text))) for one, text, count, gone, _ in rows]
+    return [(one, *counts, " ".join(brute_force.words(text))) for one, text, *counts, _ in rows]
 
 
 @pytest.mark.parametrize(

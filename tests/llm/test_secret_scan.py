@@ -20,7 +20,8 @@ BASE_PATTERNS = [
     (r"([0-9a-f]+)", 32),
 ]
 KINDS = ["assign", "access", "hex"]
-FRAGMENTS = [*"\"' :=\né🎁x", "token", "Secret", "API_key", "passwd", "AKIA", "0123456789", "abcdef"]
+FRAGMENTS = [*"\"' :=\né🎁x", "token", "Secret", "API_key", "passwd", "token=", "AKIA"]
+FRAGMENTS += ["0123456789", "abcdef", "0" * 16]
 SCANNER = Scanner(BASE_RULES + FORMAT_RULES)
 
 quickly = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -42,7 +43,7 @@ def scanned(*texts):
 
 
 @quickly
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "token=", "0" * 16]), max_size=20), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20), min_size=1))
 def test_the_scan_equals_one_regular_expression_per_rule(fragments):
     texts = list(map("".join, fragments)) * 9
     assert scanned(*texts) == list(map(base_spans, texts))
@@ -53,7 +54,8 @@ def test_a_dropped_match_still_uses_up_its_text():
 
 
 @pytest.mark.parametrize(
-    "pattern", ["(a|bc)*b", "a{2,4}b?", "(?i)A[^a]+", "(ab|a)(c|bcd)", r"\w{3,}", "(a?b?){2}c", ".b"]
+    "pattern",
+    ["(a|bc)*b", "a{2,4}b?", "(?i)A[^a]+", "(ab|a)(c|bcd)", r"\w{3,}", "(a?b?){2}c", ".b"],
 )
 def test_any_pattern_matches_as_in_python(pattern):
     matching, starts = Automaton.matching(pattern), Automaton.finding_starts([pattern])
