@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all rows of the ids that leak a benchmark item. Blank texts stay; rows without an id go."""
+    """Drop every id that leaks a benchmark item. Blank texts stay; rows without an id go."""
     leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     # Once they are stored Spark knows their size, and shuffles no text if they fit in a broadcast.
     leaking = storage.materialize(leaks.select("doc_id").distinct(), "leaking")
