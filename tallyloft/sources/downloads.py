@@ -26,7 +26,8 @@ OK = 200
 OUTCOME_COLUMNS = "fetched_at TIMESTAMP_NTZ, http_status INT, body STRING, error STRING"
 
 _OUTCOME_TYPES = (pa.timestamp("us"), pa.int32(), pa.string(), pa.string())
-_URLS_PER_BATCH = 256
+# A task holds this many bodies for each of its connections before it hands them on.
+_BODIES_PER_CONNECTION = 4
 _BYTES_PER_READ = 1 << 16
 
 # Tasks carry this module's code with them, so executors need not have the library installed.
@@ -81,12 +82,13 @@ def fetch_urls(
     """
     columns = StructType([*requests.schema, *StructType.fromDDL(OUTCOME_COLUMNS)])
     names = columns.fieldNames()
+    at_once = _BODIES_PER_CONNECTION * fetcher.connections_per_task
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(fetcher.connections_per_task) as pool:
             for batch in batches:
-                for start in range(0, batch.num_rows, _URLS_PER_BATCH):
-                    part = batch.slice(start, _URLS_PER_BATCH)
+                for start in range(0, batch.num_rows, at_once):
+                    part = batch.slice(start, at_once)
                     outcomes = zip(*pool.map(fetcher.fetch, part["url"].to_pylist()))
                     added = map(pa.array, outcomes, _OUTCOME_TYPES)
                     yield pa.RecordBatch.from_arrays([*part.columns, *added], names=names)

@@ -2,6 +2,7 @@
 
 The files of the current export lie directly in its destination, so any CSV reader gets just them.
 They are written to a hidden folder first, and a replacement that fails leaves the earlier export.
+While files are being exchanged, the marker ``_SUCCESS`` is absent.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from tallyloft.errors import ExportExistsError
 from tallyloft.sources.csv_files import CsvFormat, read_csv, write_csv
 
 _PREFIX = "export-"
+_COMPLETE = "_SUCCESS"
 
 
 def export_csv(
@@ -33,8 +35,10 @@ def export_csv(
     earlier = storage.data_entries(spark, destination)
     if not all(name.startswith(_PREFIX) for name in earlier):
         raise ExportExistsError(f"{destination} holds files that are not an export")
+    if storage.exists(spark, f"{destination}/{_COMPLETE}"):
+        earlier.insert(0, _COMPLETE)
     own = [name for name in earlier if storage.is_own(f"{destination}/{name}")]
-    others = sorted(set(earlier) - set(own))
+    others = [name for name in earlier if name not in own]
 
     written, replaced = (storage.new_folder(destination, role) for role in ("_new", "_replaced"))
     try:
@@ -46,13 +50,16 @@ def export_csv(
             storage.hand_over(spark, written, destination, _PREFIX)
     finally:
         storage.discard(spark, written)
+    storage.write_file(spark, f"{destination}/{_COMPLETE}", b"")
     storage.discard(spark, replaced)
     hidden = (name for name in storage.entries(spark, destination) if name.startswith("_"))
-    return [f"{destination}/{name}" for name in hidden]
+    return [f"{destination}/{name}" for name in hidden if name != _COMPLETE]
 
 
 def read_export(
     spark: SparkSession, destination: str, columns: StructType, layout: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """The rows of the export in ``destination``, exactly as they were written."""
+    if not storage.exists(spark, f"{destination}/{_COMPLETE}"):
+        raise FileNotFoundError(f"{destination} holds no complete export")
     return read_csv(spark, destination, columns, layout, own=True)

@@ -139,6 +139,7 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> str:
     file_system, path = _resolve(spark, location)
     with closing(file_system.create(path, False)) as stream:
         stream.write(content)
+    _own_folders.add(location)
     return file_system.resolvePath(path).toUri().toString()
 
 

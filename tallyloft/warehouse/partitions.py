@@ -24,6 +24,8 @@ if TYPE_CHECKING:
 
 # How Spark names a null partition value, in folders and in the catalog.
 _NULL_NAMES = ("__HIVE_DEFAULT_PARTITION__", "null")
+# Up to this many partitions are looked up one by one, so a small update never lists them all.
+_ASKED_SINGLY = 16
 
 
 def replace_partitions(
@@ -50,9 +52,9 @@ def swap_in(table: Table, folder: str, emptied: Sequence[str | None]) -> list[st
     written = {_value(name): f"{folder}/{name}" for name in names}
     if not written:
         storage.discard(spark, folder)
-    values = list({*written, *emptied})
+    values = _existing(table, column, {*written, *emptied})
     found = side_by_side(spark, [partial(partition_location, table, column, one) for one in values])
-    before = {value: location for value, location in zip(values, found) if location}
+    before = dict(zip(values, found))
     try:
         _add(table, column, {value: written[value] for value in written.keys() - before.keys()})
         _repoint(table, column, {value: written[value] for value in written.keys() & before.keys()})
@@ -77,13 +79,10 @@ def partition_values(table: Table) -> list[str | None]:
     return [_value(row[0]) for row in listed]
 
 
-def partition_location(table: Table, column: str, value: str | None) -> str | None:
-    """The folder of a partition, if the table has it."""
-    partition = f"{table.sql_name} {_partition(column, value)}"
-    if not table.spark.sql(f"SHOW PARTITIONS {partition}").collect():
-        return None
-    described = table.spark.sql(f"DESCRIBE EXTENDED {partition} AS JSON")
-    return json.loads(described.collect()[0][0])["location"]
+def partition_location(table: Table, column: str, value: str | None) -> str:
+    """The folder of one of :func:`partition_values`."""
+    statement = f"DESCRIBE EXTENDED {table.sql_name} {_partition(column, value)} AS JSON"
+    return json.loads(table.spark.sql(statement).collect()[0][0])["location"]
 
 
 def retired_versions(table: Table) -> list[str]:
@@ -100,6 +99,13 @@ def retired_versions(table: Table) -> list[str]:
     return [f"{home}/{name}" for name in storage.entries(table.spark, home) if name not in in_use]
 
 
+def _existing(table: Table, column: str, values: set[str | None]) -> list[str | None]:
+    if len(values) > _ASKED_SINGLY:
+        return [value for value in partition_values(table) if value in values]
+    show = f"SHOW PARTITIONS {table.sql_name}"
+    return [one for one in values if table.spark.sql(f"{show} {_partition(column, one)}").collect()]
+
+
 def _add(table: Table, column: str, folders: Mapping[str | None, str]) -> None:
     # The markers are named because Spark 4.1 binds positional ones out of order in this statement.
     marked = {f"folder{index}": value for index, value in enumerate(folders)}

@@ -109,7 +109,7 @@ def test_an_export_is_replaced_only_on_request(spark, frame, tmp_path):
     assert set(tmp_path.rglob("*")) == first_files
 
     export_csv(second, str(tmp_path), replace=True)
-    assert not first_files & set(tmp_path.rglob("*"))
+    assert {path.name for path in first_files & set(tmp_path.rglob("[!.]*"))} == {"_SUCCESS"}
     assert_rows(read_export(spark, str(tmp_path), first.schema), [(2, "b")])
 
 
