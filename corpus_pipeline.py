@@ -7,6 +7,8 @@ table, null values and further columns; its docstring says what becomes of odd r
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,14 +69,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` table, and return the last one's result.
 
     Each result is stored as Parquet in the shared folder, so a lost executor repeats no stage, and
-    is deleted once the next one is complete.
+    is deleted once the next one is complete. The token files go to ``token_folder``, if given.
     """
+    *selecting, (last_name, last) = STAGES
     docs, previous = read_table(spark, sf_dir, "documents"), None
-    for name, stage in STAGES:
+    for name, stage in [*selecting, (last_name, partial(last, folder=token_folder))]:
         folder = storage.work_folder(spark, name)
         docs = storage.write_and_reread(stage(spark, docs, sf_dir), folder)
         if previous:
