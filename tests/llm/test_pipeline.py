@@ -25,22 +25,23 @@ def items(sample_dir):
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(
-    spark, sample_dir, sample_texts, items, monkeypatch
+    spark, sample_dir, sample_texts, items, monkeypatch, tmp_path
 ):
     inputs = []
 
     def watched(stage):
-        def run(spark, docs, data_dir):
+        def run(spark, docs, data_dir, **options):
             inputs.append(Counter(one for (one,) in tuples(docs.select("doc_id"))))
-            return stage(spark, docs, data_dir)
+            return stage(spark, docs, data_dir, **options)
 
         return run
 
     stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    records = sorted(tuples(corpus_pipeline.run(spark, sample_dir)))
+    records = sorted(tuples(corpus_pipeline.run(spark, sample_dir, str(tmp_path))))
     everything, identified, distinct, clean, mixed = inputs
 
+    assert list(tmp_path.glob("records/*.tokens"))
     assert everything.keys() == sample_texts.keys()
     assert len(identified) > 0.99 * len(everything)
     groups = brute_force.jaccard_groups({one: sample_texts[one] for one in identified})
