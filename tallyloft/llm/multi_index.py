@@ -24,8 +24,7 @@ class Grid:
     @classmethod
     def fit(cls, sample: np.ndarray, centroids: int) -> Grid:
         """Cluster the two halves of ``sample`` independently."""
-        count = min(centroids, len(sample))
-        return cls(*(_codebook(half, count) for half in _halves(sample)))
+        return cls(*(_codebook(half, centroids) for half in _halves(sample)))
 
     @property
     def cells(self) -> int:
@@ -102,8 +101,20 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([_distances(points[rows], centroids).argmin(axis=1) for rows in chunks])
 
 
+def _spread_out(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` starts by k-means++, which spends just one on a group of near copies."""
+    random, starts = np.random.default_rng(0), [points[0]]
+    gaps = np.full(len(points), np.inf)
+    while len(starts) < count:
+        gaps = np.minimum(gaps, np.square(points - starts[-1]).sum(axis=1))
+        if not gaps.any():
+            break
+        starts.append(random.choice(points, p=gaps / gaps.sum()))
+    return np.array(starts)
+
+
 def _codebook(points: np.ndarray, count: int) -> np.ndarray:
-    centroids = points[np.random.default_rng(0).choice(len(points), count, replace=False)]
+    centroids = _spread_out(points, count)
     for _ in range(KMEANS_PASSES):
         nearest = _nearest(points, centroids)
         members = np.bincount(nearest, minlength=count)
@@ -127,8 +138,9 @@ def _farthest_neighbours(
 
 
 def _at_threshold(vectors: np.ndarray, threshold: float) -> np.ndarray:
-    """Each vector turned towards the next, as data varies, until their cosine is ``threshold``."""
-    towards = np.roll(vectors, 1, axis=0) + np.random.default_rng(0).normal(0, 1e-6, vectors.shape)
+    """Each vector turned to a cosine of ``threshold``, in a random direction as the data varies."""
+    blend = np.random.default_rng(0).normal(size=(len(vectors), len(vectors)))
+    towards = blend @ (vectors - vectors.mean(axis=0))
     across = towards - vectors * (towards * vectors).sum(axis=1, keepdims=True)
     across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-12)
     return threshold * vectors + np.sqrt(1 - threshold**2) * across

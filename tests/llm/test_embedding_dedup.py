@@ -40,6 +40,14 @@ def test_cells_are_visited_in_order_of_distance():
     assert np.array_equal(grid.home_cells(vectors), by_distance[:, 0])
 
 
+def test_a_third_of_the_sample_as_near_copies_needs_no_more_probes():
+    others = directions(3_000, seed=4)
+    crowded = others.copy()
+    crowded[::3] = turned(np.tile(others[1], (1_000, 1)), np.full(1_000, 0.9999))
+    even, skewed = (Grid.fit(one, 40).probes_for(one, 0.9, 0.98) for one in (others, crowded))
+    assert skewed <= 1.2 * even
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below_it(frame):
     originals = directions(2_500, seed=2)
     vectors = np.vstack([originals, turned(originals, np.linspace(0.89, 0.92, len(originals)))])
