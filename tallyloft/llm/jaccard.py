@@ -80,7 +80,7 @@ def near_duplicate_groups(
         materialized(_distinct_sets(sketched), "sets") as sets,
         materialized(connected(_cell_members(sets, cell_sets)), "cells") as cells,
     ):
-        visited = connected(_visits(cells.where("at_home")))
+        visited = connected(_visits(cells.where("at_home"), cell_sets))
         links = cells.select("doc_id", "label").union(visited.select("doc_id", "label"))
         return materialize(_labelled(sketched, sets, connected_components(links)), "groups")
 
@@ -154,36 +154,51 @@ def _cell_members(sets: DataFrame, cell_sets: int) -> DataFrame:
             (F.col("part") == home).alias("at_home"),
             (~scout).alias("local"),
             F.col("doc_id").alias("label"),
-            *("doc_id", "text", "signatures"),
+            *("family", "part", "weight", "doc_id", "text", "signatures"),
         )
     )
 
 
-def _visits(homes: DataFrame) -> DataFrame:
-    """Sets as guests in the other cells where they may still find a link, with those cells' hosts.
+def _trips(homes: DataFrame) -> DataFrame:
+    """Each set with the other cells in which it may still find a link.
 
     Of two sets with different labels, the one with the later label travels. Labels of scouts come
-    first, so the bulk of a large family stays where it is.
+    first, so the bulk of a large family stays where it is. A key offers one range of cells for each
+    family, so the join does not grow with a family's size.
     """
     rank = F.struct("local", "label").alias("rank")
-    postings = homes.select("doc_id", "cell", rank, F.explode("signatures").alias("key"))
-    offers = postings.groupBy("key", F.col("cell").alias("host")).agg(F.min("rank").alias("offer"))
-    divided = (
-        offers.groupBy("key")
-        .agg(F.min("offer").alias("best"), F.count("*").alias("cells"))
-        .where(F.col("cells") > 1)
+    postings = homes.drop("text").select("*", rank, F.explode("signatures").alias("key"))
+    offers = postings.groupBy("key", "family").agg(
+        F.min("rank").alias("offer"), F.min("part").alias("first"), F.max("part").alias("last")
     )
-    behind = lookup_join(postings, divided, "key").where(F.col("rank") > F.col("best"))
-    trips = materialize(
+    cells = F.sum(F.col("last") - F.col("first") + 1).alias("cells")
+    divided = offers.groupBy("key").agg(F.min("offer").alias("best"), cells).where("cells > 1")
+    behind = lookup_join(postings.drop("family"), divided, "key").where("rank > best")
+    return (
         lookup_join(behind, offers, "key")
-        .where((F.col("rank") > F.col("offer")) & (F.col("cell") != F.col("host")))
-        .select("doc_id", F.col("host").alias("cell"))
-        .distinct(),
-        "trips",
+        .where("rank > offer")
+        .groupBy("doc_id", "weight", F.col("cell").alias("home"), "family")
+        .agg(F.sequence(F.min("first"), F.max("last")).alias("parts"))
+        .withColumn("part", F.explode("parts"))
+        .withColumn("cell", F.xxhash64("family", "part"))
+        .where("cell != home")
+        .select("doc_id", "weight", "cell")
+    )
+
+
+def _visits(homes: DataFrame, cell_sets: int) -> DataFrame:
+    """The travelling sets in parties of bounded size, each with a copy of the cell it visits."""
+    trips = materialize(_trips(homes), "trips")
+    crowds = trips.groupBy("cell").agg(F.ceil(F.sum("weight") / cell_sets).alias("parties"))
+    members = homes.select("cell", "at_home", "local", "label", "doc_id", "text")
+    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+    hosts = members.join(crowds, "cell").withColumn("party", every_party)
+    guests = (
+        lookup_join(trips.drop("weight"), crowds, "cell")
+        .join(members.drop("cell"), "doc_id")
+        .withColumns({"at_home": F.lit(False), "party": F.pmod(F.hash("doc_id"), "parties")})
     )
-    members = homes.drop("signatures")
-    guests = members.drop("cell").join(trips, "doc_id").withColumn("at_home", F.lit(False))
-    return members.join(trips.select("cell").distinct(), "cell").unionByName(guests)
+    return hosts.unionByName(guests).withColumn("cell", F.xxhash64("cell", "party"))
 
 
 def _connect(cell: pa.Table, sets: ShingleSets, percent: int) -> pa.Table:

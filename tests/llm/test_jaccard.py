@@ -56,8 +56,8 @@ def test_similar_sets_share_a_join_key_and_pass_the_hamming_bound(percent):
 def test_a_large_group_of_near_copies_is_connected_without_visits(documents, monkeypatch):
     visitors, visits = [], jaccard._visits
 
-    def counted_visits(homes):
-        rows = visits(homes)
+    def counted_visits(*args):
+        rows = visits(*args)
         visitors.append(rows.where("NOT at_home").count())
         return rows
 
