@@ -15,6 +15,7 @@ them in step 3, so their cost grows with their number and not with its square.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -47,11 +48,16 @@ def near_duplicate_groups(
     percent: int = 75,
     block_bytes: int = BLOCK_BYTES,
     cell_sets: int = CELL_SETS,
+    count_links: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
     Two documents link if their sets of shingles share at least ``percent`` of their union. Letters
-    A to Z count in lower case, and a text with fewer words than a shingle is one shingle.
+    A to Z count in lower case, and a text with fewer words than a shingle is one shingle. Shingles
+    are compared by 64-bit hashes.
+
+    ``count_links`` adds ``n_links``, the number of documents linked directly. For that no pair can
+    be skipped, so it costs the square of a group of near copies, spread over tasks.
 
     A null or blank text has no shingles and links with nothing. Texts of any length are read in
     full. Rows without an id are left out; rows that share one count once, with their greatest text.
@@ -67,11 +73,11 @@ def near_duplicate_groups(
         )
 
     corpus = Blocks.of(docs, block_bytes)
-    counts = count_min.estimate(
+    frequencies = count_min.estimate(
         corpus, lambda block: Segments.of(shingles(block.texts), percent).signatures
     )
     sketching = corpus.apply_with(
-        counts,
+        frequencies,
         lambda block, notes: _sketch(block, shingles(block.texts), notes, percent),
         _SKETCHED_COLUMNS,
     )
@@ -82,19 +88,28 @@ def near_duplicate_groups(
     ):
         visited = connected(_visits(cells.where("at_home"), cell_sets))
         links = cells.select("doc_id", "label").union(visited.select("doc_id", "label"))
-        return materialize(_labelled(sketched, sets, connected_components(links)), "groups")
+        of_sets = _with_components(sets, connected_components(links))
+        if count_links:
+            counts = _link_counts(cells.where("at_home"), shingles, percent, cell_sets)
+            n_links = F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))
+            of_sets = of_sets.join(counts, "doc_id", "left").withColumn("n_links", n_links)
+        return materialize(_per_document(sketched, of_sets.drop("doc_id", "copies")), "groups")
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One whole row of ``docs`` for each id that names a group of :func:`near_duplicate_groups`."""
+    """One whole row of ``docs`` for each id that names a group of :func:`near_duplicate_groups`.
+
+    Of rows that share the id it is the one with the greatest text; the other columns break a tie.
+    """
     firsts = near_duplicate_groups(docs, **options).where(F.col("doc_id") == F.col("component_id"))
     whole_row = F.struct(*map(named, docs.columns)).alias("row")
+    order = F.struct("row.text", F.col("row").dropFields("text").cast("string"))
     return (
         docs.select(F.col("doc_id").cast("long"), whole_row)
         .repartition("doc_id")
         .join(firsts, "doc_id", "semi")
         .groupBy("doc_id")
-        .agg(F.max_by("row", F.struct("row.text")).alias("row"))
+        .agg(F.max_by("row", order).alias("row"))
         .select("row.*")
     )
 
@@ -121,7 +136,7 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     return (
         sketched.where(F.col("digest").isNotNull())
         .groupBy("digest", "n_shingles")
-        .agg(F.min("doc_id").alias("doc_id"), *of_first)
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *of_first)
     )
 
 
@@ -154,7 +169,7 @@ def _cell_members(sets: DataFrame, cell_sets: int) -> DataFrame:
             (F.col("part") == home).alias("at_home"),
             (~scout).alias("local"),
             F.col("doc_id").alias("label"),
-            *("family", "part", "weight", "doc_id", "text", "signatures"),
+            *("family", "part", "weight", "doc_id", "copies", "text", "signatures"),
         )
     )
 
@@ -190,7 +205,7 @@ def _visits(homes: DataFrame, cell_sets: int) -> DataFrame:
     """The travelling sets in parties of bounded size, each with a copy of the cell it visits."""
     trips = materialize(_trips(homes), "trips")
     crowds = trips.groupBy("cell").agg(F.ceil(F.sum("weight") / cell_sets).alias("parties"))
-    members = homes.select("cell", "at_home", "local", "label", "doc_id", "text")
+    members = homes.select("cell", "at_home", "local", "label", "doc_id", "copies", "text")
     every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
     hosts = members.join(crowds, "cell").withColumn("party", every_party)
     guests = (
@@ -198,20 +213,18 @@ def _visits(homes: DataFrame, cell_sets: int) -> DataFrame:
         .join(members.drop("cell"), "doc_id")
         .withColumns({"at_home": F.lit(False), "party": F.pmod(F.hash("doc_id"), "parties")})
     )
-    return hosts.unionByName(guests).withColumn("cell", F.xxhash64("cell", "party"))
+    meetings = hosts.unionByName(guests).withColumn("cell", F.xxhash64("cell", "party"))
+    return meetings.select(members.columns)
 
 
 def _connect(cell: pa.Table, sets: ShingleSets, percent: int) -> pa.Table:
     """Compare a cell's members with its hosts, and give linked ones the first of their labels."""
     local, labels, at_home = (cell[name].to_numpy() for name in ("local", "label", "at_home"))
     bearers, ranks = arrays.group_numbers(local, labels)
-    sizes, sketches, hosts = sets.sizes, sets.bit_sketches(), np.flatnonzero(at_home)
+    hosts = np.flatnonzero(at_home)
     for one in range(len(ranks)):
         others = hosts[hosts < one] if at_home[one] else hosts
-        others = others[ranks[others] != ranks[one]]
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        possible = distances * (100 + percent) <= (sizes[others] + sizes[one]) * (100 - percent)
-        others = others[possible][np.argsort(distances[possible])]
+        others = sets.within_reach(one, others[ranks[others] != ranks[one]], percent)
         while len(others):
             other, others = others[0], others[1:]
             if sets.are_similar(one, other, percent):
@@ -222,11 +235,44 @@ def _connect(cell: pa.Table, sets: ShingleSets, percent: int) -> pa.Table:
     return pa.table({name: relabelled.get(name, cell[name]) for name in cell.column_names})
 
 
-def _labelled(sketched: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    of_set = sets.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "digest", F.coalesce("component", "doc_id").alias("component_id")
+def _link_counts(
+    homes: DataFrame, shingles: Callable[[pa.Array], ShingleSets], percent: int, cell_sets: int
+) -> DataFrame:
+    """For each set, the documents of other sets that it links with.
+
+    Every set keeps its own id as its label, and so meets each smaller id with which it shares a key
+    once: as a guest of that one's cell, which may be its own.
+    """
+
+    def count(cell: pa.Table) -> pa.Table:
+        ids, copies, at_home = (cell[name].to_numpy() for name in ("doc_id", "copies", "at_home"))
+        sets, links = shingles(cell["text"]), np.zeros(len(ids), np.int64)
+        for guest in np.flatnonzero(~at_home):
+            near = sets.within_reach(guest, np.flatnonzero(at_home & (ids < ids[guest])), percent)
+            linked = [host for host in near if sets.are_similar(guest, host, percent)]
+            links[guest] += copies[linked].sum()
+            links[linked] += copies[guest]
+        return pa.table({"doc_id": ids, "n_links": links})
+
+    apart = homes.withColumns({"local": F.lit(True), "label": F.col("doc_id")})
+    visits = _visits(apart, cell_sets)
+    own_cells = apart.withColumn("at_home", F.explode(F.lit([True, False]))).select(visits.columns)
+    counted = visits.union(own_cells).groupBy("cell")
+    return (
+        counted.applyInArrow(count, "doc_id BIGINT, n_links BIGINT")
+        .groupBy("doc_id")
+        .agg(F.sum("n_links").alias("n_links"))
     )
+
+
+def _with_components(sets: DataFrame, components: DataFrame) -> DataFrame:
+    return sets.join(components, F.col("doc_id") == F.col("node"), "left").select(
+        "digest", "doc_id", "copies", F.coalesce("component", "doc_id").alias("component_id")
+    )
+
+
+def _per_document(sketched: DataFrame, of_sets: DataFrame) -> DataFrame:
     sizes = sketched.select("doc_id", "n_shingles", "digest")
     alone = sizes.where(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
-    joined = lookup_join(sizes.where(F.col("digest").isNotNull()), of_set, "digest")
-    return joined.unionByName(alone).drop("digest")
+    joined = lookup_join(sizes.where(F.col("digest").isNotNull()), of_sets, "digest")
+    return joined.unionByName(alone, allowMissingColumns=True).drop("digest").fillna(0)

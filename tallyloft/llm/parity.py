@@ -10,6 +10,7 @@ ruling out a candidate quickly, a place is a single bit.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -49,7 +50,7 @@ class ShingleSets:
         sizes = np.bincount(owners[distinct], minlength=len(counts))
         return cls(hashes[distinct], arrays.bounds_of(sizes))
 
-    @property
+    @cached_property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
@@ -61,6 +62,15 @@ class ShingleSets:
         shared = len(np.intersect1d(self[one], self[other], assume_unique=True))
         return 100 * shared >= percent * (len(self[one]) + len(self[other]) - shared)
 
+    def within_reach(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Those ``others`` whose Hamming distance from ``one`` allows similarity, nearest first."""
+        differing = self.bit_sketches[others] ^ self.bit_sketches[one]
+        distances = np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
+        together = self.sizes[others] + self.sizes[one]
+        possible = distances * (100 + percent) <= together * (100 - percent)
+        return others[possible][np.argsort(distances[possible])]
+
+    @cached_property
     def bit_sketches(self) -> np.ndarray:
         """A row of 64-bit words for each set, in which every shingle has flipped one bit."""
         sizes = self.sizes

@@ -10,7 +10,8 @@
    whole window. The matches of successive seeds overlap, and so join up into whole passages.
 
 A frequent seed is spread over many tasks by the sort. The matches that are still undecided at
-either end of a sorted batch are settled by one aggregation, so the result is exact.
+either end of a sorted batch are settled by one aggregation, so none is lost. Beyond the seed,
+words are compared by 32-bit hashes.
 """
 
 from __future__ import annotations

@@ -24,7 +24,8 @@ def components(ids, links):
 
     def find(one):
         while root[one] != one:
-            root[one] = one = root[root[one]]
+            root[one] = root[root[one]]
+            one = root[one]
         return one
 
     for link in links:
@@ -33,9 +34,9 @@ def components(ids, links):
     return {one: find(one) for one in ids}
 
 
-def jaccard_groups(texts, width=5, percent=75):
-    """(id, number of shingles, component) from the overlap of every two texts."""
-    sets = {one: shingles(text, width) for one, text in texts.items()}
+def jaccard_links(texts, percent=75):
+    """The linked pairs of ids, from the overlap of every two texts."""
+    sets = {one: shingles(text) for one, text in texts.items()}
     holders, links = defaultdict(list), []
     for one, own in sets.items():
         overlaps = Counter(other for shingle in own for other in holders[shingle])
@@ -44,7 +45,13 @@ def jaccard_groups(texts, width=5, percent=75):
                 links.append((one, other))
         for shingle in own:
             holders[shingle].append(one)
-    return [(one, len(sets[one]), group) for one, group in components(sets, links).items()]
+    return links
+
+
+def jaccard_groups(texts):
+    """(id, number of shingles, component) for each text."""
+    groups = components(texts, jaccard_links(texts))
+    return [(one, len(shingles(texts[one])), group) for one, group in groups.items()]
 
 
 def without_repeats(texts, width):

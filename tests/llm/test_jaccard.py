@@ -32,15 +32,17 @@ def test_no_link_is_lost_between_small_blocks_and_cells(documents):
     boilerplate = prose.text(40, "boilerplate")
     framed = [f"{boilerplate} {prose.text(n % 15, n)}" for n in range(60)]
     texts = dict(enumerate(families(1) + framed))
-    found = near_duplicate_groups(documents(texts.items()), block_bytes=20_000, cell_sets=3)
-    assert_rows(found, brute_force.jaccard_groups(texts))
+    docs = documents(texts.items())
+    found = near_duplicate_groups(docs, block_bytes=20_000, cell_sets=3, count_links=True)
+    links = Counter(one for link in brute_force.jaccard_links(texts) for one in link)
+    assert_rows(found, [(*row, links[row[0]]) for row in brute_force.jaccard_groups(texts)])
 
 
 @pytest.mark.parametrize("percent", [51, 75, 90, 100])
 def test_similar_sets_share_a_join_key_and_pass_the_hamming_bound(percent):
     texts = families(percent)
     sets = ShingleSets.of(pa.array(texts), 5)
-    segments, sketches = Segments.of(sets, percent), sets.bit_sketches()
+    segments, sketches = Segments.of(sets, percent), sets.bit_sketches
     counts = Counter(segments.signatures.tolist())
     magnitudes = np.array([counts[one].bit_length() for one in segments.signatures.tolist()])
     owners, signatures = segments.rarest_shared(magnitudes)
