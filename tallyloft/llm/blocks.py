@@ -1,8 +1,8 @@
 """A corpus dealt into blocks that fit in a task, for work that takes several passes over it.
 
-A block holds the same documents in the same order in every pass. So it can send bare hashes to the
-shards that own them, and match the replies by position: no ids or places travel with the hashes.
-Within one query, Spark shuffles the texts once and all passes read that shuffle.
+A block holds the same documents in the same order in every pass, so a later pass can recompute what
+an earlier one saw instead of carrying it along. Within one query, Spark shuffles the texts once and
+all passes read that shuffle.
 """
 
 from __future__ import annotations
@@ -15,44 +15,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloft.llm import arrays, tasks
+from tallyloft.llm import tasks
 from tallyloft.session import shuffle_width
 
 BLOCK_BYTES = 4 << 20
-BLOCKS_PER_SHARD = 3
 BLOCKS_PER_TASK = 32
 ROW_BYTES = 32
 
-_REPLY_COLUMNS = "block BIGINT, shard BIGINT, reply BINARY"
-
 
 @dataclass(frozen=True)
 class Block:
-    """The documents of one block by ascending id, and how many shards the corpus has."""
+    """The documents of one block, by ascending id."""
 
     number: int
-    shards: int
     ids: np.ndarray
     texts: pa.Array
 
     @classmethod
-    def of(cls, rows: pa.Table, shards: int) -> Block:
+    def of(cls, rows: pa.Table) -> Block:
         rows = rows.sort_by("doc_id")
         ids, texts = rows["doc_id"].to_numpy(), rows["text"].combine_chunks()
-        return cls(rows["block"][0].as_py(), shards, ids, texts)
-
-    def messages(self, hashes: np.ndarray, **fields: np.ndarray) -> pa.Table:
-        """A row for each shard that owns some of the sorted ``hashes``, with their ``fields``."""
-        shard_of = arrays.scaled(hashes, self.shards)
-        runs = tasks.equal_runs(shard_of)
-        columns = {
-            "block": np.full(len(runs), self.number),
-            "shard": np.array([shard_of[run.start] for run in runs], np.int64),
-            "entries": np.array([run.stop - run.start for run in runs], np.int64),
-        }
-        for name, values in fields.items():
-            columns[name] = tasks.packed(values[run] for run in runs)
-        return pa.table(columns)
+        return cls(rows["block"][0].as_py(), ids, texts)
 
 
 @dataclass(frozen=True)
@@ -60,7 +43,7 @@ class Blocks:
     """All blocks of a corpus. Their number grows with it, and their size does not."""
 
     rows: DataFrame
-    shards: int
+    count: int
     partitions: int
 
     @classmethod
@@ -80,44 +63,19 @@ class Blocks:
             .groupBy("block", "doc_id")
             .agg(F.max("text").alias("text"))
         )
-        return cls(dealt, count // BLOCKS_PER_SHARD + 1, partitions)
+        return cls(dealt, count, partitions)
 
     def apply(self, work: Callable[[Block], pa.Table], columns: str) -> DataFrame:
         """The rows that ``work`` makes of each block."""
-        shards = self.shards
-        return self.rows.groupBy("block").applyInArrow(
-            lambda rows: work(Block.of(rows, shards)), columns
-        )
+        return self.rows.groupBy("block").applyInArrow(lambda rows: work(Block.of(rows)), columns)
 
     def apply_with(
         self, notes: DataFrame, work: Callable[[Block, pa.Table], pa.Table], columns: str
     ) -> DataFrame:
         """The rows that ``work`` makes of each block and the ``notes`` that name its ``block``."""
-        shards = self.shards
         by_block = notes.repartition(self.partitions, "block").groupBy("block")
         return (
             self.rows.groupBy("block")
             .cogroup(by_block)
-            .applyInArrow(lambda rows, own: work(Block.of(rows, shards), own), columns)
+            .applyInArrow(lambda rows, own: work(Block.of(rows), own), columns)
         )
-
-    def replies(self, messages: DataFrame, answer: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-        """Let each shard ``answer`` its :meth:`Block.messages` with one byte for every entry."""
-
-        def reply(received: pa.Table) -> pa.Table:
-            cuts = np.cumsum(received["entries"].to_numpy())[:-1]
-            answers = tasks.packed(np.split(answer(received).astype(np.uint8), cuts))
-            return received.select(["block", "shard"]).append_column("reply", answers)
-
-        by_shard = messages.repartition(self.partitions, "shard").groupBy("shard")
-        return by_shard.applyInArrow(reply, _REPLY_COLUMNS)
-
-
-def message_columns(*fields: str) -> str:
-    """The columns of :meth:`Block.messages` with these fields."""
-    return "block BIGINT, shard BIGINT, entries BIGINT" + "".join(f", {f} BINARY" for f in fields)
-
-
-def answers(replies: pa.Table) -> np.ndarray:
-    """The bytes in one block's replies, in the order of the hashes that it sent."""
-    return tasks.unpacked(replies.sort_by("shard")["reply"], np.uint8)

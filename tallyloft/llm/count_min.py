@@ -17,23 +17,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyloft.llm import arrays, tasks
-from tallyloft.llm.blocks import Block, Blocks, answers, message_columns
+from tallyloft.llm import arrays
+from tallyloft.llm.blocks import Block, Blocks
+from tallyloft.llm.shards import Entries, Question, Shards, answers
 
 ROWS = 3
 COUNTERS_PER_ENTRY = 4
+# A count travels as one byte, which is ample to tell what is repeated and what is frequent.
+MOST_SENT = 255
 
 
 def estimate(corpus: Blocks, hashes_of: Callable[[Block], np.ndarray]) -> DataFrame:
     """Count the hashes of all blocks, and return the notes from which :func:`magnitudes` reads."""
+    question = Question(
+        fields={"addresses": np.uint32, "values": np.uint8},
+        answer=_merged_magnitudes,
+        merge=lambda counts, groups: np.minimum(np.bincount(groups, counts), MOST_SENT),
+        refine=lambda estimates, counts, merged: estimates,
+    )
+    shards = Shards.of(corpus, question)
 
     def own_sketch(block: Block) -> pa.Table:
         distinct, counts = np.unique(hashes_of(block), return_counts=True)
-        saturated = np.minimum(counts, 255).astype(np.uint8)
-        return block.messages(distinct, addresses=distinct.astype(np.uint32), counts=saturated)
+        saturated = np.minimum(counts, MOST_SENT)
+        return shards.messages(block, distinct, addresses=distinct, values=saturated)
 
-    sketches = corpus.apply(own_sketch, message_columns("addresses", "counts"))
-    return corpus.replies(sketches, _merged_magnitudes)
+    return shards.replies(corpus.apply(own_sketch, shards.message_columns))
 
 
 def magnitudes(hashes: np.ndarray, notes: pa.Table) -> np.ndarray:
@@ -44,9 +53,9 @@ def magnitudes(hashes: np.ndarray, notes: pa.Table) -> np.ndarray:
     return answers(notes)[arrays.group_numbers(hashes)[1]]
 
 
-def _merged_magnitudes(sketches: pa.Table) -> np.ndarray:
-    addresses = tasks.unpacked(sketches["addresses"], np.uint32).astype(np.uint64)
-    counts = tasks.unpacked(sketches["counts"], np.uint8).astype(np.float32)
+def _merged_magnitudes(sketches: Entries) -> np.ndarray:
+    addresses = sketches["addresses"].astype(np.uint64)
+    counts = sketches["values"].astype(np.float32)
     width = COUNTERS_PER_ENTRY * len(addresses)
     least = np.full(len(addresses), np.inf, np.float32)
     for row in range(ROWS):

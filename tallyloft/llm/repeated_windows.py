@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloft.llm import arrays, count_min, tasks
-from tallyloft.llm.blocks import BLOCK_BYTES, Block, Blocks, answers, message_columns
+from tallyloft.llm import arrays, count_min
+from tallyloft.llm.blocks import BLOCK_BYTES, Block, Blocks
+from tallyloft.llm.shards import Entries, Question, Shards, answers
 from tallyloft.llm.words import SHORTENED_COLUMNS, Words
 
 
@@ -40,6 +41,14 @@ def remove_repeated_windows(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
+    corpus = Blocks.of(docs, block_bytes)
+    question = Question(
+        fields={"addresses": np.uint32, "checks": np.uint64, "values": np.int64},
+        answer=_has_earlier_holder,
+        merge=arrays.group_minima,
+        refine=lambda held_earlier, holders, first: (held_earlier > 0) | (holders > first),
+    )
+    shards = Shards.of(corpus, question)
 
     def window_hashes(block: Block) -> np.ndarray:
         words = Words.of(block.texts)
@@ -47,12 +56,8 @@ def remove_repeated_windows(
 
     def claim(block: Block, notes: pa.Table) -> pa.Table:
         found = _Suspects.of(block, Words.of(block.texts), window, notes)
-        return block.messages(
-            found.hashes,
-            addresses=found.hashes.astype(np.uint32),
-            checks=found.checks,
-            holders=found.first_holders,
-        )
+        fingerprints = {"addresses": found.hashes, "checks": found.checks}
+        return shards.messages(block, found.hashes, **fingerprints, values=found.first_holders)
 
     def cut(block: Block, notes: pa.Table) -> pa.Table:
         words = Words.of(block.texts)
@@ -61,11 +66,10 @@ def remove_repeated_windows(
         repeats = held_earlier[found.groups] | (found.holders > found.first_holders[found.groups])
         return words.shortened(block.ids, found.starts[repeats], found.starts[repeats] + window)
 
-    corpus = Blocks.of(docs, block_bytes)
     estimates = count_min.estimate(corpus, window_hashes)
-    claims = corpus.apply_with(estimates, claim, message_columns("addresses", "checks", "holders"))
-    verdicts = corpus.replies(claims, _has_earlier_holder).withColumn("exact", F.lit(True))
-    notes = verdicts.unionByName(estimates.withColumn("exact", F.lit(False)))
+    claims = corpus.apply_with(estimates, claim, shards.message_columns)
+    settled = shards.replies(claims).withColumn("exact", F.lit(True))
+    notes = settled.unionByName(estimates.withColumn("exact", F.lit(False)))
     return corpus.apply_with(notes, cut, SHORTENED_COLUMNS)
 
 
@@ -95,9 +99,6 @@ class _Suspects:
         return cls(starts, holders, groups, hashes[examples], checks[examples], first_holders)
 
 
-def _has_earlier_holder(claims: pa.Table) -> np.ndarray:
-    holders = tasks.unpacked(claims["holders"], np.int64)
-    _, groups = arrays.group_numbers(
-        tasks.unpacked(claims["checks"], np.uint64), tasks.unpacked(claims["addresses"], np.uint32)
-    )
-    return holders > arrays.group_minima(holders, groups)[groups]
+def _has_earlier_holder(claims: Entries) -> np.ndarray:
+    _, groups = arrays.group_numbers(claims["checks"], claims["addresses"])
+    return claims["values"] > arrays.group_minima(claims["values"], groups)[groups]

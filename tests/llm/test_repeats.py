@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyloft.llm import count_min, queries
+from tallyloft.llm import count_min, queries, shards
 from tallyloft.llm.blocks import Blocks
 from tallyloft.llm.repeated_windows import remove_repeated_windows
 from tallyloft.llm.suffix_array import remove_repeated_passages
@@ -36,8 +36,13 @@ def test_the_sample_equals_brute_force(spark, sample_dir, sample_texts, query, w
 
 
 @either
-@pytest.mark.parametrize(("width", "vocabulary"), [(1, 3000), (13, 2), (50, 1000)])
-def test_overlapping_excerpts_in_many_blocks(documents, settings, remove, width, vocabulary):
+@pytest.mark.parametrize(
+    ("width", "vocabulary", "receivers"), [(1, 3000, 2), (13, 2, 100), (50, 1000, 4)]
+)
+def test_overlapping_excerpts_in_many_blocks_with_and_without_relays(
+    documents, settings, monkeypatch, remove, width, vocabulary, receivers
+):
+    monkeypatch.setattr(shards, "MOST_RECEIVERS", receivers)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     draw, shared, texts = random.Random(width), prose.words(150, "shared", vocabulary), {}
     for one in draw.sample(range(-500, 500), 200):
@@ -77,7 +82,9 @@ def test_a_table_without_words(documents, remove, rows, expected):
     assert summary(remove(documents(rows))) == expected
 
 
-def test_the_sketch_never_underestimates_and_seldom_overestimates(documents):
+@pytest.mark.parametrize("receivers", [100, 3])
+def test_the_sketch_is_never_too_low_and_seldom_too_high(documents, monkeypatch, receivers):
+    monkeypatch.setattr(shards, "MOST_RECEIVERS", receivers)
     texts = {n: f"{prose.text(300, n, 10**6)}{' the' * 300}" for n in range(100)}
 
     def hashes(block):
