@@ -19,6 +19,11 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The rows of a hot key compress well, so a modest excess in bytes is a large one in rows.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A job for listing folders costs more than it saves until there are many.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Otherwise every start of a stream gets a class loader of its own, and compiles its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line behind every column takes several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -28,12 +28,15 @@ from tallyloft.functions.text import named, quote_name
 from tallyloft.operators.conform import by_position, column_list, conform, pick_columns
 from tallyloft.operators.latest import keep_latest, merge_latest
 from tallyloft.quality.gates import Gate
+from tallyloft.session import defaults
 from tallyloft.warehouse import partitions
 
 # With this option a table includes its subfolders, so that one rename can add a whole batch.
 _NESTED = "recursiveFileLookup"
 # What the latest load of a partitioned table noted in the catalog.
 _LABEL, _UNIQUE_KEY = "tallyloft.label", "tallyloft.unique_by"
+# Many small partitions cost by their files, not their bytes, so they should not go to one task.
+_WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class Buckets(NamedTuple):
@@ -356,7 +359,8 @@ class Table:
             elif partitioned_by:
                 # Each partition gets few files, and a large one is still shared among tasks.
                 gathered = rows.hint("rebalance", *map(named, partitioned_by))
-                gathered.write.partitionBy(*partitioned_by).parquet(folder)
+                with defaults(self.spark, _WRITE_ON_ALL_CORES):
+                    gathered.write.partitionBy(*partitioned_by).parquet(folder)
             else:
                 rows.write.parquet(folder)
             for gate in gates:

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyloft.session import JOB_SETTINGS
 from tallyloft.warehouse.tables import Schema
 from tests import support
 from tests.awkward import awkward_tables
@@ -17,10 +18,10 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "3g")
+        .config(map=JOB_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "20")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
