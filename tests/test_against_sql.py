@@ -116,6 +116,27 @@ def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.monthly_channel_revenue,
+        plans.job_csv_refresh,
+        plans.job_forecast_upsert,
+        plans.job_replica_repair,
+        warehouse.bulk_append,
+        analytics.user_session_sequence,
+        analytics.channel_transitions,
+        analytics.monthly_user_growth,
+        quality.check_daily_volume,
+        sources.csv_export,
+        streaming.stream_session_join,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_its_sql_on_the_odd_tables(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, EXPECTED[query])
+
+
 @each_query
 def test_query_on_empty_tables(spark, empty_dir, query):
     if query in REFUSE_EMPTY_INPUT:
