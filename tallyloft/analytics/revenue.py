@@ -10,6 +10,7 @@ from tallyloft.analytics.sessions import (
     flag_paid,
     join_sessions,
     session_months,
+    session_months_with_spending,
     session_payments,
     session_spans,
     weighted_sum,
@@ -168,9 +169,8 @@ def _monthly_spending(
     channels: DataFrame, times: DataFrame, payments: DataFrame, *by: str
 ) -> DataFrame:
     """``paid``, ``gross_revenue`` and ``net_revenue`` per month and the columns ``by``."""
-    sessions = session_months(times).join(session_payments(payments), "sessionid", "left")
     return (
-        join_sessions(channels, sessions)
+        join_sessions(channels, session_months_with_spending(times, payments))
         .groupBy("month", *by)
         .agg(
             F.bool_or("paid").alias("paid"),

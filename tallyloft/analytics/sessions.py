@@ -16,6 +16,10 @@ from tallyloft.functions.ordering import sortable
 from tallyloft.operators.joins import lookup_join
 from tallyloft.operators.rows import with_known
 
+# Two day numbers that no month has, and room for them beside the months of the years 1 to 9999.
+_NO_TIME, _PAYMENT = 2**31 - 1, 2**31 - 2
+_CALENDAR_SLOTS = 12 * 9999 + 2
+
 
 def join_sessions(rows: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
     """Join ``rows`` to one of this module's summaries. A null ``sessionid`` matches nothing."""
@@ -55,12 +59,28 @@ def session_payments(payments: DataFrame) -> DataFrame:
     return (
         with_known(payments, "sessionid")
         .groupBy("sessionid")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.sum("amount").alias("gross_revenue"),
-            F.sum(F.when(is_false("refunded"), F.col("amount"))).alias("net_revenue"),
-            F.bool_or(F.col("amount") > 0).alias("paid"),
-        )
+        .agg(F.count("*").alias("transactions"), *_spending())
+    )
+
+
+def session_months_with_spending(times: DataFrame, payments: DataFrame) -> DataFrame:
+    """:func:`session_months`, each with its session's revenue and ``paid``, in a single shuffle.
+
+    Both tables are stacked and reduced by session. The rows of each month are counted in a
+    frequent-items sketch with room for every month of the calendar, so the counts are exact.
+    """
+    stacked = times.select(
+        "sessionid", F.coalesce(F.unix_date(month_of("ts")), F.lit(_NO_TIME)).alias("slot")
+    ).unionByName(payments.withColumn("slot", F.lit(_PAYMENT)), allowMissingColumns=True)
+    slots = F.expr(f"approx_top_k(slot, {_CALENDAR_SLOTS}, {_CALENDAR_SLOTS})").alias("slots")
+    return (
+        with_known(stacked, "sessionid")
+        .groupBy("sessionid")
+        .agg(slots, *_spending())
+        .select("*", F.inline("slots").alias("slot", "copies"))
+        .where(F.col("slot") != _PAYMENT)
+        .withColumn("month", F.date_from_unix_date(F.nullif("slot", F.lit(_NO_TIME))))
+        .drop("slots", "slot")
     )
 
 
@@ -81,6 +101,14 @@ def complete_visits(channels: DataFrame, times: DataFrame, payments: DataFrame)
     return join_sessions(owners.distinct(), timed)
 
 
+def _spending() -> list[Column]:
+    return [
+        F.sum("amount").alias("gross_revenue"),
+        F.sum(F.when(is_false("refunded"), F.col("amount"))).alias("net_revenue"),
+        F.bool_or(F.col("amount") > 0).alias("paid"),
+    ]
+
+
 def _paid_sessions(payments: DataFrame) -> DataFrame:
     paid = with_known(payments, "sessionid").where(F.col("amount") > 0).select("sessionid")
     return paid.distinct().withColumn("paid", F.lit(True))

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloft.analytics import (
     attribution,
@@ -24,9 +25,10 @@ from tallyloft.operators.latest import keep_latest
 from tallyloft.operators.sequence import number_rows
 from tallyloft.quality import consistency
 from tallyloft.quality import queries as quality
+from tallyloft.sources import csv_bodies
 from tallyloft.streaming.sightings import first_sightings
 from tallyloft.warehouse import queries as warehouse
-from tests.support import assert_rows, final_plan, tuples
+from tests.support import ANSWERS, PAYMENTS, assert_rows, final_plan, tuples
 
 ROWS = 300_000
 HOT_ROWS = ROWS // 3
@@ -71,6 +73,20 @@ def test_a_hot_session_is_counted_without_its_rows_being_multiplied(hot_session)
     assert_rows(consistency.session_links(*hot_session).select("multiplied_sessions"), [(1,)])
 
 
+def test_the_revenue_report_reduces_times_and_payments_in_one_shuffle(hot_session):
+    plan = planned(revenue.monthly_channel_revenue(*hot_session))
+    assert (plan.count("Exchange"), plan.count("Join")) == (6, 1)
+
+
+def test_the_months_of_a_session_are_counted_exactly_however_many(spark, frame):
+    times = spark.range(30_000, numPartitions=4).selectExpr(
+        "'s' AS sessionid", "CAST(add_months(DATE '1600-01-01', id % 20000) AS TIMESTAMP_NTZ) AS ts"
+    )
+    found = sessions.session_months_with_spending(times, frame(PAYMENTS, [("s", 5, False)]))
+    expected = tuples(sessions.session_months(times))
+    assert_rows(found.select("sessionid", "month", "copies"), expected)
+
+
 @pytest.mark.parametrize(
     "report",
     [
@@ -193,3 +209,9 @@ def test_no_plan_needs_a_nested_loop_or_python(spark, sample_dir, query):
 
 def test_each_line_is_split_once(spark, sample_dir):
     assert planned(quality.check_csv_lines(spark, sample_dir)).count("split(line") == 1
+
+
+def test_a_load_and_its_report_do_not_parse_the_bodies_again(frame):
+    files = frame("file_id BIGINT, body STRING", [(1, "7,,9"), (2, "not an answer")])
+    batch = csv_bodies.csv_bodies(files)(StructType.fromDDL(ANSWERS))
+    assert "split" not in planned(batch.rows) + planned(batch.intake)
