@@ -8,6 +8,7 @@ Radeva, "Loss-weighted decoding", 2008). So a few wrong bits do not change the a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,16 +55,12 @@ class LanguageModel:
             _examples,
             "lang STRING, draw BIGINT, places BINARY, values BINARY",
         )
-        examples = examples.toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")])
-        languages = sorted(set(examples["lang"].to_pylist()))
-        numbers = {lang: number for number, lang in enumerate(languages)}
-        labels = np.array([numbers[lang] for lang in examples["lang"].to_pylist()], np.int64)
-        features = [
-            (np.frombuffer(at.as_buffer(), np.uint16), np.frombuffer(value.as_buffer(), np.float16))
-            for at, value in zip(examples["places"], examples["values"])
-        ]
+        columns = "languages ARRAY<STRING>, weights BINARY, reliability BINARY"
+        fitted = tasks.map_partitions(examples.repartition(1), _fitted, columns).collect()
+        languages, weights, reliability = fitted[0] if fitted else ([], b"", b"")
         code = codewords(len(languages))
-        return cls(tuple(languages), code, *_train(features, labels, code))
+        weights = np.frombuffer(weights, np.float32).reshape(1 << FEATURE_BITS, code.shape[1])
+        return cls(tuple(languages), code, weights, np.frombuffer(reliability).reshape(code.shape))
 
     def guess(self, spark: SparkSession, text: Column, least_margin: float = 0.1) -> Column:
         """A struct of ``lang``, ``score`` (0 to 1), ``ambiguous`` and ``rejected`` for each text.
@@ -173,6 +170,22 @@ def _examples(sample: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the model of all examples, if there are any."""
+    examples = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+    if not examples:
+        return
+    names = np.array([lang for lang, *_ in examples], object)
+    languages, labels = np.unique(names, return_inverse=True)
+    features = [
+        (np.frombuffer(places, np.uint16), np.frombuffer(values, np.float16))
+        for *_, places, values in examples
+    ]
+    weights, reliability = _train(features, labels, codewords(len(languages)))
+    model = {"weights": tasks.packed([weights]), "reliability": tasks.packed([reliability])}
+    yield pa.record_batch({"languages": [languages.tolist()], **model})
+
+
 def _train(
     features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, code: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
