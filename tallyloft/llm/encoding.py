@@ -5,18 +5,22 @@ from __future__ import annotations
 import os
 import string
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyloft.llm import arrays
+from tallyloft.llm import arrays, characters
 from tallyloft.llm.words import is_space, joined_bytes
 
-REMEMBERED_PIECES = 600_000
-REMEMBERED_PIECE_BYTES = 32
+# What a worker remembers takes 32 MB for the pieces, and about as much for their ids.
+REMEMBERED_PIECES = 1 << 21
+REMEMBERED_IDS = 1 << 23
+PIECES_PER_CALL = 200
 
+_ENTRY = np.dtype([("check", np.uint64), ("start", np.int32), ("count", np.int32)])
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -24,11 +28,12 @@ _IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 class Encoder:
-    """Gives exactly the ids of ``Tokenizer.encode`` without special tokens, padding or truncation.
+    """Gives the ids of ``Tokenizer.encode`` without special tokens, padding or truncation.
 
     A byte-level tokenizer never merges across the white space before a word, nor from a letter into
-    punctuation. Texts are cut there, and the ids of the pieces are remembered, as most come again.
-    Any other tokenizer gets whole texts.
+    punctuation. Texts are cut there, and the ids of the pieces are remembered, as most come again:
+    one hash of a piece chooses its slot, and a second must agree in all 64 bits. Any other
+    tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -37,44 +42,77 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
+        self.greatest_id = max(vocabulary.values())
+        self._may_cut = self._is_byte_level(vocabulary) and all(map(_stays_whole, added.values()))
+
+        self._token_bytes = np.zeros(self.greatest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._begins_word = np.arange(256) > 0x20
-        self._begins_word[[*_WIDE_SPACE_LEADS, *(one.content.encode()[0] for one in added)]] = False
-        self._may_cut = self._is_byte_level() and all(map(self._stays_whole, added))
-        self.greatest_id = max(self._tokenizer.get_vocab().values())
+        self._begins_word[list(_WIDE_SPACE_LEADS)] = False
+        for token_id, token in added.items():
+            self._token_bytes[token_id] = len(token.content.encode())
+            self._begins_word[token.content.encode()[0]] = False
+        self._forget()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null text has none."""
-        data, text_bounds = joined_bytes(texts, b"")
-        is_cut = self._cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        texts = characters.decoded(texts)
+        if not self._may_cut:
+            return [np.array(ids, np.uint32) for ids in self._tokenize(texts)]
+        data, text_bounds = joined_bytes(pa.array(texts, pa.large_string()), b"")
+        is_cut = self._cuts(data)
         is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        pieces = pieces.dictionary_encode()
-
-        encoded = self._piece_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        used = pieces.indices.to_numpy()
-        places = arrays.ranges(arrays.bounds_of(counts)[used], counts[used])
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[places]
-        id_bounds = arrays.bounds_of(counts[used])[np.searchsorted(cuts, text_bounds)]
+        entries = self._entries(data, cuts[:-1], cuts[1:])
+        ids = self._ids.take(arrays.ranges(entries["start"], entries["count"]))
+        id_bounds = arrays.bounds_of(entries["count"])[np.searchsorted(cuts, text_bounds)]
+        if self._used > REMEMBERED_IDS:
+            self._forget()
         return np.split(ids, id_bounds[1:-1])
 
-    def _piece_ids(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > REMEMBERED_PIECES:
-            self._known = {piece: ids for piece, ids in zip(pieces, encoded) if ids is not None}
-        new = [pieces[place].decode(errors="replace") for place in missing]
-        encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        for place, encoding in zip(missing, encodings):
-            encoded[place] = np.array(encoding.ids, np.uint32).tobytes()
-            if len(pieces[place]) <= REMEMBERED_PIECE_BYTES:
-                self._known[pieces[place]] = encoded[place]
-        return encoded
+    def _forget(self) -> None:
+        self._slots = np.zeros(REMEMBERED_PIECES, _ENTRY)
+        self._ids, self._used = np.empty(REMEMBERED_IDS, np.uint32), 0
+
+    def _entries(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the ids of each piece are remembered, after the new ones have been encoded."""
+        slots = arrays.scaled(arrays.span_hashes(data, starts, ends), len(self._slots))
+        checks = arrays.span_hashes(data, starts, ends, seed=1)
+        entries = self._slots.take(slots)
+        missing = np.flatnonzero(entries["check"] != checks)
+        examples, groups = arrays.group_numbers(slots[missing], checks[missing])
+        new = missing[examples]
+        lengths = ends[new] - starts[new]
+        ids, bounds = self._encode_pieces(data.take(arrays.ranges(starts[new], lengths)), lengths)
+
+        added = np.empty(len(new), _ENTRY)
+        added["check"], added["count"] = checks[new], np.diff(bounds)
+        added["start"] = self._used + bounds[:-1]
+        self._slots[slots[new]], entries[missing] = added, added[groups]
+        if self._used + len(ids) > len(self._ids):
+            self._ids = np.concatenate([self._ids[: self._used], ids])
+        self._ids[self._used : self._used + len(ids)] = ids
+        self._used += len(ids)
+        return entries
+
+    def _encode_pieces(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ids of consecutive pieces, and their bounds.
+
+        A call costs more than a word, so pieces go in together wherever they cannot merge. Their
+        ids are parted again by the bytes that each stands for.
+        """
+        content, bounds = data.tobytes(), arrays.bounds_of(lengths)
+        begins_call = ~self._cuts(data)[bounds] | np.append(lengths == 1, True)
+        begins_call[::PIECES_PER_CALL] = True
+        calls = [content[start:end].decode() for start, end in pairwise(bounds[begins_call])]
+        ids = np.fromiter(chain.from_iterable(self._tokenize(calls)), np.uint32)
+        return ids, np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), bounds)
+
+    def _tokenize(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -82,19 +120,23 @@ class Encoder:
         is_cut[1:-1] |= _IS_LETTER.take(data[:-1]) & _IS_STOP.take(data[1:])
         return is_cut
 
-    def _is_byte_level(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
+    def _is_byte_level(self, vocabulary: dict[str, int]) -> bool:
+        splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
         if self._tokenizer.normalizer is not None or not isinstance(splitter, ByteLevel):
             return False
-        return splitter.use_regex and not splitter.add_prefix_space
-
-    def _stays_whole(self, token) -> bool:
-        content = np.frombuffer(token.content.encode(), np.uint8)
-        has_border = (is_space(content) | _IS_STOP[content]).any()
-        return not (has_border or token.lstrip or token.rstrip or token.single_word)
+        marks = ("continuing_subword_prefix", "end_of_word_suffix")
+        is_plain = not splitter.add_prefix_space and not any(getattr(model, m, "") for m in marks)
+        return is_plain and splitter.use_regex and vocabulary.keys() >= set(ByteLevel.alphabet())
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
     """This worker's encoder for a tokenizer's JSON, kept from task to task."""
     return Encoder(definition)
+
+
+def _stays_whole(token) -> bool:
+    """Whether an added token is found in the pieces just as in the whole text."""
+    content = np.frombuffer(token.content.encode(), np.uint8)
+    has_border = (is_space(content) | _IS_STOP[content]).any()
+    return not (has_border or token.lstrip or token.rstrip or token.single_word)

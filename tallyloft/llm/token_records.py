@@ -112,7 +112,7 @@ def _records(docs: pa.RecordBatch, encoder: Encoder, end_id: int) -> Iterator[tu
     """The id, the number of tokens and the record of each document."""
     kind = np.dtype("<u2" if max(encoder.greatest_id, end_id) < 1 << 16 else "<u4")
     end = np.array([end_id], kind).tobytes()
-    for piece in tasks.text_pieces(docs["text"], 2 * tasks.PIECE_BYTES):
+    for piece in tasks.text_pieces(docs["text"]):
         encoded = encoder.encode(docs["text"][piece])
         for doc_id, ids in zip(docs["doc_id"][piece].to_pylist(), encoded):
             head = _SEQUENCE.pack(doc_id, kind.itemsize)

@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyloft.llm import queries, record_files, token_records
-from tallyloft.llm.encoding import shared_encoder
+from tallyloft.llm import encoding, queries, record_files, token_records
+from tallyloft.llm.encoding import Encoder
 from tallyloft.llm.record_files import DamagedRecord, RecordWriter
 from tallyloft.llm.token_records import read_token_records, unframe, write_token_records
 from tests.llm import prose
@@ -27,21 +27,32 @@ def encode(tokenizer_file):
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer_file, name):
+@pytest.mark.parametrize(
+    ("name", "memory"),
+    [("byte_bpe_50k.json", 100_000), ("byte_bpe_50k.json", 50), ("word_bpe_49k.json", 50)],
+)
+def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer_file, monkeypatch, name, memory):
+    monkeypatch.setattr(encoding, "REMEMBERED_PIECES", memory)
+    monkeypatch.setattr(encoding, "REMEMBERED_IDS", memory)
     definition = Path(tokenizer_file).with_name(name).read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition)
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(texts, min_size=1, max_size=8))
     def check(some):
-        found = shared_encoder(definition).encode(pa.array(some, pa.string()))
+        found = encoder.encode(pa.array(some, pa.string()))
         whole = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in some]
         assert [ids.tolist() for ids in found] == whole
 
     check()
 
 
+def test_words_with_any_european_character_are_encoded_as_in_whole_texts(tokenizer_file, encode):
+    text = " ".join(f"a{chr(code)}s" for code in range(0x530))
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    assert [*encoder.encode(pa.array([text]))[0].tolist(), 0] == encode(text)
+
+
 def test_the_sample_makes_the_round_trip(spark, sample_dir, sample_texts, encode):
     expected, start = [], 0
     for one, text in sorted(sample_texts.items()):
