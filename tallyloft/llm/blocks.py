@@ -52,7 +52,7 @@ class Blocks:
 
         Rows without an id are left out. Rows that share one count once, with their greatest text.
         """
-        tasks.supply_library(docs.sparkSession)
+        tasks.prepare_workers(docs.sparkSession)
         docs = tasks.id_and_text(docs)
         rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         count = (rows * ROW_BYTES + (text_bytes or 0)) // block_bytes + 1

@@ -20,7 +20,9 @@ import tallyloft
 from tallyloft import storage
 
 PIECE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -36,7 +38,7 @@ def map_partitions(
     columns: str,
 ) -> DataFrame:
     """``mapInArrow``, on workers that are sure to have this library."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, columns)
 
 
@@ -61,13 +63,13 @@ def text_function(
     def each_piece(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[piece]) for piece in text_pieces(texts)])
 
-    supply_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(each_piece, kind)
 
 
-def text_pieces(texts: pa.Array, size: int = PIECE_BYTES) -> list[slice]:
+def text_pieces(texts: pa.Array) -> list[slice]:
     """:func:`pieces` of whole texts, by their bytes."""
-    return pieces(pc.binary_length(texts).fill_null(0).to_numpy(), size)
+    return pieces(pc.binary_length(texts).fill_null(0).to_numpy(), PIECE_BYTES)
 
 
 def pieces(lengths: np.ndarray, size: int) -> list[slice]:
@@ -91,7 +93,14 @@ def unpacked(values: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_pylist()), kind)
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, and get small batches unless the session says not."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Send the library's source to the Python workers, once, unless it came as an archive."""
     context, package = spark.sparkContext, Path(tallyloft.__file__).parent
     if context in _supplied or not package.is_dir():
