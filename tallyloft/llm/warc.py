@@ -65,7 +65,7 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with RecordWriter(folder, ".warc.gz", file_bytes, archive.info_record) as writer:
             for batch in batches:
-                for piece in tasks.text_pieces(batch["payload"], record_files.READ_BYTES):
+                for piece in tasks.text_pieces(batch["payload"]):
                     made = (archive.page_record(**page) for page in batch[piece].to_pylist())
                     entries = [(*entry, *writer.add(record)) for entry, record in made]
                     yield _batch(entries, file=pa.string(), offset=pa.int64(), length=pa.int64())
