@@ -6,6 +6,9 @@ with each resident of a greater id is computed exactly, so a pair is seen at mos
 
 Cells are packed into tiles of bounded size; a crowded cell spans several, and its visitors go to
 all of them. A tile gives back a count and one spanning link per vector, never the pairs.
+
+A large crowd of near copies gets a cell beside the grid (:mod:`cores`). Its members all link, so
+they are counted and not compared, and they stay where they are: whatever is within reach visits.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloft.llm import arrays, tasks
+from tallyloft.llm.cores import Cores
 from tallyloft.llm.multi_index import Grid, row_chunks, unit_length
 from tallyloft.operators.components import connected_components
 from tallyloft.operators.joins import lookup_join
@@ -38,8 +43,8 @@ _FOUND_COLUMNS = "vec_id BIGINT, links BIGINT, root BIGINT"
 class Search:
     """Link at a cosine of ``threshold``, and find ``recall`` even of the pairs right at it.
 
-    The codebooks and the number of cells to visit are fitted on at most ``sample_rows`` vectors. A
-    task holds about ``tile_rows`` residents at a time.
+    The codebooks, the cores and the number of cells to visit are fitted on at most ``sample_rows``
+    vectors. A task holds about ``tile_rows`` residents at a time.
     """
 
     threshold: float = 0.9
@@ -108,19 +113,22 @@ def _links(vectors: DataFrame, count: int, search: Search) -> DataFrame:
     sample = _directions(sample["vector"].combine_chunks())
     grid = Grid.fit(sample, min(math.isqrt(count // VECTORS_PER_CELL) + 1, MOST_CENTROIDS))
     probes = grid.probes_for(sample, search.threshold, search.recall)
+    cores = Cores.fit(sample, search.threshold)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = grid.home_cells(_directions(batch["vector"]))
+            directions = _directions(batch["vector"])
+            core = cores.holding(directions)
+            cells = np.where(core < len(cores), grid.cells + core, grid.home_cells(directions))
             yield batch.append_column("cell", pa.array(cells))
 
     columns = vectors.schema.toDDL()
     placing = tasks.map_partitions(vectors, place, f"{columns}, cell BIGINT")
     with materialized(placing, "indexed") as indexed:
         filled = indexed.groupBy("cell").count().toArrow()
-        residents = np.zeros(grid.cells, np.int64)
+        residents = np.zeros(grid.cells + len(cores), np.int64)
         residents[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-        layout = _Layout(grid, probes, arrays.bounds_of(residents), search.tile_rows)
+        layout = _Layout(grid, cores, probes, arrays.bounds_of(residents), search.tile_rows)
         shared = vectors.sparkSession.sparkContext.broadcast(layout)
         dealt = tasks.map_partitions(
             indexed,
@@ -128,17 +136,27 @@ def _links(vectors: DataFrame, count: int, search: Search) -> DataFrame:
             f"{columns}, tile BIGINT, visitor BOOLEAN, cells ARRAY<INT>",
         )
         by_tile = dealt.repartition("tile").sortWithinPartitions("tile", "visitor")
-        found = tasks.map_partitions(
-            by_tile, lambda batches: _search_tiles(batches, search.threshold), _FOUND_COLUMNS
-        )
-        return materialize(found, "vector-links")
+        searching = partial(_search_tiles, threshold=search.threshold, first_core=grid.cells)
+        found = tasks.map_partitions(by_tile, searching, _FOUND_COLUMNS)
+        in_cores = _within_cores(indexed.where(F.col("cell") >= grid.cells))
+        return materialize(found.unionByName(in_cores), "vector-links")
+
+
+def _within_cores(members: DataFrame) -> DataFrame:
+    cores = members.groupBy("cell").agg(F.sum("copies").alias("all"), F.min("vec_id").alias("root"))
+    others = F.col("all") - F.col("copies")
+    return lookup_join(members, cores, "cell").select("vec_id", others.alias("links"), "root")
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """Cell ``c`` has the seats from ``seats[c]`` on, and every ``tile_rows`` seats are a tile."""
+    """Cell ``c`` has the seats from ``seats[c]`` on, and every ``tile_rows`` seats are a tile.
+
+    The cells of the ``cores`` follow those of the ``grid``.
+    """
 
     grid: Grid
+    cores: Cores
     probes: int
     seats: np.ndarray
     tile_rows: int
@@ -157,14 +175,25 @@ class _Layout:
         return _dealt(batch, each, seats // self.tile_rows, cells, visitor=False)
 
     def _visitors(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        cells = self.grid.nearest_cells(_directions(batch["vector"]), self.probes).ravel()
+        rows, cells = self._trips(batch)
         first, end = self.seats[cells], self.seats[cells + 1]
         first_tiles = first // self.tile_rows
         spans = np.where(end > first, (end - 1) // self.tile_rows - first_tiles + 1, 0)
         for piece in tasks.pieces(spans, 2 * len(cells)):
-            probes = piece.start + arrays.owners_of(spans[piece])
+            trips = piece.start + arrays.owners_of(spans[piece])
             tiles = arrays.ranges(first_tiles[piece], spans[piece])
-            yield _dealt(batch, probes // self.probes, tiles, cells[probes], visitor=True)
+            yield _dealt(batch, rows[trips], tiles, cells[trips], visitor=True)
+
+    def _trips(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and the cells that they visit. A member of a core visits only earlier cores."""
+        directions, homes = _directions(batch["vector"]), batch["cell"].to_numpy()
+        in_grid = homes < self.grid.cells
+        probed = self.grid.nearest_cells(directions[in_grid], self.probes)
+        near, cores = self.cores.within_reach(directions)
+        core_cells = self.grid.cells + cores
+        goes = in_grid[near] | (core_cells < homes[near])
+        rows = np.append(np.repeat(np.flatnonzero(in_grid), self.probes), near[goes])
+        return rows, np.append(probed, core_cells[goes])
 
 
 def _dealt(
@@ -184,7 +213,9 @@ def _dealt(
     )
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _search_tiles(
+    batches: Iterator[pa.RecordBatch], threshold: float, first_core: int
+) -> Iterator[pa.RecordBatch]:
     """Hold one tile's residents, which come first, and stream its visitors past them."""
     tile, held = None, []
     for batch in batches:
@@ -195,11 +226,14 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterat
             if not visits[run.start]:
                 held.append(batch[run])
             elif held:
-                yield _verify(pa.concat_batches([*held, batch[run]]), threshold)
+                yield _verify(pa.concat_batches([*held, batch[run]]), threshold, first_core)
 
 
-def _verify(rows: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    """Compare the visitors among ``rows`` with the residents, cell by cell."""
+def _verify(rows: pa.RecordBatch, threshold: float, first_core: int) -> pa.RecordBatch:
+    """Compare the visitors among ``rows`` with the residents, cell by cell.
+
+    A core returns no visit, so there a pair counts whichever id is the smaller.
+    """
     ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
     vectors, visits = _directions(rows["vector"]), rows["visitor"].to_numpy(zero_copy_only=False)
     cells = rows["cells"].flatten().to_numpy()
@@ -211,8 +245,9 @@ def _verify(rows: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
         hosts, guests = members[~visits[members]], members[visits[members]]
         for chunk in row_chunks(len(guests), len(hosts)):
             some = guests[chunk]
-            cosines = vectors[some] @ vectors[hosts].T
-            linked = (cosines >= threshold) & (ids[some, None] < ids[hosts])
+            linked = vectors[some] @ vectors[hosts].T >= threshold
+            if cells[by_cell[cell.start]] < first_core:
+                linked &= ids[some, None] < ids[hosts]
             if linked.any():
                 links[some] += linked @ copies[hosts]
                 links[hosts] += copies[some] @ linked

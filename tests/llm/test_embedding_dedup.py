@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tallyloft.llm import queries
+from tallyloft.llm import cores, queries, tasks
 from tallyloft.llm.embedding_dedup import Search, near_duplicate_vectors
 from tallyloft.llm.multi_index import Grid, unit_length
 from tests.llm import brute_force
@@ -59,7 +59,9 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(frame):
     assert found.sum() / exact.sum() >= 0.95
 
 
-def test_a_crowded_cell_is_searched_whole_across_tiles(frame):
+@pytest.mark.parametrize("most_cores", [cores.MOST_CORES, 0])
+def test_a_crowded_cell_is_searched_whole_across_tiles(frame, monkeypatch, most_cores):
+    monkeypatch.setattr(cores, "MOST_CORES", most_cores)
     others = directions(400, seed=3)
     near_copies = turned(np.tile(others[7], (300, 1)), np.full(300, 0.9999))
     vectors = np.vstack([others, near_copies, near_copies[:50], 2 * others[:20]])
@@ -67,6 +69,37 @@ def test_a_crowded_cell_is_searched_whole_across_tiles(frame):
     assert_rows(near_duplicate_vectors(table, Search(tile_rows=32)), exact_rows(vectors))
 
 
+def test_links_within_between_and_around_cores_are_each_counted_once(frame):
+    centre = directions(1, seed=5)
+    beside = turned(centre, np.array([0.89]))
+    vectors = np.vstack(
+        [
+            turned(np.tile(centre, (200, 1)), np.linspace(0.97, 0.9999, 200)),
+            turned(np.tile(beside, (150, 1)), np.full(150, 0.999)),
+            turned(np.tile(centre, (100, 1)), np.linspace(0.75, 0.97, 100)),
+            directions(300, seed=6),
+        ]
+    )
+    vectors = np.random.default_rng(7).permutation(np.vstack([vectors, vectors[::9]]))
+    assert len(cores.Cores.fit(vectors, 0.9)) == 2
+    table, everywhere = frame(VECTORS, enumerate(vectors.tolist())), Search(recall=1, tile_rows=64)
+    assert_rows(near_duplicate_vectors(table, everywhere), exact_rows(vectors))
+
+
+def test_a_crowd_of_near_copies_is_shuffled_once(frame, monkeypatch):
+    inputs, map_partitions = [], tasks.map_partitions
+
+    def recorded(rows, *how):
+        inputs.append(rows.count())
+        return map_partitions(rows, *how)
+
+    monkeypatch.setattr(tasks, "map_partitions", recorded)
+    crowd = turned(np.tile(directions(1, seed=8), (3_000, 1)), np.full(3_000, 0.99))
+    found = near_duplicate_vectors(frame(VECTORS, enumerate(crowd.tolist())), Search(tile_rows=32))
+    assert_rows(found, [(one, 2_999, 0, one == 0) for one in range(3_000)])
+    assert set(inputs) == {3_000}
+
+
 def test_the_sample_equals_brute_force(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
     expected = exact_rows(table["embedding"].to_pylist())
