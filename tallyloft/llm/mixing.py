@@ -7,7 +7,8 @@ odds of their chance, and the sample is the head of that order. Its size is fixe
 where it comes nearest to the target, so a source misses that by at most half a document.
 
 No source is ever sorted. A histogram of the ranks shows in which bin the sample ends, and only that
-bin is put in order. Both hold about the square root of the source's documents.
+bin is put in order. Both hold about the square root of the source's documents. Nor do the sources
+ever meet in one task, so there may be as many as there are hosts on the web.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyloft.functions.text import named
 from tallyloft.llm.words import word_count
 from tallyloft.operators.joins import lookup_join
+from tallyloft.operators.sequence import number_rows
 from tallyloft.storage import materialize, materialized
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -87,38 +89,51 @@ def _measures() -> list[Column]:
 
 
 def _targets(sizes: DataFrame, weights: Weights, share: float, most_copies: int) -> DataFrame:
-    """A row per source with its ``target``, the ``whole`` copies in it and the ``rest``.
-
-    Sources fill up in the order of their limit per weight. Supposing that those before it are full,
-    each source gives a level of words per weight, and the true level is the greatest of these.
-    """
-    size, weight, limit = F.col("source_size"), F.col("weight"), most_copies * F.col("source_size")
-    filling = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-    earlier = F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - limit
-    open_weight = F.sum(weight).over(Window.partitionBy()) - F.sum(weight).over(filling) + weight
-    level = F.try_divide(share * F.sum(size).over(Window.partitionBy()) - earlier, open_weight)
-    target = F.least(limit, weight * F.max("level").over(Window.partitionBy()))
+    """A row per source with its ``target``, the ``whole`` copies in it and the ``rest``."""
+    size, limit = F.col("source_size"), most_copies * F.col("source_size")
+    totals = sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("bins")
+    )
+    sources = materialize(_with_weights(totals, weights), "sources")
+    target = F.least(limit, F.col("weight") * _level(sources, share, limit))
     return (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("bins"))
-        .withColumn("weight", _weight(weights))
-        .withColumn("level", F.when(weight > 0, level).otherwise(0.0))
-        .withColumn("target", target.cast("double"))
+        sources.withColumn("target", target.cast("double"))
         .withColumn("whole", F.coalesce(F.floor(F.try_divide("target", size)), F.lit(0)))
         .withColumn("rest", F.greatest(F.col("target") - F.col("whole") * size, F.lit(0.0)))
-        .drop("weight", "level")
+        .drop("weight")
     )
 
 
-def _weight(weights: Weights) -> Column:
+def _with_weights(totals: DataFrame, weights: Weights) -> DataFrame:
     values = [float(w) for w in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:
         raise ValueError("weights must be given, and none may be negative")
     if isinstance(weights, Mapping):
         cases = (F.when(F.col("source").eqNullSafe(name), w) for name, w in zip(weights, values))
-        return F.coalesce(*cases, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit(values)[place % len(values)]
+        return totals.withColumn("weight", F.coalesce(*cases, F.lit(0.0)))
+    together = totals.withColumn("corpus", F.lit(0))
+    numbered = number_rows(together, "corpus", totals.columns, copies=F.lit(1))
+    weight = F.lit(values)[((F.col("seq") - 1) % len(values)).cast("int")]
+    return numbered.select(*totals.columns, weight.alias("weight"))
+
+
+def _level(sources: DataFrame, share: float, limit: Column) -> float:
+    """The words per weight at which the targets, each stopped at its ``limit``, add up.
+
+    Each pass shares out what the full sources leave. That is Newton's method on a concave function,
+    so the level only rises, and is exact after a few sums however many sources there are.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("weight") * level >= limit
+        words, in_full, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, limit).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if not open_weight or (raised := (share * words - in_full) / open_weight) <= level:
+            return level
+        level = raised
 
 
 def _with_scales(sizes: DataFrame, targets: DataFrame, measure: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 import re
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,28 @@ def test_the_excess_of_full_sources_is_shared_again(documents):
     )
 
 
+def test_many_sources_are_weighed_and_filled_across_tasks(documents, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {f"host{n:04}": 1 + 3_000 // (1 + n * 37 % 1_000) for n in range(1_000)}
+    weights, targets = dict(zip(sorted(sizes), cycle((5, 2, 1)))), {}
+    while True:
+        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        full = [name for name, weight in weights.items() if weight * level > 3 * sizes[name]]
+        if not full:
+            break
+        targets[full[0]] = 3.0 * sizes[full[0]]
+        del weights[full[0]]
+    targets |= {name: weight * level for name, weight in weights.items()}
+
+    docs = corpus(documents, **{name: [size] for name, size in sizes.items()})
+    assert_rows(Mix.plan(docs, (5, 2, 1)).decisions().select("source", "target"), targets.items())
+
+
+def test_more_words_than_the_sources_may_give(documents):
+    mix = Mix.plan(corpus(documents, a=[2, 3], b=[7]), (5, 2), share=10)
+    assert_rows(mix.decisions().select("size", "copies"), [(2, 3), (3, 3), (7, 3)])
+
+
 def test_chances_follow_sizes_and_the_sample_is_the_head_of_the_order(documents):
     docs = corpus(documents, hot=[1] * 4000 + [3] * 4000 + [100] * 10)
     mix = Mix.plan(docs, [1], share=9_000 / 17_000, size_power=1)
