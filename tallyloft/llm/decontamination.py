@@ -7,6 +7,10 @@ a value the passage repeats its own, and different names stay different.
 
 A Bloom filter of bounded size keeps nearly all windows of clean text out of the join. With a very
 large benchmark it lets more through, which costs time and changes no result.
+
+A stock window, one that many items share, would pair all of them with every document that has it.
+So it is looked up only for an item that the document already meets in some other window. What items
+have in stock, such as an instruction or a whole template, also stands as one item of its own.
 """
 
 from __future__ import annotations
@@ -21,12 +25,15 @@ from pyspark.sql import functions as F
 from tallyloft import storage
 from tallyloft.llm import arrays, characters, tasks
 from tallyloft.llm.templates import FORMS, NAME, WORD, Tokens
+from tallyloft.operators.joins import lookup_join
 
 FILTER_BITS_PER_WINDOW = 128
 MOST_FILTER_BITS = 1 << 28
 FILTER_PROBES = 4
 # How many tokens may be put in or left out at one place before a passage counts as two.
 DRIFT = 4
+# A window that more items than this share is a stock window.
+STOCK_ITEMS = 16
 
 _WINDOW_COLUMNS = (
     "key BIGINT, position BIGINT, tokens BIGINT, start BIGINT, end BIGINT, "
@@ -49,20 +56,20 @@ def find_leaks(
     ``least_share`` of it. Case, punctuation and white space do not matter.
 
     Null texts, and those with fewer tokens than a window, match nothing. Texts of any length are
-    read in full. Equal items count once, under their smallest id. Documents without an id are left
-    out, and rows that share one are judged together. Other columns are ignored.
+    read in full. Equal items count once, under their smallest id, and so does a passage that many
+    items share, under the shortest of them. Documents without an id are left out, and rows that
+    share one are judged together. Other columns are ignored.
     """
-    items = storage.materialize(_item_windows(benchmark, window), "benchmark")
+    with storage.materialized(_item_windows(benchmark, window), "item-windows") as unmarked:
+        items = storage.materialize(_with_stock(unmarked), "benchmark")
     bits = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
     windows = tasks.map_texts(
         tasks.id_and_text(docs),
         lambda rows: _windows(rows, window, lambda keys, slots: _may_be_in(bits.value, keys)),
         f"doc_id BIGINT, {_WINDOW_COLUMNS}",
     )
-    of_item = (F.col(name).alias(f"item_{name}") for name in ("position", "tokens", "values"))
-    hits = windows.drop("kinds").join(
-        items.select("key", "item", "item_id", "kinds", *of_item), "key"
-    )
+    suspects = storage.materialize(windows.drop("kinds"), "suspects")
+    hits = _hits(suspects, items, _stock_items(items.where("stock"), least_tokens))
 
     enough = F.least(F.lit(least_tokens), "item_tokens")
     is_template = F.col("covered") >= F.greatest(enough, least_share * F.col("item_tokens"))
@@ -74,6 +81,7 @@ def find_leaks(
             (F.col("covered") / F.col("item_tokens")).alias("coverage"),
             (F.col("verbatim") < F.col("covered")).alias("reparameterised"),
         )
+        .distinct()
     )
 
 
@@ -103,6 +111,47 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return tasks.map_texts(items, lambda rows: _windows(rows, window, mostly_words), columns)
 
 
+def _with_stock(windows: DataFrame) -> DataFrame:
+    holders = windows.groupBy("key").agg(F.count_distinct("item").alias("holders"))
+    shared = lookup_join(windows, holders.where(F.col("holders") > STOCK_ITEMS), "key", "left")
+    return shared.withColumn("stock", F.isnotnull("holders")).drop("holders")
+
+
+def _stock_items(stock: DataFrame, least_tokens: int) -> DataFrame:
+    """Items made of ``stock`` windows alone, where those cover enough to be a leak.
+
+    Items whose stock windows lie alike and repeat values alike match the same passages. The
+    shortest of them is the easiest to leak, so it stands for all.
+    """
+    offset = F.col("position") - F.min("position").over(Window.partitionBy("item"))
+    first_use = F.min("place").over(Window.partitionBy("item", "value"))
+    trait = F.xxhash64("offset", "key", "kinds", "place", "first_use")
+    shortest = (
+        stock.withColumn("offset", offset)
+        .select("*", F.posexplode("values").alias("at", "value"))
+        .withColumn("place", F.col("offset") + F.col("at"))
+        .withColumn("first_use", first_use)
+        .groupBy("item", "item_id", "tokens")
+        .agg(F.bit_xor(trait).alias("shape"), F.count_distinct("place").alias("covered"))
+        .where(F.col("covered") >= F.least(F.lit(least_tokens), "tokens"))
+        .groupBy("shape")
+        .agg(F.min_by("item", F.struct("tokens", "item_id", "item")).alias("item"))
+    )
+    return stock.join(shortest, "item", "semi").withColumn("item", F.xxhash64("item"))
+
+
+def _hits(windows: DataFrame, items: DataFrame, stock_items: DataFrame) -> DataFrame:
+    """The documents' ``windows``, each beside the windows of items that it matches."""
+    of_item = [F.col(name).alias(f"item_{name}") for name in ("position", "tokens", "values")]
+    own, stock, alone = (
+        part.select("key", "item", "item_id", "kinds", *of_item)
+        for part in (items.where("NOT stock"), items.where("stock"), stock_items)
+    )
+    met = windows.join(own, "key").select("doc_id", "item").distinct()
+    completing = met.join(stock, "item").join(windows, ["doc_id", "key"])
+    return windows.join(own.union(alone), "key").unionByName(completing)
+
+
 def _windows(
     rows: pa.RecordBatch, width: int, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> pa.RecordBatch:

@@ -1,6 +1,8 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
 import re
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ from tallyloft.llm import decontamination, queries
 from tallyloft.llm.decontamination import contamination_report, find_leaks
 from tallyloft.llm.templates import NAME, NUMBER, UNIT, WORD, Tokens
 from tests.llm import prose
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 ITEMS = "item_id BIGINT, text STRING"
 TEMPLATE = (
@@ -57,6 +59,36 @@ def test_leaks_are_told_from_lookalikes(documents, frame, monkeypatch, filter_bi
     assert (whole["item_id"], whole["coverage"]) == (7, 1.0)
 
 
+def test_what_many_items_share_is_reported_once_and_loses_no_leak(documents, frame, monkeypatch):
+    instruction = "read the passage below with care and choose the one best answer from the list"
+    phrase = "which of the following statements is most likely true"
+
+    def own_words(number):
+        draw = random.Random(number)
+        return " ".join("".join(draw.sample(ascii_lowercase, 6)) for _ in range(5))
+
+    items = [
+        *((n, f"{instruction} {own_words(n)}") for n in range(100)),
+        *((n, f"{own_words(n)} {phrase}") for n in range(100, 200)),
+        *((n, TEMPLATE.format("Ida", "John", n, 2 * n, "miles", "Ida")) for n in range(200, 300)),
+    ]
+    texts = [
+        *[instruction, items[40][1], phrase, items[150][1], f"{own_words(150)} and so on"],
+        *(text for text, _ in CASES.values()),
+    ]
+    docs, benchmark = documents(enumerate(texts)), frame(ITEMS, items)
+    leaks = tuples(find_leaks(docs, benchmark))
+    monkeypatch.setattr(decontamination, "STOCK_ITEMS", len(items))
+    every_pair = tuples(find_leaks(docs, benchmark))
+
+    def best_coverage(found):
+        return {leak[0]: leak[4] for leak in sorted(found, key=lambda leak: leak[4])}
+
+    assert best_coverage(leaks) == best_coverage(every_pair)
+    assert sorted(leak[:2] for leak in leaks if leak[0] < 5) == [(0, 0), (1, 0), (1, 40), (3, 150)]
+    assert len(leaks) < 2 * len(texts) < len(every_pair) / 10
+
+
 def test_the_sample_equals_a_search_for_shared_words(spark, sample_dir, sample_texts):
     def grams(text):
         words = re.findall(r"[^\W\d_]+|\d+", text.lower())
