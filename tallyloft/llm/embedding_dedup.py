@@ -111,8 +111,8 @@ def _links(vectors: DataFrame, count: int, search: Search) -> DataFrame:
     sample = vectors.where(F.pmod(draw, F.lit(count)) < search.sample_rows)
     sample = sample.orderBy(draw).limit(search.sample_rows).select("vector").toArrow()
     sample = _directions(sample["vector"].combine_chunks())
-    grid = Grid.fit(sample, min(math.isqrt(count // VECTORS_PER_CELL) + 1, MOST_CENTROIDS))
-    probes = grid.probes_for(sample, search.threshold, search.recall)
+    centroids = min(math.isqrt(count // VECTORS_PER_CELL) + 1, MOST_CENTROIDS)
+    grid, probes = Grid.calibrated(sample, centroids, search.threshold, search.recall)
     cores = Cores.fit(sample, search.threshold)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

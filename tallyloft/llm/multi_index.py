@@ -26,6 +26,21 @@ class Grid:
         """Cluster the two halves of ``sample`` independently."""
         return cls(*(_codebook(half, centroids) for half in _halves(sample)))
 
+    @classmethod
+    def calibrated(
+        cls, sample: np.ndarray, centroids: int, threshold: float, recall: float
+    ) -> tuple[Grid, int]:
+        """A grid, and the probes that vectors need which took no part in fitting it.
+
+        A vector pulls its own centroids towards itself, and so meets its neighbours sooner than
+        the rest of the table does. The head of ``sample`` is therefore held out of the fit.
+        """
+        held_out = min(CALIBRATION_QUERIES, len(sample) // 2)
+        grid = cls.fit(sample[held_out:], centroids)
+        if not held_out:
+            return grid, grid.cells
+        return grid, grid.probes_for(sample, threshold, recall, held_out)
+
     @property
     def cells(self) -> int:
         return len(self.first) * len(self.second)
@@ -39,13 +54,15 @@ class Grid:
         """A row of the ``count`` nearest cells for each vector."""
         return np.column_stack(list(islice(self._traverse(vectors), count)))
 
-    def probes_for(self, sample: np.ndarray, threshold: float, recall: float) -> int:
-        """How many cells a vector must visit to meet ``recall`` of its neighbours.
+    def probes_for(
+        self, sample: np.ndarray, threshold: float, recall: float, head: int = CALIBRATION_QUERIES
+    ) -> int:
+        """How many cells the first ``head`` vectors visit to meet ``recall`` of their neighbours.
 
         That share must be reached both for real neighbours, found in the sample by brute force, and
         for the hardest possible ones, which are placed at exactly the threshold.
         """
-        queries = sample[:CALIBRATION_QUERIES]
+        queries = sample[:head]
         found, real = _farthest_neighbours(queries, sample, threshold)
         homes = self.home_cells(np.vstack([_at_threshold(queries, threshold), real]))
         seekers, met = np.append(np.arange(len(queries)), found), np.zeros(len(homes), bool)

@@ -59,6 +59,19 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(frame):
     assert found.sum() / exact.sum() >= 0.95
 
 
+def test_recall_holds_with_few_training_vectors_for_each_centroid(frame):
+    originals = directions(20_000, seed=9)
+    vectors = np.vstack([originals, turned(originals, np.full(len(originals), 0.9001))])
+    # The table gets 51 centroids for each half, so the sample has 20 vectors for each.
+    search = Search(sample_rows=1_020)
+    rows = near_duplicate_vectors(frame(VECTORS, enumerate(vectors.tolist())), search)
+    found = np.array([links for _, links, _, _ in sorted(tuples(rows))])[:4_000]
+    checked = np.split(vectors[: len(found)], 20)
+    exact = np.concatenate([(some @ vectors.T >= 0.9).sum(axis=1) - 1 for some in checked])
+    assert (found <= exact).all()
+    assert found.sum() / exact.sum() >= 0.97
+
+
 @pytest.mark.parametrize("most_cores", [cores.MOST_CORES, 0])
 def test_a_crowded_cell_is_searched_whole_across_tiles(frame, monkeypatch, most_cores):
     monkeypatch.setattr(cores, "MOST_CORES", most_cores)
