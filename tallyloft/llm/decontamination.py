@@ -3,7 +3,8 @@
 Both sides are reduced to windows of template tokens (:mod:`templates`) and joined by their hashes.
 The windows that line up form a passage. It is a leak if enough of it is the item word for word, or
 if it covers most of the item's template and fills the slots consistently: wherever the item repeats
-a value the passage repeats its own, and different names stay different.
+a value the passage repeats its own, and different names stay different. Slots alone would match any
+table, so such a passage must also have half a window's worth of the item's own words.
 
 A Bloom filter of bounded size keeps nearly all windows of clean text out of the join. With a very
 large benchmark it lets more through, which costs time and changes no result.
@@ -11,6 +12,7 @@ large benchmark it lets more through, which costs time and changes no result.
 A stock window, one that many items share, would pair all of them with every document that has it.
 So it is looked up only for an item that the document already meets in some other window. What items
 have in stock, such as an instruction or a whole template, also stands as one item of its own.
+A blank window, in which every token is an open slot, is likewise looked up only after another.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ STOCK_ITEMS = 16
 
 _WINDOW_COLUMNS = (
     "key BIGINT, position BIGINT, tokens BIGINT, start BIGINT, end BIGINT, "
-    "values ARRAY<BIGINT>, kinds ARRAY<TINYINT>"
+    "slots BIGINT, values ARRAY<BIGINT>, kinds ARRAY<TINYINT>"
 )
 
 
@@ -65,17 +67,18 @@ def find_leaks(
     bits = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
     windows = tasks.map_texts(
         tasks.id_and_text(docs),
-        lambda rows: _windows(rows, window, lambda keys, slots: _may_be_in(bits.value, keys)),
+        lambda rows: _windows(rows, window, lambda keys: _may_be_in(bits.value, keys)),
         f"doc_id BIGINT, {_WINDOW_COLUMNS}",
     )
-    suspects = storage.materialize(windows.drop("kinds"), "suspects")
+    suspects = storage.materialize(windows.drop("slots", "kinds"), "suspects")
     hits = _hits(suspects, items, _stock_items(items.where("stock"), least_tokens))
 
     enough = F.least(F.lit(least_tokens), "item_tokens")
     is_template = F.col("covered") >= F.greatest(enough, least_share * F.col("item_tokens"))
+    has_words = 2 * F.col("words") >= window
     return (
         _passages(hits, window)
-        .where((F.col("verbatim") >= enough) | (is_template & F.col("consistent")))
+        .where((F.col("verbatim") >= enough) | (is_template & has_words & F.col("consistent")))
         .select(
             *("doc_id", "item_id", "start", "end"),
             (F.col("covered") / F.col("item_tokens")).alias("coverage"),
@@ -96,11 +99,10 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The items' windows. One that is mostly slots would match any table, so it stays literal."""
+    """Every window of the items, in every form."""
 
-    def mostly_words(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        before = arrays.bounds_of(slots)
-        return np.flatnonzero(2 * (before[window:] - before[:-window]) <= window)
+    def every(keys: np.ndarray) -> np.ndarray:
+        return np.arange(len(keys))
 
     items = (
         benchmark.groupBy(F.col("text").cast("string").alias("text"))
@@ -108,7 +110,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         .select(F.xxhash64("text").alias("item"), "item_id", "text")
     )
     columns = f"item BIGINT, item_id BIGINT, {_WINDOW_COLUMNS}"
-    return tasks.map_texts(items, lambda rows: _windows(rows, window, mostly_words), columns)
+    return tasks.map_texts(items, lambda rows: _windows(rows, window, every), columns)
 
 
 def _with_stock(windows: DataFrame) -> DataFrame:
@@ -143,26 +145,29 @@ def _stock_items(stock: DataFrame, least_tokens: int) -> DataFrame:
 def _hits(windows: DataFrame, items: DataFrame, stock_items: DataFrame) -> DataFrame:
     """The documents' ``windows``, each beside the windows of items that it matches."""
     of_item = [F.col(name).alias(f"item_{name}") for name in ("position", "tokens", "values")]
-    own, stock, alone = (
-        part.select("key", "item", "item_id", "kinds", *of_item)
-        for part in (items.where("NOT stock"), items.where("stock"), stock_items)
+    items = items.unionByName(stock_items.withColumn("stock", F.lit(False)))
+    is_common = F.col("stock") | (F.col("slots") == F.size("kinds"))
+    own, common = (
+        items.where(part).select("key", "item", "item_id", "slots", "kinds", *of_item)
+        for part in (~is_common, is_common)
     )
-    met = windows.join(own, "key").select("doc_id", "item").distinct()
-    completing = met.join(stock, "item").join(windows, ["doc_id", "key"])
-    return windows.join(own.union(alone), "key").unionByName(completing)
+    meeting = windows.join(own, "key")
+    met = meeting.select("doc_id", "item").distinct()
+    return meeting.unionByName(met.join(common, "item").join(windows, ["doc_id", "key"]))
 
 
 def _windows(
-    rows: pa.RecordBatch, width: int, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    rows: pa.RecordBatch, width: int, choose: Callable[[np.ndarray], np.ndarray]
 ) -> pa.RecordBatch:
     """``rows`` without their text, once for each distinct window and key that is chosen."""
     tokens = Tokens.of(characters.decoded(rows["text"]))
     chosen = []
     for form in FORMS:
         keys = tokens.window_keys(form, width)
-        places = choose(keys, tokens.slots(form))
-        chosen.append((places, keys[places]))
-    places, keys = map(np.concatenate, zip(*chosen))
+        places = choose(keys)
+        slots = np.isin(tokens.kinds[places[:, None] + np.arange(width)], form).sum(axis=1)
+        chosen.append((places, keys[places], slots))
+    places, keys, slots = map(np.concatenate, zip(*chosen))
     texts = np.searchsorted(tokens.bounds, places, side="right") - 1
     kept = arrays.group_numbers(places, keys)[0]
     kept = kept[places[kept] + width <= tokens.bounds[texts[kept] + 1]]
@@ -176,6 +181,7 @@ def _windows(
         "tokens": np.diff(tokens.bounds)[texts],
         "start": tokens.starts[places],
         "end": tokens.ends[places + width - 1],
+        "slots": slots[kept],
         "values": pa.ListArray.from_arrays(bounds, tokens.values[members].view(np.int64)),
         "kinds": pa.ListArray.from_arrays(bounds, tokens.kinds[members]),
     }
@@ -207,10 +213,36 @@ def _may_be_in(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return places
 
 
-def _passages(hits: DataFrame, window: int) -> DataFrame:
-    """Hits grouped by where they put the item's beginning, with coverage and slot consistency."""
-    in_order = Window.partitionBy("doc_id", "item").orderBy("origin")
+def _lined_up(hits: DataFrame) -> DataFrame:
+    """Hits with the number of their ``passage``, by where they put the item's beginning.
+
+    In a list of values, a window that is mostly slots also matches a few tokens further on, and
+    would bind the wrong values there. It gives way to an origin on which more windows agree.
+    """
+    pair = ("doc_id", "item")
+    in_order = Window.partitionBy(*pair).orderBy("origin")
     is_apart = F.col("origin") - F.lag("origin").over(in_order) > DRIFT
+    support = F.struct(F.count("*").over(Window.partitionBy(*pair, "origin")), "origin")
+
+    def prevails(*place: str) -> Column:
+        best = F.max("support").over(Window.partitionBy(*pair, *place))
+        return (2 * F.col("slots") <= F.size("kinds")) | (F.col("support") == best)
+
+    return (
+        hits.repartition(*pair)
+        .withColumn("origin", F.col("position") - F.col("item_position"))
+        .withColumn("support", support)
+        .withColumn("prevails", prevails("position"))
+        .where("prevails")
+        .withColumn("apart", is_apart)
+        .withColumn("passage", F.count_if("apart").over(in_order))
+        .withColumn("prevails", prevails("passage", "item_position"))
+        .where("prevails")
+    )
+
+
+def _passages(hits: DataFrame, window: int) -> DataFrame:
+    """Hits grouped into passages, with their coverage, literal words and slot consistency."""
     covers = F.sequence("item_position", F.col("item_position") + window - 1)
     bindings = F.zip_with("item_values", "values", lambda own, found: F.xxhash64(own, found))
 
@@ -223,18 +255,21 @@ def _passages(hits: DataFrame, window: int) -> DataFrame:
     def in_names(values: Column | str) -> Column:
         return distinct(F.filter(values, lambda _, at: F.col("kinds")[at] == NAME))
 
+    def is_own_word(_: Column, at: Column) -> Column:
+        is_equal = F.col("values")[at] == F.col("item_values")[at]
+        return is_equal & F.col("kinds")[at].isin(WORD, NAME)
+
     one_value_each = in_slots(bindings) == in_slots("item_values")
     names_stay_apart = in_names(bindings) == in_names("values")
     return (
-        hits.withColumn("origin", F.col("position") - F.col("item_position"))
-        .withColumn("apart", is_apart)
-        .withColumn("passage", F.count_if("apart").over(in_order))
+        _lined_up(hits)
         .groupBy("doc_id", "item", "passage", "item_id", "item_tokens")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             distinct(covers).alias("covered"),
             distinct(F.when(F.col("values") == F.col("item_values"), covers)).alias("verbatim"),
+            distinct(F.filter(covers, is_own_word)).alias("words"),
             (one_value_each & names_stay_apart).alias("consistent"),
         )
     )

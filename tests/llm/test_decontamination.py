@@ -59,6 +59,28 @@ def test_leaks_are_told_from_lookalikes(documents, frame, monkeypatch, filter_bi
     assert (whole["item_id"], whole["coverage"]) == (7, 1.0)
 
 
+def test_questions_dense_with_slots_are_found_with_other_values(documents, frame):
+    walks = "{} walks {} miles, {} walks {} miles and {} walks {} miles. How far in total?".format
+
+    def mean(numbers):
+        return f"What is the arithmetic mean of the values {' '.join(map(str, numbers))}"
+
+    items = [walks("Maria", 12, "John", 7, "Ann", 3), mean(range(14)), TABLE]
+    texts = [
+        walks("Zoë", 5, "Li", 9, "Omar", 4),
+        mean(range(50, 64)),
+        mean(range(50, 90)),
+        f"{mean(range(50, 64))} {mean(range(70, 84))}",
+        walks("Zoë", 5, "Zoë", 9, "Omar", 4),
+        f"Add {' '.join(map(str, range(50, 65)))}",
+    ]
+    leaks = find_leaks(documents(enumerate(texts)), frame(ITEMS, enumerate(items)))
+    assert_rows(
+        leaks.select("doc_id", "item_id", "coverage", "reparameterised"),
+        [(0, 0, 1.0, True), *((doc, 1, 1.0, True) for doc in (1, 2, 3, 3))],
+    )
+
+
 def test_what_many_items_share_is_reported_once_and_loses_no_leak(documents, frame, monkeypatch):
     instruction = "read the passage below with care and choose the one best answer from the list"
     phrase = "which of the following statements is most likely true"
