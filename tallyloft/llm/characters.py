@@ -13,6 +13,23 @@ OTHER, DIGIT, MARK, LETTER, CAPITAL = range(5)
 # Beyond this, Unicode has neither cased letters nor marks that belong to a word.
 _SCRIPTS_END = 0x20000
 
+_UNSPACED_BLOCKS = (
+    (0x0E00, 0x0EFF),  # Thai, Lao
+    (0x1000, 0x109F),  # Myanmar
+    (0x1780, 0x17FF),  # Khmer
+    (0x1950, 0x19DF),  # Tai Le, New Tai Lue
+    (0x1A20, 0x1AAF),  # Tai Tham
+    (0x1B00, 0x1B7F),  # Balinese
+    (0x3000, 0x312F),  # Iteration marks, kana, Bopomofo
+    (0x31A0, 0xA4CF),  # Further Bopomofo and kana, Han, Yi
+    (0xA980, 0xA9FF),  # Javanese, further Myanmar
+    (0xAA60, 0xAADF),  # Further Myanmar, Tai Viet
+    (0xF900, 0xFAFF),  # Han compatibility forms
+    (0xFF66, 0xFF9F),  # Half-width kana
+    (0x1AFF0, 0x1B16F),  # Historic kana
+    (0x20000, 0x3FFFF),  # Rare Han
+)
+
 
 def code_points(text: str) -> np.ndarray:
     """The characters of ``text`` as numbers."""
@@ -38,6 +55,15 @@ def classes() -> np.ndarray:
     return table
 
 
+@cache
+def unspaced() -> np.ndarray:
+    """Whether each code point is of a script that puts no spaces between its words."""
+    table = np.zeros(sys.maxunicode + 1, bool)
+    for first, last in _UNSPACED_BLOCKS:
+        table[first : last + 1] = True
+    return table
+
+
 @cache
 def lower_case() -> np.ndarray:
     """Each code point in lower case."""

@@ -17,7 +17,7 @@ A blank window, in which every token is an open slot, is likewise looked up only
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,8 @@ _WINDOW_COLUMNS = (
     "key BIGINT, position BIGINT, tokens BIGINT, start BIGINT, end BIGINT, "
     "slots BIGINT, values ARRAY<BIGINT>, kinds ARRAY<TINYINT>"
 )
+# Picks places, given the tokens, a width and the key of the window at each place.
+_Choice = Callable[[Tokens, int, np.ndarray], np.ndarray]
 
 
 def find_leaks(
@@ -49,6 +51,7 @@ def find_leaks(
     window: int = 8,
     least_tokens: int = 13,
     least_share: float = 0.5,
+    least_characters: int = 10,
 ) -> DataFrame:
     """The passages of ``docs`` that leak an item of ``benchmark`` (``item_id``, ``text``).
 
@@ -57,17 +60,26 @@ def find_leaks(
     ``least_tokens`` of the item, or all of a shorter one; if they match only as a template, also
     ``least_share`` of it. Case, punctuation and white space do not matter.
 
-    Null texts, and those with fewer tokens than a window, match nothing. Texts of any length are
+    An item with fewer tokens than a window is matched as a whole, provided that it has
+    ``least_characters`` in them: one such as "yes" occurs in clean text by chance.
+
+    Null texts, and those without a token, match nothing. Texts of any length and script are
     read in full. Equal items count once, under their smallest id, and so does a passage that many
     items share, under the shortest of them. Documents without an id are left out, and rows that
     share one are judged together. Other columns are ignored.
     """
-    with storage.materialized(_item_windows(benchmark, window), "item-windows") as unmarked:
+    item_windows = _item_windows(benchmark, window, least_characters)
+    with storage.materialized(item_windows, "item-windows") as unmarked:
         items = storage.materialize(_with_stock(unmarked), "benchmark")
     bits = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
+    widths = items.agg(F.collect_set(F.size("kinds"))).first()[0] or [window]
+
+    def suspected(tokens: Tokens, width: int, keys: np.ndarray) -> np.ndarray:
+        return _may_be_in(bits.value, keys)
+
     windows = tasks.map_texts(
         tasks.id_and_text(docs),
-        lambda rows: _windows(rows, window, lambda keys: _may_be_in(bits.value, keys)),
+        lambda rows: _windows(rows, widths, suspected),
         f"doc_id BIGINT, {_WINDOW_COLUMNS}",
     )
     suspects = storage.materialize(windows.drop("slots", "kinds"), "suspects")
@@ -77,7 +89,7 @@ def find_leaks(
     is_template = F.col("covered") >= F.greatest(enough, least_share * F.col("item_tokens"))
     has_words = 2 * F.col("words") >= window
     return (
-        _passages(hits, window)
+        _passages(hits)
         .where((F.col("verbatim") >= enough) | (is_template & has_words & F.col("consistent")))
         .select(
             *("doc_id", "item_id", "start", "end"),
@@ -98,11 +110,14 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return report.select("doc_id", contaminated, "n_leaks", "coverage")
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Every window of the items, in every form."""
+def _item_windows(benchmark: DataFrame, window: int, least_characters: int) -> DataFrame:
+    """Every window of the items, in every form. A shorter item is one window of its own width."""
 
-    def every(keys: np.ndarray) -> np.ndarray:
-        return np.arange(len(keys))
+    def fitting(tokens: Tokens, width: int, keys: np.ndarray) -> np.ndarray:
+        if width == window:
+            return np.arange(len(keys))
+        is_telling = tokens.text_lengths() >= least_characters
+        return tokens.bounds[:-1][(np.diff(tokens.bounds) == width) & is_telling]
 
     items = (
         benchmark.groupBy(F.col("text").cast("string").alias("text"))
@@ -110,7 +125,11 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         .select(F.xxhash64("text").alias("item"), "item_id", "text")
     )
     columns = f"item BIGINT, item_id BIGINT, {_WINDOW_COLUMNS}"
-    return tasks.map_texts(items, lambda rows: _windows(rows, window, every), columns)
+    widths = range(1, window + 1)
+    windows = tasks.map_texts(items, lambda rows: _windows(rows, widths, fitting), columns)
+    # A whole item that keeps too few words in some form can be no leak in that form.
+    has_words = 2 * (F.col("tokens") - F.col("slots")) >= window
+    return windows.where((F.col("tokens") >= window) | (F.col("slots") == 0) | has_words)
 
 
 def _with_stock(windows: DataFrame) -> DataFrame:
@@ -156,15 +175,17 @@ def _hits(windows: DataFrame, items: DataFrame, stock_items: DataFrame) -> DataF
     return meeting.unionByName(met.join(common, "item").join(windows, ["doc_id", "key"]))
 
 
-def _windows(
-    rows: pa.RecordBatch, width: int, choose: Callable[[np.ndarray], np.ndarray]
-) -> pa.RecordBatch:
+def _windows(rows: pa.RecordBatch, widths: Sequence[int], choose: _Choice) -> pa.RecordBatch:
     """``rows`` without their text, once for each distinct window and key that is chosen."""
     tokens = Tokens.of(characters.decoded(rows["text"]))
+    return pa.concat_batches([_of_width(rows, tokens, width, choose) for width in widths])
+
+
+def _of_width(rows: pa.RecordBatch, tokens: Tokens, width: int, choose: _Choice) -> pa.RecordBatch:
     chosen = []
     for form in FORMS:
         keys = tokens.window_keys(form, width)
-        places = choose(keys)
+        places = choose(tokens, width, keys)
         slots = np.isin(tokens.kinds[places[:, None] + np.arange(width)], form).sum(axis=1)
         chosen.append((places, keys[places], slots))
     places, keys, slots = map(np.concatenate, zip(*chosen))
@@ -241,9 +262,9 @@ def _lined_up(hits: DataFrame) -> DataFrame:
     )
 
 
-def _passages(hits: DataFrame, window: int) -> DataFrame:
+def _passages(hits: DataFrame) -> DataFrame:
     """Hits grouped into passages, with their coverage, literal words and slot consistency."""
-    covers = F.sequence("item_position", F.col("item_position") + window - 1)
+    covers = F.sequence("item_position", F.col("item_position") + F.size("kinds") - 1)
     bindings = F.zip_with("item_values", "values", lambda own, found: F.xxhash64(own, found))
 
     def distinct(lists: Column) -> Column:

@@ -50,6 +50,8 @@ class Tokens:
 
     Token ``i`` has a hash of its lower-case ``values``, one of the four ``kinds``, and ``starts``
     and ``ends`` in the code points of its text. Text ``t`` has the tokens from ``bounds[t]`` on.
+
+    In an ``unspaced`` script a run is a whole clause, so each letter with its marks is a token.
     """
 
     values: np.ndarray
@@ -57,6 +59,7 @@ class Tokens:
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    unspaced: np.ndarray
 
     @classmethod
     def of(cls, texts: list[str]) -> Tokens:
@@ -79,7 +82,10 @@ class Tokens:
         between = np.flatnonzero(is_digit[:-2] & is_digit[2:]) + 1
         is_digit[between[np.isin(codes[between], list(b".,:/"))]] = True
         runs = (shapes >= characters.MARK).view(np.int8) - is_digit.view(np.int8)
-        edges = np.flatnonzero(np.diff(runs, prepend=np.int8(0)) != 0)
+        unspaced = characters.unspaced().take(codes)
+        is_edge = np.diff(runs, prepend=np.int8(0)) != 0
+        is_edge[1:] |= (unspaced[1:] | unspaced[:-1]) & (shapes[1:] >= characters.LETTER)
+        edges = np.flatnonzero(is_edge)
         opening = np.flatnonzero(runs[edges])
         starts, ends = edges[opening], edges[opening + 1]
 
@@ -90,7 +96,11 @@ class Tokens:
         text_starts = arrays.bounds_of([len(text) + 1 for text in texts])
         bounds = np.searchsorted(starts, text_starts)
         shift = np.repeat(text_starts[:-1], np.diff(bounds))
-        return cls(values, kinds, starts - shift, ends - shift, bounds)
+        return cls(values, kinds, starts - shift, ends - shift, bounds, unspaced[starts])
+
+    def text_lengths(self) -> np.ndarray:
+        """The characters in each text's tokens. A letter of an unspaced script counts as two."""
+        return np.diff(arrays.bounds_of(self.ends - self.starts + self.unspaced)[self.bounds])
 
     def slots(self, form: tuple[int, ...]) -> np.ndarray:
         """Which tokens ``form`` leaves open."""
@@ -99,7 +109,8 @@ class Tokens:
     def window_keys(self, form: tuple[int, ...], width: int) -> np.ndarray:
         """A hash of the ``width`` tokens from each one on, with placeholders in the open slots."""
         canonical = np.where(self.slots(form), self.kinds.astype(np.uint64), self.values)
-        return arrays.window_hashes(canonical, width)
+        # Without their widths, "a b c" and "a b b c" would have the same hash.
+        return arrays.window_hashes(canonical, width) + np.uint64(width)
 
 
 @cache

@@ -81,6 +81,29 @@ def test_questions_dense_with_slots_are_found_with_other_values(documents, frame
     )
 
 
+def test_items_shorter_than_a_window_are_matched_whole(documents, frame):
+    items = ["Who wrote Hamlet?", "Photosynthesis", "Is 91 a prime or not?", "Yes", QUESTION]
+    texts = [
+        "Quiz: WHO wrote  hamlet, and when?",
+        "photosynthesis",
+        f"Is 57 a prime or not? {QUESTION}",
+        "Yes, but who wrote",
+        "Hamlet? Who wrote Ulysses? Who wrote wrote Hamlet?",
+    ]
+    leaks = find_leaks(documents(enumerate(texts)), frame(ITEMS, enumerate(items)))
+    short = [(0, 0, 6, 23, 1.0, False), (1, 1, 0, 14, 1.0, False), (2, 2, 0, 20, 1.0, True)]
+    assert_rows(leaks, [*short, (2, 4, 22, len(texts[2]) - 1, 1.0, False)])
+
+
+def test_items_in_unspaced_scripts_are_found_within_a_clause(documents, frame):
+    apples = "小明有{}个苹果，他给了妹妹{}个，请问他还剩下多少个苹果".format
+    items = [apples(12, 5), "日本で一番高い山の名前は何ですか", "ภูเขาที่สูงที่สุดชื่ออะไร", "谁写了红楼梦"]
+    texts = [*(f"前文{item}后文" for item in items), apples(30, 8), "小明有一个妹妹，他们都喜欢苹果"]
+    leaks = find_leaks(documents(enumerate(texts)), frame(ITEMS, enumerate(items)))
+    copies = [(n, n, 2, 2 + len(item), 1.0, False) for n, item in enumerate(items)]
+    assert_rows(leaks, [*copies, (4, 0, 0, len(texts[4]), 1.0, True)])
+
+
 def test_what_many_items_share_is_reported_once_and_loses_no_leak(documents, frame, monkeypatch):
     instruction = "read the passage below with care and choose the one best answer from the list"
     phrase = "which of the following statements is most likely true"
