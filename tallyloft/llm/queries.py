@@ -26,8 +26,8 @@ TOKENIZER_NAME = "byte_bpe_50k.json"
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates: five-word shingles, 75% in common."""
-    return near_duplicate_groups(_documents(spark, data_dir))
+    """Each document's links and group of near duplicates: five-word shingles, 75% in common."""
+    return near_duplicate_groups(_documents(spark, data_dir), count_links=True)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

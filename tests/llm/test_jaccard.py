@@ -25,7 +25,10 @@ def families(seed):
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir, sample_texts):
-    assert_rows(queries.jaccard_join(spark, sample_dir), brute_force.jaccard_groups(sample_texts))
+    links = Counter(one for link in brute_force.jaccard_links(sample_texts) for one in link)
+    expected = [(*row, links[row[0]]) for row in brute_force.jaccard_groups(sample_texts)]
+    assert links
+    assert_rows(queries.jaccard_join(spark, sample_dir), expected)
 
 
 def test_no_link_is_lost_between_small_blocks_and_cells(documents):
