@@ -2,15 +2,17 @@
 
 1. Each set gets a parity sketch for its size band (:mod:`parity`). Similar sets must agree in one
    of their rarest segments, so those are the join keys. Most documents share none and are done.
-2. Equal sets are reduced to one. The others that meet in the join form families, named after the
-   smallest id that they meet, and a large family is cut into cells of bounded size.
+2. Equal sets are reduced to one. The others that meet in the join form families around their most
+   common keys, and a large family is cut into cells of bounded size.
 3. Within a cell, the Hamming distance of the sketches rules out most pairs and the rest are
    verified exactly. A pair that is already connected is skipped, so only spanning links come out.
 4. Sets that agree in a segment but are still neither connected nor compared visit each other's
    cells. No link that would join two groups is lost.
 
 A few members of a large family are scouts, present in all its cells. Near copies connect through
-them in step 3, so their cost grows with their number and not with its square.
+them in step 3, so their cost grows with their number and not with its square. The members nearest
+to what the scouts have in common are the family's core. Any two of them link, so those links are
+counted without being compared.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloft.functions.text import named
@@ -56,8 +58,8 @@ def near_duplicate_groups(
     A to Z count in lower case, and a text with fewer words than a shingle is one shingle. Shingles
     are compared by 64-bit hashes.
 
-    ``count_links`` adds ``n_links``, the number of documents linked directly. For that no pair can
-    be skipped, so it costs the square of a group of near copies, spread over tasks.
+    ``count_links`` adds ``n_links``, the number of documents linked directly. Close copies cost no
+    more than their number. A looser one is compared with its whole family, spread over tasks.
 
     A null or blank text has no shingles and links with nothing. Texts of any length are read in
     full. Rows without an id are left out; rows that share one count once, with their greatest text.
@@ -67,6 +69,15 @@ def near_duplicate_groups(
         raise ValueError("a shingle needs a word, and the similarity must be 51 to 100 percent")
     shingles = partial(ShingleSets.of, width=shingle_words)
 
+    def settle(cell: pa.Table) -> pa.Table:
+        sets, scouts = shingles(cell["text"]), np.flatnonzero(~cell["local"].to_numpy())
+        core = pa.array(sets.near_centre(scouts, percent))
+        return _connect(cell, sets, percent).append_column("core", core)
+
+    def settled(members: DataFrame) -> DataFrame:
+        columns = members.withColumn("core", F.lit(False)).schema
+        return members.groupBy("cell").applyInArrow(settle, columns)
+
     def connected(members: DataFrame) -> DataFrame:
         return members.groupBy("cell").applyInArrow(
             lambda cell: _connect(cell, shingles(cell["text"]), percent), members.schema
@@ -84,13 +95,15 @@ def near_duplicate_groups(
     with (
         materialized(sketching, "sketched") as sketched,
         materialized(_distinct_sets(sketched), "sets") as sets,
-        materialized(connected(_cell_members(sets, cell_sets)), "cells") as cells,
+        materialized(settled(_cell_members(sets, cell_sets)), "cells") as cells,
     ):
-        visited = connected(_visits(cells.where("at_home"), cell_sets))
+        homes = cells.where("at_home")
+        # Labels of scouts come first, so the bulk of a large family stays where it is.
+        visited = connected(_visits(homes, _trips(homes, F.struct("local", "label")), cell_sets))
         links = cells.select("doc_id", "label").union(visited.select("doc_id", "label"))
         of_sets = _with_components(sets, connected_components(links))
         if count_links:
-            counts = _link_counts(cells.where("at_home"), shingles, percent, cell_sets)
+            counts = _link_counts(homes, shingles, percent, cell_sets)
             n_links = F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))
             of_sets = of_sets.join(counts, "doc_id", "left").withColumn("n_links", n_links)
         return materialize(_per_document(sketched, of_sets.drop("doc_id", "copies")), "groups")
@@ -141,19 +154,30 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
 
 
 def _cell_members(sets: DataFrame, cell_sets: int) -> DataFrame:
-    """The sets that meet another in the join, each at home in one cell; scouts also in others."""
+    """The sets that meet another in the join, each at home in one cell; scouts also in others.
+
+    A set follows the first holder of its most common key, so that rare keys shared with earlier
+    documents do not scatter a large group. A family is named after the smallest id that this leader
+    meets, which brings the few leaders of one group together.
+    """
     weight = (F.col("n_shingles") / SHINGLES_PER_SET).cast("int") + 1
     postings = sets.select("doc_id", weight.alias("weight"), F.explode("signatures").alias("key"))
     buckets = (
         postings.groupBy("key")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where(F.col("first") < F.col("last"))
+        .agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
+        .where("holders > 1")
     )
-    relatives = (
+    leader = F.min(F.struct(-F.col("holders"), "first"))["first"].alias("leader")
+    # A set's keys lie in many partitions, so grouping before the shuffle would sort for nothing.
+    followers = materialize(
         lookup_join(postings, buckets, "key")
+        .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.min("first").alias("family"), F.max("weight").alias("weight"))
+        .agg(leader, F.min("first").alias("family"), F.max("weight").alias("weight")),
+        "followers",
     )
+    leaders = followers.select(F.col("doc_id").alias("leader"), "family")
+    relatives = lookup_join(followers.drop("family"), leaders, "leader")
     families = relatives.groupBy("family").agg(
         F.count("*").alias("members"), F.ceil(F.sum("weight") / cell_sets).alias("parts")
     )
@@ -169,20 +193,19 @@ def _cell_members(sets: DataFrame, cell_sets: int) -> DataFrame:
             (F.col("part") == home).alias("at_home"),
             (~scout).alias("local"),
             F.col("doc_id").alias("label"),
-            *("family", "part", "weight", "doc_id", "copies", "text", "signatures"),
+            *("family", "members", "parts", "part"),
+            *("weight", "doc_id", "copies", "text", "signatures"),
         )
     )
 
 
-def _trips(homes: DataFrame) -> DataFrame:
+def _trips(homes: DataFrame, rank: Column) -> DataFrame:
     """Each set with the other cells in which it may still find a link.
 
-    Of two sets with different labels, the one with the later label travels. Labels of scouts come
-    first, so the bulk of a large family stays where it is. A key offers one range of cells for each
-    family, so the join does not grow with a family's size.
+    Of two sets that share a key, the one with the later ``rank`` travels; with equal ranks neither
+    does. A key offers one range of cells for each family, and only to those behind its first rank.
     """
-    rank = F.struct("local", "label").alias("rank")
-    postings = homes.drop("text").select("*", rank, F.explode("signatures").alias("key"))
+    postings = homes.select("*", rank.alias("rank"), F.explode("signatures").alias("key"))
     offers = postings.groupBy("key", "family").agg(
         F.min("rank").alias("offer"), F.min("part").alias("first"), F.max("part").alias("last")
     )
@@ -201,11 +224,22 @@ def _trips(homes: DataFrame) -> DataFrame:
     )
 
 
-def _visits(homes: DataFrame, cell_sets: int) -> DataFrame:
+def _family_tours(homes: DataFrame) -> DataFrame:
+    """Each set with the other cells of its own family."""
+    return (
+        homes.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where("other != part")
+        .select("doc_id", "weight", F.xxhash64("family", "other").alias("cell"))
+    )
+
+
+def _visits(homes: DataFrame, trips: DataFrame, cell_sets: int) -> DataFrame:
     """The travelling sets in parties of bounded size, each with a copy of the cell it visits."""
-    trips = materialize(_trips(homes), "trips")
+    trips = materialize(trips, "trips")
     crowds = trips.groupBy("cell").agg(F.ceil(F.sum("weight") / cell_sets).alias("parties"))
-    members = homes.select("cell", "at_home", "local", "label", "doc_id", "copies", "text")
+    members = homes.select(
+        "cell", "at_home", "local", "label", "family", "core", "doc_id", "copies", "text"
+    )
     every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
     hosts = members.join(crowds, "cell").withColumn("party", every_party)
     guests = (
@@ -240,29 +274,34 @@ def _link_counts(
 ) -> DataFrame:
     """For each set, the documents of other sets that it links with.
 
-    Every set keeps its own id as its label, and so meets each smaller id with which it shares a key
-    once: as a guest of that one's cell, which may be its own.
+    The links within a core follow from its size. Every other pair that may link is compared once.
+    Within a family, a set outside the core is the guest of the core and of the smaller ids. Keys
+    are joined only between families, and there the smaller one travels, so a large group of near
+    copies is not multiplied by the families around it.
     """
 
     def count(cell: pa.Table) -> pa.Table:
-        ids, copies, at_home = (cell[name].to_numpy() for name in ("doc_id", "copies", "at_home"))
+        ids, copies, families = (cell[name].to_numpy() for name in ("doc_id", "copies", "family"))
+        at_home, core, guests = (cell[name].to_numpy() for name in ("at_home", "core", "guest"))
         sets, links = shingles(cell["text"]), np.zeros(len(ids), np.int64)
-        for guest in np.flatnonzero(~at_home):
-            near = sets.within_reach(guest, np.flatnonzero(at_home & (ids < ids[guest])), percent)
-            linked = [host for host in near if sets.are_similar(guest, host, percent)]
+        for guest in np.flatnonzero(guests):
+            hosts = at_home & (core | (ids < ids[guest]) | (families != families[guest]))
+            near = sets.within_reach(guest, np.flatnonzero(hosts), percent)
+            linked = sets.similar_among(guest, near, percent)
             links[guest] += copies[linked].sum()
             links[linked] += copies[guest]
         return pa.table({"doc_id": ids, "n_links": links})
 
-    apart = homes.withColumns({"local": F.lit(True), "label": F.col("doc_id")})
-    visits = _visits(apart, cell_sets)
-    own_cells = apart.withColumn("at_home", F.explode(F.lit([True, False]))).select(visits.columns)
-    counted = visits.union(own_cells).groupBy("cell")
-    return (
-        counted.applyInArrow(count, "doc_id BIGINT, n_links BIGINT")
-        .groupBy("doc_id")
-        .agg(F.sum("n_links").alias("n_links"))
-    )
+    abroad = _trips(homes, F.struct(-F.col("members"), "family"))
+    visits = _visits(homes, abroad.union(_family_tours(homes.where("NOT core"))), cell_sets)
+    own_cells = homes.where("members > 1").select(*visits.columns, (~F.col("core")).alias("guest"))
+    meetings = visits.withColumn("guest", ~F.col("at_home")).union(own_cells)
+    compared = meetings.groupBy("cell").applyInArrow(count, "doc_id BIGINT, n_links BIGINT")
+
+    cores = homes.where("core")
+    sizes = cores.groupBy("family").agg(F.sum("copies").alias("size"))
+    counted = lookup_join(cores, sizes, "family").select("doc_id", F.col("size") - F.col("copies"))
+    return compared.union(counted).groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
 
 
 def _with_components(sets: DataFrame, components: DataFrame) -> DataFrame:

@@ -62,6 +62,25 @@ class ShingleSets:
         shared = len(np.intersect1d(self[one], self[other], assume_unique=True))
         return 100 * shared >= percent * (len(self[one]) + len(self[other]) - shared)
 
+    def similar_among(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Those of the non-empty sets ``others`` that :meth:`are_similar` to ``one``."""
+        if not len(others):
+            return others
+        shared = self._shared(self._codes[self.bounds[one] : self.bounds[one + 1]], others)
+        return others[100 * shared >= percent * (self.sizes[one] + self.sizes[others] - shared)]
+
+    def near_centre(self, voters: np.ndarray, percent: int) -> np.ndarray:
+        """Which sets are so near the shingles that most ``voters`` have that any two are similar.
+
+        Two sets differ by at most the sum of their differences from that centre, and each one here
+        stays within its own share of what a similar pair may differ by. No set may be empty.
+        """
+        if not len(voters):
+            return np.zeros(len(self.sizes), bool)
+        centre = np.flatnonzero(2 * np.bincount(self._codes_of(voters)) > len(voters))
+        different = self.sizes + len(centre) - 2 * self._shared(centre, np.arange(len(self.sizes)))
+        return different * (100 + percent) <= self.sizes * (100 - percent)
+
     def within_reach(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
         """Those ``others`` whose Hamming distance from ``one`` allows similarity, nearest first."""
         differing = self.bit_sketches[others] ^ self.bit_sketches[one]
@@ -81,6 +100,21 @@ class ShingleSets:
         sketches[places[heads]] = np.bitwise_xor.reduceat(np.uint64(1) << (self.hashes & 63), heads)
         return sketches.reshape(len(sizes), width)
 
+    @cached_property
+    def _codes(self) -> np.ndarray:
+        """``hashes`` with the distinct shingles numbered from zero."""
+        return np.unique(self.hashes, return_inverse=True)[1]
+
+    def _codes_of(self, numbers: np.ndarray) -> np.ndarray:
+        return self._codes[arrays.ranges(self.bounds[numbers], self.sizes[numbers])]
+
+    def _shared(self, codes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """How many of the shingles ``codes`` each of the sets ``numbers`` has."""
+        wanted = np.zeros(len(self.hashes), bool)
+        wanted[codes] = True
+        starts = arrays.bounds_of(self.sizes[numbers])[:-1]
+        return np.add.reduceat(wanted[self._codes_of(numbers)], starts, dtype=np.int64)
+
 
 @dataclass(frozen=True)
 class Segments:

@@ -74,6 +74,53 @@ def test_a_large_group_of_near_copies_is_connected_without_visits(documents, mon
     assert visitors == [0]
 
 
+@pytest.fixture
+def visitors(monkeypatch):
+    """The number of guests in each round of visits."""
+    counts, visits = [], jaccard._visits
+
+    def counted_visits(*args):
+        rows = visits(*args)
+        counts.append(rows.where("NOT at_home").count())
+        return rows
+
+    monkeypatch.setattr(jaccard, "_visits", counted_visits)
+    return counts
+
+
+def test_the_links_of_close_copies_are_counted_without_visits(documents, visitors):
+    original = prose.words(200, "original")
+    copies = documents((n, prose.edited(original, 2, n % 500)) for n in range(600))
+    found = near_duplicate_groups(copies, cell_sets=50, count_links=True)
+    assert_rows(found.groupBy("component_id", "n_links").count(), [(0, 599, 600)])
+    assert visitors == [0, 0]
+
+
+def test_near_copies_with_earlier_relatives_of_their_own_stay_one_family(documents, visitors):
+    body, endings = prose.text(100, "body"), [prose.text(12, f"ending {n}") for n in range(150)]
+    openings = [prose.text(100, n) for n in range(len(endings))]
+    relatives = [f"{opening} {ending}" for opening, ending in zip(openings, endings)]
+    texts = dict(enumerate(relatives + openings * 3 + [f"{body} {ending}" for ending in endings]))
+    found = near_duplicate_groups(documents(texts.items()), count_links=True)
+    links = Counter(one for link in brute_force.jaccard_links(texts) for one in link)
+    assert_rows(found, [(*row, links[row[0]]) for row in brute_force.jaccard_groups(texts)])
+    assert max(visitors) <= 2 * len(endings)
+
+
+@pytest.mark.parametrize("percent", [51, 75, 90, 100])
+def test_sets_near_a_centre_are_all_similar(percent):
+    original = prose.words(120, "original")
+    texts = [prose.edited(original, n % 12, n) for n in range(120)]
+    sets, exact = ShingleSets.of(pa.array(texts), 5), list(map(brute_force.shingles, texts))
+    core = set(np.flatnonzero(sets.near_centre(np.arange(5), percent)))
+    assert 1 < len(core) < len(texts)
+    for n, one in enumerate(exact):
+        links = [100 * len(one & other) >= percent * len(one | other) for other in exact]
+        similar = np.flatnonzero(links).tolist()
+        assert sets.similar_among(n, np.arange(len(texts)), percent).tolist() == similar
+        assert n not in core or core <= set(similar)
+
+
 def test_odd_rows(documents):
     eight, long = prose.words(8, "eight"), prose.words(150_000, "long")
     rows = [
