@@ -74,13 +74,20 @@ class DatabaseTable:
         key = self._quote(self.slice_by)
         span = self._query(f"MIN({key}) AS low, MAX({key}) AS high", rows).first()
         length = len(os.path.commonprefix([end or "" for end in span])) + PREFIX_LENGTH
-        heads = f"FROM (SELECT CAST({key} AS CHAR({length})) AS head {rows}) heads GROUP BY head"
+        heads = f"FROM (SELECT {self._prefix(key, length)} AS head {rows}) heads GROUP BY head"
         counted = self._query("head, COUNT(*) AS held", heads).toDF("head", "held")
         histogram = sorted(counted.where(counted["head"].rlike(rf"\A{_PLAIN}\z")).collect())
         totals = list(accumulate(held for _, held in histogram))
         steps = range(1, self.slices) if histogram else ()
         return [histogram[bisect_right(totals, totals[-1] * n // self.slices)][0] for n in steps]
 
+    def _prefix(self, text: str, length: int) -> str:
+        if self.connection["url"].startswith("jdbc:derby:"):
+            # Derby keeps a warning for each value that a cast cuts, which takes quadratic time.
+            # Its SUBSTR may not reach past the declared width, so that is widened first.
+            text = f"SUBSTR(CAST({text} AS VARCHAR(32672)), 1, {length})"
+        return f"CAST({text} AS CHAR({length}))"
+
     def _even_bounds(self, rows: str) -> list[int]:
         key = self._quote(self.slice_by)
         span = self._query(f"MIN({key}) AS low, MAX({key}) AS high", rows).first()

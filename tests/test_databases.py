@@ -1,10 +1,12 @@
 """Extracts from an embedded Derby database, which needs no server and lives in Spark's own JVM."""
 
 import json
+from contextlib import closing
 from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tallyloft.cli import main
 from tallyloft.plans.replication import Replication
@@ -106,6 +108,30 @@ def test_slices_by_text_hold_every_row_once(source, slicing):
     assert largest.first()[0] <= 1.2 * len(WORDS) / slicing.get("slices", 1)
 
 
+def test_slicing_by_text_piles_up_no_warnings_in_the_database(spark, source, monkeypatch):
+    subqueries, read = [], DataFrameReader.jdbc
+
+    def record(reader, url, subquery, **options):
+        subqueries.append(subquery)
+        return read(reader, url, subquery, **options)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", record)
+    replace(source, name="words", columns="word STRING", slice_by="word").snapshot()
+    (histogram,) = [subquery for subquery in subqueries if "GROUP BY" in subquery]
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(source.connection["url"])) as own:
+        result = own.createStatement().executeQuery(f"SELECT * FROM {histogram}")
+        assert result.next()
+        assert result.getWarnings() is None
+
+
+def test_a_text_column_narrower_than_the_prefix_is_sliced(spark, source):
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(source.connection["url"])) as own:
+        own.createStatement().execute('CREATE TABLE codes ("code" VARCHAR(2))')
+        own.createStatement().execute("INSERT INTO codes VALUES 'ka', 'ko', 'k', NULL")
+    codes = replace(source, name="codes", columns="code STRING", slice_by="code")
+    assert_rows(codes.snapshot(), [("ka",), ("ko",), ("k",), (None,)])
+
+
 def test_a_bound_cannot_change_the_statement(source):
     words = replace(source, name="words", columns="word STRING", slice_by="word")
     with pytest.raises(ValueError, match="bound"):
