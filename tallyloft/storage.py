@@ -110,6 +110,11 @@ def moves_folders_at_once(spark: SparkSession, folder: str) -> bool:
     return full_path(spark, folder).partition(":")[0] in _RENAMING_SCHEMES
 
 
+def is_mounted(spark: SparkSession, location: str) -> bool:
+    """Whether plain file access reaches ``location``. A bare path is on the default file system."""
+    return _resolve(spark, location)[0].getUri().getScheme() == "file"
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to the unused path ``target``."""
     file_system, path = _resolve(spark, source)
@@ -156,6 +161,18 @@ def read_lines(spark: SparkSession, location: str) -> list[str]:
         return stream.readAllBytes().decode().splitlines()
 
 
+@contextmanager
+def local_copy(spark: SparkSession, location: str, parent: str) -> Iterator[str]:
+    """The path of a copy of a file from any store, kept in the local ``parent`` for the block."""
+    file_system, path = _resolve(spark, location)
+    copy = new_folder(f"file:{parent}", "copy")
+    try:
+        file_system.copyToLocalFile(path, _resolve(spark, copy)[1])
+        yield copy.removeprefix("file:")
+    finally:
+        discard(spark, copy)
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -49,6 +50,15 @@ def test_materialized_rows_are_removed_after_the_block(spark, frame):
     assert storage.entries(spark, folder) == []
 
 
+def test_a_local_copy_goes_after_a_failed_block_and_the_original_stays(spark, tmp_path):
+    original = tmp_path / "original"
+    original.write_text("kept")
+    with pytest.raises(KeyError), storage.local_copy(spark, str(original), str(tmp_path)) as copy:
+        assert Path(copy).read_text() == "kept"
+        raise KeyError
+    assert list(tmp_path.iterdir()) == [original]
+
+
 def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
     unset, chosen = "spark.sql.files.maxRecordsPerFile", "spark.sql.shuffle.partitions"
     with defaults(spark, {unset: "5", chosen: "3"}):
